@@ -50,6 +50,7 @@ READINGS = struct(meter_id=LONG, ts=TIME, channel=TEXT, phase=INT, qty=QUANTITY)
 ENERGY_READINGS = struct(meter_id=LONG, ts=TIME, channel=TEXT, qty=QUANTITY, received_at=TIME)
 PHASE_READINGS = struct(READINGS, received_at=TIME)
 
+METERS = struct(meter_id=LONG)
 METER_POINTS = struct(meter_id=LONG, customer_id=LONG, device_id=LONG)
 ACCOUNTS = struct(customer_id=LONG, customer_code=TEXT)
 DEVICES = struct(device_id=LONG, plant_number=TEXT)
@@ -69,6 +70,9 @@ INTERVALS = struct(
 METER_LIST = struct(line=TEXT)
 LOOKUP_REQUESTS = struct(request_id=LONG, meter_id=LONG, start_date=TEXT)
 
+# No job that feeds the target depends on these, so a source may go without them.
+OPTIONAL_COLUMNS = {"received_at", "area", "tariff", "site_note"}
+
 
 class MissingColumnsError(ValueError):
     """A source lacks columns that its declared schema requires."""
@@ -76,7 +80,7 @@ class MissingColumnsError(ValueError):
 
 def require_columns(source: str, found: list[str], required: list[str]) -> None:
     """Fail unless ``found`` has every required name, in any letter case."""
-    present = {name.lower() for name in found}
+    present = {name.lower() for name in found} | OPTIONAL_COLUMNS
     missing = [name for name in required if name.lower() not in present]
     if missing:
         raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")

@@ -13,8 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_class(self.path)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
@@ -51,10 +50,25 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def make_temporary(self, label: str) -> str:
-        """Create a subfolder with a new name, to be removed when this application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        created = self._child(name)
-        self._fs.mkdirs(created)
-        self._fs.deleteOnExit(created)
-        return f"{self.path}/{name}"
+    def new_subfolder(self, prefix: str) -> OwnFolder:
+        """A subfolder with a name that nothing has used before."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        return OwnFolder(name, f"{self.path}/{name}", self._fs, self._child(name))
+
+
+class OwnFolder:
+    """A folder that this application has named itself, the only kind that it ever removes."""
+
+    def __init__(self, name: str, path: str, fs, location) -> None:
+        self.name = name
+        self.path = path
+        self._fs = fs
+        self._location = location
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
+
+    def keep_until_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)

@@ -30,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared one, which lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary("meterflow")
+    folder = Folder(spark, shared_folder(spark)).new_subfolder("meterflow-")
+    folder.keep_until_exit()
+    return folder.path
 
 
 def store(rows: DataFrame, path: str, split_by: tuple[str, ...] = ()) -> DataFrame:

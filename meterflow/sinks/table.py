@@ -7,14 +7,13 @@ folders that make up the table::
     <table>/write=w1f.../period_year=2023/period_month=5/part-*.parquet
     <table>/_versions/0000000007.json
 
-Readers follow the newest version file. Files are never changed or deleted, so a DataFrame keeps
+Readers follow the newest version file. Data files are never changed or deleted, so a DataFrame keeps
 seeing the version it was read from. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,11 +50,12 @@ class Table:
         rebalance: bool = False,
     ) -> None:
         self.spark = spark
+        self.path = str(path).rstrip("/")
         self.schema = schema
         self._rebalance = rebalance
         self._split = dict(split or {})
         self._root = Folder(spark, path)
-        self._versions = Folder(spark, f"{self._root.path}/_versions")
+        self._versions = Folder(spark, f"{self.path}/_versions")
 
     @property
     def version(self) -> int:
@@ -163,19 +163,21 @@ class Table:
         if not folders:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
             return self.spark.range(1).selectExpr(*nulls).withColumns(self._split).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._root.path)
-        return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _read(self, folders: list[str]) -> DataFrame:
         return self._scan(folders).drop("write", *self._split)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write=w{uuid.uuid4().hex}"
+        folder = self._root.new_subfolder("write=w")
         typed = rows.selectExpr(*self.schema.names).to(self.schema).withColumns(self._split)
         if self._rebalance:
             typed = typed.hint("rebalance", *self._split)
-        typed.write.partitionBy(*self._split).parquet(f"{self._root.path}/{write}")
-        return self._folders_of(write)
+        typed.write.partitionBy(*self._split).parquet(folder.path)
+        if not (written := self._folders_of(folder.name)):
+            folder.remove()
+        return written
 
     def _publish(self, written: list[str], replaced: Collection[str] | None) -> None:
         version = self.version

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import sys
 from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,13 @@ def sql_of(plan: Callable) -> str | None:
     return getattr(sys.modules[plan.__module__], f"{plan.__name__.upper()}_SQL", None)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints for ``rows``."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
