@@ -77,9 +77,8 @@ def monthly_account_energy(
 
 def peak_demand(readings: DataFrame) -> DataFrame:
     """Each meter's monthly peak over a slot and over a sliding hour, and its load factor."""
-    last_hour = (
-        Window.partitionBy("meter_id", "month").orderBy("number").rangeBetween(1 - SLOTS_PER_HOUR, 0)
-    )
+    in_order = Window.partitionBy("meter_id", "month").orderBy("number")
+    last_hour = in_order.rangeBetween(1 - SLOTS_PER_HOUR, 0)
     whole_hour = F.count("*").over(last_hour) == SLOTS_PER_HOUR
     return (
         import_series(readings)
@@ -133,12 +132,13 @@ def coincident_peak(readings: DataFrame) -> DataFrame:
     peaks = F.broadcast(
         series.groupBy("slot")
         .agg(F.sum("kwh").alias("kwh"))
-        .groupBy(_month())
+        .groupBy(_month().alias("peak_month"))
         .agg(_peak_slot("kwh"), demand(F.max("kwh")).alias("fleet_kw"))
     )
+    # A null-safe join adds no filter to either side, so both can share one scan and shuffle.
     return (
         series.select("*", _month())
-        .join(peaks, "month", "left")
+        .join(peaks, F.expr("month <=> peak_month"), "left")
         .groupBy("meter_id", "month", "peak_slot", "fleet_kw")
         .agg(
             demand(F.expr("max(if(slot = peak_slot, kwh, NULL))")).alias("coincident_kw"),

@@ -1,15 +1,19 @@
-"""Which intervals a sync that runs every step loses because they arrive behind the checkpoint."""
+"""What late readings cost a sync that runs every step: lost intervals and half-filled rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow import schemas
 from meterflow.functions import clock
 from meterflow.operators.dimensions import distinct_meters
-from meterflow.operators.readings import filter_measures
-from meterflow.schedule import Schedule
+from meterflow.operators.readings import filter_measures, measure_test
+from meterflow.schedule import SLOT_MINUTES, Schedule
+
+CANDIDATE_LAGS = (0, 15, 30, 60, 120, 240, 480, 1440)
 
 
 def late_arrival_losses(readings: DataFrame, roster: DataFrame, schedule: Schedule) -> DataFrame:
@@ -41,7 +45,10 @@ def late_arrival_losses(readings: DataFrame, roster: DataFrame, schedule: Schedu
         "final": F.max("checkpoint").over(meter),
     }
     loaded = f"offered AND minute >= found + {step}"
-    status = f"CASE WHEN {loaded} THEN 'loaded' WHEN minute < final + {step} THEN 'lost' ELSE 'waiting' END"
+    status = f"""
+        CASE WHEN {loaded} THEN 'loaded'
+             WHEN minute < final + {step} THEN 'lost'
+             ELSE 'waiting' END"""
     return (
         _with_checkpoint(intervals.withColumn("run", clock.slot_number("chance", step)), step)
         .withColumns(checkpoints)
@@ -75,3 +82,41 @@ def _with_checkpoint(intervals: DataFrame, step: int) -> DataFrame:
         .withColumn("records", F.expr("collect_list(if(gain > 0, minute, NULL))").over(since_leap))
         .withColumn("checkpoint", F.expr(advance))
     )
+
+
+def lag_tradeoff(readings: DataFrame, lags: Sequence[int] = CANDIDATE_LAGS) -> DataFrame:
+    """Per day and lag in minutes, how many intervals the first run allowed to load them finds.
+
+    ``n_ready`` have their phase A current by then, and ``n_complete`` every measure that they will
+    ever have. Readings of unknown arrival are ignored.
+    """
+    arrivals = [f"min(if({measure_test(m)}, received_at, NULL))" for m in schemas.MEASURES]
+    intervals = (
+        filter_measures(readings, schemas.MEASURES)
+        .withColumn("ts", clock.bucket_start("ts", 1))
+        .groupBy(schemas.INTERVAL_KEY)
+        .agg(
+            F.expr(f"min(if({measure_test('i_a')}, received_at, NULL)) AS ready_at"),
+            F.expr(f"greatest({', '.join(arrivals)}) AS complete_at"),
+        )
+        .where("ready_at IS NOT NULL")
+    )
+
+    def lag_to_exceed(arrival: str) -> Column:
+        last_run_too_early = clock.ceil_interval(arrival) - clock.minutes(SLOT_MINUTES)
+        return clock.minutes_between("ts", last_run_too_early)
+
+    waits = intervals.groupBy(
+        clock.interval_day("ts").alias("day"),
+        lag_to_exceed("ready_at").alias("to_ready"),
+        lag_to_exceed("complete_at").alias("to_complete"),
+    ).count()
+    return (
+        waits.withColumn("lag_minutes", F.explode(F.lit(list(lags))))
+        .groupBy("day", "lag_minutes")
+        .agg(
+            F.sum("count").alias("n_intervals"),
+            F.expr("sum(if(lag_minutes > to_ready, count, 0)) AS n_ready"),
+            F.expr("sum(if(lag_minutes > to_complete, count, 0)) AS n_complete"),
+        )
+    )

@@ -29,8 +29,7 @@ def dimension_integrity(
     found = ", ".join(f"if({test}, '{problem}', NULL)" for problem, test in _LINK_PROBLEMS.items())
     known = (
         meter_points.join(accounts, "customer_id", "left")
-        .join(devices, "device_id", "left")
-        .join(sharing.where("shared"), "device_id", "left")
+        .join(sharing.join(devices, "device_id", "left"), "device_id", "left")
         .groupBy("meter_id")
         .agg(F.expr(f"array_compact(array({found})) AS problems"))
     )

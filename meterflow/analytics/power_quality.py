@@ -1,15 +1,17 @@
-"""Power factor, phase balance, voltage and harmonics per meter."""
+"""Power factor, phase balance, voltage, interruptions and harmonics."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import quantities
-from meterflow.functions.clock import interval_day, interval_week
+from meterflow.functions.clock import interval_day, interval_month, interval_week, slot_number
+from meterflow.operators.dimensions import with_attribute
 from meterflow.operators.quantiles import rank_of
 from meterflow.operators.readings import phases
 from meterflow.operators.slots import consecutive_runs, phase_series, slot_values
+from meterflow.schedule import SLOT_MINUTES
 
 # Permitted total harmonic distortion, in percent.
 HARMONIC_LIMITS = {"thdv": 5, "thdi": 20}
@@ -34,23 +36,15 @@ def daily_power_factor(readings: DataFrame) -> DataFrame:
     )
 
 
-def imbalance(channel: str) -> Column:
-    """The greatest deviation of three phase columns from their mean, as a fraction of that mean.
-
-    It is null unless all three have values with a positive sum. Working with three times each
-    value keeps everything before the division exact.
-    """
-    a, b, c = map(quantities.narrow, phases(channel))
-    total = a + b + c
-    deviation = F.greatest(F.greatest(a, b, c) * 3 - total, total - F.least(a, b, c) * 3)
-    return F.when(total > 0, deviation.cast("double") / total.cast("double"))
-
-
 def phase_imbalance(readings: DataFrame) -> DataFrame:
     """The mean and greatest ``imbalance`` of current and of voltage per meter and day."""
+    imbalances = [
+        quantities.imbalance(*map(quantities.narrow, phases(channel))).alias(channel)
+        for channel in ("i", "v")
+    ]
     return (
         slot_values(readings, [*phases("i"), *phases("v")])
-        .select("meter_id", _day(), imbalance("i").alias("i"), imbalance("v").alias("v"))
+        .select("meter_id", _day(), *imbalances)
         .selectExpr("meter_id", "day", "stack(2, 'i', i, 'v', v) AS (channel, imbalance)")
         .where("imbalance IS NOT NULL")
         .groupBy("meter_id", "channel", "day")
@@ -80,6 +74,37 @@ def voltage_excursions(readings: DataFrame) -> DataFrame:
     ).select("meter_id", "phase", "start_slot", "end_slot", "kind", "n_slots", "min_v", "max_v")
 
 
+def supply_reliability(readings: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per area and month, how often and how long the meters that report voltage were cut off.
+
+    A meter is off in a slot if every phase that it reports is lost, and an interruption is an
+    unbroken run of such slots, counted in the month it starts. ``saifi`` and ``saidi_minutes``
+    are the usual indices: interruptions and minutes off per meter.
+    """
+    in_order = Window.partitionBy("meter_id").orderBy("slot")
+    off_slot = F.when(F.greatest(*phases("v")) < quantities.LOST_VOLTAGE, slot_number("slot"))
+    goes_on = F.lag("off_slot").over(in_order).eqNullSafe(F.col("off_slot") - 1)
+    meters = (
+        slot_values(readings, phases("v"))
+        .select("meter_id", "slot", off_slot.alias("off_slot"))
+        .withColumn("starts", F.col("off_slot").isNotNull() & ~goes_on)
+        .groupBy("meter_id", interval_month("slot").alias("month"))
+        .agg(F.count_if("starts").alias("n_starts"), F.count("off_slot").alias("n_off"))
+    )
+    indices = {"saifi": "n_interruptions / n_meters", "saidi_minutes": "minutes_off / n_meters"}
+    return (
+        with_attribute(meters, roster, "area")
+        .groupBy("area", "month")
+        .agg(
+            F.count("*").alias("n_meters"),
+            F.expr("count_if(n_off > 0) AS n_affected"),
+            F.sum("n_starts").alias("n_interruptions"),
+            (F.sum("n_off") * SLOT_MINUTES).alias("minutes_off"),
+        )
+        .withColumns({name: F.expr(ratio) for name, ratio in indices.items()})
+    )
+
+
 def harmonic_compliance(readings: DataFrame) -> DataFrame:
     """The weekly 95th percentile of harmonic distortion per phase, against ``HARMONIC_LIMITS``."""
     cases = " ".join(f"WHEN '{channel}' THEN {limit}" for channel, limit in HARMONIC_LIMITS.items())

@@ -17,6 +17,7 @@ from meterflow.operators import reshape
 from meterflow.operators.dimensions import distinct_meters
 from meterflow.operators.quantiles import rank_of
 from meterflow.operators.readings import MEASURE_SOURCES, filter_measures, measure_test
+from meterflow.operators.skew import lookup_join
 from meterflow.operators.slots import consecutive_runs, import_series, with_slot
 from meterflow.schedule import SLOTS_PER_DAY, SLOTS_PER_HOUR
 from meterflow.sinks.scratch import materialize
@@ -34,9 +35,12 @@ _CAUSES = {
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """The cells held with several values: the greatest, which the sync takes, and the latest."""
     cell = ["meter_id", "ts", "channel", "phase"]
+    keyed = readings.withColumn("ts", bucket_start("ts", 1)).withColumn("digest", F.xxhash64(*cell))
+    # Nearly all cells have one reading, and counting their digests rules those out at little cost.
+    # Two cells with the same digest merely pass this filter.
+    repeated = materialize(keyed.groupBy("digest").count().where("count > 1").select("digest"))
     values = (
-        readings.where("qty IS NOT NULL")
-        .withColumn("ts", bucket_start("ts", 1))
+        lookup_join(keyed.where("qty IS NOT NULL"), repeated, "left_semi", ["digest"])
         .groupBy(*cell, "qty")
         .agg(F.count("*").alias("n_rows"), F.max("received_at").alias("received_at"))
     )
@@ -130,7 +134,7 @@ def interval_gaps(readings: DataFrame) -> DataFrame:
 
 
 def clock_offsets(readings: DataFrame) -> DataFrame:
-    """How far each meter's times lie off the quarter-hour grid, and how many precede their arrival."""
+    """How far each meter's times lie off the grid, and how many are ahead of their arrival."""
     times = readings.groupBy("meter_id", "ts").agg(F.expr("any(ts > received_at) AS ahead"))
     # There are only 900 offsets, so a meter's histogram is small however many times it has.
     histogram = times.groupBy("meter_id", seconds_off_grid("ts").alias("off_by")).agg(
@@ -163,7 +167,7 @@ def stuck_meters(readings: DataFrame, min_slots: int = 2 * SLOTS_PER_HOUR) -> Da
 
 
 def consumption_spikes(readings: DataFrame, factor: int = 5, min_neighbours: int = 4) -> DataFrame:
-    """Slots whose energy exceeds ``factor`` times the median of the hour before and the hour after."""
+    """Slots whose energy exceeds ``factor`` times the median of the two hours around them."""
     series = import_series(readings).withColumn("number", slot_number("slot"))
     in_order = "OVER (PARTITION BY meter_id ORDER BY number)"
     neighbours = [

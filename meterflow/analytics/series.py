@@ -15,7 +15,7 @@ from meterflow.schedule import SLOTS_PER_HOUR
 
 
 def order_readings(readings: DataFrame) -> DataFrame:
-    """Number each meter's readings of a channel by time, then quantity, and sort them for writing."""
+    """Number each meter's readings of a channel by time, then quantity, sorted for writing."""
     series = ["meter_id", "channel"]
     order = ["ts", F.col("qty").asc_nulls_last()]
     numbered = number_rows(readings.select(*series, "ts", "qty"), series, order, "seq")
@@ -23,9 +23,8 @@ def order_readings(readings: DataFrame) -> DataFrame:
 
 
 def _numbered_series(readings: DataFrame) -> DataFrame:
-    return import_series(readings).select(
-        "meter_id", slot_number("slot").alias("number"), F.col("kwh").cast("double")
-    )
+    series = import_series(readings, exact=False)
+    return series.select("meter_id", slot_number("slot").alias("number"), "kwh")
 
 
 def fill_short_gaps(readings: DataFrame, max_slots: int = 2 * SLOTS_PER_HOUR) -> DataFrame:
@@ -73,5 +72,6 @@ def smooth_load(readings: DataFrame, weight: float = 0.2) -> DataFrame:
         .repartition("meter_id")
         .sortWithinPartitions("meter_id", "number")
         .mapInPandas(smooth, schema)
-        .select("meter_id", slot_time("number").alias("slot"), "kwh", "smoothed_kwh", "expected_kwh")
+        .withColumn("number", slot_time("number"))
+        .withColumnRenamed("number", "slot")
     )

@@ -1,4 +1,4 @@
-"""Fleet-wide figures from summaries of bounded size, which take one scan and shuffle no readings."""
+"""Fleet-wide figures from summaries of bounded size, so that only those are shuffled."""
 
 from __future__ import annotations
 

@@ -53,7 +53,7 @@ def reconcile_target(readings: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_energy_history(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    """One value per meter, minute and energy channel: the source's if it has one, else the stored."""
+    """One value per meter, minute and energy channel: the source's, or else the stored one."""
     channels = list(schemas.ENERGY_CHANNELS)
     columns = ["meter_id", "ts", "channel", "qty"]
     source = filter_measures(readings, channels).selectExpr(*columns, "true AS read")

@@ -5,19 +5,23 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow import schemas
 from meterflow.config import read_config
 from meterflow.jobs.backfill import run_database_backfill
-from meterflow.jobs.sync import SyncRun, run_sync, store_report
+from meterflow.jobs.sync import Target, run_sync, store_report
+from meterflow.operators.incremental import extraction_windows, meters_within
 from meterflow.plans import catalog
 from meterflow.schedule import DEFAULT_START, SLOT_MINUTES, Schedule
 from meterflow.session import build_session
 from meterflow.sinks.database_target import DatabaseTarget
 from meterflow.sinks.file_target import FileTarget, quarantine_table
+from meterflow.sinks.table import Table
+from meterflow.sources.channels import Source
 from meterflow.sources.database import database_source
 from meterflow.sources.files import TableFolder, read_parquet
 from meterflow.streaming.inbox import Inbox
@@ -65,6 +69,12 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--config", required=True, help="JSON file of connections and names")
     database_sync.add_argument("--out-dir", required=True, help="folder for reports and quarantine")
     _add_schedule(database_sync)
+    for job in (sync, database_sync):
+        job.add_argument(
+            "--max-backlog-hours",
+            type=float,
+            help="leave meters that are further behind to a run without this option",
+        )
 
     compact = add("compact", _compact)
     compact.add_argument("--target", required=True, help="folder of the target's tables")
@@ -106,23 +116,38 @@ def _schedule(args: argparse.Namespace) -> Schedule:
     return Schedule(args.clock or datetime.now(), args.default_start, lag_minutes=args.lag_minutes)
 
 
-def _roster_and_target(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, FileTarget]:
+def _roster_and_target(
+    spark: SparkSession, args: argparse.Namespace
+) -> tuple[DataFrame, FileTarget]:
     roster = read_parquet(spark, args.roster, schemas.METERS, verify=True)
     start = args.checkpoints and read_parquet(spark, args.checkpoints, schemas.CHECKPOINTS, True)
     return roster, FileTarget(spark, args.target, start)
 
 
-def _report(run: SyncRun, folder: str, schedule: Schedule) -> None:
-    report = store_report(run.report, f"{folder}/reports", schedule)
-    report.groupBy("status").agg({"meter_id": "count", "n_rows": "sum", "n_rejected": "sum"}).show()
+def _sync_and_report(
+    args: argparse.Namespace,
+    source: Source,
+    roster: DataFrame,
+    target: Target,
+    quarantine: Table | None,
+    out_dir: str,
+) -> None:
+    schedule = _schedule(args)
+    if args.max_backlog_hours is not None:
+        windows = extraction_windows(roster, target.read_checkpoints(), schedule)
+        roster = meters_within(windows, timedelta(hours=args.max_backlog_hours))
+    run = run_sync(source, roster, target, schedule, quarantine)
+    report = store_report(run.report, f"{out_dir}/reports", schedule)
+    totals = report.groupBy("status").agg(F.count("*"), F.sum("n_rows"), F.sum("n_rejected"))
+    totals.toDF("status", "meters", "rows", "rejected").show()
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the due wide rows from Parquet tables into a Parquet target."""
-    schedule, source = _schedule(args), TableFolder(spark, args.source, verify=True).source
+    source = TableFolder(spark, args.source, verify=True).source
     roster, target = _roster_and_target(spark, args)
     quarantine = target.quarantine if args.quarantine else None
-    _report(run_sync(source, roster, target, schedule, quarantine), args.target, schedule)
+    _sync_and_report(args, source, roster, target, quarantine, args.target)
 
 
 def _stream_sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,12 +161,11 @@ def _stream_sync(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sync_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the due wide rows from a source database into a target's month tables."""
-    schedule, config = _schedule(args), read_config(spark, args.config)
+    config = read_config(spark, args.config)
     source = database_source(config.source, config.source_tables)
     target = DatabaseTarget(config.target, config.target_tables)
     quarantine = quarantine_table(spark, f"{args.out_dir}/quarantine")
-    run = run_sync(source, target.read_roster(), target, schedule, quarantine)
-    _report(run, args.out_dir, schedule)
+    _sync_and_report(args, source, target.read_roster(), target, quarantine, args.out_dir)
 
 
 def _backfill_database(spark: SparkSession, args: argparse.Namespace) -> None:

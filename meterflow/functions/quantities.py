@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from meterflow.functions.clock import as_column
 from meterflow.schedule import SLOTS_PER_HOUR
@@ -51,3 +52,14 @@ def narrow(qty: Column | str) -> Column:
 def demand(kwh: Column | str) -> Column:
     """The mean power, in kW, of a slot with this much energy."""
     return as_column(kwh).cast("double") * SLOTS_PER_HOUR
+
+
+def imbalance(a: Column, b: Column, c: Column) -> Column:
+    """The greatest deviation of three phase values from their mean, as a fraction of that mean.
+
+    It is null unless all three are there and have a positive sum. Working with three times each
+    value keeps ``narrow`` quantities exact up to the division.
+    """
+    total = a + b + c
+    deviation = F.greatest(F.greatest(a, b, c) * 3 - total, total - F.least(a, b, c) * 3)
+    return F.when(total > 0, deviation.cast("double") / total.cast("double"))

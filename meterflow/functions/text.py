@@ -22,7 +22,10 @@ def decimal_text(qty: Column | str) -> Column:
 def format_timestamp(ts: Column | str, day_first: bool = False) -> Column:
     """``yyyy-MM-dd HH:mm``, or ``dd/MM/yyyy HH:mm`` if ``day_first``."""
     iso = F.substring(as_column(ts).cast("string"), 1, 16)
-    return F.regexp_replace(iso, "^(....)-(..)-(..)", "$3/$2/$1") if day_first else iso
+    if not day_first:
+        return iso
+    day = F.concat_ws("/", F.substring(iso, 9, 2), F.substring(iso, 6, 2), F.substring(iso, 1, 4))
+    return F.concat(day, F.substring(iso, 11, 6))
 
 
 def parse_timestamp(text: Column | str) -> Column:

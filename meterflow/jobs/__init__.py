@@ -1 +1 @@
-"""Jobs that move data: the interval sync, the account backfill, lookups and upkeep of the target."""
+"""Jobs that move data: the interval sync, the account backfill, lookups and target upkeep."""

@@ -82,15 +82,24 @@ def find_repairs(source: Source, checkpoints: DataFrame, stored: DataFrame) -> D
     )
 
 
-def repair_intervals(source: Source, checkpoints: DataFrame, target: Table) -> DataFrame:
-    """Apply ``find_repairs`` to the target and return them. An updated key ends up stored once."""
-    repairs = materialize(find_repairs(source, checkpoints, target.read()))
-    target.upsert(repairs, schemas.INTERVAL_KEY)
+def repair_intervals(
+    source: Source, checkpoints: DataFrame, target: Table, since: datetime | None = None
+) -> DataFrame:
+    """Apply ``find_repairs`` to the target and return them. An updated key ends up stored once.
+
+    With ``since``, both sides are read from that minute on only, as suits a nightly repair.
+    """
+    stored = target.read()
+    if since:
+        recent = F.col("ts") >= floor_minute(wall_clock(since))
+        source, stored = Source(source.readings.where(recent), source.codes), stored.where(recent)
+    repairs = materialize(find_repairs(source, checkpoints, stored))
+    target.upsert(repairs)
     return repairs
 
 
 def merge_copies(stored: DataFrame) -> DataFrame:
-    """One row per meter and time: each measure's greatest value, each code's least, ``n_copies``."""
+    """One row per meter and time, with the greatest measures, least codes and ``n_copies``."""
     merged = stored.groupBy(schemas.INTERVAL_KEY).agg(
         *(F.expr(f"max({name}) AS {name}") for name in schemas.MEASURES),
         *(F.expr(f"min({name}) AS {name}") for name in schemas.CODES),

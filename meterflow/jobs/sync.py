@@ -13,7 +13,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow import schemas
 from meterflow.operators import incremental
 from meterflow.operators.dimensions import enrich_intervals
 from meterflow.schedule import Schedule
@@ -79,7 +78,7 @@ def load_rows(
         return SyncRun(windows, stored.withColumn("status", F.lit(incremental.ACCEPTED)))
 
     run = SyncRun(windows, materialize(incremental.isolate_failures(rows)))
-    quarantine.append_new(run.rejected, schemas.INTERVAL_KEY)
+    quarantine.append_new(run.rejected)
     target.append(run.loaded)
     return run
 

@@ -29,27 +29,28 @@ def implied_kwh() -> str:
     """SQL for the energy that a slot's ``ELECTRICAL`` values imply, using whichever are there."""
     any_voltage = f"{', '.join(phases('v'))}, {NOMINAL_VOLTAGE}"
     volt_amperes = " + ".join(
-        f"nvl(abs(double({current}) * double(coalesce({voltage}, {any_voltage}))), 0)"
+        f"nvl(abs({current} * coalesce({voltage}, {any_voltage})), 0)"
         for current, voltage in zip(phases("i"), phases("v"))
     )
-    return f"({volt_amperes}) * least(abs(double(pf)), 1) / {WATTS_PER_SLOT_KWH}"
+    return f"({volt_amperes}) * least(abs(pf), 1) / {WATTS_PER_SLOT_KWH}"
 
 
 def estimate_missing_energy(readings: DataFrame, train_through: datetime) -> DataFrame:
     """Estimates for the slots with phase A current that lack energy or follow the training time."""
-    # Nine sets of inputs: one to three currents, and a power factor that is unknown, drawing or not.
+    training = F.col("kwh_imp").isNotNull() & (F.col("slot") <= wall_clock(train_through))
+    # Nine sets of inputs: one to three currents, and a positive, other or unknown power factor.
     inputs = "3 * (int(i_b IS NULL) + int(i_c IS NULL)) + nvl(int(pf > 0), 2)"
     slots = materialize(
-        slot_values(readings, ["kwh_imp", *ELECTRICAL])
+        slot_values(readings, ["kwh_imp", *ELECTRICAL], exact=False)
         .where("i_a IS NOT NULL")
-        .withColumn("training", F.expr("kwh_imp IS NOT NULL") & (F.col("slot") <= wall_clock(train_through)))
+        .withColumn("training", training)
         .selectExpr(
             "meter_id",
             "slot",
             "training",
             f"{inputs} AS inputs",
             f"{implied_kwh()} AS implied",
-            "double(kwh_imp) AS actual_kwh",
+            "kwh_imp AS actual_kwh",
         )
     )
 

@@ -25,17 +25,17 @@ def forecast_day(readings: DataFrame, day: date, min_history: int = MIN_HISTORY)
     midnight = datetime.combine(day, time())
     start = clock.wall_clock(midnight)
     end = clock.wall_clock(midnight + timedelta(days=1, minutes=SLOT_MINUTES))
-    past = F.when(F.col("slot") <= start, F.col("kwh").cast("double"))
+    past = F.when(F.col("slot") <= start, F.col("kwh"))
     alike = F.when(clock.is_weekend("slot") == (day.weekday() >= 5), past)
 
     quarters = (
-        import_series(readings.where(F.col("ts") < end))
+        import_series(readings.where(F.col("ts") < end), exact=False)
         .repartition("meter_id")
         .groupBy("meter_id", clock.quarter_of_day("slot").alias("quarter"))
         .agg(
             F.count(past).alias("n_past"),
             F.coalesce(F.median(alike), F.median(past)).alias("typical"),
-            F.max(F.when(F.col("slot") > start, F.col("kwh"))).cast("double").alias("actual"),
+            F.max(F.when(F.col("slot") > start, F.col("kwh"))).alias("actual"),
         )
     )
     profiles = quarters.groupBy("meter_id").agg(

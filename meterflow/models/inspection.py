@@ -7,9 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.analytics.power_quality import imbalance
 from meterflow.functions.clock import inside_interval
-from meterflow.functions.quantities import is_voltage_breach
+from meterflow.functions.quantities import imbalance, is_voltage_breach
 from meterflow.models.energy_estimate import ELECTRICAL, implied_kwh
 from meterflow.operators.dimensions import UNKNOWN, with_attribute
 from meterflow.operators.numbering import number_rows
@@ -35,9 +34,9 @@ TRAITS = {
     "night_load": Trait("try_divide(median(if(hour < 6, kwh, NULL)), percentile(kwh, 0.9))", 0.1),
     "current_imbalance": Trait("median(i_imbalance)", 0.03),
     "voltage_imbalance": Trait("median(v_imbalance)", 0.005),
-    "voltage_level": Trait("median(double(v_a))", 2.0),
+    "voltage_level": Trait("median(v_a)", 2.0),
     "voltage_breaches": Trait("avg(int(breach))", 0.02),
-    "phase_angle": Trait("median(double(ang_a))", 3.0),
+    "phase_angle": Trait("median(ang_a)", 3.0),
     "phase_spacing": Trait("median(spacing_error)", 3.0),
 }
 
@@ -51,22 +50,23 @@ _QUARTILE_RANGE = 1.349
 def meter_traits(readings: DataFrame) -> DataFrame:
     """One row per meter with each of ``TRAITS``; null where it lacks the channels for one."""
     # Phases B and C should follow A at 120 and 240 degrees.
-    errors = [f"abs(pmod(double(ang_{p} - ang_a) - {a} + 180, 360) - 180)" for p, a in (("b", 120), ("c", 240))]
+    spacings = ("ang_b - ang_a - 120", "ang_c - ang_a - 240")
+    errors = [f"abs(pmod({spacing} + 180, 360) - 180)" for spacing in spacings]
     # Energy can be checked only while drawing power, on one phase or on all three.
     comparable = "i_a IS NOT NULL AND (i_b IS NULL) = (i_c IS NULL) AND nvl(pf > 0, true)"
     low, high = (pick(*phases("v")) for pick in (F.least, F.greatest))
     per_slot = {
-        "kwh": F.col("kwh_imp").cast("double"),
+        "kwh": F.col("kwh_imp"),
         "kwh_before": F.lag("kwh_imp").over(Window.partitionBy("meter_id").orderBy("slot")),
         "implied": F.expr(f"if({comparable}, {implied_kwh()}, NULL)"),
         "hour": F.hour(inside_interval("slot")),
-        "i_imbalance": imbalance("i"),
-        "v_imbalance": imbalance("v"),
+        "i_imbalance": imbalance(*map(F.col, phases("i"))),
+        "v_imbalance": imbalance(*map(F.col, phases("v"))),
         "breach": is_voltage_breach(low) | is_voltage_breach(high),
         "spacing_error": F.expr(f"greatest({', '.join(errors)})"),
     }
     return (
-        slot_values(readings, ["kwh_imp", *ELECTRICAL, *phases("ang")])
+        slot_values(readings, ["kwh_imp", *ELECTRICAL, *phases("ang")], exact=False)
         .withColumns(per_slot)
         .groupBy("meter_id")
         .agg(*(F.expr(f"double({trait.aggregate}) AS {name}") for name, trait in TRAITS.items()))
@@ -77,7 +77,9 @@ def _yardsticks(values: DataFrame) -> DataFrame:
     """Per tariff and trait, the ``typical`` value of the peers and their robust ``spread``."""
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
     fleet = values.groupBy("trait").agg(quartiles.alias("of_fleet"))
-    peers = values.groupBy("tariff", "trait").agg(quartiles.alias("own"), F.count("value").alias("n"))
+    peers = values.groupBy("tariff", "trait").agg(
+        quartiles.alias("own"), F.count("value").alias("n")
+    )
     floors = " ".join(f"WHEN '{name}' THEN {trait.min_spread}D" for name, trait in TRAITS.items())
     return (
         peers.join(F.broadcast(fleet), "trait")
@@ -111,6 +113,7 @@ def rank_unusual_meters(readings: DataFrame, roster: DataFrame) -> DataFrame:
             F.expr(f"{oddest} AS oddest"),
         )
     )
-    return number_rows(scored, [], [F.desc("score"), "meter_id"], "place").selectExpr(
+    fleet = scored.withColumn("fleet", F.lit(0))
+    return number_rows(fleet, ["fleet"], [F.desc("score"), "meter_id"], "place").selectExpr(
         "place", "meter_id", "tariff", "score", "n_traits", "oddest.* EXCEPT (distance)"
     )

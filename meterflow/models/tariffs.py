@@ -31,21 +31,22 @@ def consumption_features(readings: DataFrame, min_slots: int = MIN_SLOTS) -> Dat
     A band without readings is null and takes no part in the meter's classification.
     """
     band = F.floor(quarter_of_day("slot") / (SLOTS_PER_DAY // N_BANDS)).alias("band")
-    relative = [f"sqrt(try_divide(max(if(band = {b}, kwh, NULL)), avg(kwh)))" for b in range(N_BANDS)]
+    loads = [f"max(if(band = {number}, kwh, NULL))" for number in range(N_BANDS)]
+    features = [*(f"sqrt(try_divide({load}, avg(kwh)))" for load in loads), "ln(avg(kwh))"]
     return (
-        import_series(readings)
+        import_series(readings, exact=False)
         .repartition("meter_id")
         .groupBy("meter_id", band)
-        .agg(F.count("*").alias("n"), F.expr("median(abs(double(kwh))) AS kwh"))
+        .agg(F.count("*").alias("n"), F.expr("median(abs(kwh)) AS kwh"))
         .groupBy("meter_id")
-        .agg(F.sum("n").alias("n"), F.expr(f"array({', '.join(relative)}, ln(avg(kwh))) AS features"))
+        .agg(F.sum("n").alias("n"), F.expr(f"array({', '.join(features)}) AS features"))
         .where(F.col("n") >= min_slots)
         .drop("n")
     )
 
 
 def _fit(values: DataFrame) -> DataFrame:
-    """The sums of each ``label`` and feature, with that feature's mean and variance in the fleet."""
+    """The sums of each ``label`` and feature, with that feature's moments in the whole fleet."""
     sums = values.groupBy(F.col("tariff").alias("label"), "feature").agg(
         F.count("*").alias("n_meters"),
         F.count("x").alias("n"),

@@ -37,7 +37,7 @@ def k_means(points: DataFrame, k: int, sample_size: int = SAMPLE_SIZE) -> DataFr
 
     ``points`` are read once per pass. Equal vectors always share a cluster.
     """
-    sample = sample_vectors(points, sample_size)
+    sample = sample_vectors(points, points.count(), sample_size)
     if not len(sample):
         return points.withColumn("cluster", F.lit(0))
 
@@ -57,7 +57,8 @@ def k_means(points: DataFrame, k: int, sample_size: int = SAMPLE_SIZE) -> DataFr
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     listed = f"from_json('{centres.tolist()}', 'array<array<double>>')"
-    gaps = f"transform({listed}, (centre, at) -> struct({squared_distance('vector', 'centre')}, at))"
+    distance = squared_distance("vector", "centre")
+    gaps = f"transform({listed}, (centre, at) -> struct({distance}, at))"
     return points.withColumn("cluster", F.expr(f"array_min({gaps}).at"))
 
 

@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("node", "parent")
     while True:
         # Contracting before the shuffle leaves a hub just one link from each batch.
-        gathered = _contract(links).repartition("node").sortWithinPartitions("node")
+        gathered = _contract(links).repartition("node")
         links = materialize(_contract(gathered))
         if _is_settled(links):
             return links.withColumnRenamed("parent", "root")
@@ -35,7 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(links: DataFrame) -> DataFrame:
-    """Within each batch of links, point every node straight at the least node it can reach."""
+    """Within each batch of links, point every node straight at the least node it can reach.
+
+    Sorting fixes the batches, so a task that runs again gives the very same links.
+    """
 
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -49,7 +52,8 @@ def _contract(links: DataFrame) -> DataFrame:
             moved = ids != ids[label]
             yield pd.DataFrame({"node": ids[moved], "parent": ids[label][moved]})
 
-    return links.mapInPandas(contract, "node bigint, parent bigint")
+    in_order = links.sortWithinPartitions("node", "parent")
+    return in_order.mapInPandas(contract, "node bigint, parent bigint")
 
 
 def _is_settled(links: DataFrame) -> bool:

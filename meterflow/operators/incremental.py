@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
@@ -61,21 +62,31 @@ def extraction_windows(roster: DataFrame, checkpoints: DataFrame, schedule: Sche
     )
 
 
-def _prefilter(readings: DataFrame, windows: DataFrame) -> tuple[DataFrame, bool]:
-    """Discard, without a shuffle, readings outside their window; also tell if none is left over.
+def meters_within(windows: DataFrame, max_backlog: timedelta) -> DataFrame:
+    """A roster of the meters whose range is at most ``max_backlog`` long.
+
+    A run scans the source back to its earliest range, and a dead meter's range grows for ever.
+    Frequent runs on this roster scan only recent data; an occasional full run loads the others.
+    """
+    return windows.where(F.col("lo") >= F.col("hi") - max_backlog).select("meter_id")
+
+
+def near_windows(rows: DataFrame, windows: DataFrame) -> tuple[DataFrame, bool]:
+    """Discard, without a shuffle, rows after the last ``hi`` or before their meter's ``lo``.
 
     The span of all windows is pushed into the scan, but one new meter stretches it back for the
     whole fleet. So the windows are broadcast if they fit. If they don't, those that start before a
-    horizon are, and all other meters are cut off at that horizon.
+    horizon are, and all other meters are cut off at that horizon. Some early rows then remain,
+    and the flag returned with the rows is false.
     """
     open_windows = windows.where("lo <= hi")
     n_open, first, last = open_windows.selectExpr("count(*)", "min(lo)", "max(hi)").first()
     if not n_open:
-        return readings.limit(0), True
+        return rows.limit(0), True
 
     starts = open_windows.select("meter_id", "lo")
     capacity = max(1, broadcast_bytes(starts) // row_bytes(starts))
-    in_span = filter_time_range(readings, first, last)
+    in_span = filter_time_range(rows, first, last)
     if n_open <= capacity:
         return in_span.join(F.broadcast(starts), "meter_id").where("ts >= lo").drop("lo"), True
 
@@ -84,13 +95,13 @@ def _prefilter(readings: DataFrame, windows: DataFrame) -> tuple[DataFrame, bool
     quantile = F.percentile_approx("lo", share, max(10_000, int(1 / share) + 1))
     horizon = wall_clock(starts.select(quantile).first()[0])
     laggards = F.broadcast(starts.where(F.col("lo") < horizon))
-    kept = in_span.join(laggards, "meter_id", "left").where(F.col("ts") >= F.coalesce("lo", horizon))
-    return kept.drop("lo"), False
+    joined = in_span.join(laggards, "meter_id", "left")
+    return joined.where(F.col("ts") >= F.coalesce("lo", horizon)).drop("lo"), False
 
 
 def readings_in_window(readings: DataFrame, windows: DataFrame) -> DataFrame:
     """The readings whose exact time lies in their meter's ``extraction_windows`` range."""
-    candidates, exact = _prefilter(readings, windows)
+    candidates, exact = near_windows(readings, windows)
     if exact:
         return candidates
     joined = salted_join(candidates, windows.select("meter_id", "lo"), "inner", ["meter_id"])
@@ -105,7 +116,7 @@ def due_intervals(
     Windows start on whole minutes, so testing a wide row equals testing its readings. For a large
     fleet the test thus follows the aggregate, and raw readings are never shuffled.
     """
-    candidates, exact = _prefilter(readings, windows)
+    candidates, exact = near_windows(readings, windows)
     wide = reshape.widen(candidates, layout)
     if exact:
         return wide

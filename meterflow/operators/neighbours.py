@@ -24,10 +24,12 @@ MAX_PIVOTS = 2**17
 _BLOCK = 2**22
 
 
-def sample_vectors(points: DataFrame, size: int) -> np.ndarray:
-    """The vectors of at most ``size`` points, chosen by a hash of their id and so repeatable."""
-    chosen = points.orderBy(F.xxhash64("id"), "id").limit(size).select("vector").collect()
-    return np.array([row.vector for row in chosen])
+def sample_vectors(points: DataFrame, n_points: int, size: int) -> np.ndarray:
+    """The vectors of at most ``size`` points, chosen repeatably by a hash of their id."""
+    draw = F.pmod(F.xxhash64("id"), F.lit(max(1, n_points)))
+    # Without this filter, every task would send its own first `size` points.
+    likely = points.where(draw < 2 * size + 100)
+    return np.array([row.vector for row in likely.orderBy(draw, "id").limit(size).collect()])
 
 
 def nearest_neighbours(
@@ -35,7 +37,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each ``id`` and ``vector``, its ``k`` nearest others: ``place``, ``peer``, ``distance``.
 
-    Distances are true Euclidean ones, and ties go to the smaller id. ``points`` are read twice.
+    Distances are Euclidean, and equally distant peers are placed by id. ``points`` are read twice.
     """
     # Of any number of equal vectors, only the first k + 1 can be among anyone's k nearest.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
@@ -43,7 +45,7 @@ def nearest_neighbours(
 
     n_points, probes = indexed.count(), max(probes, k + 1)
     n_pivots = min(math.ceil(n_points / min_cell_size), math.isqrt(n_points * probes), MAX_PIVOTS)
-    pivots = np.unique(sample_vectors(indexed, n_pivots), axis=0)
+    pivots = np.unique(sample_vectors(indexed, n_points, n_pivots), axis=0)
     found = _search_cells(_visit_cells(indexed, pivots, probes), k)
 
     place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "peer"))
@@ -82,6 +84,7 @@ def _search_cells(visits: DataFrame, k: int) -> DataFrame:
     block = _BLOCK
 
     def search(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("id")
         ids, vectors = cell["id"].to_numpy(), np.stack(cell["vector"])
         members = np.flatnonzero(cell["member"])
         n_best = min(k + 1, len(members))

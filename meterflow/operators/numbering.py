@@ -17,8 +17,7 @@ def number_rows(
     """Number the rows of each group of non-null ``keys`` from 1 in the given order.
 
     A window would sort each group in one task. Here the whole table is sorted across tasks, so a
-    large group spans several *pieces*, and a piece starts where the ones before it end. Without
-    keys, the table is one group.
+    large group spans several *pieces*, and a piece starts where the ones before it end.
     """
     # Sorting last on the input partition lets a piece end amid a mass of exact copies.
     full_order = [*keys, *order, "origin"]
@@ -30,7 +29,9 @@ def number_rows(
     )
 
     piece_key = [*keys, "piece"]
-    pieces = placed.groupBy(piece_key).agg(F.count("*").alias("n"), F.min("position").alias("first"))
+    pieces = placed.groupBy(piece_key).agg(
+        F.count("*").alias("n"), F.min("position").alias("first")
+    )
     # A group has at most one piece per task.
     so_far = F.sum("n").over(Window.partitionBy(*keys).orderBy("piece"))
     shift = so_far - F.col("n") + 1 - F.col("first")

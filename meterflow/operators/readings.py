@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -31,15 +32,18 @@ MEASURE_SOURCES: dict[str, tuple[str, int | None]] = {
 }
 
 
-def measure_test(measure: str) -> str:
-    """A SQL condition that holds for the readings of one measure."""
-    channel, phase = MEASURE_SOURCES[measure]
-    return f"(channel = '{channel}' AND phase {'IS NULL' if phase is None else f'= {phase}'})"
+def measure_test(*measures: str) -> str:
+    """A SQL condition that holds for the readings of any of ``measures``."""
+    channels_by_phase = defaultdict(list)
+    for channel, phase in map(MEASURE_SOURCES.__getitem__, measures):
+        channels_by_phase["IS NULL" if phase is None else f"= {phase}"].append(f"'{channel}'")
+    tests = (f"phase {p} AND channel IN ({', '.join(c)})" for p, c in channels_by_phase.items())
+    return f"({' OR '.join(tests)})"
 
 
 def filter_measures(readings: DataFrame, measures: Iterable[str]) -> DataFrame:
     """The readings of the given measures. The condition is pushed into the scan."""
-    return readings.where(" OR ".join(map(measure_test, measures)))
+    return readings.where(measure_test(*measures))
 
 
 def filter_phase(readings: DataFrame, channel: str, phase: int) -> DataFrame:

@@ -16,6 +16,9 @@ _FIELD_BYTES = 16
 
 _SAMPLE_FRACTION = 0.01
 
+# Pieces land in tasks by their hash; small ones keep a task from doubling when two of them meet.
+_PIECES_PER_TASK = 8
+
 
 def broadcast_bytes(rows: DataFrame) -> int:
     """The most that may be broadcast in the session of ``rows``."""
@@ -63,14 +66,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, how: str, keys: list[str]) -
 
 
 def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would fill more than one task, and how many each needs.
+    """The keys with more rows than one piece should hold, and how many pieces each needs.
 
-    There are fewer of them than tasks. They are fetched once, so that both sides of the join
-    rest on the same sample.
+    There are fewer such keys than pieces, whatever the size of the input. They are fetched once,
+    so that both sides of the join rest on the same sample.
     """
     spark = rows.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(keys).count()
+    n_pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(keys).sample(fraction=_SAMPLE_FRACTION, seed=0).groupBy(keys).count()
     share = F.col("count") / counts.select(F.sum("count")).scalar()
-    needs = counts.select(*keys, F.ceil(share * n_tasks).cast("int").alias("n_salts"))
+    needs = counts.select(*keys, F.ceil(share * n_pieces).cast("int").alias("n_salts"))
     return spark.createDataFrame(needs.where("n_salts > 1").toArrow(), needs.schema)

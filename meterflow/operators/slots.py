@@ -29,15 +29,21 @@ def usable_readings(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     return filter_measures(readings, measures).where(is_usable("qty"))
 
 
-def slot_values(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """``meter_id``, ``slot`` and a column per measure, for the slots that have any of them."""
+def slot_values(readings: DataFrame, measures: Sequence[str], exact: bool = True) -> DataFrame:
+    """``meter_id``, ``slot`` and a column per measure, for the slots that have any of them.
+
+    Unless they must be ``exact``, the values are the nearest doubles, which are cheaper to move.
+    """
+    usable = with_slot(usable_readings(readings, measures))
+    if not exact:
+        usable = usable.withColumn("qty", F.col("qty").cast("double"))
     greatest = [F.expr(f"max(if({measure_test(m)}, qty, NULL)) AS {m}") for m in measures]
-    return with_slot(usable_readings(readings, measures)).groupBy("meter_id", "slot").agg(*greatest)
+    return usable.groupBy("meter_id", "slot").agg(*greatest)
 
 
-def import_series(readings: DataFrame) -> DataFrame:
-    """``meter_id``, ``slot`` and ``kwh``: the slot values of imported energy."""
-    return slot_values(readings, ["kwh_imp"]).withColumnRenamed("kwh_imp", "kwh")
+def import_series(readings: DataFrame, exact: bool = True) -> DataFrame:
+    """``meter_id``, ``slot`` and ``kwh``: the ``slot_values`` of imported energy."""
+    return slot_values(readings, ["kwh_imp"], exact).withColumnRenamed("kwh_imp", "kwh")
 
 
 def phase_series(readings: DataFrame, channels: Sequence[str]) -> DataFrame:

@@ -14,8 +14,10 @@ from meterflow.sinks.table import Table
 from meterflow.sources.files import TableFolder
 
 
-def backfill_accounts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Fill missing contract accounts in the stored roster from the source, and return the roster."""
+def backfill_accounts(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Fill missing contract accounts in the stored roster from the source, and return it."""
     tables = TableFolder(spark, data_dir, verify=True)
     roster = Table(spark, f"{output_folder(spark, out_dir)}/account_roster", schemas.ROSTER)
     roster.start_with(tables.account_roster)
@@ -102,9 +104,10 @@ def dimension_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 DIMENSION_INTEGRITY_SQL = """
     WITH facts AS (
         SELECT e.meter_id, count(p.meter_id) > 0 AS known,
-               count(DISTINCT customer_code) AS n_accounts, count(DISTINCT plant_number) AS n_plants,
-               bool_or(EXISTS (SELECT 1 FROM meter_points o
-                               WHERE o.device_id = p.device_id AND o.meter_id != p.meter_id)) AS shares
+               count(DISTINCT customer_code) AS n_accounts,
+               count(DISTINCT plant_number) AS n_plants,
+               bool_or(EXISTS (SELECT 1 FROM meter_points o WHERE o.device_id = p.device_id
+                               AND o.meter_id != p.meter_id)) AS shares
         FROM (SELECT meter_id FROM roster UNION SELECT meter_id FROM account_roster) e
         LEFT JOIN meter_points p ON e.meter_id = p.meter_id
         LEFT JOIN accounts USING (customer_id) LEFT JOIN devices USING (device_id)
@@ -118,7 +121,7 @@ DIMENSION_INTEGRITY_SQL = """
 
 
 def compare_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two rosters and the source: who is enrolled where, and whose accounts disagree."""
+    """Compare both rosters and the source: who is enrolled where, and whose accounts disagree."""
     tables = TableFolder(spark, data_dir)
     return master_data.compare_rosters(
         tables.roster, tables.account_roster, tables.meter_points, tables.accounts
@@ -149,7 +152,8 @@ def linked_meter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINKED_METER_GROUPS_SQL = """
     WITH RECURSIVE uses AS (
-        SELECT meter_id, unnest(['c' || customer_id, 'd' || device_id, 'a' || customer_code]) AS link
+        SELECT meter_id,
+               unnest(['c' || customer_id, 'd' || device_id, 'a' || customer_code]) AS link
         FROM meter_points LEFT JOIN accounts USING (customer_id)),
     spokes AS (
         SELECT meter_id, min(meter_id) OVER (PARTITION BY link) AS other

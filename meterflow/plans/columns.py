@@ -12,7 +12,8 @@ _ARRIVAL_TICK = "time_bucket(INTERVAL 15 MINUTE, received_at)"
 
 
 def _energy(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return TableFolder(spark, data_dir).energy_readings.select("meter_id", "channel", "ts", *columns)
+    readings = TableFolder(spark, data_dir).energy_readings
+    return readings.select("meter_id", "channel", "ts", *columns)
 
 
 def _stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ FORMAT_TIMESTAMP_SQL = """
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the instant that each lookup request asks for; null where its date is malformed."""
     requests = TableFolder(spark, data_dir).lookup_requests
-    return requests.select("request_id", "start_date", text.parse_timestamp("start_date").alias("ts"))
+    return requests.drop("meter_id").withColumn("ts", text.parse_timestamp("start_date"))
 
 
 PARSE_TIMESTAMP_SQL = f"""

@@ -48,7 +48,7 @@ MONTHLY_ACCOUNT_ENERGY_SQL = f"""
 
 
 def peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each meter's monthly peak over a quarter hour and a sliding hour, and its load factor."""
+    """Find each meter's monthly quarter-hour and sliding-hour peaks, and its load factor."""
     return consumption.peak_demand(TableFolder(spark, data_dir).energy_readings)
 
 
@@ -58,7 +58,8 @@ PEAK_DEMAND_SQL = f"""
            4 * avg(kwh) AS mean_kw, if(peak_kw > 0, mean_kw / peak_kw, NULL) AS load_factor
     FROM (SELECT *, {sql.SLOT_MONTH} AS month,
                  if(lag(slot, 3) OVER w = slot - INTERVAL 45 MINUTE,
-                    kwh + lag(kwh) OVER w + lag(kwh, 2) OVER w + lag(kwh, 3) OVER w, NULL) AS hour_kwh
+                    kwh + lag(kwh) OVER w + lag(kwh, 2) OVER w + lag(kwh, 3) OVER w,
+                    NULL) AS hour_kwh
           FROM {sql.IMPORTS} WINDOW w AS (PARTITION BY meter_id, month ORDER BY slot))
     GROUP BY meter_id, month"""
 
@@ -144,7 +145,7 @@ TYPICAL_LOAD_PROFILES_SQL = f"""
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each meter a regular energy series, with gaps of up to two hours estimated and marked."""
+    """Give each meter a regular energy series, estimating and marking gaps of up to two hours."""
     return series.fill_short_gaps(TableFolder(spark, data_dir).energy_readings)
 
 

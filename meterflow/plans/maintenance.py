@@ -20,7 +20,7 @@ RELOAD_LAST = datetime(2023, 6, 1, 6, 0)
 
 
 def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[TableFolder, Table]:
-    """The tables, and the wide table under ``out_dir``; a new one starts as the stored intervals."""
+    """The tables, and the wide table under ``out_dir``, which starts as the stored intervals."""
     tables = TableFolder(spark, data_dir, verify=True)
     target = FileTarget(spark, output_folder(spark, out_dir))
     return tables, target.intervals.start_with(tables.stored_intervals)
@@ -59,10 +59,12 @@ RELOAD_TIME_RANGE_SQL = f"""
     UNION ALL SELECT *, true FROM {sql.wide_rows()} WHERE {_IN_RELOAD}"""
 
 
-def repair_intervals(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def repair_intervals(
+    spark: SparkSession, data_dir: str, *, since: datetime | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Insert and update the rows behind the checkpoints that late or revised readings changed."""
     tables, target = _open(spark, data_dir, out_dir)
-    return maintenance.repair_intervals(tables.source, tables.checkpoints, target)
+    return maintenance.repair_intervals(tables.source, tables.checkpoints, target, since)
 
 
 _DIFFERS = " OR ".join(f"s.{name} IS DISTINCT FROM w.{name}" for name in schemas.MEASURES)

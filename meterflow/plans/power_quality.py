@@ -58,6 +58,26 @@ VOLTAGE_EXCURSIONS_SQL = f"""
     WHERE kind IS NOT NULL GROUP BY meter_id, phase, run, kind"""
 
 
+def supply_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often and how long each area's meters lost their supply, per month."""
+    tables = TableFolder(spark, data_dir)
+    return power_quality.supply_reliability(tables.phase_readings, tables.roster)
+
+
+SUPPLY_RELIABILITY_SQL = f"""
+    WITH slots AS (
+        SELECT meter_id, slot, max(qty) < 23 AS is_off
+        FROM {_PHASE_SLOTS} WHERE channel = 'v' GROUP BY ALL),
+    before AS (SELECT meter_id, slot + INTERVAL 15 MINUTE AS slot, is_off AS was_off FROM slots)
+    SELECT {sql.AREA}, {sql.SLOT_MONTH} AS month, count(DISTINCT meter_id) AS n_meters,
+           count(DISTINCT meter_id) FILTER (is_off) AS n_affected,
+           count(*) FILTER (is_off AND was_off IS NOT TRUE) AS n_interruptions,
+           15 * count(*) FILTER (is_off) AS minutes_off,
+           n_interruptions / n_meters AS saifi, minutes_off / n_meters AS saidi_minutes
+    FROM slots LEFT JOIN before USING (meter_id, slot) LEFT JOIN {sql.SITES} USING (meter_id)
+    GROUP BY 1, 2"""
+
+
 def harmonic_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the weekly 95th percentile of current and voltage distortion against its limit."""
     return power_quality.harmonic_compliance(TableFolder(spark, data_dir).phase_readings)

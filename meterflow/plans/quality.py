@@ -15,7 +15,7 @@ from meterflow.sources.files import TableFolder
 def validate_readings(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, out_dir: str | None = None
 ) -> DataFrame:
-    """Split the readings into a clean table and a quarantine, and return the latter with reasons."""
+    """Split the readings into a clean table and a quarantine; return the latter with reasons."""
     tables = TableFolder(spark, data_dir, verify=True)
     path = f"{output_folder(spark, out_dir)}/screened_readings"
     return screen_readings(tables.readings, tables.meter_points, schedule.clock, path).quarantine
@@ -55,8 +55,7 @@ def hidden_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 HIDDEN_READINGS_SQL = f"""
     WITH cells AS (
         SELECT DISTINCT meter_id, {sql.MINUTE} AS ts, channel, phase FROM {sql.READINGS}
-        WHERE channel IN {sql.ENERGY_CHANNELS} AND phase IS NULL
-           OR channel IN ('i', 'v', 'ang') AND phase IN (0, 1, 2) OR channel = 'pf' AND phase = 3),
+        WHERE {sql.IN_WIDE_ROW}),
     seen AS (
         SELECT *, list(concat(channel, phase)) OVER (PARTITION BY meter_id, ts) AS names FROM cells)
     SELECT meter_id, channel,
@@ -72,7 +71,7 @@ HIDDEN_READINGS_SQL = f"""
 
 
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many of a day's 96 intervals each enrolled meter delivered, silent ones included."""
+    """Count how many of a day's 96 intervals each enrolled meter delivered, even if none."""
     tables = TableFolder(spark, data_dir)
     return reading_quality.daily_completeness(tables.readings, tables.roster)
 
@@ -86,7 +85,8 @@ DAILY_COMPLETENESS_SQL = f"""
                    WHERE channel = 'i' AND phase = 0 AND qty IS NOT NULL) USING (meter_id, slot))
     SELECT meter_id, day, count(e) AS n_energy, count(c) AS n_current, count(e + c) AS n_both,
            count(e) / 96 AS completeness
-    FROM (SELECT meter_id, unnest((SELECT list(DISTINCT day) FROM slots)) AS day FROM {sql.ENROLLED})
+    FROM (SELECT meter_id, unnest((SELECT list(DISTINCT day) FROM slots)) AS day
+          FROM {sql.ENROLLED})
     LEFT JOIN slots USING (meter_id, day) GROUP BY ALL"""
 
 
@@ -126,7 +126,7 @@ def stuck_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STUCK_METERS_SQL = f"""
     WITH marked AS (
-        SELECT *, (lag(slot) OVER w + INTERVAL 15 MINUTE = slot AND lag(kwh) OVER w = kwh) AS goes_on
+        SELECT *, lag(slot) OVER w + INTERVAL 15 MINUTE = slot AND lag(kwh) OVER w = kwh AS goes_on
         FROM {sql.IMPORTS} WINDOW w AS (PARTITION BY meter_id ORDER BY slot))
     SELECT meter_id, min(slot) AS start_slot, max(slot) AS end_slot, count(*) AS n_slots, kwh
     FROM (SELECT *, sum(if(goes_on, 0, 1)) OVER (PARTITION BY meter_id ORDER BY slot) AS run

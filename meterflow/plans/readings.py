@@ -20,7 +20,11 @@ from meterflow.sources.files import TableFolder
 def load_readings(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Gather the ten channel tables into one stored long table, split by channel."""
     tables = TableFolder(spark, data_dir, verify=True)
-    stacked = channels.load_readings({name: tables.channel(name) for name in schemas.CHANNELS})
+    sources = {
+        schemas.ENERGY_CHANNELS: tables.energy_readings,
+        schemas.PHASE_CHANNELS: tables.phase_readings,
+    }
+    stacked = channels.load_readings(sources)
     return store(stacked, f"{output_folder(spark, out_dir)}/readings", split_by=("channel",))
 
 
@@ -33,7 +37,7 @@ LOAD_READINGS_SQL = f"""
 def scan_channels_as_text(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE
 ) -> DataFrame:
-    """Extract energy and total power factor in each meter's range, with times and values as text."""
+    """Extract energy and total power factor in each meter's range, times and values as text."""
     tables = TableFolder(spark, data_dir)
     due = readings_in_window(tables.readings, tables.windows(schedule))
     return readings.scan_channels_as_text(due)
@@ -48,7 +52,8 @@ SCAN_CHANNELS_AS_TEXT_SQL = f"""
 
 def _scan(spark: SparkSession, data_dir: str, schedule: Schedule, measure: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
-    stacked = tables.energy_readings if measure in schemas.ENERGY_CHANNELS else tables.phase_readings
+    is_energy = measure in schemas.ENERGY_CHANNELS
+    stacked = tables.energy_readings if is_energy else tables.phase_readings
     return readings.scan_channel(readings_in_window(stacked, tables.windows(schedule)), measure)
 
 
@@ -58,7 +63,9 @@ def _scan_sql(channel: str, phase: str = "IS NULL") -> str:
         WHERE channel = '{channel}' AND phase {phase}"""
 
 
-def scan_kwh_import(spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE) -> DataFrame:
+def scan_kwh_import(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE
+) -> DataFrame:
     """Extract imported active energy in each meter's range, as text."""
     return _scan(spark, data_dir, schedule, "kwh_imp")
 
@@ -66,7 +73,9 @@ def scan_kwh_import(spark: SparkSession, data_dir: str, *, schedule: Schedule =
 SCAN_KWH_IMPORT_SQL = _scan_sql("kwh_imp")
 
 
-def scan_kwh_export(spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE) -> DataFrame:
+def scan_kwh_export(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE
+) -> DataFrame:
     """Extract exported active energy in each meter's range, as text."""
     return _scan(spark, data_dir, schedule, "kwh_exp")
 
@@ -74,7 +83,9 @@ def scan_kwh_export(spark: SparkSession, data_dir: str, *, schedule: Schedule =
 SCAN_KWH_EXPORT_SQL = _scan_sql("kwh_exp")
 
 
-def scan_kvarh_import(spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE) -> DataFrame:
+def scan_kvarh_import(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE
+) -> DataFrame:
     """Extract imported reactive energy in each meter's range, as text."""
     return _scan(spark, data_dir, schedule, "kvarh_imp")
 
@@ -82,7 +93,9 @@ def scan_kvarh_import(spark: SparkSession, data_dir: str, *, schedule: Schedule
 SCAN_KVARH_IMPORT_SQL = _scan_sql("kvarh_imp")
 
 
-def scan_kvarh_export(spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE) -> DataFrame:
+def scan_kvarh_export(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE
+) -> DataFrame:
     """Extract exported reactive energy in each meter's range, as text."""
     return _scan(spark, data_dir, schedule, "kvarh_exp")
 
@@ -90,7 +103,9 @@ def scan_kvarh_export(spark: SparkSession, data_dir: str, *, schedule: Schedule
 SCAN_KVARH_EXPORT_SQL = _scan_sql("kvarh_exp")
 
 
-def scan_power_factor(spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE) -> DataFrame:
+def scan_power_factor(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE
+) -> DataFrame:
     """Extract total power factor in each meter's range, as text."""
     return _scan(spark, data_dir, schedule, "pf")
 
@@ -108,7 +123,9 @@ FILTER_METERS_SQL = f"""
     SELECT {sql.READING_COLUMNS} FROM {sql.READINGS} WHERE meter_id IN {sql.ENROLLED}"""
 
 
-def filter_time_range(spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE) -> DataFrame:
+def filter_time_range(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE
+) -> DataFrame:
     """Keep the readings from the default start through the cutoff."""
     rows = TableFolder(spark, data_dir).readings.select(schemas.READINGS.names)
     return readings.filter_time_range(rows, schedule.default_start, schedule.cutoff)
@@ -119,7 +136,9 @@ FILTER_TIME_RANGE_SQL = f"""
     WHERE ts BETWEEN '2023-05-18' AND {sql.CUTOFF}"""
 
 
-def filter_phase(spark: SparkSession, data_dir: str, *, channel: str = "i", phase: int = 0) -> DataFrame:
+def filter_phase(
+    spark: SparkSession, data_dir: str, *, channel: str = "i", phase: int = 0
+) -> DataFrame:
     """Select one phase of one channel; by default the current that every wide row depends on."""
     return readings.filter_phase(TableFolder(spark, data_dir).phase_readings, channel, phase)
 
@@ -128,7 +147,7 @@ FILTER_PHASE_SQL = "SELECT meter_id, ts, qty FROM phase_readings WHERE channel =
 
 
 def order_readings(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Write each meter's energy series numbered and in order, for tools that read it in sequence."""
+    """Write each meter's energy series numbered and in order, for tools that read in sequence."""
     ordered = series.order_readings(TableFolder(spark, data_dir).energy_readings)
     return store(ordered, f"{output_folder(spark, out_dir)}/ordered_readings")
 
@@ -147,7 +166,7 @@ def lookup_reading(
     meter_id: int | None = None,
     start_date: str = "2023-06-01 00.00",
 ) -> DataFrame:
-    """Look up one meter's imported energy at one instant; by default the first meter that has any."""
+    """Look up a meter's imported energy at one instant; by default the first meter with any."""
     energy = TableFolder(spark, data_dir).energy_readings
     if meter_id is None:
         meter_id = lookup.imports_at(energy, start_date).selectExpr("min(meter_id)").first()[0]

@@ -13,7 +13,7 @@ from meterflow.sources.files import TableFolder
 def approx_reporting_meters(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the meters that report each channel per day and month, from stored daily sketches."""
+    """Estimate how many meters report each channel per day and month, from stored sketches."""
     summaries = sketches.reporting_summaries(TableFolder(spark, data_dir).readings)
     stored = store(summaries, f"{output_folder(spark, out_dir)}/reporting_summaries")
     return sketches.reporting_meters(stored)

@@ -19,6 +19,8 @@ PERIOD = """year(ts - INTERVAL 1 MINUTE)::INT AS period_year,
     month(ts - INTERVAL 1 MINUTE)::INT AS period_month"""
 
 ENERGY_CHANNELS = "('kwh_imp', 'kwh_exp', 'kvarh_imp', 'kvarh_exp')"
+IN_WIDE_ROW = f"""(channel IN {ENERGY_CHANNELS} AND phase IS NULL
+    OR channel IN ('i', 'v', 'ang') AND phase IN (0, 1, 2) OR channel = 'pf' AND phase = 3)"""
 READING_COLUMNS = "meter_id, ts, channel, phase, qty"
 MEASURES = """i_a, i_b, i_c, v_a, v_b, v_c, pf, ang_a, ang_b, ang_c,
     kvarh_imp, kvarh_exp, kwh_imp, kwh_exp"""
@@ -75,7 +77,8 @@ def ranges(checkpoints: str = "checkpoints", cutoff: str = CUTOFF) -> str:
 
 def due(readings: str = READINGS, windows: str = ranges()) -> str:
     """The readings within their meter's range."""
-    return f"(SELECT r.* FROM {readings} r JOIN {windows} USING (meter_id) WHERE ts BETWEEN lo AND hi)"
+    return f"""(
+        SELECT r.* FROM {readings} r JOIN {windows} USING (meter_id) WHERE ts BETWEEN lo AND hi)"""
 
 
 def cell(readings: str, name: str, channel: str, phase: int | None = None) -> str:
@@ -116,7 +119,8 @@ def wide_rows(readings: str = READINGS) -> str:
         SELECT meter_id, source_plant AS plant_number, {MEASURES}, ts,
                source_account AS contract_account
         FROM {measures}
-        LEFT JOIN {PLANT_OF_METER} USING (meter_id) LEFT JOIN {ACCOUNT_OF_METER} USING (meter_id))"""
+        LEFT JOIN {PLANT_OF_METER} USING (meter_id)
+        LEFT JOIN {ACCOUNT_OF_METER} USING (meter_id))"""
 
 
 SYNCED = wide_rows(due())

@@ -138,7 +138,7 @@ STREAM_AREA_VOLTAGE_SQL = f"""
 def stream_voltage_alarms(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Group voltage breaches into alarms as they arrive, joining alarms that a late one connects."""
+    """Group voltage breaches into alarms as they arrive, joining those that a late one connects."""
     job = VoltageAlarms(spark, output_folder(spark, out_dir))
     replay(job, TableFolder(spark, data_dir), "phase_readings")
     return job.result()

@@ -22,7 +22,9 @@ from meterflow.sources.files import TableFolder
 LAST_RUN_BEFORE_OUTAGE = datetime(2023, 5, 31, 18, 7)
 
 
-def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[TableFolder, FileTarget]:
+def _open(
+    spark: SparkSession, data_dir: str, out_dir: str | None
+) -> tuple[TableFolder, FileTarget]:
     tables = TableFolder(spark, data_dir, verify=True)
     return tables, FileTarget(spark, output_folder(spark, out_dir), tables.checkpoints)
 
@@ -30,7 +32,7 @@ def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Tabl
 def sync_intervals(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, out_dir: str | None = None
 ) -> DataFrame:
-    """Append each enrolled meter's new wide rows by month, advance the checkpoints, return the rows."""
+    """Append and return each enrolled meter's new wide rows, and advance the checkpoints."""
     tables, target = _open(spark, data_dir, out_dir)
     return sync.run_sync(tables.source, tables.roster, target, schedule).loaded
 
@@ -53,7 +55,8 @@ WRITE_MONTHLY_SQL = f"""
            min(ts) AS first_ts, max(ts) AS last_ts
     FROM (SELECT meter_id, ts, false AS added FROM stored_intervals
           UNION ALL
-          SELECT meter_id, ts, true FROM {sql.SYNCED} ANTI JOIN stored_intervals USING (meter_id, ts))
+          SELECT meter_id, ts, true
+          FROM {sql.SYNCED} ANTI JOIN stored_intervals USING (meter_id, ts))
     GROUP BY ALL"""
 
 

@@ -94,7 +94,7 @@ CLASSIFY_READINGS_SQL = f"""
 def project_intervals(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE
 ) -> DataFrame:
-    """Show a run's rows as a reporting database takes them: five measures as text, nine as doubles."""
+    """Show a run's rows as a database takes them: five measures as text and nine as doubles."""
     tables = TableFolder(spark, data_dir)
     rows = new_intervals(tables.source, tables.windows(schedule))
     return reshape.project_intervals(rows, as_text=True)
@@ -121,3 +121,23 @@ def late_arrival_losses(
     """Work out from arrival times which intervals a sync at every quarter hour loses for good."""
     tables = TableFolder(spark, data_dir)
     return late_arrivals.late_arrival_losses(tables.phase_readings, tables.roster, schedule)
+
+
+def lag_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for several cutoff lags, the intervals that a run would find ready and complete."""
+    return late_arrivals.lag_tradeoff(TableFolder(spark, data_dir).readings)
+
+
+LAG_TRADEOFF_SQL = f"""
+    WITH cells AS (
+        SELECT meter_id, {sql.MINUTE} AS ts, channel, phase, min(received_at) AS arrived
+        FROM {sql.READINGS} WHERE {sql.IN_WIDE_ROW} GROUP BY ALL),
+    intervals AS (
+        SELECT ts, min(arrived) FILTER (channel = 'i' AND phase = 0) AS ready,
+               max(arrived) AS whole, unnest({list(late_arrivals.CANDIDATE_LAGS)}) AS lag_minutes
+        FROM cells GROUP BY meter_id, ts HAVING ready IS NOT NULL)
+    SELECT (ts - INTERVAL 1 MINUTE)::DATE AS day, lag_minutes, count(*) AS n_intervals,
+           count(*) FILTER (ready <= run) AS n_ready, count(*) FILTER (whole <= run) AS n_complete
+    FROM (SELECT *, time_bucket(INTERVAL 15 MINUTE, ts + to_minutes(lag_minutes + 14)) AS run
+          FROM intervals)
+    GROUP BY ALL"""

@@ -44,7 +44,7 @@ class FileTarget:
         return self.intervals.read()
 
     def append(self, intervals: DataFrame) -> DataFrame:
-        return self.intervals.append_new(intervals, schemas.INTERVAL_KEY)
+        return self.intervals.append_new(intervals)
 
     def advance(self, marks: DataFrame) -> None:
         merged = upsert_checkpoints(self.read_checkpoints(), marks)

@@ -13,13 +13,13 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.fs = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
+    def child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
     def _matches(self, pattern: str):
-        return self._fs.globStatus(self._child(pattern)) or []
+        return self.fs.globStatus(self.child(pattern)) or []
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, in ascending order."""
@@ -33,7 +33,7 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._child(name))
+        stream = self.fs.open(self.child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -41,34 +41,41 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is an error."""
-        draft, final = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+        draft, final = self.child(f".draft-{uuid.uuid4().hex}"), self.child(name)
+        stream = self.fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
+        if self.fs.exists(final) or not self.fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def new_subfolder(self, prefix: str) -> OwnFolder:
         """A subfolder with a name that nothing has used before."""
-        name = f"{prefix}{uuid.uuid4().hex}"
-        return OwnFolder(name, f"{self.path}/{name}", self._fs, self._child(name))
+        return OwnFolder(self, f"{prefix}{uuid.uuid4().hex}")
 
 
 class OwnFolder:
-    """A folder that this application has named itself, the only kind that it ever removes."""
+    """A folder that this application has made itself, the only kind that it moves or removes."""
 
-    def __init__(self, name: str, path: str, fs, location) -> None:
+    def __init__(self, parent: Folder, name: str) -> None:
+        self._parent = parent
+        self.name = name
+
+    @property
+    def path(self) -> str:
+        return f"{self._parent.path}/{self.name}"
+
+    def rename(self, name: str) -> None:
+        if not self._parent.fs.rename(self._parent.child(self.name), self._parent.child(name)):
+            raise OSError(f"could not rename {self.path}")
         self.name = name
-        self.path = path
-        self._fs = fs
-        self._location = location
 
     def remove(self) -> None:
-        self._fs.delete(self._location, True)
+        self._parent.fs.delete(self._parent.child(self.name), True)
 
     def keep_until_exit(self) -> None:
         """Create the folder, and have it removed when the application ends."""
-        self._fs.mkdirs(self._location)
-        self._fs.deleteOnExit(self._location)
+        location = self._parent.child(self.name)
+        self._parent.fs.mkdirs(location)
+        self._parent.fs.deleteOnExit(location)

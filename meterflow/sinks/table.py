@@ -7,19 +7,23 @@ folders that make up the table::
     <table>/write=w1f.../period_year=2023/period_month=5/part-*.parquet
     <table>/_versions/0000000007.json
 
-Readers follow the newest version file. Data files are never changed or deleted, so a DataFrame keeps
-seeing the version it was read from. A table takes one writer at a time.
+Readers follow the newest version file. Data files are never changed or deleted, so a DataFrame
+keeps seeing the version it was read from. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterflow.operators.incremental import near_windows
+from meterflow.operators.skew import lookup_join
+from meterflow.schemas import INTERVAL_KEY
 from meterflow.sinks.filesystem import Folder
 
 
@@ -27,10 +31,11 @@ def _partition(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _match(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Semi- or anti-join in which null keys equal each other."""
-    same_key = F.expr(" AND ".join(f"a.{key} <=> b.{key}" for key in keys))
-    return rows.alias("a").join(other.select(keys).distinct().alias("b"), same_key, how)
+def _keys_near(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The stored keys that a batch could repeat, found without shuffling the older history."""
+    spans = offered.groupBy("meter_id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    candidates, _ = near_windows(stored.select(INTERVAL_KEY), spans)
+    return candidates.distinct()
 
 
 class Table:
@@ -38,7 +43,6 @@ class Table:
 
     ``split`` gives the partition columns as expressions over the schema; they must be numbers or
     dates and never null. A partition is named like its folder, such as ``day=2023-05-31``.
-    ``rebalance`` spends a shuffle on well-sized files, which pays if writes span many partitions.
     """
 
     def __init__(
@@ -47,12 +51,10 @@ class Table:
         path: str,
         schema: StructType,
         split: Mapping[str, Column] | None = None,
-        rebalance: bool = False,
     ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
-        self._rebalance = rebalance
         self._split = dict(split or {})
         self._root = Folder(spark, path)
         self._versions = Folder(spark, f"{self.path}/_versions")
@@ -108,8 +110,8 @@ class Table:
         if written := self._write(rows):
             self._publish(written, replaced=())
 
-    def append_new(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Add those of ``rows`` whose key the table lacks; return all of them, read from storage.
+    def append_new(self, rows: DataFrame) -> DataFrame:
+        """Add the rows whose meter and time the table lacks; return all, read from storage.
 
         The rows are computed once. Unless an earlier attempt has stored some of them, their files
         become part of the table without being written again.
@@ -117,9 +119,9 @@ class Table:
         written = self._write(rows)
         offered = self._read(written)
         if overlap := self.folders({_partition(folder) for folder in written}):
-            stored = self._within_span(self._read(overlap), offered, keys)
-            if not _match(offered, stored, keys, "left_semi").isEmpty():
-                written = self._write(_match(offered, stored, keys, "left_anti"))
+            stored = _keys_near(self._read(overlap), offered)
+            if not offered.join(stored, INTERVAL_KEY, "left_semi").isEmpty():
+                written = self._write(offered.join(stored, INTERVAL_KEY, "left_anti"))
         if written:
             self._publish(written, replaced=())
         return offered
@@ -133,25 +135,17 @@ class Table:
             raise ValueError("some rows lie outside the partitions that they are to replace")
         self._publish(written, replaced=partitions)
 
-    def upsert(self, rows: DataFrame, keys: list[str]) -> None:
-        """Put ``rows`` in place of all stored rows with their keys; other partitions stay."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Put each of ``rows`` in place of all stored rows with its meter and time."""
         touched = self.partitions_of(rows)
-        kept = _match(self.read(touched), rows, keys, "left_anti")
+        kept = lookup_join(self.read(touched), rows.select(INTERVAL_KEY), "left_anti", INTERVAL_KEY)
         self.replace(kept.unionByName(rows.select(self.schema.names)), touched)
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have spread over more than ``max_folders``."""
-        names = [_partition(folder) for folder in self.folders()]
-        scattered = {name for name in set(names) if names.count(name) > max_folders}
-        self.replace(self.read(scattered).hint("rebalance"), scattered)
-
-    @staticmethod
-    def _within_span(stored: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
-        """Let file statistics skip the part of a partition that is older or newer than a batch."""
-        if "ts" not in keys:
-            return stored
-        first, last = offered.selectExpr("string(min(ts))", "string(max(ts))").first()
-        return stored.where(f"ts BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
+        n_folders = Counter(map(_partition, self.folders()))
+        if scattered := {name for name, count in n_folders.items() if count > max_folders}:
+            self.replace(self.read(scattered).hint("rebalance"), scattered)
 
     def _folders_at(self, version: int) -> list[str]:
         return json.loads(self._versions.read_text(f"{version:010d}.json")) if version else []
@@ -172,8 +166,6 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         folder = self._root.new_subfolder("write=w")
         typed = rows.selectExpr(*self.schema.names).to(self.schema).withColumns(self._split)
-        if self._rebalance:
-            typed = typed.hint("rebalance", *self._split)
         typed.write.partitionBy(*self._split).parquet(folder.path)
         if not (written := self._folders_of(folder.name)):
             folder.remove()

@@ -45,14 +45,21 @@ def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
     return nan_to_null(rows).selectExpr(*casts)
 
 
-def load_readings(channels: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack one table per channel into the long table of readings. Energy has a null phase."""
+def load_readings(tables: Mapping[str | tuple[str, ...], DataFrame]) -> DataFrame:
+    """Stack source tables into the long table of readings. Energy has a null phase.
 
-    def as_readings(channel: str, rows: DataFrame) -> DataFrame:
-        schema = channel_schema(channel)
-        phase = F.col("phase") if "phase" in schema.names else F.lit(None).cast("int")
-        return conform(rows, schema, f"channel {channel}").select(
-            "meter_id", "ts", F.lit(channel).alias("channel"), phase.alias("phase"), "qty"
-        )
+    Each table is keyed by its channel. One that holds several channels of the same shape and has a
+    ``channel`` column is keyed by a tuple of them; its rows of any other channel are left out.
+    """
 
-    return reduce(DataFrame.union, (as_readings(*entry) for entry in channels.items()))
+    def as_readings(key: str | tuple[str, ...], rows: DataFrame) -> DataFrame:
+        if isinstance(key, str):
+            key, rows = (key,), rows.withColumn("channel", F.lit(key))
+        (shape,) = {channel_schema(channel) for channel in key}
+        declared = schemas.struct(shape, channel=schemas.TEXT)
+        typed = conform(rows, declared, f"channel {', '.join(key)}")
+        if "phase" not in shape.names:
+            typed = typed.withColumn("phase", F.lit(None).cast("int"))
+        return typed.where(F.col("channel").isin(*key)).selectExpr(*schemas.READINGS.names)
+
+    return reduce(DataFrame.union, (as_readings(*entry) for entry in tables.items()))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import schemas
 from meterflow.functions.clock import wall_clock
+from meterflow.session import run_together
+from meterflow.sinks.filesystem import Folder, OwnFolder
 from meterflow.sources.files import TableFolder, with_null_phase
 from meterflow.streaming.job import StreamJob
 
@@ -17,12 +19,14 @@ FEEDS = {"energy_readings": schemas.ENERGY_READINGS, "phase_readings": schemas.P
 
 
 class Inbox:
-    """A folder whose subfolders ``energy_readings`` and ``phase_readings`` receive new files."""
+    """A folder in which each feed is a subfolder ``<feed>.parquet`` that receives new files."""
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
         self.spark = spark
         self.path = str(path)
-        self._options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        self._options = {"recursiveFileLookup": True}
+        if files_per_batch:
+            self._options["maxFilesPerTrigger"] = files_per_batch
 
     def stream(self, *feeds: str) -> DataFrame:
         """The given feeds, or both, as one stream of readings."""
@@ -30,26 +34,48 @@ class Inbox:
 
     def deliver(self, feed: str, readings: DataFrame) -> None:
         """Add readings to a feed."""
-        readings.select(FEEDS[feed].names).write.mode("append").parquet(f"{self.path}/{feed}")
+        self.release(self.hold(feed, readings))
+
+    def hold(self, feed: str, readings: DataFrame) -> OwnFolder:
+        """Write a delivery under a name that streams ignore, until it is released."""
+        delivery = Folder(self.spark, f"{self.path}/{feed}.parquet").new_subfolder("_")
+        readings.select(FEEDS[feed].names).write.parquet(delivery.path)
+        return delivery
+
+    @staticmethod
+    def release(delivery: OwnFolder) -> None:
+        delivery.rename(delivery.name.removeprefix("_"))
 
     def _feed(self, feed: str) -> DataFrame:
         reader = self.spark.readStream.schema(FEEDS[feed]).options(**self._options)
-        rows = reader.parquet(f"{self.path}/{feed}")
+        rows = reader.parquet(f"{self.path}/{feed}.parquet")
         return rows if "phase" in FEEDS[feed].names else with_null_phase(rows)
 
 
-def replay(job: StreamJob, tables: TableFolder, *feeds: str, deliveries: int = 3) -> None:
-    """Feed stored readings to a job in the order of their arrival, to give it its history.
+def replay(job: StreamJob, tables: TableFolder, *feeds: str, n_batches: int = 3) -> None:
+    """Give a job its history: stream stored readings to it, oldest arrivals first.
 
-    They reach the job's own inbox in ``deliveries`` of similar size. The job is started from its
-    stored position for each one and stops after it.
+    Tables of enough files are streamed where they lie. Others are copied to the job's own inbox in
+    several deliveries; the job starts from its stored position for each one and stops after it.
     """
-    inbox = Inbox(job.spark, f"{job.path}/inbox")
     stored = {feed: tables.read(feed, FEEDS[feed]) for feed in feeds}
+    n_files = [len(rows.inputFiles()) for rows in stored.values()]
+    if min(n_files) >= max(n_batches, 2):
+        in_place = Inbox(job.spark, tables.path, files_per_batch=max(n_files) // n_batches)
+        job.catch_up(in_place.stream(*feeds))
+        return
+
+    inbox = Inbox(job.spark, f"{job.path}/inbox")
     arrivals = reduce(DataFrame.union, (rows.select("received_at") for rows in stored.values()))
-    for arrived in _arrival_spans(arrivals, deliveries):
-        for feed, readings in stored.items():
-            inbox.deliver(feed, readings.where(arrived))
+    writes = [
+        partial(inbox.hold, feed, rows.where(span))
+        for span in _arrival_spans(arrivals, n_batches)
+        for feed, rows in stored.items()
+    ]
+    held = run_together(job.spark, writes)
+    for first in range(0, len(held), len(feeds)):
+        for delivery in held[first : first + len(feeds)]:
+            inbox.release(delivery)
         job.catch_up(inbox.stream(*feeds))
 
 

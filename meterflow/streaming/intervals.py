@@ -18,7 +18,7 @@ from meterflow.operators.incremental import extraction_windows
 from meterflow.operators.readings import filter_measures
 from meterflow.schedule import Schedule
 from meterflow.sources.channels import Source
-from meterflow.streaming.job import StreamJob, merge_batch
+from meterflow.streaming.job import StreamJob, append_batch, merge_batch
 
 CELLS = schemas.struct(
     meter_id=schemas.LONG,
@@ -63,8 +63,8 @@ class StreamingSync(StreamJob):
         return filter_measures(readings, reshape.INTERVAL).select(schemas.READINGS.names)
 
     def absorb(self, batch: DataFrame) -> None:
-        """Land the batch. If it comes twice, so be it: the sync ignores repeated readings."""
-        self.landed.append(batch)
+        """Land the batch. Landing it twice is harmless, as the sync ignores repeated readings."""
+        append_batch(self.landed, batch)
 
     def result(self) -> DataFrame:
         return self.target.read_intervals()

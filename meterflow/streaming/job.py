@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from meterflow.schedule import SLOTS_PER_DAY
 from meterflow.sinks.table import Table
 
 
@@ -57,7 +58,7 @@ class StreamJob(ABC):
     def daily_table(self, name: str, schema: StructType, time_column: str = "ts") -> Table:
         """One of the job's tables, split by the date of ``time_column``."""
         by_day = {"day": F.col(time_column).cast("date")}
-        return Table(self.spark, f"{self.path}/{name}", schema, by_day, rebalance=True)
+        return Table(self.spark, f"{self.path}/{name}", schema, by_day)
 
 
 def shift_days(partitions: set[str], n_days: int) -> set[str]:
@@ -66,8 +67,16 @@ def shift_days(partitions: set[str], n_days: int) -> set[str]:
     return {f"day={day + timedelta(days=n_days)}" for day in days}
 
 
-def merge_batch(table: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> set[str]:
-    """Replace the partitions that ``batch`` touches by ``merge`` of both, and return their names."""
+def append_batch(table: Table, batch: DataFrame) -> None:
+    """Append ``batch``, and merge the files of any partition that a day's batches have added to."""
+    table.append(batch)
+    table.compact(max_folders=SLOTS_PER_DAY)
+
+
+def merge_batch(
+    table: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> set[str]:
+    """Replace the partitions that ``batch`` touches by ``merge`` of both; return their names."""
     touched = table.partitions_of(batch)
     table.replace(merge(table.read(touched).select(batch.columns).union(batch)), touched)
     return touched

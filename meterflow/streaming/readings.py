@@ -9,8 +9,7 @@ from meterflow import schemas
 from meterflow.functions.clock import bucket_start, minutes
 from meterflow.operators.readings import filter_measures, measure_test
 from meterflow.schedule import SLOT_MINUTES
-from meterflow.sinks.table import Table
-from meterflow.streaming.job import StreamJob, merge_batch
+from meterflow.streaming.job import StreamJob, append_batch, merge_batch
 
 MATCHES = schemas.struct(
     meter_id=schemas.LONG,
@@ -21,11 +20,14 @@ MATCHES = schemas.struct(
 )
 
 
-def unseen_rows(batch: DataFrame, table: Table, days: set[str]) -> DataFrame:
-    """The distinct rows of ``batch`` that those days of ``table`` lack; nulls equal each other."""
-    stored = table.read(days).selectExpr(*batch.columns, "true AS seen")
-    rows = stored.union(batch.withColumn("seen", F.lit(False)))
-    return rows.groupBy(batch.columns).agg(F.expr("any(seen) AS seen")).where("NOT seen").drop("seen")
+def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of ``batch`` that ``stored`` lacks; nulls equal each other.
+
+    Unlike an anti-join, one aggregate over both folds a flood of copies before the shuffle.
+    """
+    rows = stored.selectExpr(*batch.columns, "true AS seen").union(batch.selectExpr("*", "false"))
+    distinct = rows.groupBy(batch.columns).agg(F.expr("any(seen) AS seen"))
+    return distinct.where("NOT seen").drop("seen")
 
 
 class LandReadings(StreamJob):
@@ -39,7 +41,8 @@ class LandReadings(StreamJob):
         return readings.select(schemas.READINGS.names)
 
     def absorb(self, batch: DataFrame) -> None:
-        self.landed.append(unseen_rows(batch, self.landed, self.landed.partitions_of(batch)))
+        days = self.landed.partitions_of(batch)
+        append_batch(self.landed, unseen_rows(batch, self.landed.read(days)))
 
     def result(self) -> DataFrame:
         return self.landed.read()

@@ -13,7 +13,7 @@ from meterflow.operators.dimensions import readings_with_area
 from meterflow.operators.readings import phases
 from meterflow.operators.slots import usable_readings, with_slot
 from meterflow.schedule import SLOT_MINUTES
-from meterflow.streaming.job import StreamJob, shift_days
+from meterflow.streaming.job import StreamJob, append_batch, shift_days
 from meterflow.streaming.readings import unseen_rows
 
 _RANGE = schemas.struct(min_v=schemas.QUANTITY, max_v=schemas.QUANTITY)
@@ -76,7 +76,8 @@ class AreaVoltage(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         days = self.voltages.partitions_of(batch)
-        self.voltages.append(readings_with_area(unseen_rows(batch, self.voltages, days), self.roster))
+        unseen = unseen_rows(batch, self.voltages.read(days))
+        append_batch(self.voltages, readings_with_area(unseen, self.roster))
 
         # The last windows of a day reach into the next. They are computed anew, not added to.
         stale = days | shift_days(days, -1)

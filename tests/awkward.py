@@ -14,8 +14,8 @@ from tests.builders import QUARTER, at, reading
 
 METERS = (-3, 0, 1, 2, 3, 4, 5, 2**62)
 
-# Stretches across a year's end, the default start, tariff bands, a week's end, the outage, a month's
-# end, the end of the reload, the cutoff, a leap day and a daylight-saving gap.
+# Stretches across a year's end, the default start, tariff bands, a week's end, the outage, a
+# month's end, the end of the reload, the cutoff, a leap day and a daylight-saving gap.
 STRETCHES = (
     *("2022-12-31 22:30", "2023-05-17 22:30", "2023-05-26 07:30", "2023-05-26 20:30"),
     *("2023-05-28 22:30", "2023-05-30 22:30", "2023-05-31 16:30", "2023-05-31 22:30"),
@@ -29,7 +29,10 @@ QUANTITIES = (
     *(None, 0, 0, 1, 1, 5, 20, 100, "0.5", "-0.25", "0.0000001", "5.000000000000000001"),
     *("1.000000000000000001", "5.000000000000000005", "5.000000000000000006"),
 )
-VOLTAGES = (None, 0, 23, 207, 230, 230, 231, 253, "206.999999999999999999", "253.000000000000000001")
+VOLTAGES = (
+    *(None, 0, 23, 207, 230, 230, 231, 253),
+    *("206.999999999999999999", "253.000000000000000001"),
+)
 EXTREMES = (10**11, -(10**11), "99999999999.999999999999999999", "9" * 20 + "." + "9" * 18)
 CODES = (
     *(None, None, "", " ", "007", "7", " 007 ", "7\t", "A", "a", 'x,"y"', "two\nlines"),
@@ -59,13 +62,11 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
     def roster() -> list[tuple]:
         classes = (None, "Z1", "z1", "Z1 ", "", "unknown")
-        return [
-            (n, pick((None, *any_meter)), pick(CODES[:8]), pick(classes), pick(classes), pick(CODES))
-            for n in range(22)
-        ]
+        choices = ((None, *any_meter), CODES[:8], classes, classes, CODES)
+        return [(row_id, *map(pick, choices)) for row_id in range(22)]
 
     stored = [
-        {name: pick(QUANTITIES + EXTREMES) for name in random.sample(schemas.MEASURES, pick((0, 7)))}
+        {m: pick(QUANTITIES + EXTREMES) for m in random.sample(schemas.MEASURES, pick((0, 7)))}
         | {"meter_id": pick(any_meter), "ts": moment()}
         | {name: pick(CODES) for name in schemas.CODES}
         for _ in range(700)
@@ -101,7 +102,8 @@ def _readings(random: Random) -> tuple[list[dict], list[dict]]:
                     row = reading(meter, slot + pick(CLOCK_ERRORS), measure, value, arrival)
                     (energy if row["phase"] is None else phased).append(row)
     # Rows that only look like a known channel or phase, and rows in the wrong table.
-    for table, names in ((energy, ("KWH_IMP", "kwh_imp ", "i", "pf")), (phased, ("I", " v", "kwh_imp"))):
+    strays = (energy, ("KWH_IMP", "kwh_imp ", "i", "pf")), (phased, ("I", " v", "kwh_imp"))
+    for table, names in strays:
         table += [row | {"channel": pick(names), "qty": 999} for row in random.sample(table, 100)]
     phased += [row | {"phase": pick((3, 4, -2))} for row in random.sample(phased, 200)]
     return energy, phased

@@ -41,7 +41,7 @@ def test_schedule_refuses_zones_and_impossible_steps():
 
 
 def test_first_minute_of_a_month_belongs_to_the_month_before(spark):
-    times = ["2024-01-01 00:00:00", "2023-06-01 00:00:59", "2023-06-01 00:01:00", "2024-03-01 00:00"]
+    times = ["2024-01-01 00:00", "2023-06-01 00:00:59", "2023-06-01 00:01", "2024-03-01 00:00"]
     rows = frame(spark, schemas.struct(ts=schemas.TIME), [(ts,) for ts in times])
     periods = [row[1:] for row in rows.withColumns(clock.route_month()).collect()]
     assert periods == [(2023, 12), (2023, 5), (2023, 6), (2024, 2)]

@@ -34,8 +34,8 @@ def currents(table) -> list:
 def reload(spark, table) -> None:
     readings = [reading(1, "00:00", "i_a", 30), reading(1, "00:30:59", "i_a", 40)]
     readings += [reading(1, "00:31", "i_a", 50), reading(2, "00:15", "i_a", 60)]
-    first, last = at("2023-05-31 23:00"), at("00:30")
-    maintenance.reload_time_range(source_of(spark, readings), meters_frame(spark, 1), table, first, last)
+    source, roster = source_of(spark, readings), meters_frame(spark, 1)
+    maintenance.reload_time_range(source, roster, table, at("2023-05-31 23:00"), at("00:30"))
 
 
 def test_a_reload_can_be_repeated_and_rewrites_no_other_month(spark, table):
@@ -68,6 +68,13 @@ def test_a_repair_stores_each_key_once_and_leaves_nothing_for_a_second(spark, ta
     assert table.version == version
 
 
+def test_a_repair_can_be_kept_to_recent_rows(spark, table):
+    source = source_of(spark, series(1, "2023-05-31 23:45", "i_a", [7, 4, 5]))
+    checkpoints = frame(spark, schemas.CHECKPOINTS, [(1, "00:15")])
+    maintenance.repair_intervals(source, checkpoints, table, since=at("00:00:30"))
+    assert currents(table) == [1, 2, 4, 5, 6]
+
+
 def test_a_table_can_be_deduplicated_in_place(table):
     before = table.read()
     maintenance.deduplicate_intervals(before, table)

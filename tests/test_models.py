@@ -33,6 +33,12 @@ def with_other_energy_from(readings, moment: str):
     return readings.withColumn("qty", F.when(later, 777).otherwise(F.col("qty")))
 
 
+def day_of(spark, profiles: dict[int, list]):
+    """Each meter's imported energy from the first slot of a day on."""
+    days = (series(meter, "00:15", "kwh_imp", kwh) for meter, kwh in profiles.items())
+    return readings_frame(spark, [row for day in days for row in day])
+
+
 def roster_of(spark, labels: dict[int, str | None]):
     rows = [{"meter_id": meter, "tariff": tariff} for meter, tariff in labels.items()]
     return frame(spark, schemas.ROSTER, rows)
@@ -68,8 +74,7 @@ def test_clusters_explain_most_of_the_spread(spark, sample_dir, shapes, tmp_path
 def test_a_shape_ignores_scale_and_needs_every_hour_and_a_positive_sum(spark, tmp_path):
     day = [1 + n // 4 for n in range(96)]
     profiles = {1: day, 2: [4 * kwh for kwh in day], 3: day[:92], 4: [0] * 96, 5: [-1] * 96}
-    rows = [row for meter, kwh in profiles.items() for row in series(meter, "00:15", "kwh_imp", kwh)]
-    readings = readings_frame(spark, rows)
+    readings = day_of(spark, profiles)
     assert rows_of(load_shapes.similar_load_shapes(readings)) == [(1, 1, 2, 0.0), (2, 1, 1, 0.0)]
     clustered = load_shapes.cluster_load_shapes(readings, f"{tmp_path}/shapes").meters
     assert rows_of(clustered) == [(1, 0, 0.0), (2, 0, 0.0)]
@@ -98,11 +103,13 @@ def test_forecasts_beat_the_mean_of_the_history(spark, sample_dir):
 def test_a_forecast_does_not_see_its_own_day(spark, tiny_dir):
     readings, day = TableFolder(spark, tiny_dir).energy_readings, date(2023, 5, 31)
     altered = forecast.forecast_day(with_other_energy_from(readings, "2023-05-31 00:15"), day)
-    assert_same_rows(altered.drop("actual_kwh"), forecast.forecast_day(readings, day).drop("actual_kwh"))
+    unaltered = forecast.forecast_day(readings, day)
+    assert_same_rows(altered.drop("actual_kwh"), unaltered.drop("actual_kwh"))
 
 
 def test_a_forecast_covers_quarter_hours_never_seen_and_is_never_negative(spark):
-    sunday = readings_frame(spark, series(1, "2023-05-28 00:15", "kwh_imp", [-5, 2, 4, None, 10**11]))
+    history = [-5, 2, 4, None, 10**11]
+    sunday = readings_frame(spark, series(1, "2023-05-28 00:15", "kwh_imp", history))
     rows = rows_of(forecast.forecast_day(sunday, date(2023, 5, 31), 3), "slot", "forecast_kwh")
     assert [kwh for _, kwh in rows] == [0, 2, 4] + [2] * 93
 
@@ -133,7 +140,8 @@ def test_estimates_are_close_to_energy_that_they_never_saw(spark, sample_dir):
 def test_a_meter_learns_its_own_factor_and_a_new_one_takes_the_fleets(spark):
     rows = [reading(4, "12:00", "i_a", 40)]
     for meter, kwh in {1: "4.6", 2: "4.6", 3: "23"}.items():
-        rows += [*series(meter, "10:00", "i_a", [40] * 6), *series(meter, "10:00", "kwh_imp", [kwh] * 5)]
+        rows += series(meter, "10:00", "i_a", [40] * 6)
+        rows += series(meter, "10:00", "kwh_imp", [kwh] * 5)
     result = energy_estimate.estimate_missing_energy(readings_frame(spark, rows), at("12:00"))
     estimates = [kwh for _, kwh in rows_of(result, "meter_id", "estimate_kwh")]
     assert estimates == pytest.approx([4.6, 4.6, 23, 4.6])
@@ -159,8 +167,7 @@ def test_tariffs_are_mostly_predicted_right(spark, sample_dir):
 )
 def test_a_meter_never_learns_from_its_own_label(spark, labels, predicted):
     profiles = {1: [0] * 48 + [5] * 48, 2: [5] * 48 + [0] * 48, 3: [4] * 48 + [0] * 24}
-    rows = [row for meter, kwh in profiles.items() for row in series(meter, "00:15", "kwh_imp", kwh)]
-    result = tariffs.predict_tariff(readings_frame(spark, rows), roster_of(spark, labels))
+    result = tariffs.predict_tariff(day_of(spark, profiles), roster_of(spark, labels))
     assert rows_of(result, "meter_id", "predicted_tariff") == list(zip(profiles, predicted))
 
 
@@ -173,7 +180,8 @@ def test_faulty_meters_head_the_inspection_list_with_their_fault(spark):
         load = {"kwh_imp": [round(0.1725 * current, 3) for current in currents]}
         load |= dict.fromkeys(("i_a", "i_b", "i_c"), currents)
         load |= {name: [value] * 24 for name, value in (sound | faults.get(meter, {})).items()}
-        rows += [row for name, values in load.items() for row in series(meter, "00:15", name, values)]
+        for name, values in load.items():
+            rows += series(meter, "00:15", name, values)
     roster = roster_of(spark, dict.fromkeys(range(1, 16), "industrial"))
     ranked = inspection.rank_unusual_meters(readings_frame(spark, rows), roster)
     assert rows_of(ranked.where("place <= 3"), "meter_id", "reason") == [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from tests.compare import assert_same_rows, physical_plan
 
 def largest_share(rows: DataFrame) -> float:
     """The share of ``rows`` that their busiest task produces."""
-    sizes = [n for _, n in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -65,7 +67,7 @@ def test_numbering_splits_a_flood_of_copies(large_fleet, flood):
 
 def test_meters_far_behind_are_loaded_in_full_when_windows_cannot_be_broadcast(spark, large_fleet):
     meters, first = range(30), at("04:00")
-    rows = readings_frame(spark, [row for m in meters for row in series(m, first, "i_a", range(40))])
+    rows = readings_frame(spark, [r for m in meters for r in series(m, first, "i_a", range(40))])
     checkpoints = frame(spark, schemas.CHECKPOINTS, [(m, first + m * QUARTER) for m in meters])
     roster = meters_frame(spark, *meters)
     windows = incremental.extraction_windows(roster, checkpoints, Schedule(at("12:22")))
@@ -93,19 +95,21 @@ def test_percentiles_are_exact_however_rough_the_sketch(spark, accuracy):
     assert rows_of(exact_percentiles(rows, ["meter_id"], "qty", percents, accuracy)) == expected
 
 
-def test_components_of_long_chains_and_hubs_take_few_passes(spark, large_fleet, configure, monkeypatch):
+def test_components_of_long_chains_and_hubs_take_few_passes(
+    spark, large_fleet, configure, monkeypatch
+):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     nodes = Random(0).sample(range(3000), 3000)
     chain, hub, pairs = nodes[:1500], nodes[1500:2900], nodes[2900:]
     groups = [chain, hub, *(pairs[n : n + 2] for n in range(0, 100, 2))]
     edges = [*zip(chain, chain[1:]), *((max(hub), node) for node in hub), *map(tuple, groups[2:])]
 
-    passes, materialize = [], components.materialize
-    monkeypatch.setattr(components, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    passes = Mock(wraps=components.materialize)
+    monkeypatch.setattr(components, "materialize", passes)
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
     expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
     assert rows_of(found) == sorted(expected)
-    assert len(passes) <= 12
+    assert passes.call_count <= 12
 
 
 def test_neighbours_are_near_in_many_cells_and_exact_among_equal_vectors(spark):
@@ -142,10 +146,10 @@ def test_wide_rows_take_one_shuffle_after_a_partial_aggregate(spark, tiny_dir):
 
 
 def test_the_sync_pushes_its_span_and_channels_into_the_scan(spark, tiny_dir):
-    pushed = " ".join(re.findall("PushedFilters: .*", physical_plan(sync_steps.project_intervals(spark, tiny_dir))))
-    for condition in ("GreaterThanOrEqual(ts,", "LessThanOrEqual(ts,2023-06-01T12:00)", "channel,i)"):
-        assert condition in pushed
-    assert "thd" not in pushed
+    plan = physical_plan(sync_steps.project_intervals(spark, tiny_dir))
+    pushed = " ".join(re.findall("PushedFilters: .*", plan))
+    assert "GreaterThanOrEqual(ts," in pushed and "LessThanOrEqual(ts,2023-06-01T12:00)" in pushed
+    assert "In(channel, [ang,i,v])" in pushed and "thd" not in pushed
 
 
 def test_a_point_lookup_is_a_filtered_scan(spark, tiny_dir):

@@ -14,7 +14,7 @@ from meterflow.sinks.file_target import FileTarget
 from meterflow.sinks.filesystem import Folder
 from meterflow.sources.files import TableFolder
 from meterflow.streaming.energy import HourlyEnergy, MeterStatus
-from meterflow.streaming.inbox import FEEDS, Inbox
+from meterflow.streaming.inbox import FEEDS, Inbox, replay
 from meterflow.streaming.intervals import StreamingSync, UpsertIntervals, every_step
 from meterflow.streaming.readings import LandReadings, MatchChannels
 from meterflow.streaming.voltage import AreaVoltage, VoltageAlarms
@@ -29,7 +29,9 @@ JOBS = {
     "stream_land_readings": lambda spark, path, t: LandReadings(spark, path),
     "stream_match_channels": lambda spark, path, t: MatchChannels(spark, path),
     "stream_hourly_energy": lambda spark, path, t: HourlyEnergy(spark, path),
-    "stream_meter_status": lambda spark, path, t: MeterStatus(spark, path, t.roster, SCHEDULE.clock),
+    "stream_meter_status": lambda spark, path, t: MeterStatus(
+        spark, path, t.roster, SCHEDULE.clock
+    ),
     "stream_area_voltage": lambda spark, path, t: AreaVoltage(spark, path, t.roster),
     "stream_voltage_alarms": lambda spark, path, t: VoltageAlarms(spark, path),
 }
@@ -85,6 +87,15 @@ def test_shuffled_batches_and_a_stop_within_one_change_nothing(
     assert_same_rows(job.result(), run_sql(sql_of(catalog()[name]), awkward_dir))
 
 
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward_dir, tmp_path):
+    energy = TableFolder(spark, awkward_dir).energy_readings.drop("phase")
+    energy.repartition(6).write.parquet(f"{tmp_path}/energy_readings.parquet")
+    job = HourlyEnergy(spark, tmp_path / "job")
+    replay(job, TableFolder(spark, tmp_path), "energy_readings")
+    assert job.hours.version == 3 and not (tmp_path / "job" / "inbox").exists()
+    assert_same_rows(job.result(), run_sql(sql_of(catalog()["stream_hourly_energy"]), awkward_dir))
+
+
 def test_readings_past_the_cutoff_wait_for_a_later_run(spark, tmp_path, inbox, feed):
     target = FileTarget(spark, tmp_path)
     job = StreamingSync(spark, tmp_path, meters_frame(spark, 1), frame(spark, CODES, []), target)

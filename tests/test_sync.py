@@ -42,7 +42,8 @@ def files_in(folder: Path) -> set[Path]:
 def test_a_new_meter_starts_one_step_after_the_default_start(spark, target):
     source = source_of(spark, series(1, "2023-05-18 00:00", "i_a", [1, 2]))
     run_sync(source, meters_frame(spark, 1, 1, None), target, NOON)
-    assert rows_of(target.read_intervals(), "ts", "plant_number") == [(at("2023-05-18 00:15"), None)]
+    loaded = rows_of(target.read_intervals(), "ts", "plant_number")
+    assert loaded == [(at("2023-05-18 00:15"), None)]
 
 
 def test_a_range_includes_both_ends_and_nothing_more(spark):
@@ -99,7 +100,8 @@ def test_checkpoints_never_move_back(spark, target):
     marks = frame(spark, schemas.CHECKPOINTS, [(1, "11:00"), (2, "11:00"), (3, "11:00")])
     target.advance(marks)
     target.advance(marks)
-    assert rows_of(target.read_checkpoints()) == [(1, at("12:00")), (2, at("11:00")), (3, at("11:00"))]
+    expected = [(1, at("12:00")), (2, at("11:00")), (3, at("11:00"))]
+    assert rows_of(target.read_checkpoints()) == expected
     assert target.checkpoints.version == 2
 
 

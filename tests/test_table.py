@@ -66,15 +66,15 @@ def test_rows_outside_the_replaced_partitions_are_refused(table, rows):
 
 def test_append_new_skips_stored_keys_but_returns_all_rows(table, rows):
     batch = rows((1, MAY, 7), (3, MAY, 8))
-    assert quantities(table.append_new(batch, schemas.INTERVAL_KEY)) == [7, 8]
+    assert quantities(table.append_new(batch)) == [7, 8]
     version = table.version
-    table.append_new(batch, schemas.INTERVAL_KEY)
+    table.append_new(batch)
     assert (quantities(table.read()), table.version) == ([1, 2, 8], version)
 
 
 def test_upsert_replaces_every_copy_of_a_key(table, rows):
     table.append(rows((1, MAY, 5), (4, MAY, 4)))
-    table.upsert(rows((1, MAY, 9)), schemas.INTERVAL_KEY)
+    table.upsert(rows((1, MAY, 9)))
     assert quantities(table.read()) == [2, 4, 9]
 
 
