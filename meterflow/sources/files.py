@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,11 @@ from meterflow import schemas
 from meterflow.operators.dimensions import meter_codes
 from meterflow.operators.incremental import extraction_windows
 from meterflow.schedule import Schedule
+from meterflow.session import run_together
 from meterflow.sources.channels import Source, channel_schema
 
+SOURCE_TABLES = ("energy_readings", "phase_readings", "meter_points", "accounts", "devices")
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType, verify: bool) -> DataFrame:
     """Read with a declared schema.
@@ -102,6 +105,9 @@ class TableFolder:
 
     @cached_property
     def source(self) -> Source:
+        if self.verify:
+            # Reading a footer is a Spark job, and these need not wait for each other.
+            run_together(self.spark, (partial(getattr, self, name) for name in SOURCE_TABLES))
         return Source(self.readings, self.codes)
 
     def windows(self, schedule: Schedule) -> DataFrame:
