@@ -27,7 +27,7 @@ class Screening:
     quarantine: DataFrame
 
 
-def judge_readings(readings: DataFrame, meter_points: DataFrame, clock: datetime) -> DataFrame:
+def assess_readings(readings: DataFrame, meter_points: DataFrame, clock: datetime) -> DataFrame:
     """Add ``reason``: the first fault of each reading, or null if it has none."""
     reason = (
         F.when(F.col("qty").isNull(), "null_qty")
@@ -44,11 +44,11 @@ def judge_readings(readings: DataFrame, meter_points: DataFrame, clock: datetime
 def screen_readings(
     readings: DataFrame, meter_points: DataFrame, clock: datetime, path: str
 ) -> Screening:
-    """Write ``<path>/verdict=clean`` and ``<path>/verdict=quarantine`` in one pass."""
-    judged = judge_readings(readings, meter_points, clock)
-    verdict = F.expr("if(reason IS NULL, 'clean', 'quarantine')")
-    stored = store(judged.withColumn("verdict", verdict), path, split_by=("verdict",))
+    """Write ``<path>/outcome=clean`` and ``<path>/outcome=quarantine`` in one pass."""
+    assessed = assess_readings(readings, meter_points, clock)
+    outcome = F.expr("if(reason IS NULL, 'clean', 'quarantine')")
+    stored = store(assessed.withColumn("outcome", outcome), path, split_by=("outcome",))
     return Screening(
-        clean=stored.where("verdict = 'clean'").drop("verdict", "reason"),
-        quarantine=stored.where("verdict = 'quarantine'").drop("verdict"),
+        clean=stored.where("outcome = 'clean'").drop("outcome", "reason"),
+        quarantine=stored.where("outcome = 'quarantine'").drop("outcome"),
     )

@@ -42,20 +42,20 @@ class SyncRun:
     """The ranges of one run and the wide rows found in them, each with its ``status``."""
 
     windows: DataFrame
-    judged: DataFrame
+    assessed: DataFrame
 
     @property
     def loaded(self) -> DataFrame:
         """The run's rows that are in the target, whether this run or an earlier one added them."""
-        return self.judged.where(F.col("status") == incremental.ACCEPTED).drop("status")
+        return self.assessed.where(F.col("status") == incremental.ACCEPTED).drop("status")
 
     @property
     def rejected(self) -> DataFrame:
-        return self.judged.where(F.col("status") != incremental.ACCEPTED)
+        return self.assessed.where(F.col("status") != incremental.ACCEPTED)
 
     @property
     def report(self) -> DataFrame:
-        return incremental.run_report(self.windows, self.judged)
+        return incremental.run_report(self.windows, self.assessed)
 
 
 def new_intervals(source: Source, windows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The tariff class that a meter's consumption suggests.
 
 The classifier is Gaussian naive Bayes. Its whole model is a count, a sum and a sum of squares per
-tariff and feature, so taking one meter out of it is a subtraction. Every meter is thus judged by a
+tariff and feature, so taking one meter out of it is a subtraction. Every meter is thus scored by a
 model of all the others, at the cost of a single fit, and a wrong label cannot confirm itself.
 """
 

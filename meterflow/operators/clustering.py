@@ -1,24 +1,25 @@
 """K-means that does not hinge on one lucky start.
 
 A few outliers are enough to trap a single run in a poor optimum, and MLlib's estimator takes no
-starting centres. So many starts are tried on a sample of fixed size, where they cost nothing, and
+starting centres. So tasks try many starts on a sample of fixed size, where they cost little, and
 the best is refined over all points by Spark aggregates.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.neighbours import sample_vectors
+from meterflow.operators.neighbours import sample_points
 
 SAMPLE_SIZE = 4096
 N_STARTS = 48
 MAX_PASSES = 30
 
-# Refinement ends when no centre moves by more than this share of the sample's spread.
-TOLERANCE = 0.005
+# Refinement ends when no centre moves by more than this share of the spread within clusters.
+TOLERANCE = 0.01
 
 
 def squared_distance(left: str, right: str) -> str:
@@ -37,20 +38,18 @@ def k_means(points: DataFrame, k: int, sample_size: int = SAMPLE_SIZE) -> DataFr
 
     ``points`` are read once per pass. Equal vectors always share a cluster.
     """
-    sample = sample_vectors(points, points.count(), sample_size)
-    if not len(sample):
+    starts = _try_starts(sample_points(points, points.count(), sample_size), k)
+    best = starts.orderBy("spread", "centres").first()
+    if best is None:
         return points.withColumn("cluster", F.lit(0))
 
-    random = np.random.default_rng(0)
-    starts = (_fit_sample(sample, k, random) for _ in range(N_STARTS))
-    centres = min(starts, key=lambda start: _squared_distances(sample, start).min(axis=1).sum())
-    settled = TOLERANCE * np.sqrt(sample.var(axis=0).sum())
+    centres = np.array(best.centres)
     for _ in range(MAX_PASSES):
-        means = _assign(points, centres).groupBy("cluster").agg(mean_vector(sample.shape[1]))
+        means = _assign(points, centres).groupBy("cluster").agg(mean_vector(centres.shape[1]))
         previous = centres.copy()
         for cluster, mean in means.collect():
             centres[cluster] = mean
-        if np.linalg.norm(centres - previous, axis=1).max() <= settled:
+        if np.allclose(centres, previous, atol=TOLERANCE * best.spread):
             break
     return _assign(points, centres)
 
@@ -62,21 +61,27 @@ def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return points.withColumn("cluster", F.expr(f"array_min({gaps}).at"))
 
 
-def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    squares = (vectors**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1)
-    return np.maximum(squares - 2 * vectors @ centres.T, 0)
+def _try_starts(sample: DataFrame, k: int) -> DataFrame:
+    """For each k-means++ start, the ``centres`` it settles on and the ``spread`` around them."""
 
+    def fit(trial: pd.DataFrame) -> pd.DataFrame:
+        random = np.random.default_rng(trial["seed"].iloc[0])
+        vectors = np.stack(trial.sort_values("id")["vector"])
 
-def _fit_sample(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """One k-means++ start, refined on the sample."""
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < k and (gaps := _squared_distances(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    for _ in range(MAX_PASSES):
-        nearest = _squared_distances(sample, centres).argmin(axis=1)
-        previous = centres.copy()
-        for cluster in np.unique(nearest):
-            centres[cluster] = sample[nearest == cluster].mean(axis=0)
-        if np.array_equal(centres, previous):
-            break
-    return centres
+        def gaps(centres: np.ndarray) -> np.ndarray:
+            return ((vectors[:, None] - centres) ** 2).sum(axis=2)
+
+        centres = random.choice(vectors, 1)
+        while len(centres) < k and (weights := gaps(centres).min(axis=1)).any():
+            centres = np.vstack([centres, random.choice(vectors, p=weights / weights.sum())])
+        for _ in range(MAX_PASSES):
+            nearest, previous = gaps(centres).argmin(axis=1), centres.copy()
+            for cluster in np.unique(nearest):
+                centres[cluster] = vectors[nearest == cluster].mean(axis=0)
+            if np.array_equal(centres, previous):
+                break
+        spread = np.sqrt(gaps(centres).min(axis=1).mean())
+        return pd.DataFrame({"spread": [spread], "centres": [centres.tolist()]})
+
+    trials = sample.selectExpr("id", "vector", f"explode(sequence(1, {N_STARTS})) AS seed")
+    return trials.groupBy("seed").applyInPandas(fit, "spread double, centres array<array<double>>")

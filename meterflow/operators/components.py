@@ -2,7 +2,7 @@
 
 This follows the alternating large-star and small-star steps of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014), which need about as many passes as the logarithm of
-the longest chain. Each task also contracts the edges that it happens to hold, which saves passes.
+the longest chain. Each task also collapses the edges that it happens to hold, which saves passes.
 """
 
 from __future__ import annotations
@@ -26,21 +26,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("node", "parent")
     while True:
-        # Contracting before the shuffle leaves a hub just one link from each batch.
-        gathered = _contract(links).repartition("node")
-        links = materialize(_contract(gathered))
+        # Collapsing before the shuffle leaves a hub just one link from each batch.
+        gathered = _collapse(links).repartition("node")
+        links = materialize(_collapse(gathered))
         if _is_settled(links):
             return links.withColumnRenamed("parent", "root")
         links = _shortcut(links)
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _collapse(links: DataFrame) -> DataFrame:
     """Within each batch of links, point every node straight at the least node it can reach.
 
     Sorting fixes the batches, so a task that runs again gives the very same links.
     """
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, ends = np.unique(batch.to_numpy().ravel(), return_inverse=True)
             ends = ends.reshape(-1, 2)
@@ -53,7 +53,7 @@ def _contract(links: DataFrame) -> DataFrame:
             yield pd.DataFrame({"node": ids[moved], "parent": ids[label][moved]})
 
     in_order = links.sortWithinPartitions("node", "parent")
-    return in_order.mapInPandas(contract, "node bigint, parent bigint")
+    return in_order.mapInPandas(collapse, "node bigint, parent bigint")
 
 
 def _is_settled(links: DataFrame) -> bool:

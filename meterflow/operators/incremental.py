@@ -167,9 +167,9 @@ def isolate_failures(intervals: DataFrame, is_bad: Column | None = None) -> Data
     return flagged.withColumn("status", status).drop("is_bad")
 
 
-def run_report(windows: DataFrame, judged: DataFrame) -> DataFrame:
-    """Each meter's range and outcome, from the rows that ``isolate_failures`` has judged."""
-    counts = judged.groupBy("meter_id").agg(
+def run_report(windows: DataFrame, assessed: DataFrame) -> DataFrame:
+    """Each meter's range and outcome, from the rows that ``isolate_failures`` has assessed."""
+    counts = assessed.groupBy("meter_id").agg(
         F.count_if(F.col("status") == ACCEPTED).alias("n_rows"),
         F.count_if(F.col("status") != ACCEPTED).alias("n_rejected"),
     )

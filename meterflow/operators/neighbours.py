@@ -24,12 +24,11 @@ MAX_PIVOTS = 2**17
 _BLOCK = 2**22
 
 
-def sample_vectors(points: DataFrame, n_points: int, size: int) -> np.ndarray:
-    """The vectors of at most ``size`` points, chosen repeatably by a hash of their id."""
+def sample_points(points: DataFrame, n_points: int, size: int) -> DataFrame:
+    """At most ``size`` of the ``n_points``, chosen repeatably by a hash of their id."""
     draw = F.pmod(F.xxhash64("id"), F.lit(max(1, n_points)))
-    # Without this filter, every task would send its own first `size` points.
-    likely = points.where(draw < 2 * size + 100)
-    return np.array([row.vector for row in likely.orderBy(draw, "id").limit(size).collect()])
+    # Without this filter, every task would put forward `size` points of its own.
+    return points.where(draw < 2 * size + 100).orderBy(draw, "id").limit(size)
 
 
 def nearest_neighbours(
@@ -45,7 +44,8 @@ def nearest_neighbours(
 
     n_points, probes = indexed.count(), max(probes, k + 1)
     n_pivots = min(math.ceil(n_points / min_cell_size), math.isqrt(n_points * probes), MAX_PIVOTS)
-    pivots = np.unique(sample_vectors(indexed, n_points, n_pivots), axis=0)
+    sample = sample_points(indexed, n_points, n_pivots).collect()
+    pivots = np.unique([point.vector for point in sample], axis=0)
     found = _search_cells(_visit_cells(indexed, pivots, probes), k)
 
     place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "peer"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.functions import clock, text
 from meterflow.plans import sql
+from meterflow.sinks.database_target import MONTHS, TargetTables
 from meterflow.sources.files import TableFolder
 
 _ARRIVAL_TICK = "time_bucket(INTERVAL 15 MINUTE, received_at)"
@@ -88,11 +90,15 @@ PARSE_TIMESTAMP_SQL = f"""
 
 
 def route_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the year and month under which each stored row belongs."""
-    return _stored_keys(spark, data_dir).withColumns(clock.route_month("ts"))
+    """Show the year and month under which each stored row belongs, and that month's table."""
+    names = F.lit([TargetTables().month(month).name for month in MONTHS])
+    routed = _stored_keys(spark, data_dir).withColumns(clock.route_month("ts"))
+    return routed.withColumn("table_name", F.element_at(names, F.col("period_month")))
 
 
-ROUTE_MONTH_SQL = f"SELECT meter_id, ts, {sql.PERIOD} FROM stored_intervals"
+ROUTE_MONTH_SQL = f"""
+    SELECT meter_id, ts, {sql.PERIOD}, 'intervals_' || period_month AS table_name
+    FROM stored_intervals"""
 
 
 def is_month_end(spark: SparkSession, data_dir: str) -> DataFrame:

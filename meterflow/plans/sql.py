@@ -125,7 +125,7 @@ def wide_rows(readings: str = READINGS) -> str:
 
 SYNCED = wide_rows(due())
 
-JUDGED = f"""(
+ASSESSED = f"""(
     SELECT * EXCLUDE (is_bad),
            CASE WHEN is_bad THEN 'bad'
                 WHEN bool_or(is_bad) OVER (PARTITION BY meter_id ORDER BY ts) THEN 'held'

@@ -123,10 +123,10 @@ def isolate_failures(
 ) -> DataFrame:
     """Sync with a quarantine, and return every row of the run as accepted, bad or held."""
     tables, target = _open(spark, data_dir, out_dir)
-    return sync.run_sync(tables.source, tables.roster, target, schedule, target.quarantine).judged
+    return sync.run_sync(tables.source, tables.roster, target, schedule, target.quarantine).assessed
 
 
-ISOLATE_FAILURES_SQL = f"SELECT * FROM {sql.JUDGED}"
+ISOLATE_FAILURES_SQL = f"SELECT * FROM {sql.ASSESSED}"
 
 
 def run_report(
@@ -135,8 +135,8 @@ def run_report(
     """Report each enrolled meter's range and outcome for a run, and store that under its clock."""
     tables = TableFolder(spark, data_dir)
     windows = tables.windows(schedule)
-    judged = incremental.isolate_failures(incremental.due_intervals(tables.readings, windows))
-    report = incremental.run_report(windows, judged)
+    assessed = incremental.isolate_failures(incremental.due_intervals(tables.readings, windows))
+    report = incremental.run_report(windows, assessed)
     return sync.store_report(report, output_folder(spark, out_dir), schedule)
 
 
@@ -145,7 +145,7 @@ RUN_REPORT_SQL = f"""
            count(*) FILTER (j.status != 'accepted') AS n_rejected,
            CASE WHEN n_rejected > 0 THEN 'failed' WHEN n_rows > 0 THEN 'loaded'
                 ELSE 'empty' END AS status
-    FROM {sql.ranges()} LEFT JOIN {sql.JUDGED} j USING (meter_id) GROUP BY meter_id, lo, hi"""
+    FROM {sql.ranges()} LEFT JOIN {sql.ASSESSED} j USING (meter_id) GROUP BY meter_id, lo, hi"""
 
 
 def export_csv(

@@ -8,7 +8,8 @@ folders that make up the table::
     <table>/_versions/0000000007.json
 
 Readers follow the newest version file. Data files are never changed or deleted, so a DataFrame
-keeps seeing the version it was read from. A table takes one writer at a time.
+keeps seeing the version it was read from. If two writers overlap, the later one fails and can be
+run again; it never undoes the other's change.
 """
 
 from __future__ import annotations
@@ -58,6 +59,7 @@ class Table:
         self._split = dict(split or {})
         self._root = Folder(spark, path)
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._last_read: int | None = None
 
     @property
     def version(self) -> int:
@@ -67,7 +69,8 @@ class Table:
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders of the current version, of all partitions or of the given ones."""
-        live = self._folders_at(self.version)
+        self._last_read = self.version
+        live = self._folders_at(self._last_read)
         return [folder for folder in live if partitions is None or _partition(folder) in partitions]
 
     def unused_folders(self) -> list[str]:
@@ -172,7 +175,9 @@ class Table:
         return written
 
     def _publish(self, written: list[str], replaced: Collection[str] | None) -> None:
-        version = self.version
+        """Create the successor of the version last read, which fails if it already has one."""
+        version = self.version if self._last_read is None else self._last_read
+        self._last_read = None
         before = [] if replaced is None else self._folders_at(version)
         kept = [folder for folder in before if _partition(folder) not in replaced]
         self._versions.create_text(f"{version + 1:010d}.json", json.dumps(kept + written, indent=0))

@@ -19,14 +19,14 @@ SOURCE_TABLES = ("energy_readings", "phase_readings", "meter_points", "accounts"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType, verify: bool) -> DataFrame:
-    """Read with a declared schema.
+    """Read with a declared schema, in its column order even if some columns are folder names.
 
     Spark fills a declared column that the files lack with nulls. ``verify`` reads one file footer
     first and fails instead.
     """
     if verify:
         schemas.require_columns(path, spark.read.parquet(path).columns, schema.names)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def with_null_phase(energy: DataFrame) -> DataFrame:

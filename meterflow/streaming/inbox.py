@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,19 +18,35 @@ from meterflow.streaming.job import StreamJob
 FEEDS = {"energy_readings": schemas.ENERGY_READINGS, "phase_readings": schemas.PHASE_READINGS}
 
 
+def read_feeds(
+    spark: SparkSession, path: str, feeds: Iterable[str], files_per_batch: int | None, nested: bool
+) -> DataFrame:
+    """The folders ``<path>/<feed>.parquet`` as one stream of readings.
+
+    Their subfolders are partitions, or, if ``nested``, just hold more files.
+    """
+
+    def read(feed: str) -> DataFrame:
+        reader = spark.readStream.schema(FEEDS[feed]).option("recursiveFileLookup", nested)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        rows = reader.parquet(f"{path}/{feed}.parquet").selectExpr(*FEEDS[feed].names)
+        return rows if "phase" in rows.columns else with_null_phase(rows)
+
+    return reduce(DataFrame.union, map(read, feeds))
+
+
 class Inbox:
     """A folder in which each feed is a subfolder ``<feed>.parquet`` that receives new files."""
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
         self.spark = spark
         self.path = str(path)
-        self._options = {"recursiveFileLookup": True}
-        if files_per_batch:
-            self._options["maxFilesPerTrigger"] = files_per_batch
+        self.files_per_batch = files_per_batch
 
     def stream(self, *feeds: str) -> DataFrame:
         """The given feeds, or both, as one stream of readings."""
-        return reduce(DataFrame.union, map(self._feed, feeds or FEEDS))
+        return read_feeds(self.spark, self.path, feeds or FEEDS, self.files_per_batch, nested=True)
 
     def deliver(self, feed: str, readings: DataFrame) -> None:
         """Add readings to a feed."""
@@ -46,11 +62,6 @@ class Inbox:
     def release(delivery: OwnFolder) -> None:
         delivery.rename(delivery.name.removeprefix("_"))
 
-    def _feed(self, feed: str) -> DataFrame:
-        reader = self.spark.readStream.schema(FEEDS[feed]).options(**self._options)
-        rows = reader.parquet(f"{self.path}/{feed}.parquet")
-        return rows if "phase" in FEEDS[feed].names else with_null_phase(rows)
-
 
 def replay(job: StreamJob, tables: TableFolder, *feeds: str, n_batches: int = 3) -> None:
     """Give a job its history: stream stored readings to it, oldest arrivals first.
@@ -61,8 +72,8 @@ def replay(job: StreamJob, tables: TableFolder, *feeds: str, n_batches: int = 3)
     stored = {feed: tables.read(feed, FEEDS[feed]) for feed in feeds}
     n_files = [len(rows.inputFiles()) for rows in stored.values()]
     if min(n_files) >= max(n_batches, 2):
-        in_place = Inbox(job.spark, tables.path, files_per_batch=max(n_files) // n_batches)
-        job.catch_up(in_place.stream(*feeds))
+        files_per_batch = max(n_files) // n_batches
+        job.catch_up(read_feeds(job.spark, tables.path, feeds, files_per_batch, nested=False))
         return
 
     inbox = Inbox(job.spark, f"{job.path}/inbox")

@@ -19,7 +19,7 @@ from meterflow.operators.clustering import k_means
 from meterflow.operators.neighbours import nearest_neighbours
 from meterflow.operators.numbering import number_rows
 from meterflow.operators.quantiles import exact_percentiles
-from meterflow.plans import readings, sync_steps, wide_rows
+from meterflow.plans import consumption, readings, sync_steps, wide_rows
 from tests.builders import QUARTER, at, frame, meters_frame, readings_frame, rows_of, series
 from tests.compare import assert_same_rows, physical_plan
 
@@ -152,6 +152,17 @@ def test_the_sync_pushes_its_span_and_channels_into_the_scan(spark, tiny_dir):
     assert "In(channel, [ang,i,v])" in pushed and "thd" not in pushed
 
 
+def test_the_top_of_an_area_is_cut_before_the_shuffle(spark, tiny_dir):
+    plan = physical_plan(consumption.top_consumers(spark, tiny_dir))
+    assert "row_number(), 10, Partial" in plan
+
+
+def test_the_fleet_peak_and_the_meters_shares_come_from_one_scan(spark, tiny_dir):
+    peaks = consumption.coincident_peak(spark, tiny_dir)
+    peaks.collect()
+    assert "ReusedExchange" in physical_plan(peaks)
+
+
 def test_a_point_lookup_is_a_filtered_scan(spark, tiny_dir):
     plan = physical_plan(readings.lookup_reading(spark, tiny_dir, meter_id=7))
     assert "EqualTo(meter_id,7)" in plan and "EqualTo(ts,2023-06-01T00:00)" in plan

@@ -36,6 +36,14 @@ def test_a_channel_table_that_lacks_a_column_is_refused(spark):
         load_readings({"gas": without_phase})
 
 
+def test_tables_may_be_split_into_partition_folders(spark, tiny_dir, tmp_path):
+    whole = TableFolder(spark, tiny_dir)
+    for name in ("energy_readings", "phase_readings"):
+        rows = spark.read.parquet(f"{tiny_dir}/{name}.parquet")
+        rows.write.partitionBy("channel").parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(TableFolder(spark, tmp_path, verify=True).readings, whole.readings)
+
+
 def test_the_long_table_is_split_by_channel(spark, tiny_dir, tmp_path):
     plans.load_readings(spark, tiny_dir, out_dir=tmp_path)
     folders = {path.name for path in (tmp_path / "readings").glob("channel=*")}

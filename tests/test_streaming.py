@@ -89,7 +89,8 @@ def test_shuffled_batches_and_a_stop_within_one_change_nothing(
 
 def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward_dir, tmp_path):
     energy = TableFolder(spark, awkward_dir).energy_readings.drop("phase")
-    energy.repartition(6).write.parquet(f"{tmp_path}/energy_readings.parquet")
+    writer = energy.where("channel = 'kwh_imp'").repartition(6).write.partitionBy("channel")
+    writer.parquet(f"{tmp_path}/energy_readings.parquet")
     job = HourlyEnergy(spark, tmp_path / "job")
     replay(job, TableFolder(spark, tmp_path), "energy_readings")
     assert job.hours.version == 3 and not (tmp_path / "job" / "inbox").exists()

@@ -86,6 +86,14 @@ def test_compaction_merges_only_scattered_partitions(table, rows):
     assert quantities(table.read()) == [1, 2, 5]
 
 
+def test_a_rewrite_cannot_undo_an_append_that_overlapped_it(spark, table, rows):
+    outdated = table.read(IN_MAY)
+    Table(spark, table.path, table.schema, route_month()).append(rows((3, MAY, 3)))
+    with pytest.raises(FileExistsError, match="another writer"):
+        table.replace(outdated, IN_MAY)
+    assert quantities(table.read()) == [1, 2, 3]
+
+
 def test_a_second_writer_of_a_version_fails(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.create_text("1.json", "first")
