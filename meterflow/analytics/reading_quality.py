@@ -71,7 +71,7 @@ def hidden_readings(readings: DataFrame) -> DataFrame:
 
     # A meter's minutes show few different patterns of presence, so each is unfolded just once.
     patterns = (
-        reshape.merge_cells(reshape.spread_cells(readings, layout))
+        reshape.gather_cells(readings, layout)
         .groupBy("meter_id", "present")
         .agg(F.count("*").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last"))
     )

@@ -162,7 +162,7 @@ def _stream_sync(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sync_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the due wide rows from a source database into a target's month tables."""
     config = read_config(spark, args.config)
-    source = database_source(config.source, config.source_tables)
+    source = database_source(config.source, config.source_tables, _schedule(args).cutoff)
     target = DatabaseTarget(config.target, config.target_tables)
     quarantine = quarantine_table(spark, f"{args.out_dir}/quarantine")
     _sync_and_report(args, source, target.read_roster(), target, quarantine, args.out_dir)

@@ -63,15 +63,11 @@ def _is_settled(links: DataFrame) -> bool:
     return roles.groupBy("id").agg(F.expr(unsettled)).where("unsettled").isEmpty()
 
 
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
-
-
 def _shortcut(links: DataFrame) -> DataFrame:
     """Hang a node's other parents under its least one, then move every link up one level."""
-    merged = links.join(_least_parents(links), "node").selectExpr(
+    least = links.groupBy("node").agg(F.min("parent").alias("least"))
+    merged = links.join(least, "node").selectExpr(
         "if(parent = least, node, parent) AS node", "least AS parent"
     )
-    above = _least_parents(merged).withColumnRenamed("node", "parent")
-    lifted = lookup_join(merged, above, "left", ["parent"])
-    return lifted.selectExpr("node", "nvl(least, parent) AS parent")
+    lifted = lookup_join(merged, least.toDF("parent", "above"), "left", ["parent"])
+    return lifted.selectExpr("node", "nvl(above, parent) AS parent")

@@ -2,6 +2,9 @@
 
 Meters may be listed and linked more than once. Every lookup here has one row per meter and takes
 the bytewise least non-null code, so it multiplies no rows and does not depend on their order.
+
+One customer may own a large share of the meters. The joins on customer and device ids are each
+followed by a shuffle on another key, which leaves adaptive execution free to split such a group.
 """
 
 from __future__ import annotations

@@ -57,19 +57,28 @@ def all_present(measures: Iterable[str]) -> str:
     return f"(present & {mask}) = {mask}"
 
 
+def _by_minute(readings: DataFrame, layout: Layout) -> DataFrame:
+    """The readings of ``layout``, with ``ts`` cut to the minute and their measure's ``bit``."""
+    cases = " ".join(f"WHEN {measure_test(measure)} THEN {BITS[measure]}" for measure in layout)
+    marks = {"ts": bucket_start("ts", 1), "bit": F.expr(f"CASE {cases} END")}
+    return filter_measures(readings, layout).withColumns(marks)
+
+
+def gather_cells(readings: DataFrame, layout: Layout) -> DataFrame:
+    """Per meter and minute, which measures are ``present`` and the greatest value of each."""
+    cells = [F.expr(f"max(qty) FILTER (WHERE bit = {BITS[name]}) AS {name}") for name in layout]
+    minutes = _by_minute(readings, layout).groupBy(schemas.INTERVAL_KEY)
+    return minutes.agg(F.expr("bit_or(bit) AS present"), *cells)
+
+
 def spread_cells(readings: DataFrame, layout: Layout) -> DataFrame:
-    """Each reading as a wide row of its own minute with just that cell set. Works on streams."""
-    bit = " ".join(f"WHEN {measure_test(measure)} THEN {BITS[measure]}" for measure in layout)
-    cells = [f"if(present = {BITS[measure]}, qty, NULL) AS {measure}" for measure in layout]
-    return (
-        filter_measures(readings, layout)
-        .withColumns({"ts": bucket_start("ts", 1), "present": F.expr(f"CASE {bit} END")})
-        .selectExpr(*schemas.INTERVAL_KEY, "present", *cells)
-    )
+    """Each reading as a row of cells on its own, for a stream to merge into stored ones."""
+    cells = [f"if(bit = {BITS[measure]}, qty, NULL) AS {measure}" for measure in layout]
+    return _by_minute(readings, layout).selectExpr(*schemas.INTERVAL_KEY, "bit AS present", *cells)
 
 
 def merge_cells(cells: DataFrame) -> DataFrame:
-    """One row per meter and minute with each cell's greatest value. Merging twice is harmless."""
+    """Combine the rows of cells that share a meter and minute. Merging one twice is harmless."""
     return cells.groupBy(schemas.INTERVAL_KEY).agg(
         F.expr("bit_or(present) AS present"),
         *(F.expr(f"max({measure}) AS {measure}") for measure in cells.columns if measure in BITS),
@@ -85,7 +94,7 @@ def show_cells(cells: DataFrame, layout: Layout) -> DataFrame:
 
 def widen(readings: DataFrame, layout: Layout = INTERVAL) -> DataFrame:
     """``meter_id``, ``ts`` cut to the minute, and the measures of ``layout``."""
-    return show_cells(merge_cells(spread_cells(readings, layout)), layout)
+    return show_cells(gather_cells(readings, layout), layout)
 
 
 def pivot_phases(readings: DataFrame, channel: str) -> DataFrame:

@@ -37,7 +37,7 @@ def slot_values(readings: DataFrame, measures: Sequence[str], exact: bool = True
     usable = with_slot(usable_readings(readings, measures))
     if not exact:
         usable = usable.withColumn("qty", F.col("qty").cast("double"))
-    greatest = [F.expr(f"max(if({measure_test(m)}, qty, NULL)) AS {m}") for m in measures]
+    greatest = [F.expr(f"max(qty) FILTER (WHERE {measure_test(m)}) AS {m}") for m in measures]
     return usable.groupBy("meter_id", "slot").agg(*greatest)
 
 

@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 TOPICS = (
-    *("sync", "sync_steps", "database", "streams", "maintenance", "accounts", "readings"),
-    *("wide_rows", "columns", "quality", "consumption", "power_quality", "sketches", "models"),
+    "sync", "sync_steps", "database", "streams", "maintenance", "accounts", "readings",
+    "wide_rows", "columns", "quality", "consumption", "power_quality", "sketches", "models",
 )
 
 

@@ -57,12 +57,14 @@ def text_of(quantity: str) -> str:
     return f"CASE WHEN abs({quantity}) >= 100000000000 THEN '#' ELSE {trimmed} END"
 
 
-DATABASE_FORM = ", ".join(
-    f"{text_of(name) if name in schemas.TEXT_MEASURES else f'{name}::DOUBLE'} AS {name}"
-    if name in schemas.MEASURES
-    else name
-    for name in schemas.INTERVALS.names
-)
+def database_column(name: str) -> str:
+    """A column of a wide row in the form that a reporting database takes."""
+    if name in schemas.TEXT_MEASURES:
+        return f"{text_of(name)} AS {name}"
+    return f"{name}::DOUBLE AS {name}" if name in schemas.MEASURES else name
+
+
+DATABASE_FORM = ", ".join(map(database_column, schemas.INTERVALS.names))
 
 
 def ranges(checkpoints: str = "checkpoints", cutoff: str = CUTOFF) -> str:

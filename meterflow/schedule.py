@@ -14,7 +14,7 @@ SLOTS_PER_DAY = 24 * SLOTS_PER_HOUR
 DEFAULT_START = datetime(2023, 5, 18)
 
 # A minute as operators type it, with a colon or a dot between hour and minute.
-MINUTE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}[:.][0-9]{2}"
+MINUTE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])[:.][0-5][0-9]"
 
 
 def parse_minute(text: str) -> datetime:

@@ -29,8 +29,8 @@ CHANNELS = ENERGY_CHANNELS + PHASE_CHANNELS
 
 # The measures of a wide row, in the target's column order.
 MEASURES = (
-    *("i_a", "i_b", "i_c", "v_a", "v_b", "v_c", "pf", "ang_a", "ang_b", "ang_c"),
-    *("kvarh_imp", "kvarh_exp", "kwh_imp", "kwh_exp"),
+    "i_a", "i_b", "i_c", "v_a", "v_b", "v_c", "pf", "ang_a", "ang_b", "ang_c",
+    "kvarh_imp", "kvarh_exp", "kwh_imp", "kwh_exp",
 )
 # The measures that a reporting database takes as decimal text.
 TEXT_MEASURES = ("pf", *ENERGY_CHANNELS)

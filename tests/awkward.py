@@ -17,36 +17,36 @@ METERS = (-3, 0, 1, 2, 3, 4, 5, 2**62)
 # Stretches across a year's end, the default start, tariff bands, a week's end, the outage, a
 # month's end, the end of the reload, the cutoff, a leap day and a daylight-saving gap.
 STRETCHES = (
-    *("2022-12-31 22:30", "2023-05-17 22:30", "2023-05-26 07:30", "2023-05-26 20:30"),
-    *("2023-05-28 22:30", "2023-05-30 22:30", "2023-05-31 16:30", "2023-05-31 22:30"),
-    *("2023-06-01 04:30", "2023-06-01 10:00", "2024-02-29 22:30", "2024-03-10 01:00"),
+    "2022-12-31 22:30", "2023-05-17 22:30", "2023-05-26 07:30", "2023-05-26 20:30",
+    "2023-05-28 22:30", "2023-05-30 22:30", "2023-05-31 16:30", "2023-05-31 22:30",
+    "2023-06-01 04:30", "2023-06-01 10:00", "2024-02-29 22:30", "2024-03-10 01:00",
 )
 SLOTS = [at(first) + n * QUARTER for first in STRETCHES for n in range(12)]
 CLOCK_ERRORS = [timedelta(seconds=s) for s in (0,) * 14 + (0.000001, 30, 59.999999, 60, 420, 899)]
 DELAYS = [timedelta(minutes=m) for m in (-5, 0, 1, 15, 15, 16, 30, 45, 200, 3000)]
 
 QUANTITIES = (
-    *(None, 0, 0, 1, 1, 5, 20, 100, "0.5", "-0.25", "0.0000001", "5.000000000000000001"),
-    *("1.000000000000000001", "5.000000000000000005", "5.000000000000000006"),
+    None, 0, 0, 1, 1, 5, 20, 100, "0.5", "-0.25", "0.0000001", "5.000000000000000001",
+    "1.000000000000000001", "5.000000000000000005", "5.000000000000000006",
 )
 VOLTAGES = (
-    *(None, 0, 23, 207, 230, 230, 231, 253),
-    *("206.999999999999999999", "253.000000000000000001"),
+    None, 0, 23, 207, 230, 230, 231, 253,
+    "206.999999999999999999", "253.000000000000000001",
 )
 EXTREMES = (10**11, -(10**11), "99999999999.999999999999999999", "9" * 20 + "." + "9" * 18)
 CODES = (
-    *(None, None, "", " ", "007", "7", " 007 ", "7\t", "A", "a", 'x,"y"', "two\nlines"),
-    *("two\r\nlines", "back\\slash\\", "#1", "é", "～", "😀", "null", '""'),
+    None, None, "", " ", "007", "7", " 007 ", "7\t", "A", "a", 'x,"y"', "two\nlines",
+    "two\r\nlines", "back\\slash\\", "#1", "é", "～", "😀", "null", '""',
 )
 LINES = (
-    *("1", "001", " 2\t\r", "2", "0", "77", "", " \r", "-3", "+4", "4.0", "3,4", "3 4", "3\r4"),
-    *("meter", "４", "9" * 18, "9" * 19, "0" * 18 + "5", "5 ", "5\N{NO-BREAK SPACE}"),
+    "1", "001", " 2\t\r", "2", "0", "77", "", " \r", "-3", "+4", "4.0", "3,4", "3 4", "3\r4",
+    "meter", "４", "9" * 18, "9" * 19, "0" * 18 + "5", "5 ", "5\N{NO-BREAK SPACE}",
 )
 START_DATES = (
-    *(None, "", "2023-06-01 00:00", "2023-06-01 00.00", " 2023-06-01 11:00  ", "2023-06-01 00:01"),
-    *("2024-03-10 02:15", "2024-02-29 23:00", "2023-02-29 00:00", "2023-05-31 24:00"),
-    *("2023-06-01 00:60", "2023-06-01 00:00:00", "01/06/2023 00:00", "2023-6-1 0:00"),
-    *("2023-06-01T00:00", "2023-06-01 00:00\n", "\t2023-06-01 00:00", "0000-01-01 00:00"),
+    None, "", "2023-06-01 00:00", "2023-06-01 00.00", " 2023-06-01 11:00  ", "2023-06-01 00:01",
+    "2024-03-10 02:15", "2024-02-29 23:00", "2023-02-29 00:00", "2023-05-31 24:00",
+    "2023-06-01 00:60", "2023-06-01 00:00:00", "01/06/2023 00:00", "2023-6-1 0:00",
+    "2023-06-01T00:00", "2023-06-01 00:00\n", "\t2023-06-01 00:00", "0000-01-01 00:00",
 )
 
 

@@ -74,7 +74,8 @@ def test_clusters_explain_most_of_the_spread(spark, sample_dir, shapes, tmp_path
 def test_a_shape_ignores_scale_and_needs_every_hour_and_a_positive_sum(spark, tmp_path):
     day = [1 + n // 4 for n in range(96)]
     profiles = {1: day, 2: [4 * kwh for kwh in day], 3: day[:92], 4: [0] * 96, 5: [-1] * 96}
-    readings = day_of(spark, profiles)
+    no_effect = [reading(1, "00:15:30", "kwh_imp", qty) for qty in (None, 10**11, 1, "0.5")]
+    readings = day_of(spark, profiles).union(readings_frame(spark, no_effect))
     assert rows_of(load_shapes.similar_load_shapes(readings)) == [(1, 1, 2, 0.0), (2, 1, 1, 0.0)]
     clustered = load_shapes.cluster_load_shapes(readings, f"{tmp_path}/shapes").meters
     assert rows_of(clustered) == [(1, 0, 0.0), (2, 0, 0.0)]
