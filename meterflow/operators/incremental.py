@@ -99,6 +99,13 @@ def near_windows(rows: DataFrame, windows: DataFrame) -> tuple[DataFrame, bool]:
     return joined.where(F.col("ts") >= F.coalesce("lo", horizon)).drop("lo"), False
 
 
+def near_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows that could share a meter and time with ``batch``, found without a shuffle."""
+    spans = batch.groupBy("meter_id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    candidates, _ = near_windows(stored, spans)
+    return candidates
+
+
 def readings_in_window(readings: DataFrame, windows: DataFrame) -> DataFrame:
     """The readings whose exact time lies in their meter's ``extraction_windows`` range."""
     candidates, exact = near_windows(readings, windows)

@@ -32,6 +32,10 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self.fs.getContentSummary(self.child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self.fs.open(self.child(name))
         try:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.operators.incremental import near_windows
+from meterflow.operators.incremental import near_batch
 from meterflow.operators.skew import lookup_join
 from meterflow.schemas import INTERVAL_KEY
 from meterflow.sinks.filesystem import Folder
@@ -32,13 +32,6 @@ def _partition(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _keys_near(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The stored keys that a batch could repeat, found without shuffling the older history."""
-    spans = offered.groupBy("meter_id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    candidates, _ = near_windows(stored.select(INTERVAL_KEY), spans)
-    return candidates.distinct()
-
-
 class Table:
     """A table with a declared schema, optionally split into partitions.
 
@@ -77,9 +70,13 @@ class Table:
         """Superseded and unfinished folders, which may be deleted once no job is running."""
         return sorted(set(self._folders_of("write=*")) - set(self.folders()))
 
-    def partitions(self) -> set[str]:
-        """The partitions that hold rows."""
-        return set(map(_partition, self.folders()))
+    def partitions(self) -> Counter[str]:
+        """The partitions that hold rows, each with the number of folders that it is spread over."""
+        return Counter(map(_partition, self.folders()))
+
+    def size(self, partitions: Collection[str]) -> int:
+        """The bytes that the given partitions take up."""
+        return sum(map(self._root.size, self.folders(partitions)))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into. The calendar bounds their number."""
@@ -108,10 +105,10 @@ class Table:
             self.replace(rows)
         return self
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. Adding none leaves the version as it is."""
-        if written := self._write(rows):
-            self._publish(written, replaced=())
+    def append(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Add ``rows``, and in the same change drop what the partitions in ``replacing`` held."""
+        if (written := self._write(rows)) or replacing:
+            self._publish(written, replacing)
 
     def append_new(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose meter and time the table lacks; return all, read from storage.
@@ -122,7 +119,7 @@ class Table:
         written = self._write(rows)
         offered = self._read(written)
         if overlap := self.folders({_partition(folder) for folder in written}):
-            stored = _keys_near(self._read(overlap), offered)
+            stored = near_batch(self._read(overlap).select(INTERVAL_KEY), offered).distinct()
             if not offered.join(stored, INTERVAL_KEY, "left_semi").isEmpty():
                 written = self._write(offered.join(stored, INTERVAL_KEY, "left_anti"))
         if written:
@@ -146,8 +143,7 @@ class Table:
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have spread over more than ``max_folders``."""
-        n_folders = Counter(map(_partition, self.folders()))
-        if scattered := {name for name, count in n_folders.items() if count > max_folders}:
+        if scattered := {name for name, count in self.partitions().items() if count > max_folders}:
             self.replace(self.read(scattered).hint("rebalance"), scattered)
 
     def _folders_at(self, version: int) -> list[str]:

@@ -13,7 +13,8 @@ from meterflow.functions.quantities import narrow
 from meterflow.operators.dimensions import distinct_meters
 from meterflow.operators.slots import usable_readings, with_slot
 from meterflow.sinks.table import Table
-from meterflow.streaming.job import StreamJob, merge_batch
+from meterflow.streaming.job import StreamJob
+from meterflow.streaming.state import DailyTable, MergedTable
 
 # An hour's four slot values, and the minute at which each slot ends.
 QUARTERS = {"kwh_15": 15, "kwh_30": 30, "kwh_45": 45, "kwh_60": 0}
@@ -38,7 +39,8 @@ class HourlyEnergy(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.hours = self.daily_table("hours", HOURS, "hour_start")
+        table = DailyTable(spark, f"{path}/hours", HOURS, "hour_start")
+        self.hours = MergedTable(table, self._total)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return with_slot(usable_readings(readings, ["kwh_imp"])).select(
@@ -48,7 +50,7 @@ class HourlyEnergy(StreamJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        merge_batch(self.hours, batch, self._total)
+        self.hours.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop(*QUARTERS)

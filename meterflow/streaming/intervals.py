@@ -18,7 +18,8 @@ from meterflow.operators.incremental import extraction_windows
 from meterflow.operators.readings import filter_measures
 from meterflow.schedule import Schedule
 from meterflow.sources.channels import Source
-from meterflow.streaming.job import StreamJob, append_batch, merge_batch
+from meterflow.streaming.job import StreamJob
+from meterflow.streaming.state import DailyTable, MergedTable
 
 CELLS = schemas.struct(
     meter_id=schemas.LONG,
@@ -57,14 +58,14 @@ class StreamingSync(StreamJob):
         self.roster = roster
         self.codes = codes
         self.target = target
-        self.landed = self.daily_table("landed", schemas.READINGS)
+        self.landed = DailyTable(spark, f"{path}/landed", schemas.READINGS)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return filter_measures(readings, reshape.INTERVAL).select(schemas.READINGS.names)
 
     def absorb(self, batch: DataFrame) -> None:
         """Land the batch. Landing it twice is harmless, as the sync ignores repeated readings."""
-        append_batch(self.landed, batch)
+        self.landed.land(batch)
 
     def result(self) -> DataFrame:
         return self.target.read_intervals()
@@ -93,16 +94,19 @@ class UpsertIntervals(StreamJob):
     def __init__(self, spark: SparkSession, path: str, codes: DataFrame) -> None:
         super().__init__(spark, path)
         self.codes = codes
-        self.cells = self.daily_table("cells", CELLS)
-        self.intervals = self.daily_table("intervals", schemas.INTERVALS)
+        self.cells = MergedTable(DailyTable(spark, f"{path}/cells", CELLS), reshape.merge_cells)
+        self.intervals = DailyTable(spark, f"{path}/intervals", schemas.INTERVALS)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return reshape.spread_cells(readings, reshape.INTERVAL)
 
     def absorb(self, batch: DataFrame) -> None:
-        days = merge_batch(self.cells, batch, reshape.merge_cells)
-        wide = reshape.show_cells(self.cells.read(days), reshape.INTERVAL)
-        self.intervals.replace(enrich_intervals(wide, self.codes), days)
+        days = self.cells.upsert(batch)
+        self.intervals.replace(self._wide_rows(self.cells.table.read(days)), days)
 
     def result(self) -> DataFrame:
-        return self.intervals.read()
+        settled = self.intervals.read(self.cells.settled_days())
+        return settled.union(self._wide_rows(self.cells.read_layered()))
+
+    def _wide_rows(self, cells: DataFrame) -> DataFrame:
+        return enrich_intervals(reshape.show_cells(cells, reshape.INTERVAL), self.codes)

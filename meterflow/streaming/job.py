@@ -1,18 +1,11 @@
-"""What all streaming jobs share: starting, catching up and merging batches into a table."""
+"""What all streaming jobs share: starting, catching up and going on after a stop."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-
-from meterflow.schedule import SLOTS_PER_DAY
-from meterflow.sinks.table import Table
 
 
 class StreamJob(ABC):
@@ -54,29 +47,3 @@ class StreamJob(ABC):
     def catch_up(self, readings: DataFrame) -> None:
         """Absorb everything that has arrived, then stop."""
         self.start(readings).awaitTermination()
-
-    def daily_table(self, name: str, schema: StructType, time_column: str = "ts") -> Table:
-        """One of the job's tables, split by the date of ``time_column``."""
-        by_day = {"day": F.col(time_column).cast("date")}
-        return Table(self.spark, f"{self.path}/{name}", schema, by_day)
-
-
-def shift_days(partitions: set[str], n_days: int) -> set[str]:
-    """The partitions of a ``daily_table`` that lie ``n_days`` after the given ones."""
-    days = (date.fromisoformat(name.removeprefix("day=")) for name in partitions)
-    return {f"day={day + timedelta(days=n_days)}" for day in days}
-
-
-def append_batch(table: Table, batch: DataFrame) -> None:
-    """Append ``batch``, and merge the files of any partition that a day's batches have added to."""
-    table.append(batch)
-    table.compact(max_folders=SLOTS_PER_DAY)
-
-
-def merge_batch(
-    table: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> set[str]:
-    """Replace the partitions that ``batch`` touches by ``merge`` of both; return their names."""
-    touched = table.partitions_of(batch)
-    table.replace(merge(table.read(touched).select(batch.columns).union(batch)), touched)
-    return touched

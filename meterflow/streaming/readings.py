@@ -9,7 +9,8 @@ from meterflow import schemas
 from meterflow.functions.clock import bucket_start, minutes
 from meterflow.operators.readings import filter_measures, measure_test
 from meterflow.schedule import SLOT_MINUTES
-from meterflow.streaming.job import StreamJob, append_batch, merge_batch
+from meterflow.streaming.job import StreamJob
+from meterflow.streaming.state import DailyTable, MergedTable
 
 MATCHES = schemas.struct(
     meter_id=schemas.LONG,
@@ -20,29 +21,19 @@ MATCHES = schemas.struct(
 )
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of ``batch`` that ``stored`` lacks; nulls equal each other.
-
-    Unlike an anti-join, one aggregate over both folds a flood of copies before the shuffle.
-    """
-    rows = stored.selectExpr(*batch.columns, "true AS seen").union(batch.selectExpr("*", "false"))
-    distinct = rows.groupBy(batch.columns).agg(F.expr("any(seen) AS seen"))
-    return distinct.where("NOT seen").drop("seen")
-
-
 class LandReadings(StreamJob):
     """Lands each distinct reading once: a resend is dropped however late, a revision is kept."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.landed = self.daily_table("landed", schemas.READINGS)
+        self.landed = DailyTable(spark, f"{path}/landed", schemas.READINGS)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return readings.select(schemas.READINGS.names)
 
     def absorb(self, batch: DataFrame) -> None:
         days = self.landed.partitions_of(batch)
-        append_batch(self.landed, unseen_rows(batch, self.landed.read(days)))
+        self.landed.land(self.landed.unseen(batch, days))
 
     def result(self) -> DataFrame:
         return self.landed.read()
@@ -57,7 +48,7 @@ class MatchChannels(StreamJob):
     def __init__(self, spark: SparkSession, path: str, grace_minutes: int = SLOT_MINUTES) -> None:
         super().__init__(spark, path)
         self.grace_minutes = grace_minutes
-        self.matches = self.daily_table("matches", MATCHES)
+        self.matches = MergedTable(DailyTable(spark, f"{path}/matches", MATCHES), self._match)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         arrived = filter_measures(readings, ["i_a", "kwh_imp"]).where("received_at IS NOT NULL")
@@ -69,7 +60,7 @@ class MatchChannels(StreamJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        merge_batch(self.matches, batch, self._match)
+        self.matches.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.matches.read().where("current_at IS NOT NULL")

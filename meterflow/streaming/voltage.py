@@ -13,8 +13,8 @@ from meterflow.operators.dimensions import readings_with_area
 from meterflow.operators.readings import phases
 from meterflow.operators.slots import usable_readings, with_slot
 from meterflow.schedule import SLOT_MINUTES
-from meterflow.streaming.job import StreamJob, append_batch, shift_days
-from meterflow.streaming.readings import unseen_rows
+from meterflow.streaming.job import StreamJob
+from meterflow.streaming.state import DailyTable, shift_days
 
 _RANGE = schemas.struct(min_v=schemas.QUANTITY, max_v=schemas.QUANTITY)
 VOLTAGES = schemas.struct(schemas.PHASE_CHANNEL, area=schemas.TEXT)
@@ -68,16 +68,15 @@ class AreaVoltage(StreamJob):
     def __init__(self, spark: SparkSession, path: str, roster: DataFrame) -> None:
         super().__init__(spark, path)
         self.roster = roster
-        self.voltages = self.daily_table("voltages", VOLTAGES)
-        self.windows = self.daily_table("windows", WINDOWS, "window_start")
+        self.voltages = DailyTable(spark, f"{path}/voltages", VOLTAGES)
+        self.windows = DailyTable(spark, f"{path}/windows", WINDOWS, "window_start")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return _voltages(readings)
 
     def absorb(self, batch: DataFrame) -> None:
         days = self.voltages.partitions_of(batch)
-        unseen = unseen_rows(batch, self.voltages.read(days))
-        append_batch(self.voltages, readings_with_area(unseen, self.roster))
+        self.voltages.land(readings_with_area(self.voltages.unseen(batch, days), self.roster))
 
         # The last windows of a day reach into the next. They are computed anew, not added to.
         stale = days | shift_days(days, -1)
@@ -97,7 +96,7 @@ class VoltageAlarms(StreamJob):
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30) -> None:
         super().__init__(spark, path)
         self.gap_minutes = gap_minutes
-        self.alarms = self.daily_table("alarms", ALARMS, "last_ts")
+        self.alarms = DailyTable(spark, f"{path}/alarms", ALARMS, "last_ts")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return (

@@ -13,6 +13,7 @@ from meterflow.plans.defaults import SCHEDULE
 from meterflow.sinks.file_target import FileTarget
 from meterflow.sinks.filesystem import Folder
 from meterflow.sources.files import TableFolder
+from meterflow.streaming import state
 from meterflow.streaming.energy import HourlyEnergy, MeterStatus
 from meterflow.streaming.inbox import FEEDS, Inbox, replay
 from meterflow.streaming.intervals import StreamingSync, UpsertIntervals, every_step
@@ -35,6 +36,13 @@ JOBS = {
     "stream_area_voltage": lambda spark, path, t: AreaVoltage(spark, path, t.roster),
     "stream_voltage_alarms": lambda spark, path, t: VoltageAlarms(spark, path),
 }
+SIZE_DEPENDENT = [
+    "stream_upsert_intervals",
+    "stream_land_readings",
+    "stream_match_channels",
+    "stream_hourly_energy",
+    "stream_area_voltage",
+]
 
 
 @pytest.fixture
@@ -55,10 +63,15 @@ def feed(spark, inbox):
     return deliver
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize(
+    ("name", "days"),
+    [(name, "small") for name in JOBS] + [(name, "large") for name in SIZE_DEPENDENT],
+)
 def test_shuffled_batches_and_a_stop_within_one_change_nothing(
-    spark, awkward_dir, tmp_path, inbox, monkeypatch, name
+    spark, awkward_dir, tmp_path, inbox, monkeypatch, configure, name, days
 ):
+    if days == "large":
+        configure(state.SMALL_SETTING, 0)
     tables, publish = TableFolder(spark, awkward_dir), Folder.create_text
 
     def publish_and_stop(*arguments):
@@ -93,7 +106,7 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward_dir, tm
     writer.parquet(f"{tmp_path}/energy_readings.parquet")
     job = HourlyEnergy(spark, tmp_path / "job")
     replay(job, TableFolder(spark, tmp_path), "energy_readings")
-    assert job.hours.version == 3 and not (tmp_path / "job" / "inbox").exists()
+    assert job.hours.table.version == 3 and not (tmp_path / "job" / "inbox").exists()
     assert_same_rows(job.result(), run_sql(sql_of(catalog()["stream_hourly_energy"]), awkward_dir))
 
 
@@ -130,12 +143,24 @@ def test_energy_shows_once_its_current_has_come(spark, tmp_path, feed):
 def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path, feed):
     job, old_day = HourlyEnergy(spark, tmp_path), {"day=2023-05-20"}
     feed(job, reading(1, "2023-05-20 10:15", "kwh_imp", 1), reading(1, "10:15", "kwh_imp", 2))
-    untouched = job.hours.folders(old_day)
+    untouched = job.hours.table.folders(old_day)
     feed(job, reading(1, "10:15", "kwh_imp", 3), reading(1, "11:00", "kwh_imp", 4))
-    assert untouched and job.hours.folders(old_day) == untouched
+    assert untouched and job.hours.table.folders(old_day) == untouched
     assert rows_of(job.result(), "n_slots", "kwh") == [(1, 1), (2, 7)]
 
 
+def test_a_large_day_takes_batches_as_layers_until_there_are_too_many(
+    spark, tmp_path, feed, configure, monkeypatch
+):
+    configure(state.SMALL_SETTING, 0)
+    monkeypatch.setattr(state, "MAX_LAYERS", 2)
+    job = HourlyEnergy(spark, tmp_path)
+    for kwh, n_layers in ((1, 1), (2, 2), (3, 1)):
+        feed(job, reading(1, "10:15", "kwh_imp", kwh))
+        assert job.hours.table.partitions() == {"day=2023-06-01": n_layers}
+        assert rows_of(job.result(), "kwh") == [(kwh,)]
+
+
 def test_a_late_breach_joins_two_alarms_across_midnight(spark, tmp_path, feed):
     job = VoltageAlarms(spark, tmp_path)
     feed(job, reading(1, "2023-05-31 23:40", "v_a", 200), reading(1, "00:40", "v_b", 260))
