@@ -43,6 +43,9 @@ TRAITS = {
 # A tariff with fewer meters than this is no yardstick; its meters are compared with the fleet.
 MIN_PEERS = 10
 
+# A trait adds little to the score until it lies about this many spreads from the typical value.
+NOTABLE_DISTANCE = 3
+
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 
@@ -108,7 +111,7 @@ def rank_unusual_meters(readings: DataFrame, roster: DataFrame) -> DataFrame:
         .withColumn("distance", F.expr("abs(value - typical) / spread"))
         .groupBy("meter_id", "tariff")
         .agg(
-            F.expr("nvl(round(sum(log1p(pow(distance / 3, 2))), 9), 0) AS score"),
+            F.expr(f"nvl(sum(log1p(pow(distance / {NOTABLE_DISTANCE}, 2))), 0) AS score"),
             F.count("distance").alias("n_traits"),
             F.expr(f"{oddest} AS oddest"),
         )

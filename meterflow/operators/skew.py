@@ -40,7 +40,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, how: str, keys: Sequence[str] = ("meter_id",)
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, without sending any key to one task.
+    """Join ``rows`` to a table with few rows per key, without sending any key to one task.
 
     A lookup that is measured to be small is broadcast, so that ``rows`` are not shuffled at all.
     A larger one is joined with salt. ``how`` is inner, left, left_semi or left_anti.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DataType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 
 LONG = LongType()
 INT = IntegerType()
+DOUBLE = DoubleType()
 TEXT = StringType()
 TIME = TimestampNTZType()
 QUANTITY = DecimalType(38, 18)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from meterflow import schemas
 from meterflow.functions.clock import bucket_start, minutes
@@ -16,18 +15,23 @@ from meterflow.schedule import SLOT_MINUTES
 from meterflow.streaming.job import StreamJob
 from meterflow.streaming.state import DailyTable, shift_days
 
-_RANGE = schemas.struct(min_v=schemas.QUANTITY, max_v=schemas.QUANTITY)
 VOLTAGES = schemas.struct(schemas.PHASE_CHANNEL, area=schemas.TEXT)
 WINDOWS = schemas.struct(
-    schemas.struct(area=schemas.TEXT, window_start=schemas.TIME),
-    schemas.struct(n_readings=schemas.LONG, n_outside=schemas.LONG),
-    _RANGE,
-    mean_v=DoubleType(),
+    area=schemas.TEXT,
+    window_start=schemas.TIME,
+    n_readings=schemas.LONG,
+    n_outside=schemas.LONG,
+    min_v=schemas.QUANTITY,
+    max_v=schemas.QUANTITY,
+    mean_v=schemas.DOUBLE,
 )
 ALARMS = schemas.struct(
-    schemas.struct(meter_id=schemas.LONG, first_ts=schemas.TIME, last_ts=schemas.TIME),
-    schemas.struct(n_phases=schemas.INT),
-    _RANGE,
+    meter_id=schemas.LONG,
+    first_ts=schemas.TIME,
+    last_ts=schemas.TIME,
+    n_phases=schemas.INT,
+    min_v=schemas.QUANTITY,
+    max_v=schemas.QUANTITY,
     phase_bits=schemas.INT,
 )
 
@@ -116,9 +120,7 @@ class VoltageAlarms(StreamJob):
         days = self.alarms.partitions_of(batch)
         if not days:
             return
-        # An alarm that ended before the batch's first breach, less the gap, cannot change.
-        reach = min(shift_days(days, -1 - self.gap_minutes // (24 * 60)))
-        open_days = days | {day for day in self.alarms.partitions() if day >= reach}
+        open_days = days | self._days_within_reach(batch, days)
         # Breaches within one gap's length are one alarm, which leaves few spans of any flood.
         spans = self._unite(batch.withColumn("alarm", bucket_start("first_ts", self.gap_minutes)))
         spans = spans.unionByName(self.alarms.read(open_days))
@@ -127,6 +129,20 @@ class VoltageAlarms(StreamJob):
     def result(self) -> DataFrame:
         return self.alarms.read().drop("phase_bits")
 
+    def _days_within_reach(self, batch: DataFrame, days: set[str]) -> set[str]:
+        """The days on which those stored alarms end that the batch could change."""
+        earliest = min(shift_days(days, -1 - self.gap_minutes // (24 * 60)))
+        later_days = {day for day in self.alarms.partitions() if day >= earliest}
+        if self.alarms.is_small(later_days):
+            return later_days
+        # One meter whose clock fell back must not have every later day rewritten.
+        gap = minutes(self.gap_minutes)
+        reach = batch.groupBy("meter_id").agg(
+            (F.min("first_ts") - gap).alias("lo"), (F.max("last_ts") + gap).alias("hi")
+        )
+        stored = self.alarms.read(later_days).join(reach, "meter_id")
+        return self.alarms.partitions_of(stored.where("last_ts >= lo AND first_ts <= hi"))
+
     def _number_alarms(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("meter_id").orderBy("first_ts")
         reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

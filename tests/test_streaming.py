@@ -36,13 +36,6 @@ JOBS = {
     "stream_area_voltage": lambda spark, path, t: AreaVoltage(spark, path, t.roster),
     "stream_voltage_alarms": lambda spark, path, t: VoltageAlarms(spark, path),
 }
-SIZE_DEPENDENT = [
-    "stream_upsert_intervals",
-    "stream_land_readings",
-    "stream_match_channels",
-    "stream_hourly_energy",
-    "stream_area_voltage",
-]
 
 
 @pytest.fixture
@@ -63,10 +56,8 @@ def feed(spark, inbox):
     return deliver
 
 
-@pytest.mark.parametrize(
-    ("name", "days"),
-    [(name, "small") for name in JOBS] + [(name, "large") for name in SIZE_DEPENDENT],
-)
+@pytest.mark.parametrize("days", ["small", "large"])
+@pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_and_a_stop_within_one_change_nothing(
     spark, awkward_dir, tmp_path, inbox, monkeypatch, configure, name, days
 ):
