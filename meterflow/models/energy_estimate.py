@@ -59,6 +59,7 @@ def estimate_missing_energy(readings: DataFrame, train_through: datetime) -> Dat
         .groupBy("meter_id", "inputs")
         .agg(F.count("*").alias("n_slots"), F.expr("median(actual_kwh / implied) AS factor"))
     )
+    # One row per set of inputs, which bounds the broadcast.
     fleet = exact_percentiles(factors, ["inputs"], "factor", [50]).toDF("inputs", "fleet_factor")
     return (
         slots.where("NOT training")

@@ -79,6 +79,7 @@ def meter_traits(readings: DataFrame) -> DataFrame:
 def _yardsticks(values: DataFrame) -> DataFrame:
     """Per tariff and trait, the ``typical`` value of the peers and their robust ``spread``."""
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
+    # One row per trait, which bounds the broadcast.
     fleet = values.groupBy("trait").agg(quartiles.alias("of_fleet"))
     peers = values.groupBy("tariff", "trait").agg(
         quartiles.alias("own"), F.count("value").alias("n")

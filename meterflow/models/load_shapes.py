@@ -58,5 +58,6 @@ def cluster_load_shapes(readings: DataFrame, path: str, n_clusters: int = 5) ->
     summary = [F.count("*").alias("n_meters"), mean_vector(HOURS).alias("mean_shape")]
     clusters = store(assigned.groupBy("cluster").agg(*summary), path)
     distance = f"sqrt({squared_distance('vector', 'mean_shape')}) AS distance"
+    # One row per cluster, which bounds the broadcast.
     meters = assigned.join(F.broadcast(clusters), "cluster", "left")
     return Segmentation(meters.selectExpr("id AS meter_id", "cluster", distance), clusters)

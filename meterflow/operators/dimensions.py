@@ -96,6 +96,5 @@ def update_accounts(roster: DataFrame, updates: DataFrame) -> DataFrame:
     """Set the account, even to null, on every roster row of each meter in ``updates``."""
     new = updates.selectExpr("meter_id", "contract_account AS new_account", "true AS matched")
     account = F.expr("if(matched, new_account, contract_account)")
-    joined = lookup_join(active_roster(roster), new, "left")
-    updated = joined.withColumn("contract_account", account).select(roster.columns)
-    return updated.union(roster.where("meter_id IS NULL"))
+    joined = lookup_join(roster, new, "left")
+    return joined.withColumn("contract_account", account).select(roster.columns)

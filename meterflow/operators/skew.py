@@ -58,7 +58,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, how: str, keys: list[str]) -
     """
     spread = F.broadcast(_frequent_keys(rows, keys))
     n_salts = F.coalesce("n_salts", F.lit(1))
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_salts)
+    draw = F.hash(*rows.columns, F.spark_partition_id())
+    # A row with a null key matches nothing, so any task may take it.
+    has_null_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    salt = F.when(has_null_key, draw).otherwise(F.pmod(draw, n_salts))
     salted = rows.join(spread, keys, "left").select(*rows.columns, salt.alias("salt"))
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     copies = lookup.join(spread, keys, "left").select(*lookup.columns, every_salt.alias("salt"))

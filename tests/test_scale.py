@@ -53,6 +53,13 @@ def test_a_salted_join_splits_a_flood_of_copies(spark, large_fleet, flood):
     assert largest_share(skew.lookup_join(flood, lookup, "inner")) < 0.25
 
 
+def test_a_salted_join_spreads_rows_without_a_key(spark, large_fleet, flood):
+    keyless = flood.withColumn("meter_id", F.expr("nullif(meter_id, 0)"))
+    joined = skew.lookup_join(keyless, spark.range(1000).toDF("meter_id"), "left")
+    assert largest_share(joined) < 0.25
+    assert_same_rows(joined, keyless)
+
+
 def test_the_size_check_counts_text(spark, configure):
     configure(skew.BROADCAST_SETTING, 1000)
     assert skew.fits_broadcast(frame(spark, schemas.ACCOUNTS, [(1, "7"), (2, None)]))
