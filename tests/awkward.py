@@ -63,7 +63,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     def roster() -> list[tuple]:
         classes = (None, "Z1", "z1", "Z1 ", "", "unknown")
         choices = ((None, *any_meter), CODES[:8], classes, classes, CODES)
-        return [(row_id, *map(pick, choices)) for row_id in range(22)]
+        return [(row_id, *map(pick, choices)) for row_id in range(-22, 0)]
 
     stored = [
         {m: pick(QUANTITIES + EXTREMES) for m in random.sample(schemas.MEASURES, pick((0, 7)))}
@@ -83,7 +83,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "checkpoints": [(pick(any_meter), pick((None, moment(), moment()))) for _ in range(8)],
         "stored_intervals": stored + stored[:40],
         "meter_list": [(line,) for line in LINES],
-        "lookup_requests": [(n, pick((None, *any_meter)), pick(START_DATES)) for n in range(200)],
+        "lookup_requests": [
+            (n, pick((None, *any_meter)), pick(START_DATES)) for n in range(-200, 0)
+        ],
     }
 
 
