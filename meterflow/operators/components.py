@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.skew import lookup_join
+from meterflow.operators.skew import salted_join
 from meterflow.sinks.scratch import materialize
 
 
@@ -69,5 +69,5 @@ def _shortcut(links: DataFrame) -> DataFrame:
     merged = links.join(least, "node").selectExpr(
         "if(parent = least, node, parent) AS node", "least AS parent"
     )
-    lifted = lookup_join(merged, least.toDF("parent", "above"), "left", ["parent"])
+    lifted = salted_join(merged, least.toDF("parent", "above"), "left", ["parent"])
     return lifted.selectExpr("node", "nvl(above, parent) AS parent")
