@@ -14,9 +14,19 @@ from pyspark.sql import functions as F
 SLICE_SIZE = 2**20
 
 
+def reuse_memory() -> None:
+    """Have the C library keep freed arrays for the next slice, instead of faulting them in anew.
+
+    It keeps arrays up to the size of the largest that it has seen freed, if that is under 32 MiB.
+    """
+    np.empty(2**25 - 2**16, np.uint8)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some adjoining stretches starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.empty(len(lengths) + 1, np.int64)
+    offsets[0], offsets[1:] = 0, lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -69,6 +79,7 @@ def map_slices(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reuse_memory()
         function = prepare()
         for batch in batches:
             for rows in slices(lengths_of(batch), limit):

@@ -9,6 +9,7 @@ key thus costs a few bytes, once for each block that has it, however frequent it
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
@@ -17,12 +18,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.batches import flat_bytes, lengths_of, offsets_of, slices
-from meterflow.llm.packing import pack_deltas, unpack_deltas
+from meterflow.llm.batches import flat_bytes, lengths_of, offsets_of, reuse_memory, slices
+from meterflow.llm.packing import DELTAS, pack_deltas, unpack_deltas
 from meterflow.sinks.filesystem import Folder
-from meterflow.sinks.scratch import scratch_folder, store
+from meterflow.sinks.scratch import scratch_folder
 
-BLOCK_BYTES = 2**20
+BLOCK_BYTES = 2**19
 MAX_STRETCH_BYTES = 2**19
 POSITION_BITS = 21
 
@@ -31,7 +32,11 @@ BLOCKS = (
     "lengths array<bigint>, content binary"
 )
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A step frees its shuffle files as it ends, and hands Python only a few blocks at a time.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * BLOCK_BYTES),
+}
 
 
 class Block(NamedTuple):
@@ -73,20 +78,17 @@ class Block(NamedTuple):
 
 
 class Staged:
-    """Rows computed into shared scratch space, which ``drop`` gives back.
-
-    The shuffle files that went into them are released at once, not at some garbage collection.
-    """
+    """Rows computed into shared scratch space, which ``drop`` gives back."""
 
     def __init__(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         self._folder = Folder(spark, scratch_folder(spark)).new_subfolder("step-")
-        before = spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            self.rows = store(rows, self._folder.path)
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with ExitStack() as restore:
+            for key, value in _STEP_SETTINGS.items():
+                restore.callback(spark.conf.set, key, spark.conf.get(key))
+                spark.conf.set(key, value)
+            rows.write.parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
     def drop(self) -> None:
         self._folder.remove()
@@ -108,6 +110,7 @@ def gather(
     """Pack neighbouring rows of ``doc_id``, ``text_hash``, ``start`` and ``data`` into blocks."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_memory()
         for batch in batches:
             for rows in slices(lengths_of(batch["data"]) + 1, block_bytes):
                 numbers, *places, texts = batch[rows].columns
@@ -135,6 +138,7 @@ def sort_keys(
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_memory()
         for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
             columns, cuts = ask(row)
             bounds = np.concatenate([[0], cuts, [len(columns[0])]])
@@ -146,6 +150,7 @@ def sort_keys(
             yield pa.record_batch({"block": numbers, "key_range": key_ranges, "run": runs})
 
     def answer(runs: pa.Table) -> pa.Table:
+        reuse_memory()
         packed = runs["run"].combine_chunks().flatten()
         n_columns = len(packed) // len(runs)
         columns, offsets = zip(*(unpack_deltas(packed[i::n_columns]) for i in range(n_columns)))
@@ -153,19 +158,21 @@ def sort_keys(
         replies = runs.drop_columns("run").append_column("answers", pack_deltas(answers, offsets[0]))
         return replies.append_column("top", pa.repeat((int(answers.max()) | 1) + 1, len(runs)))
 
-    runs = blocks.rows.mapInArrow(send, "block bigint, key_range bigint, run array<binary>")
-    replied = "block bigint, key_range bigint, answers binary, top bigint"
+    runs = blocks.rows.mapInArrow(send, f"block bigint, key_range bigint, run array<{DELTAS}>")
+    replied = f"block bigint, key_range bigint, answers {DELTAS}, top bigint"
     replies = Staged(runs.groupBy("key_range").applyInArrow(answer, replied))
     bases = _range_bases(replies.rows) if running else None
 
     def receive(block: pa.Table, own: pa.Table) -> pa.Table:
+        reuse_memory()
         own = own.sort_by("key_range")
         answers, offsets = unpack_deltas(own["answers"].combine_chunks())
         if running:
             answers += np.repeat(bases[own["key_range"].to_numpy()], np.diff(offsets))
         return pa.table(update(block, answers))
 
-    paired = blocks.rows.groupBy("block").cogroup(replies.rows.groupBy("block"))
+    waiting = blocks.rows.select(*Block._fields)
+    paired = waiting.groupBy("block").cogroup(replies.rows.groupBy("block"))
     updated = Staged(paired.applyInArrow(receive, schema))
     blocks.drop()
     replies.drop()

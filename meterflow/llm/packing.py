@@ -7,6 +7,10 @@ import pyarrow as pa
 
 from meterflow.llm.batches import binary_array, flat_bytes, lengths_of, offsets_of
 
+DELTAS = "struct<sizes: binary, digits: binary>"
+
+_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
+
 
 def words_at_each_byte(data: np.ndarray | bytes, byte_order: str = "<") -> np.ndarray:
     """The 64-bit word that starts at each byte, with zeros beyond the end."""
@@ -35,30 +39,30 @@ def unpack_bits(data: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return words[at >> 3].view(np.int64) >> (at & 7) & (2**bits - 1)
 
 
-def pack_deltas(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Each stretch between ``offsets``, none empty, as signed differences at seven bits a byte."""
+def pack_deltas(values: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
+    """Each stretch between ``offsets``, none empty, as signed differences in the fewest bytes.
+
+    Their ``sizes`` are kept apart from their ``digits``, where they compress well.
+    """
     values = values.astype(np.int64, copy=False)
     deltas = np.diff(values, prepend=0)
     deltas[offsets[:-1]] = values[offsets[:-1]]
-    rest = (deltas << 1 ^ deltas >> 63).view(np.uint64)
-    width = -(-max(1, int(rest.max(initial=0)).bit_length()) // 7)
-    digits, used = np.empty((width, len(rest)), np.uint8), np.ones((width + 1, len(rest)), bool)
-    for place in range(width):
-        used[place + 1] = rest > 127
-        digits[place] = rest.astype(np.uint8) & 127 | used[place + 1].view(np.uint8) * 128
-        rest >>= 7
-    sizes = used[:-1].sum(axis=0, dtype=np.uint8)
-    return binary_array(digits.T.ravel()[used[:-1].T.ravel()], offsets_of(sizes)[offsets])
-
-
-def unpack_deltas(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    codes = (deltas << 1 ^ deltas >> 63).view(np.uint64)
+    sizes = np.zeros(len(codes), np.uint8)
+    for bits in range(0, int(codes.max(initial=0)).bit_length(), 8):
+        sizes += codes >= 1 << bits
+    starts = offsets_of(sizes)
+    digits = np.empty(starts[-1] + 8, np.uint8)
+    # Each word overwrites the leading zeros of the one before.
+    np.ndarray(starts[-1] + 1, "<u8", digits, strides=(1,))[starts[:-1]] = codes
+    fields = binary_array(sizes, offsets), binary_array(digits, starts[offsets])
+    return pa.StructArray.from_arrays(fields, ["sizes", "digits"])
+
+
+def unpack_deltas(packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets that ``pack_deltas`` was given."""
-    data = flat_bytes(packed)
-    ends = np.flatnonzero(data < 128)
-    sizes = np.diff(ends, prepend=-1)
-    codes = data[ends].astype(np.uint64)
-    for place in range(1, sizes.max(initial=0)):
-        codes = np.where(sizes > place, codes << 7 | data[ends - place] & 127, codes)
+    sizes, digits = map(flat_bytes, packed.flatten())
+    codes = words_at_each_byte(np.append(digits, sizes[:1]))[offsets_of(sizes)[:-1]] & _MASKS[sizes]
     totals = offsets_of((codes >> 1 ^ -(codes & 1)).view(np.int64))
-    offsets = np.searchsorted(ends, offsets_of(lengths_of(packed)))
+    offsets = offsets_of(lengths_of(packed.field("sizes")))
     return totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets)), offsets

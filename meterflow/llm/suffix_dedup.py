@@ -10,6 +10,7 @@ interval of the suffix array, and all but those of the interval's first document
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.batches import binary_array, list_array
 from meterflow.llm.blocks import (
     BLOCK_BYTES,
     BLOCKS,
@@ -32,7 +34,7 @@ from meterflow.llm.blocks import (
     sort_keys,
 )
 from meterflow.llm.columns import let, text_hash, utf8
-from meterflow.llm.packing import pack_deltas, unpack_deltas, words_at_each_byte
+from meterflow.llm.packing import DELTAS, pack_deltas, unpack_deltas, words_at_each_byte
 from meterflow.llm.repeat_candidates import candidate_stretches
 
 MIN_LENGTH = 50
@@ -41,8 +43,17 @@ _FIRST_BYTES = 7
 _SAMPLES_PER_RANGE = 16
 _POSITION_MASK = 2**POSITION_BITS - 1
 
-_RANKED = f"{BLOCKS}, ranks binary, firsts array<bigint>, seconds array<bigint>"
 _SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
+_SAMPLED = f"{BLOCKS}, firsts array<bigint>, seconds array<bigint>"
+_UNRANKED = f"{_SAMPLED}, copies array<struct<{_SPANS}>>"
+_RANKED = f"{_SAMPLED}, ranks {DELTAS}"
+
+
+class _Pass(NamedTuple):
+    """The offset at which ranks are paired. In the first pass they are ``raw_bytes`` of the text."""
+
+    offset: int
+    raw_bytes: int = 0
 
 
 class _Pairs(NamedTuple):
@@ -54,20 +65,27 @@ class _Pairs(NamedTuple):
     """
 
     block: Block
-    ranks: np.ndarray
+    ranks: np.ndarray | None
     positions: np.ndarray
     starts: np.ndarray
     keys: np.ndarray
 
     @classmethod
-    def read(cls, row: pa.RecordBatch | pa.Table, offset: int) -> _Pairs:
-        block = Block.read(row)
-        places = np.frombuffer(block.content, np.int32)
-        live = _live(places, offset)
-        pairs = places[live].astype(np.int64) << POSITION_BITS | places[live + offset]
-        in_order = np.sort(pairs << POSITION_BITS | live)
+    def read(cls, row: pa.RecordBatch | pa.Table, step: _Pass) -> _Pairs:
+        block, ranks = Block.read(row), None
+        if step.raw_bytes:
+            ranks, places = np.unique(_prefixes(block, step.raw_bytes), return_inverse=True)
+        else:
+            places = np.frombuffer(block.content, np.int32)
+            if "ranks" in row.column_names:
+                ranks, _ = unpack_deltas(row["ranks"])
+        live = _live(places, step.offset)
+        in_order = places[live].astype(np.int64, copy=False)
+        for lower_bits in (places[step.offset :][live], live):
+            in_order <<= POSITION_BITS
+            in_order |= lower_bits
+        in_order.sort()
         starts = run_starts(in_order >> POSITION_BITS)
-        ranks, _ = unpack_deltas(pa.array([row["ranks"][0]]))
         keys = in_order[starts] >> POSITION_BITS
         return cls(block, ranks, in_order & _POSITION_MASK, starts, keys)
 
@@ -96,23 +114,23 @@ def repeated_spans(
     """
     if not (0 < min_length < MAX_STRETCH_BYTES and 0 < block_bytes <= BLOCK_BYTES):
         raise ValueError("min_length or block_bytes is out of range")
-    first_bytes, offsets = _doubling_offsets(min_length)
+    passes = _plan_passes(min_length)
     stride = max(1, block_bytes // _SAMPLES_PER_RANGE)
 
-    def rank_first_bytes(block: Block) -> pa.RecordBatch:
-        prefixes = (words_at_each_byte(block.content, ">") >> 64 - 8 * first_bytes).view(np.int64)
-        prefixes[block.offsets()[1:, None] - np.arange(1, first_bytes + 1)] = -1
-        ranks, places = np.unique(prefixes, return_inverse=True)
-        return _ranked_row(block, places, ranks, offsets[0], stride)
+    def prepare(whole: Block) -> pa.RecordBatch:
+        block, copies = _without_copies(whole)
+        prefixes = _prefixes(block, passes[0].raw_bytes)
+        return block.row(**_sample(prefixes, passes[0].offset, stride), copies=copies)
 
     # With similar stretches in the same block, most copies of a pair never leave it.
     candidates = candidate_stretches(docs, min_length, block_bytes)
-    by_family = candidates.rows.orderBy("family", "doc_id", "start")
-    ranked = Staged(gather(by_family, block_bytes, rank_first_bytes, _RANKED))
+    by_family = candidates.rows.orderBy("family", F.length("data"), "doc_id", "start")
+    ranked = Staged(gather(by_family, block_bytes, prepare, _UNRANKED))
     candidates.drop()
-    for offset, next_offset in zip(offsets, offsets[1:]):
-        ranked = _rerank(ranked, offset, next_offset, stride)
-    return _find_repeats(ranked, offsets[-1], min_length).rows
+    copies = Staged(ranked.rows.select(F.inline("copies")))
+    for step, following in pairwise(passes):
+        ranked = _rerank(ranked, step, following.offset, stride)
+    return _find_repeats(ranked, passes[-1], min_length).rows.union(copies.rows)
 
 
 def remove_repeats(
@@ -142,21 +160,43 @@ def remove_repeats(
     )
 
 
-def _doubling_offsets(min_length: int) -> tuple[int, list[int]]:
-    """The bytes of the first ranks, and the offsets that extend them to exactly ``min_length``."""
-    first_bytes = length = min(_FIRST_BYTES, min_length)
-    offsets = []
-    while length < min_length:
-        offsets.append(min(length, min_length - length))
-        length += offsets[-1]
-    return first_bytes, offsets or [0]
+def _plan_passes(min_length: int) -> list[_Pass]:
+    """The passes that extend ranks to exactly ``min_length`` bytes; the last may overlap halves."""
+    length = min(_FIRST_BYTES, min_length)
+    passes = [_Pass(min(length, min_length - length), length)]
+    while (length := length + passes[-1].offset) < min_length:
+        passes.append(_Pass(min(length, min_length - length)))
+    return passes
+
+
+def _prefixes(block: Block, n_bytes: int) -> np.ndarray:
+    """The first bytes of each suffix as a positive number; 0 where its stretch has too few."""
+    prefixes = (words_at_each_byte(block.content, ">") >> 64 - 8 * n_bytes).view(np.int64) + 1
+    prefixes[block.offsets()[1:, None] - np.arange(1, n_bytes + 1)] = 0
+    return prefixes
+
 
+def _without_copies(block: Block) -> tuple[Block, pa.ListScalar]:
+    """Set aside, as spans, the stretches of which the block has an equal from an earlier document.
 
-def _rerank(ranked: Staged, offset: int, next_offset: int, stride: int) -> Staged:
+    They would get the very ranks of that one, and so be repeats from end to end.
+    """
+    data = np.frombuffer(block.content, np.uint8)
+    codes = binary_array(data, block.offsets()).dictionary_encode().indices.to_numpy()
+    later = _has_earlier(codes, block.doc_ids)
+    stretches = block.doc_ids, block.text_hashes, block.starts, block.lengths
+    doc_ids, text_hashes, starts, lengths = (column[later] for column in stretches)
+    spans = {"doc_id": doc_ids, "text_hash": text_hashes, "start": starts, "end": starts + lengths}
+    content = data[np.repeat(~later, block.lengths + 1)].tobytes()
+    rest = Block(block.block, *(column[~later] for column in stretches), content)
+    return rest, list_array(pa.record_batch(spans).to_struct_array(), np.array([0, len(starts)]))[0]
+
+
+def _rerank(ranked: Staged, step: _Pass, next_offset: int, stride: int) -> Staged:
     """One pass: rank the pairs, and drop the suffixes that have become unique."""
 
     def ask(splitters: np.ndarray, row: pa.RecordBatch) -> Request:
-        pairs = _Pairs.read(row, offset)
+        pairs = _Pairs.read(row, step)
         return pairs.request(splitters, in_several_documents(pairs.doc_ids(), pairs.starts))
 
     def merge(first: np.ndarray, second: np.ndarray, in_several: np.ndarray) -> np.ndarray:
@@ -164,31 +204,30 @@ def _rerank(ranked: Staged, offset: int, next_offset: int, stride: int) -> Stage
         return ranks << 1 | may_be_shared(ranks, in_several)
 
     def update(row: pa.Table, answers: np.ndarray) -> pa.RecordBatch:
-        pairs, shared = _Pairs.read(row, offset), answers & 1 > 0
+        pairs, shared = _Pairs.read(row, step), answers & 1 > 0
         places = np.zeros(pairs.block.offsets()[-1], np.int32)
         places[pairs.positions] = pairs.spread(np.cumsum(shared, dtype=np.int32) * shared)
-        ranks = np.append(-1, answers[shared] >> 1)
-        return _ranked_row(pairs.block, places, ranks, next_offset, stride)
+        ranks = np.append(0, (answers[shared] >> 1) + 1)
+        sample = {half: ranks[own] for half, own in _sample(places, next_offset, stride).items()}
+        packed = pack_deltas(ranks, np.array([0, len(ranks)]))
+        return pairs.block._replace(content=places.tobytes()).row(**sample, ranks=packed[0])
 
     asking = partial(ask, _splitters(ranked.rows))
     return sort_keys(ranked, asking, merge, update, _RANKED, running=True)
 
 
-def _find_repeats(ranked: Staged, offset: int, min_length: int) -> Staged:
+def _find_repeats(ranked: Staged, step: _Pass, min_length: int) -> Staged:
     """The last pass: rank the pairs, and report those that start in an earlier document too."""
 
     def ask(splitters: np.ndarray, row: pa.RecordBatch) -> Request:
-        pairs = _Pairs.read(row, offset)
+        pairs = _Pairs.read(row, step)
         return pairs.request(splitters, np.minimum.reduceat(pairs.doc_ids(), pairs.starts))
 
     def merge(first: np.ndarray, second: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-        ranks = _rank_pairs(first, second)
-        earliest = np.full(len(ranks), doc_ids.max())
-        np.minimum.at(earliest, ranks, doc_ids)
-        return earliest[ranks] < doc_ids
+        return _has_earlier(_rank_pairs(first, second), doc_ids)
 
     def report(row: pa.Table, earlier_elsewhere: np.ndarray) -> pa.RecordBatch:
-        pairs = _Pairs.read(row, offset)
+        pairs = _Pairs.read(row, step)
         doc_ids = pairs.doc_ids()
         earlier_here = pairs.spread(np.minimum.reduceat(doc_ids, pairs.starts)) < doc_ids
         repeated = np.zeros(pairs.block.offsets()[-1], bool)
@@ -205,16 +244,17 @@ def _live(places: np.ndarray, offset: int) -> np.ndarray:
     return np.flatnonzero((places[: len(places) - offset] > 0) & (places[offset:] > 0))
 
 
-def _ranked_row(
-    block: Block, places: np.ndarray, ranks: np.ndarray, offset: int, stride: int
-) -> pa.RecordBatch:
-    """A block with its ranks, and every ``stride``-th of the pairs that the next pass will sort."""
-    sampled = _live(places, offset)[::stride]
-    return block._replace(content=places.astype(np.int32).tobytes()).row(
-        ranks=pack_deltas(ranks, np.array([0, len(ranks)]))[0],
-        firsts=ranks[places[sampled]],
-        seconds=ranks[places[sampled + offset]],
-    )
+def _sample(places: np.ndarray, offset: int, stride: int) -> dict[str, np.ndarray]:
+    """Every ``stride``-th of the pairs that a pass with this offset will sort."""
+    sampled = _live(places, offset)[stride // 2 :: stride]
+    return {"firsts": places[sampled], "seconds": places[sampled + offset]}
+
+
+def _has_earlier(classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether each entry's class has one with a lesser id."""
+    earliest = np.full(len(classes), doc_ids.max())
+    np.minimum.at(earliest, classes, doc_ids)
+    return earliest[classes] < doc_ids
 
 
 def _splitters(ranked: DataFrame) -> np.ndarray:
