@@ -1,25 +1,23 @@
 """K-means that does not hinge on one lucky start.
 
-A few outliers are enough to trap a single run in a poor optimum, and MLlib's estimator takes no
-starting centres. So tasks try many starts on a sample of fixed size, where they cost little, and
-the best is refined over all points by Spark aggregates.
+A few outliers are enough to trap a single run in a poor optimum, and MLlib's estimator makes only
+one. Here many starts are seeded and refined on all points at once. A pass over the points serves
+all starts, and each task shuffles only a sum for each of their clusters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.neighbours import sample_points
-
-SAMPLE_SIZE = 4096
 N_STARTS = 48
-MAX_PASSES = 30
 
-# Refinement ends when no centre moves by more than this share of the spread within clusters.
-TOLERANCE = 0.01
+# A start has converged once a pass lowers its sum of squared distances by less than this share.
+TOLERANCE = 1e-4
 
 
 def squared_distance(left: str, right: str) -> str:
@@ -33,25 +31,23 @@ def mean_vector(dimensions: int) -> Column:
     return F.expr(f"array({', '.join(f'avg(vector[{at}])' for at in range(dimensions))})")
 
 
-def k_means(points: DataFrame, k: int, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+def k_means(points: DataFrame, k: int, n_starts: int = N_STARTS) -> DataFrame:
     """Add ``cluster``, from 0 to ``k - 1``, to points with an ``id`` and a ``vector``.
 
     ``points`` are read once per pass. Equal vectors always share a cluster.
     """
-    starts = _try_starts(sample_points(points, points.count(), sample_size), k)
-    best = starts.orderBy("spread", "centres").first()
-    if best is None:
+    if points.isEmpty():
         return points.withColumn("cluster", F.lit(0))
+    centres = _draw_centres(points, [[]] * n_starts)[:, None]
+    while centres.shape[1] < k:
+        centres = np.hstack([centres, _draw_centres(points, centres)[:, None]])
 
-    centres = np.array(best.centres)
-    for _ in range(MAX_PASSES):
-        means = _assign(points, centres).groupBy("cluster").agg(mean_vector(centres.shape[1]))
-        previous = centres.copy()
-        for cluster, mean in means.collect():
-            centres[cluster] = mean
-        if np.allclose(centres, previous, atol=TOLERANCE * best.spread):
-            break
-    return _assign(points, centres)
+    costs, moving = np.full(n_starts, np.inf), np.arange(n_starts)
+    while len(moving):
+        previous = costs[moving]
+        centres[moving], costs[moving] = _refine(points, centres[moving])
+        moving = moving[costs[moving] < (1 - TOLERANCE) * previous]
+    return _assign(points, centres[costs.argmin()])
 
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -61,27 +57,45 @@ def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return points.withColumn("cluster", F.expr(f"array_min({gaps}).at"))
 
 
-def _try_starts(sample: DataFrame, k: int) -> DataFrame:
-    """For each k-means++ start, the ``centres`` it settles on and the ``spread`` around them."""
-
-    def fit(trial: pd.DataFrame) -> pd.DataFrame:
-        random = np.random.default_rng(trial["seed"].iloc[0])
-        vectors = np.stack(trial.sort_values("id")["vector"])
+def _draw_centres(points: DataFrame, centres: np.ndarray | list) -> np.ndarray:
+    """For each start one more point, drawn in proportion to its squared distance from the centres.
 
-        def gaps(centres: np.ndarray) -> np.ndarray:
-            return ((vectors[:, None] - centres) ** 2).sum(axis=2)
-
-        centres = random.choice(vectors, 1)
-        while len(centres) < k and (weights := gaps(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(vectors, p=weights / weights.sum())])
-        for _ in range(MAX_PASSES):
-            nearest, previous = gaps(centres).argmin(axis=1), centres.copy()
-            for cluster in np.unique(nearest):
-                centres[cluster] = vectors[nearest == cluster].mean(axis=0)
-            if np.array_equal(centres, previous):
-                break
-        spread = np.sqrt(gaps(centres).min(axis=1).mean())
-        return pd.DataFrame({"spread": [spread], "centres": [centres.tolist()]})
+    The point with the greatest weight over an exponential variate is such a draw (k-means++).
+    """
 
-    trials = sample.selectExpr("id", "vector", f"explode(sequence(1, {N_STARTS})) AS seed")
-    return trials.groupBy("seed").applyInPandas(fit, "spread double, centres array<array<double>>")
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            random = np.random.default_rng([batch["id"][0].as_py() % 2**63, len(centres[0])])
+            bids = 1 / random.exponential(size=(len(centres), len(batch)))
+            for start, own in enumerate(centres):
+                if len(own):
+                    bids[start] *= ((vectors[:, None] - own) ** 2).sum(axis=2).min(axis=1)
+            winners = {"bid": bids.max(axis=1), "vector": list(vectors[bids.argmax(axis=1)])}
+            yield pa.record_batch({"start": range(len(centres)), **winners})
+
+    schema = "start bigint, bid double, vector array<double>"
+    bids = points.select("id", "vector").mapInArrow(draw, schema)
+    drawn = bids.groupBy("start").agg(F.expr("max(struct(bid, vector)).vector")).collect()
+    return np.array([vector for _, vector in sorted(drawn)])
+
+
+def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass for each start: the means of its clusters, and its cost before they moved."""
+    n_starts, k, dimensions = centres.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((n_starts, k, dimensions + 2))
+        for batch in batches:
+            vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            for start, own in enumerate(centres):
+                gaps = ((vectors[:, None] - own) ** 2).sum(axis=2)
+                terms = np.column_stack([np.ones(len(batch)), gaps.min(axis=1), vectors])
+                totals[start] += np.eye(k)[gaps.argmin(axis=1)].T @ terms
+        yield pa.record_batch({"place": range(totals.size), "total": totals.ravel()})
+
+    partial = points.select("vector").mapInArrow(add_up, "place bigint, total double")
+    summed = partial.groupBy("place").sum("total").toArrow().sort_by("place")
+    totals = summed.column(1).to_numpy().reshape(n_starts, k, -1)
+    sizes, costs, sums = np.split(totals, [1, 2], axis=2)
+    return np.where(sizes > 0, sums / sizes.clip(1), centres), costs.sum(axis=(1, 2))

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by an inverted-file index.
 
 Sampled pivots divide the space into cells of similar population. Each point is a member of its
-nearest cell and searches its few nearest cells in full. With about the square root of n pivots,
-that takes in the order of n^1.5 distances, and only the best few per point leave a task.
+nearest cell and searches its nearest cells in full: the more cells there are, the more of them.
+The pivots, which are broadcast, grow only as the square root of the points, to 17 MB for a billion
+in 24 dimensions. Only the best few distances per point leave a task.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.operators.skew import salted_join
 from meterflow.sinks.scratch import materialize
 
-# Bounds the broadcast of the pivots: 25 MB at 24 dimensions.
-MAX_PIVOTS = 2**17
+# About the most members, and the most visitors, of a cell that a task takes at a time.
+_SHARD_SIZE = 2**15
 
 # The most distances that a task holds at a time.
 _BLOCK = 2**22
@@ -32,7 +34,7 @@ def sample_points(points: DataFrame, n_points: int, size: int) -> DataFrame:
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, probes: int = 8, min_cell_size: int = 64
+    points: DataFrame, k: int, min_probes: int = 8, min_cell_size: int = 64
 ) -> DataFrame:
     """For each ``id`` and ``vector``, its ``k`` nearest others: ``place``, ``peer``, ``distance``.
 
@@ -42,18 +44,19 @@ def nearest_neighbours(
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     indexed = materialize(points.withColumn("copy", copy).where(F.col("copy") <= k + 1))
 
-    n_points, probes = indexed.count(), max(probes, k + 1)
-    n_pivots = min(math.ceil(n_points / min_cell_size), math.isqrt(n_points * probes), MAX_PIVOTS)
+    n_points = indexed.count()
+    n_pivots = min(math.ceil(n_points / min_cell_size), math.isqrt(n_points * min_probes))
+    probes = max(min_probes, k + 1) + math.floor(n_pivots ** (1 / 3))
     sample = sample_points(indexed, n_points, n_pivots).collect()
     pivots = np.unique([point.vector for point in sample], axis=0)
-    found = _search_cells(_visit_cells(indexed, pivots, probes), k)
+    found = _search_cells(_shard_cells(materialize(_visit_cells(indexed, pivots, probes))), k)
 
     place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "peer"))
     searched = found.select("id", place.alias("place"), "peer", "distance")
-    surplus_copies = (
-        points.join(indexed, "id", "left_anti")
-        .join(indexed.withColumnRenamed("id", "peer"), "vector")
-        .selectExpr("id", "copy AS place", "peer", "0D AS distance")
+    surplus = points.join(indexed, "id", "left_anti")
+    peers = indexed.withColumnRenamed("id", "peer")
+    surplus_copies = salted_join(surplus, peers, "inner", ["vector"]).selectExpr(
+        "id", "copy AS place", "peer", "0D AS distance"
     )
     return searched.union(surplus_copies).where(F.col("place") <= k)
 
@@ -79,28 +82,52 @@ def _visit_cells(points: DataFrame, pivots: np.ndarray, probes: int) -> DataFram
     return points.select("id", "vector").mapInPandas(visit, schema)
 
 
-def _search_cells(visits: DataFrame, k: int) -> DataFrame:
-    """For each visit, the ``k`` members of the cell that are nearest to the visitor."""
+def _shard_cells(visits: DataFrame) -> DataFrame:
+    """Split crowded cells, so that each visitor meets each member in one group of bounded size."""
+    # One row per pivot.
+    shards = visits.groupBy("cell").agg(
+        F.expr(f"int(count_if(member) div {_SHARD_SIZE}) AS last_column"),
+        F.expr(f"int(count(*) div {_SHARD_SIZE}) AS last_row"),
+    )
+    sized = visits.join(F.broadcast(shards), "cell")
+
+    def spread(rows: DataFrame, is_member: bool, own: str, every: str) -> DataFrame:
+        return rows.selectExpr(
+            "id",
+            "vector",
+            "cell",
+            f"{is_member} AS member",
+            f"pmod(hash(id), last_{own} + 1) AS {own}",
+            f"explode(sequence(0, last_{every})) AS {every}",
+        )
+
+    members = spread(sized.where("member"), True, "column", "row")
+    return members.unionByName(spread(sized, False, "row", "column"))
+
+
+def _search_cells(shards: DataFrame, k: int) -> DataFrame:
+    """For each visitor of a group, the ``k`` members that are nearest to it."""
     block = _BLOCK
 
-    def search(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values("id")
-        ids, vectors = cell["id"].to_numpy(), np.stack(cell["vector"])
-        members = np.flatnonzero(cell["member"])
+    def search(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("id")
+        ids, vectors = group["id"].to_numpy(), np.stack(group["vector"])
+        members, visitors = np.flatnonzero(group["member"]), np.flatnonzero(~group["member"])
         n_best = min(k + 1, len(members))
-        best = np.empty((len(ids), n_best), dtype=np.int64)
+        best = np.empty((len(visitors), n_best), dtype=np.int64)
         if n_best:
             centred = vectors - vectors[members].mean(axis=0)
             norms = (centred[members] ** 2).sum(axis=1)
             step = max(1, block // len(members))
-            for start in range(0, len(ids), step):
-                scores = norms - 2 * centred[start : start + step] @ centred[members].T
+            for start in range(0, len(visitors), step):
+                scores = norms - 2 * centred[visitors[start : start + step]] @ centred[members].T
                 nearest = np.argpartition(scores, n_best - 1, axis=1)[:, :n_best]
                 best[start : start + step] = members[nearest]
-        distances = np.linalg.norm(vectors[:, None] - vectors[best], axis=2)
+        distances = np.linalg.norm(vectors[visitors, None] - vectors[best], axis=2).ravel()
         pairs = pd.DataFrame(
-            {"id": ids.repeat(n_best), "peer": ids[best].ravel(), "distance": distances.ravel()}
+            {"id": ids[visitors].repeat(n_best), "peer": ids[best].ravel(), "distance": distances}
         )
         return pairs[pairs["id"] != pairs["peer"]]
 
-    return visits.groupBy("cell").applyInPandas(search, "id bigint, peer bigint, distance double")
+    groups = shards.groupBy("cell", "row", "column")
+    return groups.applyInPandas(search, "id bigint, peer bigint, distance double")
