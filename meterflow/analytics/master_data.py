@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.components import connected_components
-from meterflow.operators.dimensions import active_roster, distinct_meters, first_account
+from meterflow.operators.dimensions import (
+    active_roster,
+    distinct_meters,
+    first_account,
+    with_accounts,
+    with_devices,
+)
 from meterflow.operators.skew import lookup_join
+from meterflow.sinks.scratch import materialize
 
 # When a meter that the source knows has each problem, in terms of all its links.
 _LINK_PROBLEMS = {
@@ -26,10 +33,10 @@ def dimension_integrity(
     sharing = meter_points.groupBy("device_id").agg(
         F.expr("min(meter_id) != max(meter_id) AS shared")
     )
+    used_devices = materialize(sharing.join(devices, "device_id", "left"))
     found = ", ".join(f"if({test}, '{problem}', NULL)" for problem, test in _LINK_PROBLEMS.items())
     known = (
-        meter_points.join(accounts, "customer_id", "left")
-        .join(sharing.join(devices, "device_id", "left"), "device_id", "left")
+        with_devices(with_accounts(meter_points, accounts), used_devices)
         .groupBy("meter_id")
         .agg(F.expr(f"array_compact(array({found})) AS problems"))
     )

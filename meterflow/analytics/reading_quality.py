@@ -22,6 +22,8 @@ from meterflow.operators.slots import consecutive_runs, import_series, with_slot
 from meterflow.schedule import SLOTS_PER_DAY, SLOTS_PER_HOUR
 from meterflow.sinks.scratch import materialize
 
+STUCK_SLOTS = 2 * SLOTS_PER_HOUR
+
 # Why a reading stays out of the wide row, by the measure that it needs and lacks.
 _CAUSES = {
     "i_a": "no_current",
@@ -155,7 +157,7 @@ def clock_offsets(readings: DataFrame) -> DataFrame:
     )
 
 
-def stuck_meters(readings: DataFrame, min_slots: int = 2 * SLOTS_PER_HOUR) -> DataFrame:
+def stuck_meters(readings: DataFrame, min_slots: int = STUCK_SLOTS) -> DataFrame:
     """Runs of at least ``min_slots`` slots in which a meter repeats one non-zero energy."""
     runs = consecutive_runs(import_series(readings).where("kwh != 0"), ["meter_id", "kwh"]).agg(
         F.min("slot").alias("start_slot"),
@@ -166,9 +168,14 @@ def stuck_meters(readings: DataFrame, min_slots: int = 2 * SLOTS_PER_HOUR) -> Da
     return long_runs.select("meter_id", "start_slot", "end_slot", "n_slots", "kwh")
 
 
-def consumption_spikes(readings: DataFrame, factor: int = 5, min_neighbours: int = 4) -> DataFrame:
-    """Slots whose energy exceeds ``factor`` times the median of the two hours around them."""
-    series = import_series(readings).withColumn("number", slot_number("slot"))
+def consumption_spikes(readings: DataFrame) -> DataFrame:
+    """The slots that ``with_spikes`` marks, with the typical energy around them."""
+    return with_spikes(import_series(readings)).where("is_spike").drop("is_spike")
+
+
+def with_spikes(series: DataFrame, factor: int = 5, min_neighbours: int = 4) -> DataFrame:
+    """Mark the slots whose energy exceeds ``factor`` times the median of the two hours around."""
+    series = series.withColumn("number", slot_number("slot"))
     in_order = "OVER (PARTITION BY meter_id ORDER BY number)"
     neighbours = [
         f"if(abs({look}(number, {distance}) {in_order} - number) <= {SLOTS_PER_HOUR},"
@@ -177,6 +184,7 @@ def consumption_spikes(readings: DataFrame, factor: int = 5, min_neighbours: int
         for distance in range(1, SLOTS_PER_HOUR + 1)
     ]
     median = f"get(sort_array(around), int({rank_of(50, 'size(around)')}) - 1)"
+    comparable = F.expr(f"n_neighbours >= {min_neighbours} AND typical_kwh > 0")
     return (
         series.withColumn("around", F.expr(f"array_compact(array({', '.join(neighbours)}))"))
         .selectExpr(
@@ -186,6 +194,5 @@ def consumption_spikes(readings: DataFrame, factor: int = 5, min_neighbours: int
             f"{median} AS typical_kwh",
             "bigint(size(around)) AS n_neighbours",
         )
-        .where(f"n_neighbours >= {min_neighbours} AND typical_kwh > 0")
-        .where(F.col("kwh") > narrow("typical_kwh") * factor)
+        .withColumn("is_spike", comparable & (F.col("kwh") > narrow("typical_kwh") * factor))
     )

@@ -19,7 +19,7 @@ def order_readings(readings: DataFrame) -> DataFrame:
     series = ["meter_id", "channel"]
     order = ["ts", F.col("qty").asc_nulls_last()]
     numbered = number_rows(readings.select(*series, "ts", "qty"), series, order, "seq")
-    return numbered.select(*series, "seq", "ts", "qty").sortWithinPartitions(*series, "seq")
+    return numbered.select(*series, "seq", "ts", "qty")
 
 
 def _numbered_series(readings: DataFrame) -> DataFrame:

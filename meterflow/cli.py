@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,18 @@ from pyspark.sql import functions as F
 from meterflow import schemas
 from meterflow.config import read_config
 from meterflow.jobs.backfill import run_database_backfill
-from meterflow.jobs.sync import Target, run_sync, store_report
-from meterflow.operators.incremental import extraction_windows, meters_within
+from meterflow.jobs.lookup import lookup_in_database, lookup_reading_in_database
+from meterflow.jobs.scan_log import FileScanLog
+from meterflow.jobs.sync import run_sync, store_report
 from meterflow.plans import catalog
 from meterflow.schedule import DEFAULT_START, SLOT_MINUTES, Schedule
 from meterflow.session import build_session
 from meterflow.sinks.database_target import DatabaseTarget
 from meterflow.sinks.file_target import FileTarget, quarantine_table
-from meterflow.sinks.table import Table
-from meterflow.sources.channels import Source
-from meterflow.sources.database import database_source
+from meterflow.sinks.scratch import store
+from meterflow.sources.database_source import DatabaseSource
 from meterflow.sources.files import TableFolder, read_parquet
-from meterflow.streaming.inbox import Inbox
+from meterflow.streaming.inbox import BATCH_BYTES, Inbox
 from meterflow.streaming.intervals import StreamingSync, every_step
 
 # How to read a plan's option, by the type that it is annotated with.
@@ -59,22 +60,21 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--roster", required=True, help="Parquet table of the meters to load")
         job.add_argument("--target", required=True, help="folder of the target's tables")
         job.add_argument("--checkpoints", help="Parquet table that a new target starts from")
+        job.add_argument("--quarantine", action="store_true", help="set unwritable rows aside")
         _add_schedule(job)
-    sync.add_argument("--quarantine", action="store_true", help="set unwritable rows aside")
     stream.add_argument("--inbox", required=True, help="folder in which the two feeds arrive")
-    stream.add_argument("--files-per-batch", type=int, help="most files of a feed in one batch")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="limit for each feed")
 
     database_sync = add("sync-database", _sync_database)
-    for job in (database_sync, add("backfill-database", _backfill_database)):
+    lookup = add("lookup-database", _lookup_database)
+    for job in (database_sync, lookup, add("backfill-database", _backfill_database)):
         job.add_argument("--config", required=True, help="JSON file of connections and names")
     database_sync.add_argument("--out-dir", required=True, help="folder for reports and quarantine")
     _add_schedule(database_sync)
-    for job in (sync, database_sync):
-        job.add_argument(
-            "--max-backlog-hours",
-            type=float,
-            help="leave meters that are further behind to a run without this option",
-        )
+    asked = lookup.add_mutually_exclusive_group(required=True)
+    asked.add_argument("--reading", nargs=2, metavar=("METER_ID", "START_DATE"))
+    asked.add_argument("--requests", help="Parquet table of requests")
+    _add_result(lookup)
 
     compact = add("compact", _compact)
     compact.add_argument("--target", required=True, help="folder of the target's tables")
@@ -87,9 +87,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_schedule(parser: argparse.ArgumentParser, clock: datetime | None = None) -> None:
+def _add_result(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--result", help="folder for the result; default: show its first rows")
+
+
+def _add_schedule(parser: argparse.ArgumentParser) -> None:
     moment = datetime.fromisoformat
-    parser.add_argument("--clock", type=moment, default=clock, help=f"default: {clock or 'now'}")
+    parser.add_argument("--clock", type=moment, help="default: now")
     parser.add_argument("--default-start", type=moment, default=DEFAULT_START)
     parser.add_argument("--lag-minutes", type=int, default=SLOT_MINUTES)
 
@@ -102,10 +106,10 @@ def _plan_options(plan: Callable) -> list[inspect.Parameter]:
 def _add_plan(parser: argparse.ArgumentParser, plan: Callable) -> None:
     parser.set_defaults(plan=plan)
     parser.add_argument("--data", required=True, help="folder of tables")
-    parser.add_argument("--result", help="new folder for the result; default: show its first rows")
+    _add_result(parser)
     for option in _plan_options(plan):
         if isinstance(option.default, Schedule):
-            _add_schedule(parser, option.default.clock)
+            _add_schedule(parser)
         else:
             convert = _OPTION_TYPES[option.annotation.removesuffix(" | None")]
             flag = f"--{option.name.replace('_', '-')}"
@@ -116,56 +120,70 @@ def _schedule(args: argparse.Namespace) -> Schedule:
     return Schedule(args.clock or datetime.now(), args.default_start, lag_minutes=args.lag_minutes)
 
 
-def _roster_and_target(
-    spark: SparkSession, args: argparse.Namespace
-) -> tuple[DataFrame, FileTarget]:
-    roster = read_parquet(spark, args.roster, schemas.METERS, verify=True)
+def _roster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_parquet(spark, args.roster, schemas.METERS, verify=True)
+
+
+def _target(spark: SparkSession, args: argparse.Namespace) -> FileTarget:
     start = args.checkpoints and read_parquet(spark, args.checkpoints, schemas.CHECKPOINTS, True)
-    return roster, FileTarget(spark, args.target, start)
-
-
-def _sync_and_report(
-    args: argparse.Namespace,
-    source: Source,
-    roster: DataFrame,
-    target: Target,
-    quarantine: Table | None,
-    out_dir: str,
-) -> None:
-    schedule = _schedule(args)
-    if args.max_backlog_hours is not None:
-        windows = extraction_windows(roster, target.read_checkpoints(), schedule)
-        roster = meters_within(windows, timedelta(hours=args.max_backlog_hours))
-    run = run_sync(source, roster, target, schedule, quarantine)
-    report = store_report(run.report, f"{out_dir}/reports", schedule)
+    return FileTarget(spark, args.target, start)
+
+
+def _show_totals(report: DataFrame) -> None:
     totals = report.groupBy("status").agg(F.count("*"), F.sum("n_rows"), F.sum("n_rejected"))
     totals.toDF("status", "meters", "rows", "rejected").show()
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.result:
+        store(result, args.result)
+    else:
+        result.show(truncate=False)
+
+
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the due wide rows from Parquet tables into a Parquet target."""
+    log = FileScanLog(spark, f"{args.target}/scan_log", args.source)
     source = TableFolder(spark, args.source, verify=True).source
-    roster, target = _roster_and_target(spark, args)
+    schedule, target = _schedule(args), _target(spark, args)
     quarantine = target.quarantine if args.quarantine else None
-    _sync_and_report(args, source, roster, target, quarantine, args.target)
+    run = run_sync(source, _roster(spark, args), target, schedule, quarantine, log=log)
+    _show_totals(store_report(run.report, f"{args.target}/reports", schedule))
 
 
 def _stream_sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sync from arriving files every quarter hour, or just once if a clock is given."""
-    schedule, codes = _schedule(args), TableFolder(spark, args.source, verify=True).codes
-    roster, target = _roster_and_target(spark, args)
-    readings = Inbox(spark, args.inbox, args.files_per_batch).stream()
-    job = StreamingSync(spark, args.target, roster, codes, target)
+
+    def codes() -> DataFrame:
+        return TableFolder(spark, args.source, verify=True).codes
+
+    schedule, target = _schedule(args), _target(spark, args)
+    quarantine = target.quarantine if args.quarantine else None
+    roster = partial(_roster, spark, args)
+    job = StreamingSync(spark, args.target, roster, codes, target, quarantine)
+    readings = Inbox(spark, args.inbox, args.batch_bytes).stream()
     job.run(readings, [schedule] if args.clock else every_step(schedule))
 
 
 def _sync_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the due wide rows from a source database into a target's month tables."""
-    config = read_config(spark, args.config)
-    source = database_source(config.source, config.source_tables, _schedule(args).cutoff)
+    config, schedule = read_config(spark, args.config), _schedule(args)
+    source = DatabaseSource(config.source, config.source_tables)
     target = DatabaseTarget(config.target, config.target_tables)
     quarantine = quarantine_table(spark, f"{args.out_dir}/quarantine")
-    _sync_and_report(args, source, target.read_roster(), target, quarantine, args.out_dir)
+    run = run_sync(source, target.read_roster(), target, schedule, quarantine)
+    _show_totals(store_report(run.report, f"{args.out_dir}/reports", schedule))
+
+
+def _lookup_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Look up imported energy in a source database, at one instant or for a table of requests."""
+    config = read_config(spark, args.config)
+    source = DatabaseSource(config.source, config.source_tables)
+    if args.reading:
+        _deliver(lookup_reading_in_database(source, *args.reading), args)
+    else:
+        requests = read_parquet(spark, args.requests, schemas.LOOKUP_REQUESTS, verify=True)
+        _deliver(lookup_in_database(source, requests), args)
 
 
 def _backfill_database(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -192,8 +210,4 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         option.name: _schedule(args) if option.name == "schedule" else getattr(args, option.name)
         for option in _plan_options(args.plan)
     }
-    result = args.plan(spark, args.data, **options)
-    if args.result:
-        result.write.parquet(args.result)
-    else:
-        result.show(truncate=False)
+    _deliver(args.plan(spark, args.data, **options), args)

@@ -61,43 +61,56 @@ def reload_time_range(
     target.replace(stored.where("NOT reloaded").drop("reloaded").unionByName(fresh), months)
 
 
-def find_repairs(source: Source, checkpoints: DataFrame, stored: DataFrame) -> DataFrame:
-    """The wide rows up to each meter's checkpoint that ``stored`` lacks or holds otherwise.
+def find_repairs(assembled: DataFrame, stored: DataFrame) -> DataFrame:
+    """The wide rows that ``stored`` lacks or holds otherwise.
 
     ``action`` is ``insert`` or ``update``. Measures are compared, codes are not.
     """
-    wide = widen(source.readings).join(checkpoint_per_meter(checkpoints), "meter_id")
-    # All stored copies of a key equal a row exactly if the least and the greatest of them do.
-    measures = F.expr(f"struct({', '.join(schemas.MEASURES)})")
-    held = stored.groupBy(schemas.INTERVAL_KEY).agg(
-        F.min(measures).alias("least"), F.max(measures).alias("greatest")
-    )
-    differs = (F.col("least") != measures) | (F.col("greatest") != measures)
-    action = F.when(F.col("least").isNull(), "insert").when(differs, "update")
-    return (
-        enrich_intervals(wide.where("ts <= last_ts"), source.codes)
-        .join(held, schemas.INTERVAL_KEY, "left")
-        .select(*schemas.INTERVALS.names, action.alias("action"))
-        .where("action IS NOT NULL")
-    )
+    key, measures = schemas.INTERVAL_KEY, F.struct(*schemas.MEASURES)
+    copies = stored.select(*key, measures.alias("held")).join(assembled, key)
+    compared = copies.groupBy(key).agg(F.bool_or(F.col("held") != measures).alias("differs"))
+    action = "if(differs, 'update', 'insert') AS action"
+    needed = assembled.join(compared, key, "left").where("differs IS NOT FALSE")
+    return needed.selectExpr(*schemas.INTERVALS.names, action)
 
 
 def repair_intervals(
     source: Source, checkpoints: DataFrame, target: Table, since: datetime | None = None
 ) -> DataFrame:
-    """Apply ``find_repairs`` to the target and return them. An updated key ends up stored once.
+    """Apply ``find_repairs`` up to each meter's checkpoint, and return them.
 
+    An updated key ends up stored once. Only the months that the source has are read of the target.
     With ``since``, both sides are read from that minute on only, as suits a nightly repair.
     """
-    stored = target.read()
-    if since:
-        recent = F.col("ts") >= floor_minute(wall_clock(since))
-        source, stored = Source(source.readings.where(recent), source.codes), stored.where(recent)
-    repairs = materialize(find_repairs(source, checkpoints, stored))
+    recent = F.col("ts") >= floor_minute(wall_clock(since)) if since else F.lit(True)
+    wide = widen(source.readings.where(recent)).join(checkpoint_per_meter(checkpoints), "meter_id")
+    assembled = materialize(enrich_intervals(wide.where("ts <= last_ts"), source.codes))
+    stored = target.read(target.partitions_of(assembled)).where(recent)
+    repairs = materialize(find_repairs(assembled, stored))
     target.upsert(repairs)
     return repairs
 
 
+def archive_expired_months(
+    target: Table, archive: Table, clock: datetime, months_kept: int = 12
+) -> None:
+    """Move the months before the last ``months_kept``, counting the clock's, to the archive.
+
+    A month leaves the target only once the archive has it. Copies that the archive has already are
+    not added again, so a run that stopped between the two steps can be repeated.
+    """
+    if months_kept < 1:
+        raise ValueError("at least the current month must be kept")
+
+    def age(partition: str) -> int:
+        year, month = (int(part.partition("=")[2]) for part in partition.split("/"))
+        return 12 * (clock.year - year) + clock.month - month
+
+    if expired := {month for month in target.partitions() if age(month) >= months_kept}:
+        archive.append(target.read(expired).exceptAll(archive.read(expired)))
+        target.drop(expired)
+
+
 def merge_copies(stored: DataFrame) -> DataFrame:
     """One row per meter and time, with the greatest measures, least codes and ``n_copies``."""
     merged = stored.groupBy(schemas.INTERVAL_KEY).agg(

@@ -7,18 +7,33 @@ therefore completed by simply running it again.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow import schemas
+from meterflow.functions.clock import wall_clock
+from meterflow.jobs.scan_log import ScanLog
 from meterflow.operators import incremental
 from meterflow.operators.dimensions import enrich_intervals
 from meterflow.schedule import Schedule
 from meterflow.sinks.scratch import materialize
 from meterflow.sinks.table import Table
-from meterflow.sources.channels import Source
+
+OVERFLOW_REASON = "a measure does not fit its number format"
+
+
+class SyncSource(Protocol):
+    """What the sync needs of the system that it reads."""
+
+    codes: DataFrame
+
+    def due_intervals(self, windows: DataFrame) -> DataFrame:
+        """The measures of the wide rows in each meter's window."""
 
 
 class Target(Protocol):
@@ -30,8 +45,14 @@ class Target(Protocol):
     def read_intervals(self) -> DataFrame:
         """All wide rows, in the form in which the target keeps them."""
 
-    def append(self, intervals: DataFrame) -> DataFrame:
-        """Store the rows whose keys are new, and return all that were offered, computed once."""
+    def append(self, intervals: DataFrame, windows: DataFrame) -> DataFrame:
+        """Store the rows whose keys are new, or fail and store none; return all, computed once."""
+
+    def append_until_refused(self, intervals: DataFrame, windows: DataFrame) -> DataFrame | None:
+        """Store each meter's new rows before the first that is refused, if any is.
+
+        The result has the ``meter_id``, ``ts`` and ``reason`` of those rows.
+        """
 
     def advance(self, marks: DataFrame) -> None:
         """Move each meter's checkpoint forward to its mark."""
@@ -39,7 +60,7 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class SyncRun:
-    """The ranges of one run and the wide rows found in them, each with its ``status``."""
+    """The ranges of one run and the wide rows found in them, with ``status`` and ``reason``."""
 
     windows: DataFrame
     assessed: DataFrame
@@ -47,7 +68,7 @@ class SyncRun:
     @property
     def loaded(self) -> DataFrame:
         """The run's rows that are in the target, whether this run or an earlier one added them."""
-        return self.assessed.where(F.col("status") == incremental.ACCEPTED).drop("status")
+        return self.assessed.where(F.col("status") == incremental.ACCEPTED).drop("status", "reason")
 
     @property
     def rejected(self) -> DataFrame:
@@ -58,45 +79,109 @@ class SyncRun:
         return incremental.run_report(self.windows, self.assessed)
 
 
-def new_intervals(source: Source, windows: DataFrame) -> DataFrame:
+def new_intervals(source: SyncSource, windows: DataFrame) -> DataFrame:
     """The rows that a run over ``windows`` would load. Nothing is written."""
-    return enrich_intervals(incremental.due_intervals(source.readings, windows), source.codes)
+    return enrich_intervals(source.due_intervals(windows), source.codes)
 
 
 def load_rows(
-    source: Source,
+    source: SyncSource,
     roster: DataFrame,
     target: Target,
     schedule: Schedule,
     quarantine: Table | None = None,
+    *,
+    log: ScanLog | None = None,
+    is_bad: Column | None = None,
 ) -> SyncRun:
     """The first of the sync's two writes: store the due rows and leave the checkpoints alone."""
-    windows = incremental.extraction_windows(roster, target.read_checkpoints(), schedule)
-    rows = new_intervals(source, windows)
+    windows = materialize(
+        incremental.extraction_windows(roster, target.read_checkpoints(), schedule)
+    )
+    waiting = _within(quarantine.read(), windows) if quarantine else windows.limit(0)
+    unread = log.narrow(windows, waiting) if log else windows
+    wide = source.due_intervals(unread)
     if quarantine is None:
-        stored = target.append(rows)
-        return SyncRun(windows, stored.withColumn("status", F.lit(incremental.ACCEPTED)))
-
-    run = SyncRun(windows, materialize(incremental.isolate_failures(rows)))
-    quarantine.append_new(run.rejected)
-    target.append(run.loaded)
+        stored = target.append(enrich_intervals(wide, source.codes), unread)
+        verdict = {"status": F.lit(incremental.ACCEPTED), "reason": F.lit(None).cast("string")}
+        return SyncRun(windows, stored.withColumns(verdict))
+
+    if log:
+        # Where nothing has arrived for a stopped meter, the quarantine stands in for the source.
+        unchanged = waiting.join(unread.select("meter_id", "lo"), "meter_id").where("ts < lo")
+        wide = wide.union(unchanged.select(wide.columns))
+    run = _load_until_bad(enrich_intervals(wide, source.codes), windows, target, is_bad)
+    _update_quarantine(quarantine, run)
     return run
 
 
 def run_sync(
-    source: Source,
+    source: SyncSource,
     roster: DataFrame,
     target: Target,
     schedule: Schedule,
     quarantine: Table | None = None,
+    *,
+    log: ScanLog | None = None,
+    is_bad: Column | None = None,
 ) -> SyncRun:
     """Load what is due at the schedule's clock, then advance the checkpoints.
 
-    With a ``quarantine``, a meter stops at its first unwritable row: that row and its later ones
-    go there instead of to the target, and all other meters go on.
+    With a ``quarantine``, a meter stops at its first row that ``is_bad`` (by default, overflows) or
+    that the target refuses. That row and its later ones go there instead of to the target, and all
+    other meters go on. With a ``log``, what earlier runs found nothing in is not read again.
+    """
+    run = load_rows(source, roster, target, schedule, quarantine, log=log, is_bad=is_bad)
+    target.advance(incremental.high_water_marks(run.loaded))
+    if log:
+        left = incremental.extraction_windows(roster, target.read_checkpoints(), schedule)
+        log.record(left, run.rejected)
+    return run
+
+
+def sync_in_lanes(
+    source: SyncSource,
+    roster: DataFrame,
+    target: Target,
+    schedule: Schedule,
+    reports: str,
+    limit: timedelta = incremental.LANE_LIMIT,
+    lanes: Iterable[str] = incremental.LANES,
+    log_of: Callable[[str], ScanLog | None] = lambda lane: None,
+) -> DataFrame:
+    """Give the level meters and those behind a run each, so that a backlog delays no fresh rows.
+
+    Each lane's report goes to its folder in ``reports``. The result is each meter's ``lane``.
+    """
+    windows = incremental.extraction_windows(roster, target.read_checkpoints(), schedule)
+    meters = materialize(incremental.with_lane(windows, limit).select("meter_id", "lane"))
+    for lane in lanes:
+        if lane not in incremental.LANES:
+            raise ValueError(f"unknown lane {lane!r}")
+        own = meters.where(F.col("lane") == lane)
+        run = run_sync(source, own, target, schedule, log=log_of(lane))
+        store_report(run.report.withColumn("lane", F.lit(lane)), f"{reports}/{lane}", schedule)
+    return meters
+
+
+def release_quarantine(
+    source: SyncSource, target: Target, quarantine: Table, schedule: Schedule
+) -> SyncRun:
+    """Assemble the quarantined rows anew, and load those that nothing holds back any longer.
+
+    No other row is touched. The quarantine changes last, so a stop in between loses nothing.
     """
-    run = load_rows(source, roster, target, schedule, quarantine)
+    waiting = quarantine.read().select(schemas.INTERVALS.names)
+    windows = materialize(
+        incremental.batch_spans(waiting).withColumn("hi", wall_clock(schedule.cutoff))
+    )
+    waiting = _within(waiting, windows)
+    key = schemas.INTERVAL_KEY
+    revised = materialize(new_intervals(source, windows).join(waiting, key, "left_semi"))
+    rows = revised.unionByName(waiting.join(revised, key, "left_anti"))
+    run = _load_until_bad(rows.select(schemas.INTERVALS.names), windows, target)
     target.advance(incremental.high_water_marks(run.loaded))
+    _update_quarantine(quarantine, run)
     return run
 
 
@@ -106,3 +191,34 @@ def store_report(report: DataFrame, root: str, schedule: Schedule) -> DataFrame:
     table = Table(report.sparkSession, path, report.schema)
     table.replace(report)
     return table.read()
+
+
+def _load_until_bad(
+    rows: DataFrame, windows: DataFrame, target: Target, is_bad: Column | None = None
+) -> SyncRun:
+    if is_bad is None:
+        reason = F.when(incremental.is_unwritable(), OVERFLOW_REASON)
+    else:
+        reason = F.when(is_bad, "the job's own test failed")
+    has_reason = F.col("reason").isNotNull()
+    judged = materialize(rows.withColumn("reason", reason))
+    run = SyncRun(windows, incremental.isolate_failures(judged, has_reason))
+    refusals = target.append_until_refused(run.loaded, incremental.batch_spans(run.loaded))
+    if refusals is None:
+        return run
+    key = schemas.INTERVAL_KEY
+    refused = judged.join(refusals.withColumnRenamed("reason", "refusal"), key, "left")
+    judged = refused.select(*rows.columns, F.coalesce("refusal", "reason").alias("reason"))
+    return SyncRun(windows, incremental.isolate_failures(judged, has_reason))
+
+
+def _update_quarantine(quarantine: Table, run: SyncRun) -> None:
+    """Replace what the quarantine holds of the run's meters, as far as the run has looked."""
+    stored, ends = quarantine.read(), run.windows.select("meter_id", "hi")
+    others = stored.join(ends, "meter_id", "left").where("hi IS NULL OR ts > hi")
+    quarantine.replace_if_different(others.drop("hi").unionByName(run.rejected))
+
+
+def _within(intervals: DataFrame, windows: DataFrame) -> DataFrame:
+    bounded = intervals.join(windows.select("meter_id", "lo", "hi"), "meter_id")
+    return bounded.where("ts BETWEEN lo AND hi").select(intervals.columns)

@@ -3,8 +3,8 @@
 Meters may be listed and linked more than once. Every lookup here has one row per meter and takes
 the bytewise least non-null code, so it multiplies no rows and does not depend on their order.
 
-One customer may own a large share of the meters. The joins on customer and device ids are each
-followed by a shuffle on another key, which leaves adaptive execution free to split such a group.
+One customer may own a large share of the meters, and many links may be null, so the joins on
+customer and device ids go through ``lookup_join``.
 """
 
 from __future__ import annotations
@@ -50,14 +50,24 @@ def readings_with_area(readings: DataFrame, roster: DataFrame) -> DataFrame:
     return lookup_join(readings, roster_attribute(roster, "area"), "left").fillna({"area": UNKNOWN})
 
 
+def with_accounts(links: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add what is known of each link's customer; nulls where the link leads nowhere."""
+    return lookup_join(links, accounts, "left", ["customer_id"])
+
+
+def with_devices(links: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add what is known of each link's device; nulls where the link leads nowhere."""
+    return lookup_join(links, devices, "left", ["device_id"])
+
+
 def meter_accounts(meter_points: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The customer code behind each link of a meter; null where the link leads nowhere."""
-    return meter_points.join(accounts, "customer_id", "left").select("meter_id", "customer_code")
+    """The customer code behind each link of a meter."""
+    return with_accounts(meter_points, accounts).select("meter_id", "customer_code")
 
 
 def meter_devices(meter_points: DataFrame, devices: DataFrame) -> DataFrame:
-    """The plant number behind each link of a meter; null where the link leads nowhere."""
-    return meter_points.join(devices, "device_id", "left").select("meter_id", "plant_number")
+    """The plant number behind each link of a meter."""
+    return with_devices(meter_points, devices).select("meter_id", "plant_number")
 
 
 def first_account(meter_points: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -69,8 +79,7 @@ def first_account(meter_points: DataFrame, accounts: DataFrame) -> DataFrame:
 def meter_codes(meter_points: DataFrame, accounts: DataFrame, devices: DataFrame) -> DataFrame:
     """One ``plant_number`` and ``contract_account`` for every meter that the source knows."""
     return (
-        meter_points.join(accounts, "customer_id", "left")
-        .join(devices, "device_id", "left")
+        with_devices(with_accounts(meter_points, accounts), devices)
         .groupBy("meter_id")
         .agg(
             F.min("plant_number").alias("plant_number"),

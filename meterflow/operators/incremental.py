@@ -6,7 +6,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import schemas
@@ -20,6 +20,9 @@ from meterflow.schedule import Schedule
 
 ACCEPTED, BAD, HELD = "accepted", "bad", "held"
 
+LANES = LEVEL, BEHIND = "level", "behind"
+LANE_LIMIT = timedelta(hours=12)
+
 # Enough to tell which wide rows exist, without reading any quantity.
 _ANCHOR_ONLY = reshape.family("i_a")
 
@@ -62,13 +65,10 @@ def extraction_windows(roster: DataFrame, checkpoints: DataFrame, schedule: Sche
     )
 
 
-def meters_within(windows: DataFrame, max_backlog: timedelta) -> DataFrame:
-    """A roster of the meters whose range is at most ``max_backlog`` long.
-
-    A run scans the source back to its earliest range, and a dead meter's range grows for ever.
-    Frequent runs on this roster scan only recent data; an occasional full run loads the others.
-    """
-    return windows.where(F.col("lo") >= F.col("hi") - max_backlog).select("meter_id")
+def with_lane(windows: DataFrame, limit: timedelta = LANE_LIMIT) -> DataFrame:
+    """Add ``lane``: a meter is behind if its range is longer than ``limit``, and else level."""
+    is_behind = F.col("lo") < F.col("hi") - limit
+    return windows.withColumn("lane", F.when(is_behind, BEHIND).otherwise(LEVEL))
 
 
 def near_windows(rows: DataFrame, windows: DataFrame) -> tuple[DataFrame, bool]:
@@ -99,11 +99,9 @@ def near_windows(rows: DataFrame, windows: DataFrame) -> tuple[DataFrame, bool]:
     return joined.where(F.col("ts") >= F.coalesce("lo", horizon)).drop("lo"), False
 
 
-def near_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows that could share a meter and time with ``batch``, found without a shuffle."""
-    spans = batch.groupBy("meter_id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    candidates, _ = near_windows(stored, spans)
-    return candidates
+def batch_spans(rows: DataFrame) -> DataFrame:
+    """For each meter, the window from its first row through its last."""
+    return rows.groupBy("meter_id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
 
 
 def readings_in_window(readings: DataFrame, windows: DataFrame) -> DataFrame:
@@ -167,11 +165,12 @@ def isolate_failures(intervals: DataFrame, is_bad: Column | None = None) -> Data
     """Add ``status``: a meter's rows are accepted up to its first bad one and held after it.
 
     Holding the later rows keeps the checkpoint before the bad one, so it is read again once fixed.
+    ``intervals`` are read several times, and only the few bad ones are shuffled.
     """
-    flagged = intervals.withColumn("is_bad", is_unwritable() if is_bad is None else is_bad)
-    stopped_at = F.expr("min(if(is_bad, ts, NULL))").over(Window.partitionBy("meter_id"))
-    status = F.when(F.col("is_bad"), BAD).when(F.col("ts") > stopped_at, HELD).otherwise(ACCEPTED)
-    return flagged.withColumn("status", status).drop("is_bad")
+    is_bad = is_unwritable() if is_bad is None else is_bad
+    stops = intervals.where(is_bad).groupBy("meter_id").agg(F.min("ts").alias("stopped_at"))
+    status = F.when(is_bad, BAD).when(F.expr("ts > stopped_at"), HELD).otherwise(ACCEPTED)
+    return lookup_join(intervals, stops, "left").select(*intervals.columns, status.alias("status"))
 
 
 def run_report(windows: DataFrame, assessed: DataFrame) -> DataFrame:

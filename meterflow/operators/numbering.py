@@ -1,14 +1,23 @@
-"""Row numbers within groups of any size."""
+"""Row numbers within groups of any size.
+
+A window would sort each group in one task. Here the whole table is sorted across tasks, so a large
+group spans several *pieces*, and a piece starts where the ones before it end. Only the groups at
+the ends of a piece need such an offset, so the offsets always fit a broadcast.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.operators.skew import fits_broadcast
-from meterflow.sinks.scratch import materialize
+from meterflow import schemas
+from meterflow.sinks.scratch import checkpoint, materialize
 
 
 def number_rows(
@@ -16,27 +25,42 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group of non-null ``keys`` from 1 in the given order.
 
-    A window would sort each group in one task. Here the whole table is sorted across tasks, so a
-    large group spans several *pieces*, and a piece starts where the ones before it end.
+    That takes one shuffle, and the result is sorted by the keys and the number.
     """
+
+    def number_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key, last_number = None, 0
+        for batch in batches:
+            changes = reduce(pc.or_, (pc.not_equal(batch[k][1:], batch[k][:-1]) for k in keys))
+            opens = np.flatnonzero(changes) + 1
+            goes_on = batch.select(keys)[:1].to_pylist() == last_key
+            start = np.full(len(batch), -last_number if goes_on else 0)
+            start[opens] = opens
+            numbers = np.arange(1, len(batch) + 1) - np.maximum.accumulate(start)
+            last_key, last_number = batch.select(keys)[-1:].to_pylist(), numbers[-1]
+            yield batch.append_column(name, pa.array(numbers))
+
     # Sorting last on the input partition lets a piece end amid a mass of exact copies.
-    full_order = [*keys, *order, "origin"]
-    placed = materialize(
-        rows.withColumn("origin", F.spark_partition_id())
-        .orderBy(*full_order)
-        .drop("origin")
-        .withColumns({"piece": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
-    )
-
-    piece_key = [*keys, "piece"]
-    pieces = placed.groupBy(piece_key).agg(
-        F.count("*").alias("n"), F.min("position").alias("first")
-    )
-    # A group has at most one piece per task.
-    so_far = F.sum("n").over(Window.partitionBy(*keys).orderBy("piece"))
-    shift = so_far - F.col("n") + 1 - F.col("first")
-    shifts = pieces.select(*piece_key, shift.alias("shift"))
-    if fits_broadcast(shifts):
-        shifts = F.broadcast(shifts)
-    number = (F.col("position") + F.col("shift")).alias(name)
-    return placed.join(shifts, piece_key).select(*rows.columns, number)
+    in_order = rows.withColumn("piece", F.spark_partition_id()).orderBy(*keys, *order, "piece")
+    pieces = in_order.withColumn("piece", F.spark_partition_id())
+    schema = schemas.struct(pieces.schema, **{name: schemas.LONG})
+    placed = checkpoint(pieces.mapInArrow(number_piece, schema))
+
+    sizes = placed.groupBy("piece", *keys).agg(F.max(name).alias("n"))
+    group = F.struct(*keys, "n")
+    ends = sizes.groupBy("piece").agg(F.array_distinct(F.array(F.min(group), F.max(group))))
+    before = F.sum("n").over(Window.partitionBy(*keys).orderBy("piece")) - F.col("n")
+    offsets = ends.toDF("piece", "ends").select("piece", F.inline("ends"))
+    offsets = offsets.select("piece", *keys, before.alias("offset"))
+    number = (F.col(name) + F.coalesce("offset", F.lit(0))).alias(name)
+    return placed.join(F.broadcast(offsets), ["piece", *keys], "left").select(*rows.columns, number)
+
+
+def number_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, with built-in functions only."""
+    places = {"piece": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(places))
+    pieces = placed.groupBy("piece").agg(F.count("*").alias("n"), F.max("position").alias("last"))
+    shift = F.sum("n").over(Window.orderBy("piece")) - F.col("last")
+    shifted = placed.join(F.broadcast(pieces.select("piece", shift.alias("shift"))), "piece")
+    return shifted.select(*rows.columns, F.expr("position + shift").alias(name))

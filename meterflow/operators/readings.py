@@ -68,6 +68,19 @@ def filter_meters(rows: DataFrame, meters: DataFrame) -> DataFrame:
     return lookup_join(rows, meters.select("meter_id").distinct(), "left_semi")
 
 
+def apply_corrections(readings: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Give the readings that were corrected by hand their latest corrected value, even if null."""
+    key = ["meter_id", "ts", "channel", "phase_name"]
+    phase_name = F.expr("nvl(string(phase), '')")
+    latest = (
+        corrections.withColumn("phase_name", phase_name)
+        .groupBy(key)
+        .agg(F.max_by("qty", "correction_id").alias("new_qty"), F.lit(True).alias("corrected"))
+    )
+    joined = lookup_join(readings.withColumn("phase_name", phase_name), latest, "left", key)
+    return joined.withColumn("qty", F.expr("if(corrected, new_qty, qty)")).select(readings.columns)
+
+
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column. Other columns keep their type."""
     floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]

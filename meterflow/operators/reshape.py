@@ -64,11 +64,24 @@ def _by_minute(readings: DataFrame, layout: Layout) -> DataFrame:
     return filter_measures(readings, layout).withColumns(marks)
 
 
+def _gather(marked: DataFrame, layout: Layout) -> DataFrame:
+    cells = [F.expr(f"max(qty) FILTER (WHERE bit = {BITS[name]}) AS {name}") for name in layout]
+    return marked.groupBy(schemas.INTERVAL_KEY).agg(F.expr("bit_or(bit) AS present"), *cells)
+
+
 def gather_cells(readings: DataFrame, layout: Layout) -> DataFrame:
     """Per meter and minute, which measures are ``present`` and the greatest value of each."""
-    cells = [F.expr(f"max(qty) FILTER (WHERE bit = {BITS[name]}) AS {name}") for name in layout]
-    minutes = _by_minute(readings, layout).groupBy(schemas.INTERVAL_KEY)
-    return minutes.agg(F.expr("bit_or(bit) AS present"), *cells)
+    return _gather(_by_minute(readings, layout), layout)
+
+
+def gather_pending_cells(readings: DataFrame, layout: Layout) -> DataFrame:
+    """``gather_cells`` for a cutoff that is still to come, which would take only a minute's start.
+
+    The readings after that instant form cells of their own, dated a second later.
+    """
+    marked = _by_minute(readings.withColumn("exact_ts", F.col("ts")), layout)
+    dated = F.expr("if(exact_ts > ts, ts + INTERVAL 1 SECOND, ts)")
+    return _gather(marked.withColumn("ts", dated), layout)
 
 
 def spread_cells(readings: DataFrame, layout: Layout) -> DataFrame:

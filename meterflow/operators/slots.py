@@ -53,7 +53,12 @@ def phase_series(readings: DataFrame, channels: Sequence[str]) -> DataFrame:
     return with_slot(usable).groupBy(keys).agg(F.max("qty").alias("qty"))
 
 
-def consecutive_runs(series: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group slots into maximal runs that have no gap and agree on ``keys``."""
+def with_run(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``run``, which slots share if they agree on ``keys`` and have no gap between them."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy("slot"))
-    return series.withColumn("run", slot_number("slot") - position).groupBy(*keys, "run")
+    return series.withColumn("run", slot_number("slot") - position)
+
+
+def consecutive_runs(series: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group slots into the maximal runs of ``with_run``."""
+    return with_run(series, keys).groupBy(*keys, "run")

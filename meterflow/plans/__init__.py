@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 TOPICS = (
     "sync", "sync_steps", "database", "streams", "maintenance", "accounts", "readings",
-    "wide_rows", "columns", "quality", "consumption", "power_quality", "sketches", "models",
+    "wide_rows", "columns", "quality", "consumption", "billing", "power_quality", "sketches",
+    "models",
 )
 
 

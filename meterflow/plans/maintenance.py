@@ -10,7 +10,8 @@ from meterflow import schemas
 from meterflow.analytics import target_audit
 from meterflow.jobs import maintenance
 from meterflow.plans import sql
-from meterflow.plans.defaults import output_folder
+from meterflow.plans.defaults import SCHEDULE, output_folder
+from meterflow.schedule import Schedule
 from meterflow.sinks.file_target import FileTarget, interval_table
 from meterflow.sinks.table import Table
 from meterflow.sources.files import TableFolder
@@ -98,6 +99,29 @@ DEDUPLICATE_INTERVALS_SQL = f"""
     FROM stored_intervals GROUP BY meter_id, ts"""
 
 
+def archive_expired_months(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schedule: Schedule = SCHEDULE,
+    months_kept: int = 12,
+    out_dir: str | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Move old months from the target to an archive, and return what each ``store`` then holds."""
+    folder = output_folder(spark, out_dir)
+    _, target = _open(spark, data_dir, folder)
+    archive = interval_table(spark, archive_dir or f"{folder}/archive")
+    maintenance.archive_expired_months(target, archive, schedule.clock, months_kept)
+    kept = target.read_partitioned().selectExpr("*", "'target' AS store")
+    return kept.union(archive.read_partitioned().selectExpr("*", "'archive'"))
+
+
+ARCHIVE_EXPIRED_MONTHS_SQL = f"""
+    SELECT *, {sql.PERIOD}, if(ts < '2022-07-01 00:01:00', 'archive', 'target') AS store
+    FROM stored_intervals"""
+
+
 def backfill_interval_codes(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

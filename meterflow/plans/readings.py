@@ -201,9 +201,8 @@ LOOKUP_READINGS_BATCH_SQL = f"""
 def read_meter_list(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Read a text file of meter ids, set malformed lines aside, and check the listed meters."""
     tables, folder = TableFolder(spark, data_dir), output_folder(spark, out_dir)
-    tables.meter_list.write.text(f"{folder}/meter_list")
-    lines = meter_list.read_lines(spark, f"{folder}/meter_list")
-    meter_list.rejected_lines(lines).write.text(f"{folder}/rejected_lines")
+    lines = meter_list.through_file(tables.meter_list, f"{folder}/meter_list")
+    meter_list.write_lines(meter_list.rejected_lines(lines), f"{folder}/rejected_lines")
     return lookup.check_meter_list(lines, tables.meter_points, tables.roster)
 
 

@@ -67,14 +67,14 @@ def database_column(name: str) -> str:
 DATABASE_FORM = ", ".join(map(database_column, schemas.INTERVALS.names))
 
 
-def ranges(checkpoints: str = "checkpoints", cutoff: str = CUTOFF) -> str:
+def ranges(checkpoints: str = "checkpoints", cutoff: str = CUTOFF, enrolled: str = ENROLLED) -> str:
     """Each enrolled meter's range."""
     return f"""(
         SELECT meter_id, max(last_ts) IS NULL AS is_new,
                coalesce(date_trunc('minute', max(last_ts)), TIMESTAMP '2023-05-18')
                    + INTERVAL 15 MINUTE AS lo,
                {cutoff} AS hi
-        FROM {ENROLLED} LEFT JOIN {checkpoints} USING (meter_id) GROUP BY meter_id)"""
+        FROM {enrolled} LEFT JOIN {checkpoints} USING (meter_id) GROUP BY meter_id)"""
 
 
 def due(readings: str = READINGS, windows: str = ranges()) -> str:
@@ -127,14 +127,21 @@ def wide_rows(readings: str = READINGS) -> str:
 
 SYNCED = wide_rows(due())
 
-ASSESSED = f"""(
-    SELECT * EXCLUDE (is_bad),
-           CASE WHEN is_bad THEN 'bad'
-                WHEN bool_or(is_bad) OVER (PARTITION BY meter_id ORDER BY ts) THEN 'held'
-                ELSE 'accepted' END AS status
-    FROM (SELECT *, greatest(abs(pf), abs(kwh_imp), abs(kwh_exp), abs(kvarh_imp), abs(kvarh_exp))
-                    >= 100000000000 AS is_bad
-          FROM {SYNCED}))"""
+OVERFLOWS = """
+    greatest(abs(pf), abs(kwh_imp), abs(kwh_exp), abs(kvarh_imp), abs(kvarh_exp)) >= 100000000000"""
+
+
+def assessed(rows: str = SYNCED, is_bad: str = OVERFLOWS) -> str:
+    """Wide rows, each accepted, bad or held."""
+    return f"""(
+        SELECT * EXCLUDE (is_bad),
+               CASE WHEN is_bad THEN 'bad'
+                    WHEN bool_or(is_bad) OVER (PARTITION BY meter_id ORDER BY ts) THEN 'held'
+                    ELSE 'accepted' END AS status
+        FROM (SELECT *, {is_bad} AS is_bad FROM {rows}))"""
+
+
+ASSESSED = assessed()
 
 MARKS = f"""(
     SELECT meter_id, max({MINUTE}) AS last_ts FROM {due()}

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterflow import schemas
+from meterflow.operators.dimensions import meter_codes
 from meterflow.plans import sql
 from meterflow.plans.defaults import SCHEDULE, output_folder
 from meterflow.schedule import Schedule
 from meterflow.sinks.file_target import FileTarget
 from meterflow.sinks.scratch import materialize
-from meterflow.sources.files import TableFolder
+from meterflow.sinks.table import Table
+from meterflow.sources.files import FEEDS, TableFolder
 from meterflow.streaming.energy import HourlyEnergy, MeterStatus
-from meterflow.streaming.inbox import FEEDS, replay
+from meterflow.streaming.inbox import Inbox, arrival_spans, replay
 from meterflow.streaming.intervals import StreamingSync, UpsertIntervals
 from meterflow.streaming.readings import LandReadings, MatchChannels
 from meterflow.streaming.voltage import AreaVoltage, VoltageAlarms
 
+EARLIER_RUNS = datetime(2023, 5, 31, 18, 7), datetime(2023, 6, 1, 0, 22)
+
 
 def stream_intervals(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, out_dir: str | None = None
@@ -23,7 +33,7 @@ def stream_intervals(
     """Run the interval sync on the two streams of readings, and return its target."""
     tables, folder = TableFolder(spark, data_dir, verify=True), output_folder(spark, out_dir)
     target = FileTarget(spark, folder, tables.checkpoints)
-    job = StreamingSync(spark, folder, tables.roster, tables.codes, target)
+    job = StreamingSync(spark, folder, lambda: tables.roster, lambda: tables.codes, target)
     replay(job, tables, *FEEDS)
     job.sync(schedule)
     return job.result()
@@ -32,6 +42,59 @@ def stream_intervals(
 STREAM_INTERVALS_SQL = f"SELECT * FROM {sql.SYNCED}"
 
 
+def stream_roster_changes(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, out_dir: str | None = None
+) -> DataFrame:
+    """Rehearse three runs of one continuous sync while its roster and devices are replaced.
+
+    The first run has the roster and no devices, the second the backfill's roster, and the third
+    both rosters. The result is the target, each row with the number of the ``run`` that wrote it.
+    """
+    tables, folder = TableFolder(spark, data_dir, verify=True), output_folder(spark, out_dir)
+    enrolment = Table(spark, f"{folder}/enrolment", schemas.METERS)
+    devices = Table(spark, f"{folder}/devices", schemas.DEVICES)
+    inbox, target = Inbox(spark, f"{folder}/inbox"), FileTarget(spark, folder, tables.checkpoints)
+
+    def codes() -> DataFrame:
+        return meter_codes(tables.meter_points, tables.accounts, devices.read())
+
+    job = StreamingSync(spark, folder, enrolment.read, codes, target)
+    clocks = [*EARLIER_RUNS, schedule.clock]
+    rosters = tables.roster, tables.account_roster, tables.roster.union(tables.account_roster)
+    held_after = []
+    for number, clock, arrived, roster in zip((1, 2, 3), clocks, arrival_spans(clocks), rosters):
+        enrolment.replace(roster)
+        devices.replace(tables.devices.where(F.lit(number > 1)))
+        for feed, schema in FEEDS.items():
+            inbox.deliver(feed, tables.read(feed, schema).where(arrived))
+        job.run(inbox.stream(), [replace(schedule, clock=clock)])
+        held_after.append(job.result().select(*schemas.INTERVAL_KEY, F.lit(number).alias("run")))
+
+    by_key = reduce(DataFrame.union, held_after).groupBy(schemas.INTERVAL_KEY)
+    numbered = job.result().join(by_key.agg(F.min("run").alias("run")), schemas.INTERVAL_KEY)
+    return numbered.select(*schemas.INTERVALS.names, "run")
+
+
+def _run_sql(clock: str, cutoff: str, roster: str, checkpoints: str) -> str:
+    received = f"(SELECT * FROM {sql.READINGS} WHERE coalesce(received_at <= '{clock}', true))"
+    enrolled = f"(SELECT DISTINCT meter_id FROM {roster} WHERE meter_id IS NOT NULL)"
+    windows = sql.ranges(checkpoints, f"TIMESTAMP '{cutoff}'", enrolled)
+    return sql.wide_rows(sql.due(received, windows))
+
+
+STREAM_ROSTER_CHANGES_SQL = f"""
+    WITH either AS (SELECT * FROM roster UNION ALL SELECT * FROM account_roster),
+    one AS MATERIALIZED
+        {_run_sql("2023-05-31 18:07:00", "2023-05-31 17:45:00", "roster", "checkpoints")},
+    after_one AS (SELECT * FROM checkpoints UNION ALL SELECT meter_id, ts FROM one),
+    two AS MATERIALIZED
+        {_run_sql("2023-06-01 00:22:00", "2023-06-01 00:00:00", "account_roster", "after_one")},
+    after_two AS (SELECT * FROM after_one UNION ALL SELECT meter_id, ts FROM two),
+    three AS {_run_sql("2023-06-01 12:22:30", "2023-06-01 12:00:00", "either", "after_two")}
+    SELECT * REPLACE (NULL::VARCHAR AS plant_number), 1 AS run FROM one
+    UNION ALL SELECT *, 2 FROM two UNION ALL SELECT *, 3 FROM three"""
+
+
 def stream_upsert_intervals(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow import schemas
 from meterflow.analytics.target_audit import append_summary
 from meterflow.jobs import sync
+from meterflow.jobs.scan_log import FileScanLog
 from meterflow.operators import incremental
-from meterflow.operators.readings import received_by
+from meterflow.operators.readings import apply_corrections, received_by
 from meterflow.plans import sql
 from meterflow.plans.defaults import SCHEDULE, output_folder
 from meterflow.schedule import Schedule
@@ -29,17 +31,56 @@ def _open(
     return tables, FileTarget(spark, output_folder(spark, out_dir), tables.checkpoints)
 
 
+def _run(
+    spark: SparkSession, data_dir: str, schedule: Schedule, out_dir: str | None, isolate: bool
+) -> sync.SyncRun:
+    """One run. Its log is kept only in a named folder, as no later run would find a scratch one."""
+    log = FileScanLog(spark, f"{out_dir}/scan_log", data_dir) if out_dir else None
+    tables, target = _open(spark, data_dir, out_dir)
+    quarantine = target.quarantine if isolate else None
+    return sync.run_sync(tables.source, tables.roster, target, schedule, quarantine, log=log)
+
+
 def sync_intervals(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, out_dir: str | None = None
 ) -> DataFrame:
     """Append and return each enrolled meter's new wide rows, and advance the checkpoints."""
-    tables, target = _open(spark, data_dir, out_dir)
-    return sync.run_sync(tables.source, tables.roster, target, schedule).loaded
+    return _run(spark, data_dir, schedule, out_dir, isolate=False).loaded
 
 
 SYNC_INTERVALS_SQL = f"SELECT * FROM {sql.SYNCED}"
 
 
+def sync_in_lanes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schedule: Schedule = SCHEDULE,
+    limit_hours: float = 12,
+    lane: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Sync the level meters and then those far behind, or just one ``lane`` of the two.
+
+    The result is the target, each row with its meter's lane and checkpoint.
+    """
+    folder, lanes = output_folder(spark, out_dir), [lane] if lane else incremental.LANES
+    logs = {n: FileScanLog(spark, f"{folder}/scan_log_{n}", data_dir) for n in lanes if out_dir}
+    tables, target = _open(spark, data_dir, folder)
+    limit, reports = timedelta(hours=limit_hours), f"{folder}/reports"
+    meters = sync.sync_in_lanes(
+        tables.source, tables.roster, target, schedule, reports, limit, lanes, logs.get
+    )
+    states = meters.join(target.read_checkpoints(), "meter_id", "left")
+    return target.read_intervals().join(states, "meter_id", "left")
+
+
+SYNC_IN_LANES_SQL = f"""
+    SELECT s.*, if(hi - lo > INTERVAL 12 HOUR, 'behind', 'level') AS lane,
+           max(ts) OVER (PARTITION BY meter_id) AS last_ts
+    FROM {sql.SYNCED} s JOIN {sql.ranges()} USING (meter_id)"""
+
+
 def write_monthly(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, out_dir: str | None = None
 ) -> DataFrame:
@@ -122,21 +163,58 @@ def isolate_failures(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, out_dir: str | None = None
 ) -> DataFrame:
     """Sync with a quarantine, and return every row of the run as accepted, bad or held."""
-    tables, target = _open(spark, data_dir, out_dir)
-    return sync.run_sync(tables.source, tables.roster, target, schedule, target.quarantine).assessed
+    return _run(spark, data_dir, schedule, out_dir, isolate=True).assessed.drop("reason")
 
 
 ISOLATE_FAILURES_SQL = f"SELECT * FROM {sql.ASSESSED}"
 
 
+def release_quarantine(
+    spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, out_dir: str | None = None
+) -> DataFrame:
+    """Apply corrections entered by hand, and load the quarantined rows that they set free.
+
+    A target that has no quarantine yet is synced first. The result is every row that was in the
+    quarantine, with its ``old_status`` and whether it is now released, held or bad.
+    """
+    tables, target = _open(spark, data_dir, out_dir)
+    if not target.quarantine.version:
+        sync.run_sync(tables.source, tables.roster, target, schedule, target.quarantine)
+    before = target.quarantine.read().selectExpr(*schemas.INTERVAL_KEY, "status AS old_status")
+    corrected = apply_corrections(tables.readings, tables.reading_corrections)
+    source = replace(tables.source, readings=corrected)
+    run = sync.release_quarantine(source, target, target.quarantine, schedule)
+    status = f"if(status = '{incremental.ACCEPTED}', 'released', status) AS status"
+    rows = run.assessed.join(before, schemas.INTERVAL_KEY)
+    return rows.selectExpr(*schemas.INTERVALS.names, "old_status", status)
+
+
+_CORRECTED = f"""(
+    SELECT r.* REPLACE (if(correction_id IS NULL, r.qty, c.qty) AS qty)
+    FROM {sql.READINGS} r LEFT JOIN (
+        SELECT * FROM reading_corrections
+        QUALIFY correction_id = max(correction_id) OVER (PARTITION BY meter_id, ts, channel, phase)
+    ) c ON (c.meter_id, c.ts, c.channel) = (r.meter_id, r.ts, r.channel)
+       AND c.phase IS NOT DISTINCT FROM r.phase)"""
+_REVISED = f"""(
+    SELECT w.*, status AS old_status
+    FROM {sql.wide_rows(sql.due(_CORRECTED))} w JOIN {sql.ASSESSED} USING (meter_id, ts)
+    WHERE status != 'accepted')"""
+
+RELEASE_QUARANTINE_SQL = f"""
+    SELECT * REPLACE (replace(status, 'accepted', 'released') AS status)
+    FROM {sql.assessed(_REVISED)}"""
+
+
 def run_report(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = SCHEDULE, out_dir: str | None = None
 ) -> DataFrame:
     """Report each enrolled meter's range and outcome for a run, and store that under its clock."""
     tables = TableFolder(spark, data_dir)
-    windows = tables.windows(schedule)
-    assessed = incremental.isolate_failures(incremental.due_intervals(tables.readings, windows))
-    report = incremental.run_report(windows, assessed)
+    windows = materialize(tables.windows(schedule))
+    wide = incremental.due_intervals(tables.readings, windows)
+    keys = materialize(wide.select(*schemas.INTERVAL_KEY, incremental.is_unwritable().alias("bad")))
+    report = incremental.run_report(windows, incremental.isolate_failures(keys, keys["bad"]))
     return sync.store_report(report, output_folder(spark, out_dir), schedule)
 
 

@@ -7,7 +7,9 @@ zeros and spaces survive.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -19,9 +21,11 @@ from pyspark.sql.types import (
 )
 
 LONG = LongType()
+FLAG = BooleanType()
 INT = IntegerType()
 DOUBLE = DoubleType()
 TEXT = StringType()
+DATE = DateType()
 TIME = TimestampNTZType()
 QUANTITY = DecimalType(38, 18)
 
@@ -71,6 +75,7 @@ INTERVALS = struct(
 
 METER_LIST = struct(line=TEXT)
 LOOKUP_REQUESTS = struct(request_id=LONG, meter_id=LONG, start_date=TEXT)
+READING_CORRECTIONS = struct(struct(correction_id=LONG), READINGS)
 
 # No job that feeds the target depends on these, so a source may go without them.
 OPTIONAL_COLUMNS = {"received_at", "area", "tariff", "site_note"}

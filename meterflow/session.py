@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each run repeats more stages than the default of 100 compiled classes covers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

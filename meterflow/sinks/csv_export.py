@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow import schemas
 from meterflow.schedule import Schedule
+from meterflow.sinks.filesystem import publishing
 
 # RFC 4180 quoting. Spaces around a code are part of it, and a null is an empty field.
 _FORMAT = {
@@ -26,7 +27,7 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def export_csv(intervals: DataFrame, root: str, schedule: Schedule) -> str:
-    """Write a run's rows to the new folder ``<root>/<cutoff>/<floored clock>`` and return it."""
+    """Publish a run's rows as the folder ``<root>/<cutoff>/<floored clock>`` and return it."""
     path = f"{root}/{schedule.cutoff:%Y%m%d%H%M}/{schedule.tick:%Y%m%d%H%M}"
     # Left to itself, the CSV writer gives small decimals an exponent.
     plain = [
@@ -34,7 +35,8 @@ def export_csv(intervals: DataFrame, root: str, schedule: Schedule) -> str:
         for name in schemas.INTERVALS.names
     ]
     writer = intervals.selectExpr(*plain).write
-    writer.options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    with publishing(intervals.sparkSession, path) as draft:
+        writer.options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(draft)
     return path
 
 

@@ -17,8 +17,8 @@ def interval_table(spark: SparkSession, path: str, **extra_columns: DataType) ->
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
-    """A table for the wide rows that a sync refused, each with its ``status``."""
-    return interval_table(spark, path, status=schemas.TEXT)
+    """A table for the wide rows that a sync refused, with ``status`` and ``reason``."""
+    return interval_table(spark, path, status=schemas.TEXT, reason=schemas.TEXT)
 
 
 class FileTarget:
@@ -43,8 +43,11 @@ class FileTarget:
     def read_intervals(self) -> DataFrame:
         return self.intervals.read()
 
-    def append(self, intervals: DataFrame) -> DataFrame:
-        return self.intervals.append_new(intervals)
+    def append(self, intervals: DataFrame, windows: DataFrame) -> DataFrame:
+        return self.intervals.append_new(intervals, windows)
+
+    def append_until_refused(self, intervals: DataFrame, windows: DataFrame) -> None:
+        self.append(intervals, windows)
 
     def advance(self, marks: DataFrame) -> None:
         merged = upsert_checkpoints(self.read_checkpoints(), marks)

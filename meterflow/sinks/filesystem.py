@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -12,29 +15,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._java = spark._jvm.java
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self.fs = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
-    def _matches(self, pattern: str):
-        return self.fs.globStatus(self.child(pattern)) or []
+    def exists(self, name: str) -> bool:
+        return self.fs.exists(self.child(name))
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, in ascending order."""
         depth = pattern.count("/") + 1
-        paths = (match.getPath().toString() for match in self._matches(pattern))
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
-
-    def last(self, pattern: str) -> str | None:
-        """The greatest file name that matches ``pattern``, if any."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def size(self, name: str) -> int:
-        """The bytes in a subfolder."""
-        return self.fs.getContentSummary(self.child(name)).getLength()
+        matches = self.fs.globStatus(self.child(pattern)) or []
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
     def read_text(self, name: str) -> str:
         stream = self.fs.open(self.child(name))
@@ -44,16 +39,34 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. An existing file is an error."""
+        """Make a new file appear whole or not at all. An existing file is an error.
+
+        Of two writers just one succeeds on HDFS and local disks. Object stores cannot promise that.
+        """
         draft, final = self.child(f".draft-{uuid.uuid4().hex}"), self.child(name)
         stream = self.fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.fs.exists(final) or not self.fs.rename(draft, final):
+        if not self._claim(draft, final):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def _claim(self, draft, final) -> bool:
+        if self.fs.getUri().getScheme() != "file":
+            return not self.fs.exists(final) and self.fs.rename(draft, final)
+        # A local rename replaces its target, whereas a hard link fails.
+        link, existing = (self._java.io.File(p.toUri().getPath()).toPath() for p in (final, draft))
+        try:
+            self._java.nio.file.Files.createLink(link, existing)
+            return True
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+                raise
+            return False
+        finally:
+            self.fs.delete(draft, False)
+
     def new_subfolder(self, prefix: str) -> OwnFolder:
         """A subfolder with a name that nothing has used before."""
         return OwnFolder(self, f"{prefix}{uuid.uuid4().hex}")
@@ -75,6 +88,13 @@ class OwnFolder:
             raise OSError(f"could not rename {self.path}")
         self.name = name
 
+    def split_off(self, subfolder: str, prefix: str) -> str:
+        """Move a subfolder, if it is there, beside this one, and return its new name."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        if self._parent.exists(f"{self.name}/{subfolder}"):
+            OwnFolder(self._parent, f"{self.name}/{subfolder}").rename(name)
+        return name
+
     def remove(self) -> None:
         self._parent.fs.delete(self._parent.child(self.name), True)
 
@@ -83,3 +103,20 @@ class OwnFolder:
         location = self._parent.child(self.name)
         self._parent.fs.mkdirs(location)
         self._parent.fs.deleteOnExit(location)
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new folder to write to, which takes the place of ``path`` once it is complete.
+
+    An earlier output stays beside it as ``_superseded-*``, a name that Spark's readers skip.
+    """
+    location, _, name = str(path).rstrip("/").rpartition("/")
+    parent = Folder(spark, location or ".")
+    draft = parent.new_subfolder("_draft-")
+    yield draft.path
+    if parent.exists(name):
+        aside = parent.child(f"_superseded-{name}-{uuid.uuid4().hex}")
+        if not parent.fs.rename(parent.child(name), aside):
+            raise OSError(f"could not supersede {path}")
+    draft.rename(name)

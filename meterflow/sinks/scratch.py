@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.sinks.filesystem import Folder
+from meterflow.sinks.filesystem import Folder, publishing
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,11 +36,22 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def store(rows: DataFrame, path: str, split_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder and return them as read from there."""
-    rows.write.partitionBy(*split_by).parquet(path)
+    """Publish ``rows`` as the Parquet folder ``path`` and return them as read from there."""
+    with publishing(rows.sparkSession, path) as draft:
+        rows.write.partitionBy(*split_by).parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage; the planner then also knows their size."""
-    return store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the partitions and the order within them stay as they are."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

@@ -8,8 +8,8 @@ folders that make up the table::
     <table>/_versions/0000000007.json
 
 Readers follow the newest version file. Data files are never changed or deleted, so a DataFrame
-keeps seeing the version it was read from. If two writers overlap, the later one fails and can be
-run again; it never undoes the other's change.
+keeps seeing the version it was read from. If two writers overlap on HDFS or a local disk, the later
+one fails and can be run again. On an object store, run one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.operators.incremental import near_batch
+from meterflow.operators.incremental import batch_spans, near_windows
 from meterflow.operators.skew import lookup_join
-from meterflow.schemas import INTERVAL_KEY
+from meterflow.schemas import INTERVAL_KEY, TIME
 from meterflow.sinks.filesystem import Folder
 
 
@@ -32,6 +32,10 @@ def _partition(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class Table:
     """A table with a declared schema, optionally split into partitions.
 
@@ -53,12 +57,19 @@ class Table:
         self._root = Folder(spark, path)
         self._versions = Folder(spark, f"{self.path}/_versions")
         self._last_read: int | None = None
+        self._known_version = 0
 
     @property
     def version(self) -> int:
-        """The number of changes published so far."""
-        newest = self._versions.last("*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
+        """The number of changes published so far, found by bisection and not by a listing."""
+        step = 1
+        while self._versions.exists(_version_file(self._known_version + step)):
+            self._known_version, step = self._known_version + step, 2 * step
+        while step := step // 2:
+            self._known_version += step * self._versions.exists(
+                _version_file(self._known_version + step)
+            )
+        return self._known_version
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders of the current version, of all partitions or of the given ones."""
@@ -74,10 +85,6 @@ class Table:
         """The partitions that hold rows, each with the number of folders that it is spread over."""
         return Counter(map(_partition, self.folders()))
 
-    def size(self, partitions: Collection[str]) -> int:
-        """The bytes that the given partitions take up."""
-        return sum(map(self._root.size, self.folders(partitions)))
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into. The calendar bounds their number."""
         if not self._split:
@@ -86,10 +93,14 @@ class Table:
         found = (row.asDict().items() for row in values.distinct().collect())
         return {"/".join(f"{name}={value}" for name, value in row) for row in found}
 
+    def partition_name(self) -> Column:
+        """The partition that a row falls into."""
+        parts = [F.concat(F.lit(f"{n}="), value.cast("string")) for n, value in self._split.items()]
+        return F.concat_ws("/", *parts)
+
     def in_partitions(self, partitions: Collection[str]) -> Column:
         """Whether a row falls into one of the given partitions."""
-        parts = [F.concat(F.lit(f"{n}="), value.cast("string")) for n, value in self._split.items()]
-        return F.concat_ws("/", *parts).isin(*partitions)
+        return self.partition_name().isin(*partitions)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
@@ -105,26 +116,32 @@ class Table:
             self.replace(rows)
         return self
 
-    def append(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Add ``rows``, and in the same change drop what the partitions in ``replacing`` held."""
-        if (written := self._write(rows)) or replacing:
-            self._publish(written, replacing)
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``."""
+        if written := self._write(rows):
+            self._publish(written, replaced=())
 
-    def append_new(self, rows: DataFrame) -> DataFrame:
+    def append_new(self, rows: DataFrame, spans: DataFrame | None = None) -> DataFrame:
         """Add the rows whose meter and time the table lacks; return all, read from storage.
 
-        The rows are computed once. Unless an earlier attempt has stored some of them, their files
-        become part of the table without being written again.
+        ``spans`` bound each meter's rows by ``lo`` and ``hi``. With them, ``rows`` are computed and
+        written just once, and only the stored keys in those spans are looked at. The table must
+        be split by days or longer periods.
         """
-        written = self._write(rows)
-        offered = self._read(written)
-        if overlap := self.folders({_partition(folder) for folder in written}):
-            stored = near_batch(self._read(overlap).select(INTERVAL_KEY), offered).distinct()
-            if not offered.join(stored, INTERVAL_KEY, "left_semi").isEmpty():
-                written = self._write(offered.join(stored, INTERVAL_KEY, "left_anti"))
-        if written:
-            self._publish(written, replaced=())
-        return offered
+        stored = None
+        if self.folders():
+            spans = batch_spans(rows) if spans is None else spans
+            days = "array_append(sequence(min(lo), max(hi), INTERVAL 1 DAY), max(hi))"
+            near = self.partitions_of(spans.where("lo <= hi").selectExpr(f"explode({days}) AS ts"))
+            stored, _ = near_windows(self.read(near).select(INTERVAL_KEY), spans)
+        if stored is None or stored.isEmpty():
+            added, skipped = self._write(rows), []
+        else:
+            known = stored.distinct().withColumn("known", F.lit(True))
+            added, skipped = self._write_apart(rows.join(known, INTERVAL_KEY, "left"))
+        if added:
+            self._publish(added, replaced=())
+        return self._read(added + skipped)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of the whole table, or of the given partitions only."""
@@ -135,6 +152,25 @@ class Table:
             raise ValueError("some rows lie outside the partitions that they are to replace")
         self._publish(written, replaced=partitions)
 
+    def replace_touched(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the partitions that they fall into."""
+        if written := self._write(rows):
+            self._publish(written, replaced=set(map(_partition, written)))
+
+    def replace_if_different(self, rows: DataFrame) -> None:
+        """``replace`` the whole table, unless it holds just these rows already."""
+        if self.version:
+            names = self.schema.names
+            old, new = self.read().selectExpr(*names, "-1 AS n"), rows.selectExpr(*names, "1")
+            if old.union(new).groupBy(names).agg(F.sum("n").alias("n")).where("n != 0").isEmpty():
+                return
+        self.replace(rows)
+
+    def drop(self, partitions: Collection[str]) -> None:
+        """Take partitions out of the table. Their files stay, as unused folders."""
+        if partitions:
+            self._publish([], replaced=partitions)
+
     def upsert(self, rows: DataFrame) -> None:
         """Put each of ``rows`` in place of all stored rows with its meter and time."""
         touched = self.partitions_of(rows)
@@ -142,12 +178,17 @@ class Table:
         self.replace(kept.unionByName(rows.select(self.schema.names)), touched)
 
     def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have spread over more than ``max_folders``."""
+        """Rewrite the partitions that appends have spread over more than ``max_folders``.
+
+        Each new file holds its own range of time, so that a scan for recent rows skips most.
+        """
         if scattered := {name for name, count in self.partitions().items() if count > max_folders}:
-            self.replace(self.read(scattered).hint("rebalance"), scattered)
+            rows = self.read(scattered)
+            times = [field.name for field in self.schema if field.dataType == TIME]
+            self.replace(rows.orderBy(*times[:1], self.schema.names[0]), scattered)
 
     def _folders_at(self, version: int) -> list[str]:
-        return json.loads(self._versions.read_text(f"{version:010d}.json")) if version else []
+        return json.loads(self._versions.read_text(_version_file(version))) if version else []
 
     def _folders_of(self, write: str) -> list[str]:
         return self._root.glob("/".join([write, *(f"{name}=*" for name in self._split)]))
@@ -162,18 +203,30 @@ class Table:
     def _read(self, folders: list[str]) -> DataFrame:
         return self._scan(folders).drop("write", *self._split)
 
+    def _laid_out(self, rows: DataFrame, *more: str) -> DataFrame:
+        casts = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+        return rows.selectExpr(*casts, *more).withColumns(self._split)
+
     def _write(self, rows: DataFrame) -> list[str]:
         folder = self._root.new_subfolder("write=w")
-        typed = rows.selectExpr(*self.schema.names).to(self.schema).withColumns(self._split)
-        typed.write.partitionBy(*self._split).parquet(folder.path)
+        self._laid_out(rows).write.partitionBy(*self._split).parquet(folder.path)
         if not (written := self._folders_of(folder.name)):
             folder.remove()
         return written
 
+    def _write_apart(self, rows: DataFrame) -> tuple[list[str], list[str]]:
+        """Write in one pass the folders of the rows that are not ``known``, and those that are."""
+        draft = self._root.new_subfolder("_draft-")
+        laid_out = self._laid_out(rows, "known IS NOT NULL AS known")
+        laid_out.write.partitionBy("known", *self._split).parquet(draft.path)
+        new, known = (draft.split_off(f"known={flag}", "write=w") for flag in ("false", "true"))
+        draft.remove()
+        return self._folders_of(new), self._folders_of(known)
+
     def _publish(self, written: list[str], replaced: Collection[str] | None) -> None:
         """Create the successor of the version last read, which fails if it already has one."""
         version = self.version if self._last_read is None else self._last_read
         self._last_read = None
         before = [] if replaced is None else self._folders_at(version)
         kept = [folder for folder in before if _partition(folder) not in replaced]
-        self._versions.create_text(f"{version + 1:010d}.json", json.dumps(kept + written, indent=0))
+        self._versions.create_text(_version_file(version + 1), json.dumps(kept + written, indent=0))

@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow import schemas
+from meterflow.operators.incremental import due_intervals
 from meterflow.operators.readings import nan_to_null
 
 
 @dataclass(frozen=True)
 class Source:
-    """The source's readings and ``meter_codes``, whether read from files or from a database."""
+    """The source's readings and ``meter_codes``."""
 
     readings: DataFrame
     codes: DataFrame
 
+    def due_intervals(self, windows: DataFrame) -> DataFrame:
+        return due_intervals(self.readings, windows)
+
 
 def channel_schema(channel: str) -> StructType:
     """The declared schema of one channel's source table."""

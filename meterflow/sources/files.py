@@ -15,7 +15,8 @@ from meterflow.schedule import Schedule
 from meterflow.session import run_together
 from meterflow.sources.channels import Source, channel_schema
 
-SOURCE_TABLES = ("energy_readings", "phase_readings", "meter_points", "accounts", "devices")
+FEEDS = {"energy_readings": schemas.ENERGY_READINGS, "phase_readings": schemas.PHASE_READINGS}
+SOURCE_TABLES = (*FEEDS, "meter_points", "accounts", "devices")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType, verify: bool) -> DataFrame:
@@ -99,6 +100,10 @@ class TableFolder:
     def lookup_requests(self) -> DataFrame:
         return self.read("lookup_requests", schemas.LOOKUP_REQUESTS)
 
+    @cached_property
+    def reading_corrections(self) -> DataFrame:
+        return self.read("reading_corrections", schemas.READING_CORRECTIONS)
+
     @cached_property
     def codes(self) -> DataFrame:
         return meter_codes(self.meter_points, self.accounts, self.devices)

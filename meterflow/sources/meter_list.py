@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import parse_meter_id, strip_line
+from meterflow.sinks.filesystem import publishing
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -13,6 +14,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").toDF("line")
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Publish ``lines`` as the text files of the folder ``path``."""
+    with publishing(lines.sparkSession, path) as draft:
+        lines.write.text(draft)
+
+
+def through_file(lines: DataFrame, path: str) -> DataFrame:
+    """Write a list and read it back unchanged.
+
+    Lines are indented in the file, or the reader would drop a byte-order mark from the first.
+    """
+    write_lines(lines.selectExpr("' ' || line"), path)
+    return read_lines(lines.sparkSession, path).selectExpr("regexp_replace(line, '^ ', '') AS line")
+
+
 def listed_meters(lines: DataFrame) -> DataFrame:
     """Each well-formed id once, with the number of lines that name it."""
     return (

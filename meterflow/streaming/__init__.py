@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as readings arrive.
 
 Readings can be days late and none may be dropped, so no watermark could ever clear a state store.
-State that grows with time therefore lives in tables split by day, and a batch works on
-only the days that it touches. Absorbing a batch twice changes nothing, which makes restarts safe.
+State that grows with time therefore lives in tables split by time, and a batch works on only the
+partitions that it touches. Absorbing a batch twice changes nothing, which makes restarts safe.
 """

@@ -14,7 +14,7 @@ from meterflow.operators.dimensions import distinct_meters
 from meterflow.operators.slots import usable_readings, with_slot
 from meterflow.sinks.table import Table
 from meterflow.streaming.job import StreamJob
-from meterflow.streaming.state import DailyTable, MergedTable
+from meterflow.streaming.state import HourlyTable
 
 # An hour's four slot values, and the minute at which each slot ends.
 QUARTERS = {"kwh_15": 15, "kwh_30": 30, "kwh_45": 45, "kwh_60": 0}
@@ -37,10 +37,9 @@ class HourlyEnergy(StreamJob):
     A stored hour keeps its four slot values, so a revision replaces one instead of adding to it.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 1) -> None:
         super().__init__(spark, path)
-        table = DailyTable(spark, f"{path}/hours", HOURS, "hour_start")
-        self.hours = MergedTable(table, self._total)
+        self.hours = HourlyTable(spark, f"{path}/hours", HOURS, n_buckets, "hour_start")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return with_slot(usable_readings(readings, ["kwh_imp"])).select(
@@ -50,7 +49,7 @@ class HourlyEnergy(StreamJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        self.hours.upsert(batch)
+        self.hours.merge(batch, self._total)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop(*QUARTERS)

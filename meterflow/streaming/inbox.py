@@ -2,51 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow import schemas
 from meterflow.functions.clock import wall_clock
 from meterflow.session import run_together
 from meterflow.sinks.filesystem import Folder, OwnFolder
-from meterflow.sources.files import TableFolder, with_null_phase
+from meterflow.sources.files import FEEDS, TableFolder, with_null_phase
 from meterflow.streaming.job import StreamJob
 
-FEEDS = {"energy_readings": schemas.ENERGY_READINGS, "phase_readings": schemas.PHASE_READINGS}
+BATCH_BYTES = 2**34
 
 
-def read_feeds(
-    spark: SparkSession, path: str, feeds: Iterable[str], files_per_batch: int | None, nested: bool
-) -> DataFrame:
-    """The folders ``<path>/<feed>.parquet`` as one stream of readings.
+class Inbox:
+    """A folder in which each feed is a subfolder ``<feed>.parquet`` that receives new files.
 
-    Their subfolders are partitions, or, if ``nested``, just hold more files.
+    A batch takes at most ``batch_bytes`` of each feed, or one file if that is larger.
     """
 
-    def read(feed: str) -> DataFrame:
-        reader = spark.readStream.schema(FEEDS[feed]).option("recursiveFileLookup", nested)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        rows = reader.parquet(f"{path}/{feed}.parquet").selectExpr(*FEEDS[feed].names)
-        return rows if "phase" in rows.columns else with_null_phase(rows)
-
-    return reduce(DataFrame.union, map(read, feeds))
-
-
-class Inbox:
-    """A folder in which each feed is a subfolder ``<feed>.parquet`` that receives new files."""
-
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> None:
         self.spark = spark
         self.path = str(path)
-        self.files_per_batch = files_per_batch
+        self.batch_bytes = batch_bytes
 
     def stream(self, *feeds: str) -> DataFrame:
         """The given feeds, or both, as one stream of readings."""
-        return read_feeds(self.spark, self.path, feeds or FEEDS, self.files_per_batch, nested=True)
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": self.batch_bytes}
+
+        def read(feed: str) -> DataFrame:
+            reader = self.spark.readStream.schema(FEEDS[feed]).options(**options)
+            rows = reader.parquet(f"{self.path}/{feed}.parquet")
+            return rows if "phase" in rows.columns else with_null_phase(rows)
+
+        return reduce(DataFrame.union, map(read, feeds or FEEDS))
 
     def deliver(self, feed: str, readings: DataFrame) -> None:
         """Add readings to a feed."""
@@ -63,24 +55,26 @@ class Inbox:
         delivery.rename(delivery.name.removeprefix("_"))
 
 
-def replay(job: StreamJob, tables: TableFolder, *feeds: str, n_batches: int = 3) -> None:
+def replay(
+    job: StreamJob,
+    tables: TableFolder,
+    *feeds: str,
+    n_deliveries: int = 3,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
     """Give a job its history: stream stored readings to it, oldest arrivals first.
 
-    Tables of enough files are streamed where they lie. Others are copied to the job's own inbox in
-    several deliveries; the job starts from its stored position for each one and stops after it.
+    They are copied to the job's own inbox in several deliveries. For each, the job starts from its
+    stored position, takes it in batches of bounded size, and stops.
     """
     stored = {feed: tables.read(feed, FEEDS[feed]) for feed in feeds}
-    n_files = [len(rows.inputFiles()) for rows in stored.values()]
-    if min(n_files) >= max(n_batches, 2):
-        files_per_batch = max(n_files) // n_batches
-        job.catch_up(read_feeds(job.spark, tables.path, feeds, files_per_batch, nested=False))
-        return
-
-    inbox = Inbox(job.spark, f"{job.path}/inbox")
+    inbox = Inbox(job.spark, f"{job.path}/inbox", batch_bytes)
     arrivals = reduce(DataFrame.union, (rows.select("received_at") for rows in stored.values()))
+    shares = [(number + 1) / n_deliveries for number in range(n_deliveries)]
+    ends = arrivals.select(F.percentile_approx("received_at", shares, 100)).first()[0] or []
     writes = [
         partial(inbox.hold, feed, rows.where(span))
-        for span in _arrival_spans(arrivals, n_batches)
+        for span in arrival_spans(ends[:-1])
         for feed, rows in stored.items()
     ]
     held = run_together(job.spark, writes)
@@ -90,12 +84,12 @@ def replay(job: StreamJob, tables: TableFolder, *feeds: str, n_batches: int = 3)
         job.catch_up(inbox.stream(*feeds))
 
 
-def _arrival_spans(readings: DataFrame, n_spans: int) -> Iterator[Column]:
-    """Conditions that share out all readings by arrival; those without a time come first."""
-    arrival = F.col("received_at")
-    shares = [(span + 1) / n_spans for span in range(n_spans)]
-    ends = readings.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    cuts = [wall_clock(end) for end in ends[:-1]]
+def arrival_spans(moments: Sequence[datetime]) -> Iterator[Column]:
+    """Conditions for the readings received by each moment in turn, and for those after the last.
+
+    Readings without a time of arrival come first.
+    """
+    arrival, cuts = F.col("received_at"), [wall_clock(moment) for moment in moments]
     if not cuts:
         yield F.lit(True)
         return

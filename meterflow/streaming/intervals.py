@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import schemas
-from meterflow.jobs.sync import SyncRun, Target, run_sync
-from meterflow.operators import reshape
+from meterflow.functions.clock import bucket_start, floor_minute, minutes, wall_clock
+from meterflow.jobs.scan_log import ScanLog
+from meterflow.jobs.sync import SyncRun, Target, run_sync, store_report
+from meterflow.operators import incremental, reshape
 from meterflow.operators.dimensions import enrich_intervals
-from meterflow.operators.incremental import extraction_windows
 from meterflow.operators.readings import filter_measures
 from meterflow.schedule import Schedule
-from meterflow.sources.channels import Source
+from meterflow.sinks.table import Table
 from meterflow.streaming.job import StreamJob
-from meterflow.streaming.state import DailyTable, MergedTable
+from meterflow.streaming.state import MAX_FOLDERS, DailyTable, HourlyTable
 
 CELLS = schemas.struct(
     meter_id=schemas.LONG,
@@ -43,39 +44,100 @@ def every_step(
             sleep(wait)
 
 
+class PendingCells(ScanLog):
+    """The readings that may yet be loaded, folded into cells.
+
+    ``live`` has those that no run has examined. Those that a run could not load, for want of a
+    current or of enrolment, are ``parked``, and are read again only where the log says they matter.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.live = Table(spark, f"{path}/live", CELLS)
+        self.parked = DailyTable(spark, f"{path}/parked", CELLS)
+
+    def arrivals(self) -> DataFrame:
+        is_anchor = f"{reshape.all_present(['i_a'])} AS is_anchor"
+        return self.live.read().selectExpr("meter_id", "ts", is_anchor)
+
+    def acknowledge(self) -> None:
+        """Nothing to do: cells stop being arrivals when ``sweep`` parks them."""
+
+    def due_intervals(self, windows: DataFrame) -> DataFrame:
+        cells = self.live.read()
+        if days := self.parked.partitions():
+            first = windows.where("lo <= hi").selectExpr("date(min(lo))").first()[0]
+            needed = {day for day in days if first and day >= f"day={first}"}
+            cells = cells.union(self.parked.read(needed))
+        due = incremental.readings_in_window(cells, windows).withColumn("ts", bucket_start("ts", 1))
+        return reshape.show_cells(reshape.merge_cells(due), reshape.INTERVAL)
+
+    def sweep(self, run: SyncRun, checkpoints: DataFrame, schedule: Schedule) -> None:
+        """Forget the cells behind their checkpoint, and park the others that a run has examined."""
+        latest = incremental.checkpoint_per_meter(checkpoints)
+        start = floor_minute(F.coalesce("last_ts", wall_clock(schedule.default_start)))
+        is_spent = F.col("ts") < start + minutes(schedule.step_minutes)
+
+        def with_checkpoint(cells: DataFrame) -> DataFrame:
+            return cells.join(latest, "meter_id", "left")
+
+        if self.parked.version:
+            recent = with_checkpoint(self.parked.read(self.parked.partitions_of(run.loaded)))
+            days = self.parked.partitions_of(recent.where(is_spent))
+            self.parked.replace(with_checkpoint(self.parked.read(days)).where(~is_spent), days)
+        live, examined = self.live.read(), F.col("ts") <= wall_clock(schedule.cutoff)
+        self.parked.append(with_checkpoint(live.where(examined)).where(~is_spent))
+        self.live.replace(live.where(~examined))
+        self.parked.compact(MAX_FOLDERS)
+
+
+@dataclass(frozen=True)
+class _StreamSource:
+    due_intervals: Callable[[DataFrame], DataFrame]
+    codes: DataFrame
+
+
 class StreamingSync(StreamJob):
     """The interval sync with streams as its source.
 
-    Batches only land readings. The sync follows once the streams are drained, because a checkpoint
-    that moved in the middle of a backlog would shut out the rest of it. Readings past the cutoff
-    stay landed until a later run is due to load them.
+    Batches only add pending cells. The sync follows once the streams are drained, because a
+    checkpoint that moved in the middle of a backlog would shut out the rest of it. Every run calls
+    ``roster`` and ``codes`` for those tables as they then are, and stores its report.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, roster: DataFrame, codes: DataFrame, target: Target
+        self,
+        spark: SparkSession,
+        path: str,
+        roster: Callable[[], DataFrame],
+        codes: Callable[[], DataFrame],
+        target: Target,
+        quarantine: Table | None = None,
     ) -> None:
         super().__init__(spark, path)
         self.roster = roster
         self.codes = codes
         self.target = target
-        self.landed = DailyTable(spark, f"{path}/landed", schemas.READINGS)
+        self.quarantine = quarantine
+        self.pending = PendingCells(spark, f"{path}/pending")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return filter_measures(readings, reshape.INTERVAL).select(schemas.READINGS.names)
 
     def absorb(self, batch: DataFrame) -> None:
-        """Land the batch. Landing it twice is harmless, as the sync ignores repeated readings."""
-        self.landed.land(batch)
+        """Add the batch's cells. Adding them twice is harmless, as the sync merges them."""
+        self.pending.live.append(reshape.gather_pending_cells(batch, reshape.INTERVAL))
 
     def result(self) -> DataFrame:
         return self.target.read_intervals()
 
     def sync(self, schedule: Schedule) -> SyncRun:
-        """Run the sync over the landed days that some meter has yet to load."""
-        windows = extraction_windows(self.roster, self.target.read_checkpoints(), schedule)
-        first_day = windows.selectExpr("date(min(lo))").first()[0]
-        readings = self.landed.read_partitioned().where(F.col("day") >= first_day).drop("day")
-        return run_sync(Source(readings, self.codes), self.roster, self.target, schedule)
+        """Load the pending cells that are due."""
+        source, target = _StreamSource(self.pending.due_intervals, self.codes()), self.target
+        run = run_sync(source, self.roster(), target, schedule, self.quarantine, log=self.pending)
+        store_report(run.report, f"{self.path}/reports", schedule)
+        self.pending.sweep(run, target.read_checkpoints(), schedule)
+        return run
 
     def run(self, readings: DataFrame, schedules: Iterable[Schedule]) -> None:
         """Drain the stream and sync, for each schedule in turn; ``every_step`` never ends."""
@@ -91,22 +153,21 @@ class UpsertIntervals(StreamJob):
     reading they depend on is still to come.
     """
 
-    def __init__(self, spark: SparkSession, path: str, codes: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, codes: DataFrame, n_buckets: int = 1
+    ) -> None:
         super().__init__(spark, path)
         self.codes = codes
-        self.cells = MergedTable(DailyTable(spark, f"{path}/cells", CELLS), reshape.merge_cells)
-        self.intervals = DailyTable(spark, f"{path}/intervals", schemas.INTERVALS)
+        self.cells = HourlyTable(spark, f"{path}/cells", CELLS, n_buckets)
+        self.intervals = HourlyTable(spark, f"{path}/intervals", schemas.INTERVALS, n_buckets)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return reshape.spread_cells(readings, reshape.INTERVAL)
 
     def absorb(self, batch: DataFrame) -> None:
-        days = self.cells.upsert(batch)
-        self.intervals.replace(self._wide_rows(self.cells.table.read(days)), days)
+        touched = self.cells.merge(batch, reshape.merge_cells)
+        wide = reshape.show_cells(self.cells.read(touched), reshape.INTERVAL)
+        self.intervals.replace(enrich_intervals(wide, self.codes), touched)
 
     def result(self) -> DataFrame:
-        settled = self.intervals.read(self.cells.settled_days())
-        return settled.union(self._wide_rows(self.cells.read_layered()))
-
-    def _wide_rows(self, cells: DataFrame) -> DataFrame:
-        return enrich_intervals(reshape.show_cells(cells, reshape.INTERVAL), self.codes)
+        return self.intervals.read()

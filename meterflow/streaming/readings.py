@@ -10,7 +10,7 @@ from meterflow.functions.clock import bucket_start, minutes
 from meterflow.operators.readings import filter_measures, measure_test
 from meterflow.schedule import SLOT_MINUTES
 from meterflow.streaming.job import StreamJob
-from meterflow.streaming.state import DailyTable, MergedTable
+from meterflow.streaming.state import HourlyTable
 
 MATCHES = schemas.struct(
     meter_id=schemas.LONG,
@@ -24,16 +24,15 @@ MATCHES = schemas.struct(
 class LandReadings(StreamJob):
     """Lands each distinct reading once: a resend is dropped however late, a revision is kept."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 1) -> None:
         super().__init__(spark, path)
-        self.landed = DailyTable(spark, f"{path}/landed", schemas.READINGS)
+        self.landed = HourlyTable(spark, f"{path}/landed", schemas.READINGS, n_buckets)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return readings.select(schemas.READINGS.names)
 
     def absorb(self, batch: DataFrame) -> None:
-        days = self.landed.partitions_of(batch)
-        self.landed.land(self.landed.unseen(batch, days))
+        self.landed.land(self.landed.unseen(batch, self.landed.partitions_of(batch)))
 
     def result(self) -> DataFrame:
         return self.landed.read()
@@ -45,10 +44,12 @@ class MatchChannels(StreamJob):
     Energy that comes before its current waits in the table and shows once the current is there.
     """
 
-    def __init__(self, spark: SparkSession, path: str, grace_minutes: int = SLOT_MINUTES) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, grace_minutes: int = SLOT_MINUTES, n_buckets: int = 1
+    ) -> None:
         super().__init__(spark, path)
         self.grace_minutes = grace_minutes
-        self.matches = MergedTable(DailyTable(spark, f"{path}/matches", MATCHES), self._match)
+        self.matches = HourlyTable(spark, f"{path}/matches", MATCHES, n_buckets)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         arrived = filter_measures(readings, ["i_a", "kwh_imp"]).where("received_at IS NOT NULL")
@@ -60,7 +61,7 @@ class MatchChannels(StreamJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        self.matches.upsert(batch)
+        self.matches.merge(batch, self._match)
 
     def result(self) -> DataFrame:
         return self.matches.read().where("current_at IS NOT NULL")

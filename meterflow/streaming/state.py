@@ -1,7 +1,7 @@
-"""Tables split by day that hold the state of a stream.
+"""Tables split by time that hold the state of a stream.
 
-A batch is a small part of a day, yet its late readings touch several days. So that its cost follows
-its own size, a day is rewritten or shuffled whole only while it is small, or once in many batches.
+A batch reads and replaces only the partitions that its rows fall into, so its cost follows the
+hours that it touches and not the length of the history. The stored table is right after each batch.
 """
 
 from __future__ import annotations
@@ -13,14 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.operators.incremental import near_batch
 from meterflow.sinks.table import Table
 
-SMALL_SETTING = "spark.meterflow.smallDayBytes"
-DEFAULT_SMALL_BYTES = 2**30
-
-# How many batches may add files to a day before those are merged.
-MAX_LAYERS = 32
+# How many appends may add files to a partition before those are merged.
+MAX_FOLDERS = 32
 
 
 def shift_days(days: set[str], n_days: int) -> set[str]:
@@ -29,6 +25,11 @@ def shift_days(days: set[str], n_days: int) -> set[str]:
     return {f"day={day + timedelta(days=n_days)}" for day in dates}
 
 
+def days_of(hours: set[str]) -> set[str]:
+    """The partitions of a ``DailyTable`` that hold the given ones of an ``HourlyTable``."""
+    return {hour.partition("/")[0] for hour in hours}
+
+
 class DailyTable(Table):
     """A table split by the date of ``time_column``."""
 
@@ -37,56 +38,55 @@ class DailyTable(Table):
     ) -> None:
         super().__init__(spark, path, schema, {"day": F.col(time_column).cast("date")})
 
-    def is_small(self, days: set[str]) -> bool:
-        limit = self.spark.conf.get(SMALL_SETTING, str(DEFAULT_SMALL_BYTES))
-        return self.size(days) <= int(limit)
 
-    def land(self, rows: DataFrame) -> None:
-        """Append ``rows``, and merge the files of the days that many batches have added to."""
-        self.append(rows)
-        self.compact(MAX_LAYERS)
+class HourlyTable(Table):
+    """A table split by the hour of ``time_column``, and within it into buckets of meters.
+
+    With more buckets a few late rows rewrite less; one for every 100,000 meters is about right.
+    Their number cannot change once the table has rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        n_buckets: int = 1,
+        time_column: str = "ts",
+    ) -> None:
+        split = {
+            "day": F.col(time_column).cast("date"),
+            "hour": F.hour(time_column),
+            f"bucket_of_{n_buckets}": F.pmod(F.hash("meter_id"), n_buckets),
+        }
+        super().__init__(spark, path, schema, split)
+        if any(f"/bucket_of_{n_buckets}=" not in name for name in self._folders_at(self.version)):
+            raise ValueError(f"{path} was made with another number of buckets")
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Replace the partitions that ``batch`` touches, and return them.
+
+        ``combine`` leaves one row for each key, whatever the order of its rows and their repeats.
+        """
+        touched = self.partitions_of(batch)
+        self.replace(combine(self.read(touched).select(batch.columns).union(batch)), touched)
+        return touched
 
-    def unseen(self, batch: DataFrame, days: set[str]) -> DataFrame:
-        """The distinct readings of ``batch`` that its ``days`` lack; nulls equal each other.
+    def unseen(self, batch: DataFrame, touched: set[str]) -> DataFrame:
+        """The distinct readings of ``batch`` that its partitions lack; nulls equal each other.
 
         Unlike an anti-join, one aggregate over both folds a flood of copies before the shuffle.
         """
-        stored = self.read(days).selectExpr(*batch.columns, "true AS seen")
-        if not self.is_small(days):
-            stored = near_batch(stored, batch)
+        stored = self.read(touched).selectExpr(*batch.columns, "true AS seen")
         rows = stored.unionByName(batch.withColumn("seen", F.lit(False)))
         distinct = rows.groupBy(batch.columns).agg(F.expr("any(seen) AS seen"))
         return distinct.where("NOT seen").drop("seen")
 
+    def land(self, rows: DataFrame) -> None:
+        """Append ``rows``, and merge the files of partitions that many batches have added to."""
+        self.append(rows)
+        self.compact(MAX_FOLDERS)
 
-class MergedTable:
-    """One row per key, kept current by a ``merge`` that combines the rows of a key.
-
-    ``merge`` must not care about order or repeats. A batch is merged into small days at once. On a
-    large day it is stored as a further *layer*, which readers merge until the day is rewritten.
-    """
-
-    def __init__(self, table: DailyTable, merge: Callable[[DataFrame], DataFrame]) -> None:
-        self.table = table
-        self.merge = merge
-
-    def upsert(self, batch: DataFrame) -> set[str]:
-        """Take in a batch, and return the days that were rewritten."""
-        layers, touched = self.table.partitions(), self.table.partitions_of(batch)
-        days = {day for day in touched if layers[day] >= MAX_LAYERS or self.table.is_small({day})}
-        if touched:
-            stored = self.table.read(days).selectExpr(*batch.columns)
-            self.table.append(self.merge(stored.union(batch)), replacing=days)
-        return days
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self.table.read(self.settled_days()).unionByName(self.read_layered())
-
-    def settled_days(self) -> set[str]:
-        """The days that are stored with one row per key."""
-        return {day for day, n_layers in self.table.partitions().items() if n_layers == 1}
-
-    def read_layered(self) -> DataFrame:
-        """The current rows of all other days."""
-        return self.merge(self.table.read(self.table.partitions().keys() - self.settled_days()))
+    def _laid_out(self, rows: DataFrame, *more: str) -> DataFrame:
+        # Otherwise every task would write a file of its own for every hour.
+        return super()._laid_out(rows, *more).hint("rebalance", *self._split)

@@ -13,9 +13,17 @@ from meterflow.operators.readings import phases
 from meterflow.operators.slots import usable_readings, with_slot
 from meterflow.schedule import SLOT_MINUTES
 from meterflow.streaming.job import StreamJob
-from meterflow.streaming.state import DailyTable, shift_days
+from meterflow.streaming.state import DailyTable, HourlyTable, days_of, shift_days
 
 VOLTAGES = schemas.struct(schemas.PHASE_CHANNEL, area=schemas.TEXT)
+QUARTERS = schemas.struct(
+    area=schemas.TEXT,
+    slot=schemas.TIME,
+    source=schemas.TEXT,
+    n=schemas.LONG,
+    n_outside=schemas.LONG,
+    **dict.fromkeys(("least", "greatest", "total"), schemas.QUANTITY),
+)
 WINDOWS = schemas.struct(
     area=schemas.TEXT,
     window_start=schemas.TIME,
@@ -40,14 +48,11 @@ def _voltages(readings: DataFrame) -> DataFrame:
     return usable_readings(readings, phases("v")).select(schemas.PHASE_CHANNEL.names)
 
 
-def sliding_hours(voltages: DataFrame) -> DataFrame:
-    """Voltage statistics per area for the hour that starts at each quarter hour.
-
-    Readings are reduced to quarter hours first, so only those are copied into four windows.
-    """
-    quarters = (
+def voltage_quarters(voltages: DataFrame, *keys: str) -> DataFrame:
+    """Partial voltage statistics per area, quarter hour and any further ``keys``."""
+    return (
         with_slot(voltages)
-        .groupBy("area", "slot")
+        .groupBy("area", "slot", *keys)
         .agg(
             F.count("*").alias("n"),
             F.count_if(is_voltage_breach("qty")).alias("n_outside"),
@@ -56,6 +61,10 @@ def sliding_hours(voltages: DataFrame) -> DataFrame:
             F.sum("qty").alias("total"),
         )
     )
+
+
+def sliding_hours(quarters: DataFrame) -> DataFrame:
+    """From ``voltage_quarters`` to statistics for the hour that starts at each quarter hour."""
     hour = F.window("slot", "1 hour", f"{SLOT_MINUTES} minutes")
     return quarters.groupBy("area", hour["start"].alias("window_start")).agg(
         F.sum("n").alias("n_readings"),
@@ -67,24 +76,39 @@ def sliding_hours(voltages: DataFrame) -> DataFrame:
 
 
 class AreaVoltage(StreamJob):
-    """Keeps ``sliding_hours`` current. A reading counts once, under the area it first came in."""
+    """Keeps ``sliding_hours`` current. A reading counts once, under the area it first came in.
+
+    Raw voltages are read again only in the partitions that a batch touches. Each stored quarter
+    names the partition that is its ``source``, and windows are made from those few rows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, roster: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, roster: DataFrame, n_buckets: int = 1
+    ) -> None:
         super().__init__(spark, path)
         self.roster = roster
-        self.voltages = DailyTable(spark, f"{path}/voltages", VOLTAGES)
+        self.voltages = HourlyTable(spark, f"{path}/voltages", VOLTAGES, n_buckets)
+        self.quarters = DailyTable(spark, f"{path}/quarters", QUARTERS, "slot")
         self.windows = DailyTable(spark, f"{path}/windows", WINDOWS, "window_start")
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return _voltages(readings)
 
     def absorb(self, batch: DataFrame) -> None:
-        days = self.voltages.partitions_of(batch)
-        self.voltages.land(readings_with_area(self.voltages.unseen(batch, days), self.roster))
+        touched = self.voltages.partitions_of(batch)
+        if not touched:
+            return
+        self.voltages.land(readings_with_area(self.voltages.unseen(batch, touched), self.roster))
+
+        # Everything is computed anew, not added to, so that a repeated batch changes nothing.
+        days = days_of(touched)
+        raw = self.voltages.read(touched).withColumn("source", self.voltages.partition_name())
+        kept = self.quarters.read(days).where(~F.col("source").isin(touched))
+        self.quarters.replace(kept.unionByName(voltage_quarters(raw, "source")), days)
 
-        # The last windows of a day reach into the next. They are computed anew, not added to.
+        # The last windows of a day reach into the next.
         stale = days | shift_days(days, -1)
-        hours = sliding_hours(self.voltages.read(stale | shift_days(stale, 1)))
+        hours = sliding_hours(self.quarters.read(stale | shift_days(stale, 1)))
         self.windows.replace(hours.where(self.windows.in_partitions(stale)), stale)
 
     def result(self) -> DataFrame:
@@ -133,8 +157,6 @@ class VoltageAlarms(StreamJob):
         """The days on which those stored alarms end that the batch could change."""
         earliest = min(shift_days(days, -1 - self.gap_minutes // (24 * 60)))
         later_days = {day for day in self.alarms.partitions() if day >= earliest}
-        if self.alarms.is_small(later_days):
-            return later_days
         # One meter whose clock fell back must not have every later day rewritten.
         gap = minutes(self.gap_minutes)
         reach = batch.groupBy("meter_id").agg(

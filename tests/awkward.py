@@ -86,9 +86,18 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "lookup_requests": [
             (n, pick((None, *any_meter)), pick(START_DATES)) for n in range(-200, 0)
         ],
+        "reading_corrections": _corrections(random, energy + phased),
     }
 
 
+def _corrections(random: Random, readings: list[dict]) -> list[dict]:
+    """Of most extreme readings and some others; some twice, some to null and some still extreme."""
+    extreme = [row for row in readings if row["qty"] in EXTREMES]
+    chosen = random.choices(extreme, k=2 * len(extreme)) + random.sample(readings, 300)
+    values = QUANTITIES + EXTREMES[:1]
+    return [r | {"correction_id": -n, "qty": random.choice(values)} for n, r in enumerate(chosen)]
+
+
 def _readings(random: Random) -> tuple[list[dict], list[dict]]:
     pick, chance = random.choice, random.random
     energy, phased = [], []

@@ -31,6 +31,7 @@ TABLES = {
     "stored_intervals": schemas.INTERVALS,
     "meter_list": schemas.METER_LIST,
     "lookup_requests": schemas.LOOKUP_REQUESTS,
+    "reading_corrections": schemas.READING_CORRECTIONS,
 }
 CODES = schemas.struct(schemas.METERS, plant_number=schemas.TEXT, contract_account=schemas.TEXT)
 

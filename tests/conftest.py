@@ -20,6 +20,11 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
+        # Thousands of tiny jobs spend most of their time on compiling and on file bookkeeping.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -28,6 +33,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from meterflow import schemas
 from meterflow.jobs import maintenance
-from meterflow.sinks.file_target import FileTarget
+from meterflow.sinks.file_target import FileTarget, interval_table
 from meterflow.sinks.filesystem import Folder
 from tests.builders import CODES, at, frame, meters_frame, reading, rows_of, series, source_of
 
@@ -75,6 +77,31 @@ def test_a_repair_can_be_kept_to_recent_rows(spark, table):
     assert currents(table) == [1, 2, 4, 5, 6]
 
 
+def test_a_repair_reads_no_month_that_the_source_lacks(spark, table):
+    # Deliberately corrupted for this test, so that reading them would fail.
+    for file in Path(table.path, *table.folders(APRIL)).glob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    checkpoints = frame(spark, schemas.CHECKPOINTS, [(1, "00:15")])
+    source = source_of(spark, [reading(1, "00:15", "i_a", 9)])
+    assert rows_of(maintenance.repair_intervals(source, checkpoints, table), "i_a") == [(9,)]
+
+
+def test_archiving_survives_a_stop_and_keeps_repeats(spark, table, tmp_path, monkeypatch):
+    def stop(partitions):
+        raise InterruptedError
+
+    table.append(frame(spark, schemas.INTERVALS, STORED[:1]))
+    archive = interval_table(spark, tmp_path / "archive")
+    june = table.folders({"period_year=2023/period_month=6"})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table, "drop", stop)
+        maintenance.archive_expired_months(table, archive, at("2024-05-31 00:00"))
+    for _ in range(2):
+        maintenance.archive_expired_months(table, archive, at("2024-05-31 00:00"))
+        assert (currents(archive), currents(table)) == ([1, 1, 2, 3, 4], [5, 6])
+    assert (table.folders(), archive.version) == (june, 1)
+
+
 def test_a_table_can_be_deduplicated_in_place(table):
     before = table.read()
     maintenance.deduplicate_intervals(before, table)

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import Schedule, schemas
-from meterflow.operators import components, incremental, skew
+from meterflow.jobs.lookup import count_matches
+from meterflow.operators import components, incremental, neighbours, skew
 from meterflow.operators.clustering import k_means
+from meterflow.operators.dimensions import meter_accounts
 from meterflow.operators.neighbours import nearest_neighbours
 from meterflow.operators.numbering import number_rows
 from meterflow.operators.quantiles import exact_percentiles
 from meterflow.plans import consumption, readings, sync_steps, wide_rows
+from meterflow.sources.files import TableFolder
 from tests.builders import QUARTER, at, frame, meters_frame, readings_frame, rows_of, series
 from tests.compare import assert_same_rows, physical_plan
 
@@ -138,12 +141,38 @@ def test_few_points_all_become_neighbours(spark, n_points):
     assert [(a, b) for a, _, b in rows_of(found, "id", "place", "peer")] == others
 
 
-def test_clusters_are_found_from_a_small_sample(spark):
-    random = np.random.default_rng(0)
-    vectors = np.eye(5)[np.arange(2000) % 5] + random.normal(scale=0.05, size=(2000, 5))
-    clustered = k_means(points_frame(spark, vectors), k=5, sample_size=50)
-    pairs = {(point % 5, cluster) for point, cluster in rows_of(clustered, "id", "cluster")}
-    assert sorted(cluster for _, cluster in pairs) == [0, 1, 2, 3, 4]
+def test_a_few_far_outliers_among_many_points_get_their_clusters(spark):
+    vectors = np.random.default_rng(0).normal(scale=0.01, size=(30_000, 6))
+    vectors[::2, 0] += 0.1
+    vectors[[7, 15_001, 29_999], [1, 2, 3]] += 12
+    clusters = np.array(rows_of(k_means(points_frame(spark, vectors), k=5), "id", "cluster"))[:, 1]
+    assert sorted(np.bincount(clusters)) == [1, 1, 1, 14_997, 15_000]
+    members = [clusters == cluster for cluster in range(5)]
+    within = sum(vectors[own].var(axis=0).sum() * own.mean() for own in members)
+    assert within < 0.4 * vectors.var(axis=0).sum()
+
+
+def test_a_crowded_cell_is_searched_in_full_by_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_SHARD_SIZE", 40)
+    vectors = np.random.default_rng(0).normal(size=(200, 4))
+    found = nearest_neighbours(points_frame(spark, vectors), k=3, min_cell_size=200)
+    true = [np.argsort(np.linalg.norm(vectors - v, axis=1))[1:4] for v in vectors]
+    assert [peer for *_, peer in rows_of(found, "id", "place", "peer")] == list(np.ravel(true))
+
+
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_a_batch_of_lookups_pushes_its_span_into_the_scan(spark, tiny_dir, configure, limit):
+    configure(skew.BROADCAST_SETTING, limit)
+    keys = frame(spark, schemas.ENERGY_CHANNEL, [(1, "09:00"), (2, "10:00")]).drop("qty")
+    plan = physical_plan(count_matches(TableFolder(spark, tiny_dir).energy_readings, keys))
+    assert "GreaterThanOrEqual(ts,2023-06-01T09:00), LessThanOrEqual(ts,2023-06-01T10:00)" in plan
+    assert plan.index("HashAggregate") < plan.index("LeftSemi")
+
+
+def test_a_customer_with_half_of_the_meters_is_spread_over_tasks(spark, large_fleet, flood):
+    links = flood.selectExpr("meter_id AS customer_id", "monotonically_increasing_id() AS meter_id")
+    accounts = spark.range(1000).selectExpr("id AS customer_id", "string(id) AS customer_code")
+    assert largest_share(meter_accounts(links, accounts)) < 0.25
 
 
 def test_wide_rows_take_one_shuffle_after_a_partial_aggregate(spark, tiny_dir):

@@ -59,6 +59,11 @@ def test_malformed_lines_of_a_list_are_set_aside(spark, tmp_path):
     assert rows_of(rejected) == [("-7",), ("7,8",), ("seven",)]
 
 
+def test_a_byte_order_mark_spoils_the_first_line_like_any_other(spark, tmp_path):
+    folder = write_tables(tmp_path, meter_list=[("\N{BYTE ORDER MARK}7",), ("8",)])
+    assert rows_of(plans.read_meter_list(spark, folder), "meter_id") == [(8,)]
+
+
 def test_an_extract_takes_a_list_file_and_a_range(spark, tmp_path):
     times = ["09:59:59", "10:00", "11:00", "11:00:01"]
     readings = [reading(meter, ts, "v_b") for meter in (1, 2) for ts in times]
@@ -88,10 +93,10 @@ def test_clean_and_quarantined_readings_together_are_the_input(spark, awkward_di
     assert_same_rows(both, tables.readings.drop("received_at"))
 
 
-def test_ordered_readings_lie_in_order_in_their_files(spark, awkward_dir, tmp_path, large_fleet):
+def test_ordered_readings_lie_in_order_across_files(spark, awkward_dir, tmp_path, large_fleet):
     plans.order_readings(spark, awkward_dir, out_dir=tmp_path)
     files = sorted((tmp_path / "ordered_readings").glob("*.parquet"))
     assert len(files) > 1
-    for file in files:
-        keys = [(r["meter_id"], r["channel"], r["seq"]) for r in pq.read_table(file).to_pylist()]
-        assert keys == sorted(keys)
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+    keys = [(row["meter_id"], row["channel"], row["seq"]) for row in rows]
+    assert keys == sorted(keys)

@@ -7,15 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from meterflow import Schedule
+from meterflow import Schedule, schemas
 from meterflow.plans import catalog
 from meterflow.plans.defaults import SCHEDULE
 from meterflow.sinks.file_target import FileTarget
 from meterflow.sinks.filesystem import Folder
-from meterflow.sources.files import TableFolder
-from meterflow.streaming import state
+from meterflow.sinks.table import Table
+from meterflow.sources.files import FEEDS, TableFolder
 from meterflow.streaming.energy import HourlyEnergy, MeterStatus
-from meterflow.streaming.inbox import FEEDS, Inbox, replay
+from meterflow.streaming.inbox import Inbox, replay
 from meterflow.streaming.intervals import StreamingSync, UpsertIntervals, every_step
 from meterflow.streaming.readings import LandReadings, MatchChannels
 from meterflow.streaming.voltage import AreaVoltage, VoltageAlarms
@@ -24,12 +24,12 @@ from tests.compare import assert_same_rows, run_sql, sql_of
 
 JOBS = {
     "stream_intervals": lambda spark, path, t: StreamingSync(
-        spark, path, t.roster, t.codes, FileTarget(spark, path, t.checkpoints)
+        spark, path, lambda: t.roster, lambda: t.codes, FileTarget(spark, path, t.checkpoints)
     ),
     "stream_upsert_intervals": lambda spark, path, t: UpsertIntervals(spark, path, t.codes),
     "stream_land_readings": lambda spark, path, t: LandReadings(spark, path),
     "stream_match_channels": lambda spark, path, t: MatchChannels(spark, path),
-    "stream_hourly_energy": lambda spark, path, t: HourlyEnergy(spark, path),
+    "stream_hourly_energy": lambda spark, path, t: HourlyEnergy(spark, path, n_buckets=2),
     "stream_meter_status": lambda spark, path, t: MeterStatus(
         spark, path, t.roster, SCHEDULE.clock
     ),
@@ -56,13 +56,10 @@ def feed(spark, inbox):
     return deliver
 
 
-@pytest.mark.parametrize("days", ["small", "large"])
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_and_a_stop_within_one_change_nothing(
-    spark, awkward_dir, tmp_path, inbox, monkeypatch, configure, name, days
+    spark, awkward_dir, tmp_path, inbox, monkeypatch, name
 ):
-    if days == "large":
-        configure(state.SMALL_SETTING, 0)
     tables, publish = TableFolder(spark, awkward_dir), Folder.create_text
 
     def publish_and_stop(*arguments):
@@ -91,20 +88,49 @@ def test_shuffled_batches_and_a_stop_within_one_change_nothing(
     assert_same_rows(job.result(), run_sql(sql_of(catalog()[name]), awkward_dir))
 
 
-def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward_dir, tmp_path):
-    energy = TableFolder(spark, awkward_dir).energy_readings.drop("phase")
-    writer = energy.where("channel = 'kwh_imp'").repartition(6).write.partitionBy("channel")
-    writer.parquet(f"{tmp_path}/energy_readings.parquet")
+def test_a_replay_takes_batches_of_bounded_size(spark, tmp_path):
+    energy = readings_frame(spark, series(1, "10:15", "kwh_imp", [1, 2, 3, 4])).drop("phase")
+    energy.repartitionByRange(4, "ts").write.parquet(f"{tmp_path}/energy_readings.parquet")
     job = HourlyEnergy(spark, tmp_path / "job")
-    replay(job, TableFolder(spark, tmp_path), "energy_readings")
-    assert job.hours.table.version == 3 and not (tmp_path / "job" / "inbox").exists()
-    assert_same_rows(job.result(), run_sql(sql_of(catalog()["stream_hourly_energy"]), awkward_dir))
+    replay(job, TableFolder(spark, tmp_path), "energy_readings", batch_bytes=1)
+    assert job.hours.version == 4
+    assert rows_of(job.result()) == [(1, at("10:00"), 4, 10)]
+
+
+def streaming_sync(spark, path, enrolled: list[int]) -> StreamingSync:
+    def roster():
+        return meters_frame(spark, *enrolled)
+
+    target, codes = FileTarget(spark, path), frame(spark, CODES, [])
+    return StreamingSync(spark, path, roster, lambda: codes, target, target.quarantine)
+
+
+def test_a_meter_enrolled_between_runs_is_loaded_and_loaded_cells_are_forgotten(
+    spark, tmp_path, feed
+):
+    job = streaming_sync(spark, tmp_path, enrolled := [1, 3])
+    old = "2023-05-20 10:00"
+    unloadable = reading(2, old, "i_a", 2), reading(3, old, "kwh_imp", 7)
+    feed(job, reading(1, "11:00", "i_a", 1), *unloadable)
+    job.sync(Schedule(at("12:22")))
+    assert job.pending.live.read().isEmpty()
+    assert rows_of(job.pending.parked.read(), "meter_id") == [(2,), (3,)]
+
+    enrolled.append(2)
+    overflowing = [reading(1, "12:15", measure, 10**11) for measure in ("i_a", "pf")]
+    feed(job, reading(3, old, "i_a", 3), *overflowing)
+    report = job.sync(Schedule(at("12:30"))).report
+    assert rows_of(job.result(), "i_a", "kwh_imp") == [(1, None), (2, None), (3, 7)]
+    assert rows_of(job.quarantine.read(), "meter_id", "status") == [(1, "bad")]
+    assert rows_of(job.pending.parked.read(), "meter_id") == [(1,)]
+    stored = Table(spark, tmp_path / "reports" / "20230601T123000", report.schema).read()
+    assert rows_of(stored, "meter_id", "status") == [(1, "failed"), (2, "loaded"), (3, "loaded")]
 
 
 def test_readings_past_the_cutoff_wait_for_a_later_run(spark, tmp_path, inbox, feed):
-    target = FileTarget(spark, tmp_path)
-    job = StreamingSync(spark, tmp_path, meters_frame(spark, 1), frame(spark, CODES, []), target)
-    feed(job, *series(1, "11:45", "i_a", [1, 2, 3]))
+    job = streaming_sync(spark, tmp_path, [1])
+    target = job.target
+    feed(job, *series(1, "11:45", "i_a", [1, 2, 3]), reading(1, "12:00:20", "i_a", 9))
     job.sync(Schedule(at("12:22")))
     assert rows_of(job.result(), "i_a") == [(1,), (2,)]
 
@@ -131,25 +157,50 @@ def test_energy_shows_once_its_current_has_come(spark, tmp_path, feed):
     assert rows_of(job.result(), "i_a", "kwh_imp") == [(None, 5)]
 
 
-def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path, feed):
-    job, old_day = HourlyEnergy(spark, tmp_path), {"day=2023-05-20"}
-    feed(job, reading(1, "2023-05-20 10:15", "kwh_imp", 1), reading(1, "10:15", "kwh_imp", 2))
-    untouched = job.hours.table.folders(old_day)
+def test_a_batch_rewrites_only_the_hours_and_buckets_it_touches(spark, tmp_path, feed):
+    job = HourlyEnergy(spark, tmp_path, n_buckets=4)
+    feed(job, *(reading(meter, ts, "kwh_imp") for meter in range(20) for ts in ("09:15", "10:15")))
+    before = set(job.hours.folders())
     feed(job, reading(1, "10:15", "kwh_imp", 3), reading(1, "11:00", "kwh_imp", 4))
-    assert untouched and job.hours.table.folders(old_day) == untouched
-    assert rows_of(job.result(), "n_slots", "kwh") == [(1, 1), (2, 7)]
-
-
-def test_a_large_day_takes_batches_as_layers_until_there_are_too_many(
-    spark, tmp_path, feed, configure, monkeypatch
-):
-    configure(state.SMALL_SETTING, 0)
-    monkeypatch.setattr(state, "MAX_LAYERS", 2)
-    job = HourlyEnergy(spark, tmp_path)
-    for kwh, n_layers in ((1, 1), (2, 2), (3, 1)):
-        feed(job, reading(1, "10:15", "kwh_imp", kwh))
-        assert job.hours.table.partitions() == {"day=2023-06-01": n_layers}
-        assert rows_of(job.result(), "kwh") == [(kwh,)]
+    assert (len(before), len(before - set(job.hours.folders()))) == (8, 1)
+    assert rows_of(job.result().where("meter_id = 1"), "n_slots", "kwh") == [(1, 1), (2, 7)]
+    with pytest.raises(ValueError, match="number of buckets"):
+        HourlyEnergy(spark, tmp_path, n_buckets=2)
+
+
+def test_stored_tables_hold_one_current_row_per_key_after_every_batch(spark, tmp_path, inbox, feed):
+    wide = UpsertIntervals(spark, tmp_path / "wide", frame(spark, CODES, []))
+    hourly, matching = HourlyEnergy(spark, tmp_path / "h"), MatchChannels(spark, tmp_path / "m")
+
+    def stored_after(*readings: dict) -> tuple:
+        feed(wide, *(row | {"received_at": "10:35"} for row in readings))
+        hourly.catch_up(inbox.stream())
+        matching.catch_up(inbox.stream())
+        tables = {"kwh_imp": wide.intervals, "kwh": hourly.hours, "status": matching.matches}
+        return tuple([v for (v,) in rows_of(table.read(), name)] for name, table in tables.items())
+
+    first = reading(1, "10:15", "i_a"), reading(1, "10:30", "kwh_imp", 5)
+    assert stored_after(*first) == ([None], [5], [None, "missing"])
+    second = reading(1, "10:30", "i_a"), reading(1, "10:15", "kwh_imp", 9)
+    assert stored_after(*second) == ([5, 9], [14], ["in_time", "in_time"])
+
+
+@pytest.mark.parametrize("table", ["landed", "voltages"])
+def test_a_late_reading_makes_no_other_hour_be_read(spark, tmp_path, feed, table):
+    roster = frame(spark, schemas.ROSTER, [])
+    landing, monitor = LandReadings(spark, tmp_path), AreaVoltage(spark, tmp_path, roster)
+    job = landing if table == "landed" else monitor
+    feed(job, reading(1, "09:50", "v_a", 220), reading(1, "10:05", "v_a", 230))
+    # Deliberately corrupted for this test, so that reading it would fail.
+    (untouched,) = (tmp_path / table).glob("*/*/hour=9/*/*.parquet")
+    content = untouched.read_bytes()
+    untouched.write_bytes(bytes(len(content)))
+    feed(job, reading(1, "10:05", "v_a", 230), reading(1, "10:10", "v_a", 270))
+    untouched.write_bytes(content)
+    if table == "landed":
+        assert rows_of(job.result(), "qty") == [(220,), (230,), (270,)]
+    else:
+        assert ("unknown", at("09:45"), 3, 1, 220, 270, 240.0) in rows_of(job.result())
 
 
 def test_a_late_breach_joins_two_alarms_across_midnight(spark, tmp_path, feed):

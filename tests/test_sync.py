@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import csv
+import re
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,13 +10,18 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from meterflow import Schedule, schemas
+from meterflow.jobs import sync
 from meterflow.jobs.sync import run_sync
 from meterflow.operators import incremental
 from meterflow.plans import sync as plans
 from meterflow.sinks import csv_export
 from meterflow.sinks.file_target import FileTarget
+from meterflow.sinks.table import Table
+from meterflow.sources.channels import Source
+from meterflow.sources.files import FEEDS
 from tests.awkward import CODES
 from tests.builders import (
+    arrow_table,
     at,
     frame,
     meters_frame,
@@ -25,7 +32,7 @@ from tests.builders import (
     source_of,
     write_tables,
 )
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 NOON = Schedule(at("12:22:30"))
 
@@ -118,8 +125,94 @@ def test_a_meter_stops_at_its_first_unwritable_row_until_it_is_fixed(spark, targ
     assert rows_of(target.read_checkpoints()) == [(1, at("11:00")), (2, at("11:30"))]
     assert target.read_intervals().count() == 4
 
+    worse = [*faulty, reading(1, "11:30", "pf", -(10**11))]
+    run_sync(source_of(spark, worse), roster, target, NOON, target.quarantine)
+    run_sync(source_of(spark, sound), meters_frame(spark, 2), target, NOON, target.quarantine)
+    assert rows_of(target.quarantine.read(), "i_a", "status") == [(2, "bad"), (3, "bad")]
+
     run_sync(source_of(spark, sound), roster, target, NOON, target.quarantine)
     assert target.read_intervals().count() == 6
+    assert target.quarantine.read().isEmpty()
+
+
+def test_a_release_survives_a_stop_and_changes_nothing_the_second_time(spark, target, monkeypatch):
+    def source(*energy):
+        currents = series(1, "11:00", "i_a", [1, 2, 3, 4])
+        return source_of(spark, currents + series(1, "11:00", "kwh_imp", energy))
+
+    def stop(marks):
+        raise InterruptedError
+
+    run_sync(source(1, 10**11, 1, 1), meters_frame(spark, 1), target, NOON, target.quarantine)
+    revised = source(10**11, 5, 10**11, 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(target, "advance", stop)
+        sync.release_quarantine(revised, target, target.quarantine, NOON)
+    for _ in range(2):
+        sync.release_quarantine(revised, target, target.quarantine, NOON)
+        tables = target.intervals, target.checkpoints, target.quarantine
+        assert [table.version for table in tables] == [2, 2, 2]
+    assert rows_of(target.read_intervals(), "i_a", "kwh_imp") == [(1, 1), (2, 5)]
+    assert rows_of(target.quarantine.read(), "i_a", "status") == [(3, "bad"), (4, "held")]
+    assert rows_of(target.read_checkpoints()) == [(1, at("11:15"))]
+
+
+@pytest.fixture
+def scan_starts(monkeypatch) -> list:
+    """For each run, the earliest time that it pushes into the scan of the source."""
+    starts, due_intervals = [], Source.due_intervals
+
+    def watched(source, windows):
+        rows = due_intervals(source, windows)
+        pushed = re.findall(r"GreaterThanOrEqual\(ts,([^)]+)\)", physical_plan(rows))
+        starts.append(at(min(pushed)) if pushed else None)
+        return rows
+
+    monkeypatch.setattr(Source, "due_intervals", watched)
+    return starts
+
+
+def test_dead_and_stopped_meters_cause_no_rescan_until_they_come_back(spark, tmp_path, scan_starts):
+    folder, numbers = tmp_path / "source", count()
+    tables = write_tables(tmp_path / "tables", roster=[(n, n) for n in (1, 2, 3, 4)])
+    folder.mkdir()
+    for name in ("meter_points", "accounts", "devices", "roster", "checkpoints"):
+        (folder / f"{name}.parquet").symlink_to(f"{tables}/{name}.parquet")
+
+    def run(clock: str, *readings: dict):
+        for (feed, schema), is_energy in zip(FEEDS.items(), (True, False)):
+            rows = arrow_table(schema, (r for r in readings if (r["phase"] is None) == is_energy))
+            (folder / f"{feed}.parquet").mkdir(exist_ok=True)
+            pq.write_table(rows, folder / f"{feed}.parquet" / f"{next(numbers)}.parquet")
+        options = {"schedule": Schedule(at(clock)), "out_dir": tmp_path / "target"}
+        return rows_of(plans.isolate_failures(spark, folder, **options), "i_a", "status")
+
+    old = "2023-05-20 10:00"
+    level, dead = series(1, "12:00", "i_a", [10, 11]), reading(2, old, "kwh_imp", 7)
+    stopped = [reading(3, "2023-05-19 08:00", *own) for own in (("i_a", 30), ("pf", 10**11))]
+    assert run("12:22", *level, dead, *stopped) == [(10, "accepted"), (30, "bad")]
+    late = reading(1, old, "i_a"), reading(2, old, "kwh_exp"), reading(3, "12:15", "i_a", 31)
+    assert run("12:30", *late) == [(11, "accepted"), (30, "bad"), (31, "held")]
+    assert run("12:45", reading(2, f"{old}:30", "i_a", 20))[0] == (20, "accepted")
+
+    assert scan_starts == [at("2023-05-18 00:15"), at("12:00"), at(old)]
+    stored = FileTarget(spark, tmp_path / "target").read_intervals()
+    assert rows_of(stored, "i_a", "kwh_imp", "kwh_exp")[2:] == [(20, 7, 1)]
+
+
+def test_a_meter_far_behind_does_not_widen_the_level_run(spark, tmp_path, scan_starts):
+    readings = [reading(n, ts, "i_a") for n in (1, 2) for ts in ("2023-05-20 10:00", "11:00")]
+    tables = {"roster": [(n, n) for n in (1, 2, 3)], "checkpoints": [(1, "2023-05-31 23:45")]}
+    folder, out = write_tables(tmp_path / "source", readings, **tables), tmp_path / "target"
+    level = plans.sync_in_lanes(spark, folder, lane="level", out_dir=out)
+    assert rows_of(level, "meter_id", "lane", "last_ts") == [(1, "level", at("11:00"))]
+    for _ in range(2):
+        both = plans.sync_in_lanes(spark, folder, lane="behind", out_dir=out)
+        assert rows_of(both, "meter_id") == [(1,), (2,), (2,)]
+    assert scan_starts == [at("00:00"), at("2023-05-18 00:15"), at("12:00")]
+    reported = schemas.struct(schemas.METERS, lane=schemas.TEXT, n_rows=schemas.LONG)
+    report = Table(spark, out / "reports" / "behind" / "20230601T122230", reported)
+    assert rows_of(report.read()) == [(3, "behind", 0)]
 
 
 def test_a_missing_source_fails_the_run_and_writes_nothing(spark, tmp_path):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -72,6 +73,19 @@ def test_append_new_skips_stored_keys_but_returns_all_rows(table, rows):
     assert (quantities(table.read()), table.version) == ([1, 2, 8], version)
 
 
+def test_an_overlapping_append_writes_each_row_once(spark, table, rows):
+    table.append_new(rows((1, MAY, 7), (3, MAY, 8)))
+    everything = spark.read.option("recursiveFileLookup", True).parquet(table.path)
+    assert quantities(everything) == [1, 2, 7, 8]
+
+
+def test_the_newest_version_is_found_without_a_listing(spark, table, monkeypatch):
+    for version in range(2, 1001):
+        Path(table.path, "_versions", f"{version:010d}.json").write_text("[]")
+    monkeypatch.delattr(Folder, "glob")
+    assert table.version == Table(spark, table.path, table.schema).version == 1000
+
+
 def test_upsert_replaces_every_copy_of_a_key(table, rows):
     table.append(rows((1, MAY, 5), (4, MAY, 4)))
     table.upsert(rows((1, MAY, 9)))
@@ -102,6 +116,14 @@ def test_a_second_writer_of_a_version_fails(spark, tmp_path):
     assert folder.read_text("1.json") == "first"
 
 
+def test_of_writers_that_race_for_a_version_just_one_wins(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    with ThreadPoolExecutor(8) as pool:
+        tries = [pool.submit(folder.create_text, f"{n // 8}.json", str(n)) for n in range(240)]
+    winners = [str(n) for n, attempt in enumerate(tries) if not attempt.exception()]
+    assert winners == [folder.read_text(f"{version}.json") for version in range(30)]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark, rows):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
     for file in scratch.materialize(rows((1, MAY, 1))).inputFiles():
