@@ -177,7 +177,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that token ids stand for; none for null. An id beyond the vocabulary is an error."""
+    """The bytes that token ids stand for; none for null. An unknown id is an error."""
     return map_slices(ids, "binary", lambda: Codec(vocabulary).decode)
 
 
@@ -196,7 +196,7 @@ def edit(ids: Column, start: Column, end: Column, new: Column, vocabulary: Vocab
             yield pa.array([codec.edit(*row) for row in rows], pa.list_(pa.int32()))
 
     given = F.coalesce(ids, F.array().cast("array<int>"))
-    fields = {"ids": given, "start": start.cast("int"), "end": end.cast("int"), "new": or_empty(new)}
+    fields = {"ids": given, "start": start, "end": end, "new": or_empty(new)}
     return F.arrow_udf(apply, "array<int>")(F.struct(*(c.alias(n) for n, c in fields.items())))
 
 

@@ -133,7 +133,8 @@ def _sign_items(items: DataFrame, shingle_words: int, tunings: list[Tuning]) ->
     hashes = F.transform(shingles("item", shingle_words), lambda shingle: F.xxhash64(shingle))
     hashed = items.select("item_hash", F.array_distinct(hashes).alias("hashes")).distinct()
     partition = F.length(F.bin(F.size("hashes"))) - 1
-    settings = {name: F.lit(list(own))[partition] for name, own in zip(Tuning._fields, zip(*tunings))}
+    by_partition = zip(Tuning._fields, zip(*tunings))
+    settings = {name: F.lit(list(values))[partition] for name, values in by_partition}
     tuned = hashed.withColumns(settings).withColumn("seed", F.explode(_seeds(F.col("n_hashes"))))
     least = F.array_min(F.transform("hashes", lambda own: _rehash(own, F.col("seed"))))
     return tuned.select("item_hash", *settings, least.alias("minhash")).dropna()
@@ -153,7 +154,7 @@ def _sign_blocks(texts: DataFrame, shingle_words: int, n_hashes: int) -> DataFra
 
         return F.transform(indexes(F.size(own), BLOCK_SHINGLES), block)
 
-    hashed = texts.select("row_hash", let(shingles("text", shingle_words), in_blocks).alias("blocks"))
+    hashed = texts.withColumn("blocks", let(shingles("text", shingle_words), in_blocks))
     blocks = hashed.select("row_hash", F.inline_outer("blocks"))
     seeded = blocks.withColumn("number", F.explode(indexes(F.lit(n_hashes))))
     seeded = seeded.withColumn("seed", F.xxhash64("number"))

@@ -15,7 +15,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, limit: int
     Null labels, null ids and labels of unknown documents are ignored. Several labels of one
     document are averaged, and of several texts the least is taken.
     """
-    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.avg(label).alias("label"))
+    known = labels.groupBy("doc_id").agg(F.avg(label).alias("label")).dropna()
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     texts = docs.select("doc_id", or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")

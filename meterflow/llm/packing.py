@@ -24,7 +24,7 @@ def bits_for(n_values: int) -> int:
 
 
 def pack_bits(values: np.ndarray, bits: int) -> bytes:
-    """Value ``i`` in the bits from ``i * bits`` on, least significant first; ``bits`` is up to 32."""
+    """Value ``i`` in the bits from ``i * bits`` on, least significant first; up to 32 bits."""
     if len(values) and not 0 <= values.min() <= values.max() < 2**bits:
         raise ValueError(f"some values do not fit {bits} bits")
     digits = np.unpackbits(values.astype("<u4").view(np.uint8), bitorder="little")

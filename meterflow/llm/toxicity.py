@@ -213,7 +213,8 @@ def _weigh_copies(examples: DataFrame) -> DataFrame:
         "weight": 1 / sizes[group].reshape(-1, _N_SIGNATURES).max(axis=1),
         "fold": signatures[::_N_SIGNATURES] % _N_FOLDS,
     }
-    return examples.join(F.broadcast(examples.sparkSession.createDataFrame(pa.table(weights))), "doc_id")
+    weighed = examples.sparkSession.createDataFrame(pa.table(weights))
+    return examples.join(F.broadcast(weighed), "doc_id")
 
 
 def _learn_lexicons(

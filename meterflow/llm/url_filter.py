@@ -52,8 +52,8 @@ def judge_urls(
 
     best = F.array_max(F.filter(keys, lambda own: listed.contains(own["key"])))
     rule = F.col("rule")
-    verdict = F.when(rule.isNull(), default).when(blocked.contains(rule), "block").otherwise("allow")
-    return parsed.withColumn("rule", best["key"]).withColumn("verdict", verdict)
+    verdict = F.when(rule.isNull(), default).when(blocked.contains(rule), "block")
+    return parsed.withColumn("rule", best["key"]).withColumn("verdict", verdict.otherwise("allow"))
 
 
 def _lower(host: Column) -> Column:
@@ -65,7 +65,9 @@ def _keys(rules: DataFrame) -> Column:
     by precedence."""
     shapes = rules.selectExpr("collect_set(size(split(host, '[.]')))", "collect_set(length(path))")
     label_counts, path_lengths = (F.lit(sorted(own)).cast("array<int>") for own in shapes.first())
-    hosts = F.transform(label_counts, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    hosts = F.transform(
+        label_counts, lambda n: F.call_function("substring_index", "host", F.lit("."), -n)
+    )
     paths = F.transform(path_lengths, lambda n: F.left("path", n))
 
     def key(host: Column, path: Column) -> Column:
