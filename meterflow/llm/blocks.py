@@ -1,14 +1,8 @@
-"""Text in blocks of bounded size, and a distributed sort of keys that the blocks compute.
-
-A row for every byte of a corpus would be twenty times its size. Instead a task sorts the keys of a
-block, keeps one of each, and cuts them into packed runs at common splitters. Spark gathers the runs
-of each key range, a task merges them, and Spark takes an answer for each key back to its block. A
-key thus costs a few bytes, once for each block that has it, however frequent it is.
-"""
+"""Text in blocks of bounded size, and the stored steps of a job that works on them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from typing import NamedTuple
 
@@ -16,10 +10,8 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterflow.llm.batches import flat_bytes, lengths_of, offsets_of, reuse_memory, slices
-from meterflow.llm.packing import DELTAS, pack_deltas, unpack_deltas
 from meterflow.sinks.filesystem import Folder
 from meterflow.sinks.scratch import scratch_folder
 
@@ -87,20 +79,13 @@ class Staged:
             for key, value in _STEP_SETTINGS.items():
                 restore.callback(spark.conf.set, key, spark.conf.get(key))
                 spark.conf.set(key, value)
-            rows.write.parquet(self._folder.path)
+            rows.write.option("parquet.enable.dictionary", False).parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
     def drop(self) -> None:
         self._folder.remove()
 
 
-class Request(NamedTuple):
-    """A block's distinct keys in ascending order, as columns, and where each later range starts."""
-
-    columns: Sequence[np.ndarray]
-    cuts: np.ndarray
-
-
 def gather(
     stretches: DataFrame,
     block_bytes: int,
@@ -123,67 +108,6 @@ def gather(
     return stretches.selectExpr(*columns).mapInArrow(pack, schema)
 
 
-def sort_keys(
-    blocks: Staged,
-    ask: Callable[[pa.RecordBatch], Request],
-    merge: Callable[..., np.ndarray],
-    update: Callable[[pa.Table, np.ndarray], pa.RecordBatch],
-    schema: str,
-    running: bool = False,
-) -> Staged:
-    """Replace each block by ``update(block, answers)``, with an answer for each key that it asks.
-
-    ``merge`` gets the columns of all the runs in a key range, and answers each of their rows. If
-    ``running``, answers are ranks in their upper bits, and each range goes on from the one before.
-    """
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reuse_memory()
-        for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
-            columns, cuts = ask(row)
-            bounds = np.concatenate([[0], cuts, [len(columns[0])]])
-            key_ranges = np.flatnonzero(np.diff(bounds))
-            packed = pa.concat_arrays([pack_deltas(own, np.unique(bounds)) for own in columns])
-            by_range = packed.take(np.arange(len(packed)).reshape(len(columns), -1).T.ravel())
-            runs = pa.ListArray.from_arrays(np.arange(len(key_ranges) + 1) * len(columns), by_range)
-            numbers = pa.repeat(row["block"][0], len(key_ranges))
-            yield pa.record_batch({"block": numbers, "key_range": key_ranges, "run": runs})
-
-    def answer(runs: pa.Table) -> pa.Table:
-        reuse_memory()
-        packed = runs["run"].combine_chunks().flatten()
-        n_columns = len(packed) // len(runs)
-        columns, offsets = zip(*(unpack_deltas(packed[i::n_columns]) for i in range(n_columns)))
-        answers = merge(*columns)
-        replies = runs.drop_columns("run").append_column("answers", pack_deltas(answers, offsets[0]))
-        return replies.append_column("top", pa.repeat((int(answers.max()) | 1) + 1, len(runs)))
-
-    runs = blocks.rows.mapInArrow(send, f"block bigint, key_range bigint, run array<{DELTAS}>")
-    replied = f"block bigint, key_range bigint, answers {DELTAS}, top bigint"
-    replies = Staged(runs.groupBy("key_range").applyInArrow(answer, replied))
-    bases = _range_bases(replies.rows) if running else None
-
-    def receive(block: pa.Table, own: pa.Table) -> pa.Table:
-        reuse_memory()
-        own = own.sort_by("key_range")
-        answers, offsets = unpack_deltas(own["answers"].combine_chunks())
-        if running:
-            answers += np.repeat(bases[own["key_range"].to_numpy()], np.diff(offsets))
-        return pa.table(update(block, answers))
-
-    waiting = blocks.rows.select(*Block._fields)
-    paired = waiting.groupBy("block").cogroup(replies.rows.groupBy("block"))
-    updated = Staged(paired.applyInArrow(receive, schema))
-    blocks.drop()
-    replies.drop()
-    return updated
-
-
-def _range_bases(replies: DataFrame) -> np.ndarray:
-    key_ranges, tops = replies.groupBy("key_range").max("top").toArrow().columns
-    return offsets_of(np.bincount(key_ranges.to_numpy(), tops.to_numpy()).astype(np.int64))
-
-
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])

@@ -20,20 +20,19 @@ from meterflow.llm.batches import binary_array, offsets_of, ranges
 from meterflow.llm.blocks import (
     MAX_STRETCH_BYTES,
     Block,
-    Request,
     Staged,
     gather,
     in_several_documents,
     may_be_shared,
     run_starts,
-    sort_keys,
 )
 from meterflow.llm.columns import indexes, text_hash, utf8
+from meterflow.llm.key_sort import Request, sort_keys
 from meterflow.llm.packing import words_at_each_byte
 
 _KMER_SHARE = 0.64
 _KEY_BITS = 48
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIER = 0x9E3779B97F4A7C15
 _TILE = 2**14
 
 # One minimizer in this many starts a new stretch, at the same place in every copy of a text.
@@ -67,7 +66,7 @@ def candidate_stretches(docs: DataFrame, window: int, block_bytes: int) -> Stage
         keys = runs.key[order[starts]]
         in_several = in_several_documents(block.locate(runs.start)["doc_id"][order], starts)
         splitters = np.arange(1, n_ranges) * (2**_KEY_BITS // n_ranges)
-        return Request([keys, in_several], np.searchsorted(keys, splitters))
+        return Request.cut([keys, in_several], np.searchsorted(keys, splitters))
 
     def merge(keys: np.ndarray, in_several: np.ndarray) -> np.ndarray:
         return may_be_shared(np.unique(keys, return_inverse=True)[1], in_several)
@@ -87,7 +86,7 @@ def candidate_stretches(docs: DataFrame, window: int, block_bytes: int) -> Stage
         return pa.record_batch(block.locate(start[firsts]) | found)
 
     schema = "doc_id bigint, text_hash bigint, start bigint, data binary, family bigint"
-    return sort_keys(corpus, ask, merge, cut_out, schema)
+    return sort_keys(corpus, n_ranges, ask, merge, cut_out, schema)
 
 
 def _stretches(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
@@ -113,8 +112,8 @@ def _kmer_bytes(window: int) -> int:
 def _minimizer_runs(block: Block, window: int) -> _Runs:
     words = words_at_each_byte(block.content)
     # Tiles keep the many passes within the processor's cache.
-    tiles = range(0, len(words) - window + 1, _TILE)
-    least = np.concatenate([_minimizers(words[at : at + _TILE + window - 1], window) for at in tiles])
+    tiles = (words[at : at + _TILE + window - 1] for at in range(0, len(words) - window + 1, _TILE))
+    least = np.concatenate([_minimizers(tile, window) for tile in tiles])
 
     offsets = block.offsets()[:-1]
     limits = offsets + block.lengths - window + 1
@@ -123,24 +122,22 @@ def _minimizer_runs(block: Block, window: int) -> _Runs:
     bounds = np.flatnonzero(begins)
     start, stop = bounds[:-1], bounds[1:]
     inside = start < limits[np.searchsorted(offsets, start, "right") - 1]
-    keys = least[start[inside]].view(np.int64) & (2**_KEY_BITS - 1)
+    hashes = least[start[inside]]
+    keys = (hashes ^ hashes >> 32).view(np.int64) & (2**_KEY_BITS - 1)
     return _Runs(start[inside], stop[inside], keys)
 
 
 def _minimizers(words: np.ndarray, window: int) -> np.ndarray:
     """The minimizer of each whole window, given the word that starts at each byte."""
-
-    def scramble(values: np.ndarray) -> np.ndarray:
-        values = values * _MULTIPLIER
-        return values ^ values >> 32
-
     k = _kmer_bytes(window)
     length = min(8, k)
-    hashes = scramble(words << 64 - 8 * length)
+    hashes = words << 64 - 8 * length
     while length < k:
         step = min(length, k - length)
-        hashes, length = scramble(hashes[:-step] * _MULTIPLIER + hashes[step:]), length + step
+        longer = hashes[:-step] * np.uint64(pow(_MULTIPLIER, step, 2**64))
+        hashes, length = np.add(longer, hashes[step:], out=longer), length + step
+    hashes *= np.uint64(_MULTIPLIER)
     while length < window:
         step = min(length - k + 1, window - length)
         hashes, length = np.minimum(hashes[:-step], hashes[step:]), length + step
-    return hashes
+    return hashes[: len(words) - window + 1]

@@ -9,7 +9,6 @@ interval of the suffix array, and all but those of the interval's first document
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,22 +24,22 @@ from meterflow.llm.blocks import (
     MAX_STRETCH_BYTES,
     POSITION_BITS,
     Block,
-    Request,
     Staged,
     gather,
     in_several_documents,
     may_be_shared,
     run_starts,
-    sort_keys,
 )
 from meterflow.llm.columns import let, text_hash, utf8
+from meterflow.llm.key_sort import Request, sort_keys
 from meterflow.llm.packing import DELTAS, pack_deltas, unpack_deltas, words_at_each_byte
 from meterflow.llm.repeat_candidates import candidate_stretches
 
 MIN_LENGTH = 50
 
 _FIRST_BYTES = 7
-_SAMPLES_PER_RANGE = 16
+_BLOCKS_PER_RANGE = 3
+_SAMPLES_PER_RANGE = 48
 _POSITION_MASK = 2**POSITION_BITS - 1
 
 _SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
@@ -50,7 +49,7 @@ _RANKED = f"{_SAMPLED}, ranks {DELTAS}"
 
 
 class _Pass(NamedTuple):
-    """The offset at which ranks are paired. In the first pass they are ``raw_bytes`` of the text."""
+    """The offset at which ranks are paired. At first they are ``raw_bytes`` of the text."""
 
     offset: int
     raw_bytes: int = 0
@@ -79,15 +78,16 @@ class _Pairs(NamedTuple):
             places = np.frombuffer(block.content, np.int32)
             if "ranks" in row.column_names:
                 ranks, _ = unpack_deltas(row["ranks"])
-        live = _live(places, step.offset)
-        in_order = places[live].astype(np.int64, copy=False)
-        for lower_bits in (places[step.offset :][live], live):
-            in_order <<= POSITION_BITS
-            in_order |= lower_bits
-        in_order.sort()
-        starts = run_starts(in_order >> POSITION_BITS)
-        keys = in_order[starts] >> POSITION_BITS
-        return cls(block, ranks, in_order & _POSITION_MASK, starts, keys)
+        first, second = places[: len(places) - step.offset], places[step.offset :]
+        entries = first.astype(np.int64)
+        for lower_bits in (second, np.arange(len(entries), dtype=np.int32)):
+            entries <<= POSITION_BITS
+            entries |= lower_bits
+        entries = entries[(first > 0) & (second > 0)]
+        entries.sort()
+        pairs = entries >> POSITION_BITS
+        starts = run_starts(pairs)
+        return cls(block, ranks, entries & _POSITION_MASK, starts, pairs[starts])
 
     def doc_ids(self) -> np.ndarray:
         return np.repeat(self.block.doc_ids, self.block.lengths + 1)[self.positions]
@@ -101,7 +101,7 @@ class _Pairs(NamedTuple):
         has_first = self.ranks[first % len(self.ranks)] == splitters[0]
         cuts = np.searchsorted(self.keys, first << POSITION_BITS | second * has_first)
         halves = self.keys >> POSITION_BITS, self.keys & _POSITION_MASK
-        return Request([*(self.ranks[half] for half in halves), tags], cuts)
+        return Request.cut([*(self.ranks[half] for half in halves), tags], cuts)
 
 
 def repeated_spans(
@@ -115,7 +115,7 @@ def repeated_spans(
     if not (0 < min_length < MAX_STRETCH_BYTES and 0 < block_bytes <= BLOCK_BYTES):
         raise ValueError("min_length or block_bytes is out of range")
     passes = _plan_passes(min_length)
-    stride = max(1, block_bytes // _SAMPLES_PER_RANGE)
+    stride = max(1, _BLOCKS_PER_RANGE * block_bytes // _SAMPLES_PER_RANGE)
 
     def prepare(whole: Block) -> pa.RecordBatch:
         block, copies = _without_copies(whole)
@@ -194,8 +194,9 @@ def _without_copies(block: Block) -> tuple[Block, pa.ListScalar]:
 
 def _rerank(ranked: Staged, step: _Pass, next_offset: int, stride: int) -> Staged:
     """One pass: rank the pairs, and drop the suffixes that have become unique."""
+    splitters = _splitters(ranked.rows)
 
-    def ask(splitters: np.ndarray, row: pa.RecordBatch) -> Request:
+    def ask(row: pa.RecordBatch) -> Request:
         pairs = _Pairs.read(row, step)
         return pairs.request(splitters, in_several_documents(pairs.doc_ids(), pairs.starts))
 
@@ -212,14 +213,14 @@ def _rerank(ranked: Staged, step: _Pass, next_offset: int, stride: int) -> Stage
         packed = pack_deltas(ranks, np.array([0, len(ranks)]))
         return pairs.block._replace(content=places.tobytes()).row(**sample, ranks=packed[0])
 
-    asking = partial(ask, _splitters(ranked.rows))
-    return sort_keys(ranked, asking, merge, update, _RANKED, running=True)
+    return sort_keys(ranked, splitters.shape[1] + 1, ask, merge, update, _RANKED, running=True)
 
 
 def _find_repeats(ranked: Staged, step: _Pass, min_length: int) -> Staged:
     """The last pass: rank the pairs, and report those that start in an earlier document too."""
+    splitters = _splitters(ranked.rows)
 
-    def ask(splitters: np.ndarray, row: pa.RecordBatch) -> Request:
+    def ask(row: pa.RecordBatch) -> Request:
         pairs = _Pairs.read(row, step)
         return pairs.request(splitters, np.minimum.reduceat(pairs.doc_ids(), pairs.starts))
 
@@ -236,17 +237,13 @@ def _find_repeats(ranked: Staged, step: _Pass, min_length: int) -> Staged:
         spans = pairs.block.locate(first)
         return pa.record_batch(spans | {"end": spans["start"] + beyond - first + min_length - 1})
 
-    return sort_keys(ranked, partial(ask, _splitters(ranked.rows)), merge, report, _SPANS)
-
-
-def _live(places: np.ndarray, offset: int) -> np.ndarray:
-    """The positions that have a rank, as has the position ``offset`` further on."""
-    return np.flatnonzero((places[: len(places) - offset] > 0) & (places[offset:] > 0))
+    return sort_keys(ranked, splitters.shape[1] + 1, ask, merge, report, _SPANS)
 
 
 def _sample(places: np.ndarray, offset: int, stride: int) -> dict[str, np.ndarray]:
     """Every ``stride``-th of the pairs that a pass with this offset will sort."""
-    sampled = _live(places, offset)[stride // 2 :: stride]
+    live = np.flatnonzero((places[: len(places) - offset] > 0) & (places[offset:] > 0))
+    sampled = live[len(live) % stride // 2 :: stride]
     return {"firsts": places[sampled], "seconds": places[sampled + offset]}
 
 
@@ -258,7 +255,7 @@ def _has_earlier(classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 
 
 def _splitters(ranked: DataFrame) -> np.ndarray:
-    """The first and second ranks of pairs that cut all pairs into ranges of about a block's size."""
+    """The first and second ranks of pairs that cut all into ranges of a few blocks' size."""
     sample = ranked.select(F.inline(F.arrays_zip("firsts", "seconds"))).orderBy("firsts", "seconds")
     chosen = sample.where(F.monotonically_increasing_id() % _SAMPLES_PER_RANGE == 0).toArrow()
     return np.unique([column.to_numpy() for column in chosen.columns], axis=1)
@@ -278,9 +275,9 @@ def _rank_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _merged(runs: Column) -> Column:
     """Join the runs that overlap or touch. Their starts and their ends both ascend."""
-    last = F.size(runs) - 1
+    top = F.size(runs) - 1
     opening = F.filter(runs, lambda run, i: (i == 0) | (run["start"] > F.get(runs, i - 1)["end"]))
-    closing = F.filter(runs, lambda run, i: (i == last) | (run["end"] < F.get(runs, i + 1)["start"]))
+    closing = F.filter(runs, lambda run, i: (i == top) | (run["end"] < F.get(runs, i + 1)["start"]))
     return F.zip_with(
         opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end"))
     )
