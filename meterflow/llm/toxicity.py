@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,9 @@ from meterflow.sinks.scratch import materialize
 STEM_LENGTHS = range(3, 9)
 _END = "$"
 
+# Smaller odds mostly come from the classes' mix of languages and topics.
+_MIN_LOG_ODDS = 2.5
+
 _N_FOLDS = 5
 _N_SIGNATURES = 3
 _SLICE_WORDS = 2**18
@@ -79,7 +83,7 @@ class Lexicon(NamedTuple):
 
     terms: pa.Array
     log_odds: np.ndarray
-    penalty: float = 0.05
+    penalty: float = 0.02
     burst: int = 64
 
     def segments(self, texts: pa.ListArray) -> Iterator[list[Segment]]:
@@ -134,20 +138,31 @@ class ExtremeValueLaw(NamedTuple):
         return best
 
 
+class Curve(NamedTuple):
+    """From surprise to the chance of toxicity. The ``floor`` is for what no known word shows."""
+
+    floor: float
+    midpoint: float
+    slope: float
+
+    def chance(self, surprise: np.ndarray | float) -> np.ndarray | float:
+        rise = (1 + np.tanh(self.slope * (np.log1p(surprise) - self.midpoint))) / 2
+        return self.floor + (1 - self.floor) * rise
+
+
 class ToxicityModel(NamedTuple):
     """A lexicon, the law of its segments in clean text, and a curve from surprise to a chance."""
 
     lexicon: Lexicon
     law: ExtremeValueLaw
-    intercept: float
-    slope: float
+    curve: Curve
 
     def judge(self, texts: pa.ListArray, max_e_value: float) -> pa.Array:
         """The score and the significant passages of each list of words."""
         verdicts = []
         for n_words, found in zip(lengths_of(texts).tolist(), self.lexicon.segments(texts)):
             surprise = self.law.surprise((segment.score for segment in found), n_words)
-            score = _logistic(self.intercept + self.slope * math.log1p(surprise))
+            score = self.curve.chance(surprise)
             rated = [(*segment, self.law.e_value(segment.score, n_words)) for segment in found]
             verdicts.append((score, [passage for passage in rated if passage[-1] <= max_e_value]))
         return pa.array(verdicts, _VERDICT)
@@ -171,8 +186,8 @@ def fit_toxicity(
     *,
     max_examples: int = 50_000,
     max_terms: int = 50_000,
-    prior: float = 4.0,
-    min_evidence: float = 9.0,
+    prior: float = 2.0,
+    min_evidence: float = 7.0,
 ) -> ToxicityModel:
     """Learn from ``labels.toxic`` of at most ``max_examples`` documents.
 
@@ -193,7 +208,7 @@ def fit_toxicity(
     law = ExtremeValueLaw(n_segments / (1 + clean @ n_words), n_segments / total_score)
 
     surprise = np.array([law.surprise(*example) for example in zip(scores, n_words)])
-    return ToxicityModel(lexicon, law, *_fit_curve(np.log1p(surprise), label, weight))
+    return ToxicityModel(lexicon, law, _fit_curve(surprise, label, weight))
 
 
 def _weigh_copies(examples: DataFrame) -> DataFrame:
@@ -246,8 +261,7 @@ def _learn_lexicons(
             F.when(count > 0, count * F.log(count / (toxic + clean) / expected)).otherwise(0)
             for count, expected in ((toxic, share), (clean, 1 - share))
         )
-        # Smaller odds come from the classes' mix of languages and topics.
-        telling = (log_odds > 1) & (evidence >= min_evidence)
+        telling = (log_odds > _MIN_LOG_ODDS) & (evidence >= min_evidence)
         return F.when(telling, evidence), F.when(telling, F.round(log_odds, 6)).otherwise(0)
 
     evidence, log_odds = zip(*map(rate, variants))
@@ -281,18 +295,15 @@ def _scan_held_out(examples: DataFrame, without_fold: list[Lexicon]) -> pa.Table
     return split.mapInArrow(scan, schema).toArrow().sort_by("doc_id")
 
 
-def _fit_curve(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Logistic regression by damped Newton steps, drawn slightly towards a cautious curve."""
-    cautious, pull = np.array([-4.0, 2.0]), 0.1
-    design, curve = np.column_stack([np.ones(len(x)), x]), cautious
-    for _ in range(200):
-        chance = _logistic(design @ curve)
-        gradient = design.T @ (weight * (chance - label)) + pull * (curve - cautious)
-        curvature = design.T * (weight * chance * (1 - chance)) @ design + pull * np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
-        curve = curve - step / (1 + np.linalg.norm(step))
-    return float(curve[0]), float(curve[1])
+def _fit_curve(surprise: np.ndarray, label: np.ndarray, weight: np.ndarray) -> Curve:
+    """The likeliest curve of a grid, given also an imagined clean example and a toxic one."""
+    levels, level = np.unique(np.log1p(np.append(surprise, [2, 20])).round(2), return_inverse=True)
+    toxic = np.bincount(level, np.append(weight * label, [0, 1]))
+    clean = np.bincount(level, np.append(weight * (1 - label), [1, 0]))
 
+    def likelihood(curve: Curve) -> float:
+        chance = curve.chance(np.expm1(levels)).clip(max=1 - 1e-4)
+        return toxic @ np.log(chance) + clean @ np.log1p(-chance)
 
-def _logistic(logit: np.ndarray | float) -> np.ndarray | float:
-    return (1 + np.tanh(logit / 2)) / 2
+    floors, midpoints = np.geomspace(1e-4, 0.2, 8).tolist(), np.arange(0.2, 6, 0.05).tolist()
+    return max(map(Curve._make, product(floors, midpoints, (1, 1.5, 2, 3, 4))), key=likelihood)
