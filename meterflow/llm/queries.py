@@ -7,14 +7,11 @@ The classifiers learn from part of the labels and mark the rest as held out, for
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import bpe
-from meterflow.llm.batches import map_slices
 from meterflow.llm.decontamination import find_leaks
 from meterflow.llm.quality import MIN_SCORE, QualityModel, fit_quality, score_quality
 from meterflow.llm.secret_scan import PATTERN_KINDS, scan_secrets
@@ -67,20 +64,11 @@ def packed_tokens(
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Store all documents as packed token ids, and tell where each is and what is read back."""
-
-    def checksums(documents: pa.Array) -> pa.Array:
-        arrays = (ids.values.to_numpy().astype("<u4") for ids in documents)
-        return pa.array(map(zlib.crc32, arrays), pa.int64())
-
     docs = read_table(spark, data_dir, "documents")
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     store = write_tokens(docs, out_dir or scratch_folder(spark), tokenizer, END_ID, by_word=True)
-    return store.documents().select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        map_slices(F.col("ids"), "bigint", lambda: checksums).alias("ids_crc32"),
-    )
+    digests = "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    return store.documents(raw=True).selectExpr("doc_id", "start", *digests)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ A store is a folder with ``manifest.json`` and Parquet files of *blocks*::
     packed          id i in the bits from i * bits on, least significant first
 
 The manifest gives ``bits`` and the number of ids before each shard, and is written last. An id is
-thus found by its position alone: Parquet's statistics skip to the block, and arithmetic to the byte.
+thus found by its position: Parquet's statistics skip to the block, and arithmetic to the byte.
 """
 
 from __future__ import annotations
@@ -25,74 +25,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterflow.llm.batches import lengths_of, list_array, offsets_of, slices
+from meterflow.llm.batches import (
+    binary_array,
+    lengths_of,
+    list_array,
+    offsets_of,
+    reuse_memory,
+    slices,
+)
 from meterflow.llm.columns import or_empty, text_hash
+from meterflow.llm.encoders import TextEncoder, WordEncoder
 from meterflow.llm.packing import bits_for, pack_bits, unpack_bits
 from meterflow.sinks.filesystem import Folder
 
 MANIFEST = "manifest.json"
 BLOCK_IDS = 2**15
+SHARD_BYTES = 2**27
 
 _BLOCKS = (
     "shard int, offset bigint, n_ids bigint, first_doc bigint, last_doc bigint, "
     "doc_ids array<bigint>, lengths array<bigint>, packed binary"
 )
 _SLICE_BYTES = 2**22
-_CACHED_WORDS = 2**20
-_WORDS_PER_CALL = 256
-
-
-class TextEncoder:
-    """A tokenizer of the tokenizers library, applied to whole texts."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts, and the offsets between texts."""
-        encoded = [self._ids(text) for text in texts.to_pylist()]
-        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoded.ids, np.int32)
-
-
-class WordEncoder(TextEncoder):
-    """The same for a tokenizer that drops white space, which is asked once for each new word."""
-
-    def __init__(self, definition: str) -> None:
-        super().__init__(definition)
-        self._tokenizer.add_special_tokens(["\n"])
-        self._separator = self._tokenizer.token_to_id("\n")
-        self._forget()
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > _CACHED_WORDS:
-            self._forget()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        # Codes go by first appearance, so known words keep theirs.
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        self._words = coded.dictionary
-        self._learn(self._words[n_known:].to_pylist())
-        by_word = self._word_ids.take(coded.indices[n_known:])
-        offsets = offsets_of(lengths_of(by_word))[offsets_of(lengths_of(split))]
-        return by_word.flatten().to_numpy(), offsets
-
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def _learn(self, words: list[str]) -> None:
-        if not words:
-            return
-        groups = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.concatenate([self._ids("\n".join([*group, ""])) for group in groups])
-        ends = np.flatnonzero(ids == self._separator)
-        learned = list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-        self._word_ids = pa.concat_arrays([self._word_ids, learned])
+
+# A reader holds a whole row group, and skips only whole ones.
+_FILE_OPTIONS = {"parquet.block.size": 2**23, "parquet.enable.dictionary": False}
 
 
 class TokenStore:
@@ -106,19 +63,27 @@ class TokenStore:
         self._shard_starts = np.array(manifest["shard_starts"])
         self.blocks = spark.read.schema(_BLOCKS).parquet(f"{root.path}/{manifest['blocks']}")
 
-    def documents(self, doc_ids: Collection[int] | None = None) -> DataFrame:
-        """``doc_id``, ``start`` (the ids before it) and ``ids`` of all documents, or of some."""
+    def documents(self, doc_ids: Collection[int] | None = None, raw: bool = False) -> DataFrame:
+        """``doc_id``, ``start`` (the ids before it) and ``ids`` of all documents, or of some.
+
+        If ``raw``, the ids come as the bytes of little-endian 32-bit integers, not as an array.
+        """
         bits, shard_starts = self.bits, self._shard_starts
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_memory()
             for block in _rows(batches):
                 offsets = offsets_of(block["lengths"])
-                ids = unpack_bits(block["packed"], bits, 0, block["n_ids"]).astype(np.int32)
-                starts = shard_starts[block["shard"]] + block["offset"] + offsets[:-1]
-                columns = [pa.array(block["doc_ids"], pa.int64()), starts, list_array(ids, offsets)]
-                yield pa.record_batch(columns, ["doc_id", "start", "ids"])
-
-        schema = "doc_id bigint, start bigint, ids array<int>"
+                ids = unpack_bits(block["packed"], bits, 0, block["n_ids"]).astype("<i4")
+                yield pa.record_batch(
+                    {
+                        "doc_id": pa.array(block["doc_ids"], pa.int64()),
+                        "start": shard_starts[block["shard"]] + block["offset"] + offsets[:-1],
+                        "ids": binary_array(ids, 4 * offsets) if raw else list_array(ids, offsets),
+                    }
+                )
+
+        schema = f"doc_id bigint, start bigint, ids {'binary' if raw else 'array<int>'}"
         if doc_ids is None:
             return self.blocks.mapInArrow(unpack, schema)
         low, high = min(doc_ids, default=0), max(doc_ids, default=0)
@@ -127,7 +92,7 @@ class TokenStore:
         return blocks.mapInArrow(unpack, schema).where(F.col("doc_id").isin(*doc_ids))
 
     def between(self, start: int, stop: int) -> DataFrame:
-        """The ids at positions from ``start`` up to ``stop``, as ``start`` and ``ids`` per block."""
+        """The ids from position ``start`` up to ``stop``, as ``start`` and ``ids`` per block."""
         bits, shard_starts = self.bits, self._shard_starts
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,10 +120,13 @@ def write_tokens(
     *,
     by_word: bool = False,
     block_ids: int = BLOCK_IDS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> TokenStore:
     """Encode every row, add ``end_id`` to each, and store the ids in ascending ``doc_id`` order.
 
-    ``by_word`` is several times faster, and gives the same ids if the tokenizer drops white space.
+    ``by_word`` gives the same ids several times faster, for tokenizers that suit ``WordEncoder``.
+    A shard holds about ``shard_bytes`` of text, or less if that would leave cores idle.
+
     A null or empty text has just the end id. Null ids come first, and rows that share an id are all
     stored. A failed write can be repeated, but a finished store is never replaced.
     """
@@ -169,6 +137,7 @@ def write_tokens(
     bits = bits_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_memory()
         encode, n_before = (WordEncoder if by_word else TextEncoder)(definition), 0
         for batch in batches:
             for rows in slices(lengths_of(batch["text"]), _SLICE_BYTES):
@@ -176,13 +145,17 @@ def write_tokens(
                 ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 yield _blocks(batch[rows], ids, lengths, n_before, bits, block_ids)
                 n_before += len(ids)
+        del encode
+        pa.default_memory_pool().release_unused()
 
     order = ["doc_id", "text_hash"]
     texts = docs.select("doc_id", or_empty().alias("text"), text_hash().alias("text_hash"))
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    n_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_shards = max(1 + n_bytes // shard_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    in_order = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
     shards = in_order.select(F.spark_partition_id().alias("shard"), "doc_id", "text")
     folder = root.new_subfolder("blocks-")
-    shards.mapInArrow(pack_shard, _BLOCKS).write.parquet(folder.path)
+    shards.mapInArrow(pack_shard, _BLOCKS).write.options(**_FILE_OPTIONS).parquet(folder.path)
 
     written = docs.sparkSession.read.schema(_BLOCKS).parquet(folder.path)
     sizes = dict(written.groupBy("shard").sum("n_ids").collect())
