@@ -9,6 +9,7 @@ the members, and only with the logarithm of the universe.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -83,6 +84,29 @@ def build_cascade(
     return Cascade(levels)
 
 
+def might_contain(hashes: DataFrame, value: Column) -> Column:
+    """True for every value in the single column of ``hashes``, and for few other 64-bit hashes.
+
+    This one filter sets four bits of one word for each. It takes two bytes a hash, or the broadcast
+    limit if that is less, which only lets more values pass.
+    """
+    n_words = max(1, min(hashes.count() // 4, broadcast_bytes(hashes) // 8))
+
+    def place_and_mask(own: Column) -> tuple[Column, Column]:
+        one = F.lit(1).cast("bigint")
+        bits = (F.shiftright(own, 6 * n).bitwiseAND(63).cast("int") for n in range(4))
+        masks = (F.call_function("shiftleft", one, bit) for bit in bits)
+        mask = reduce(lambda some, more: some.bitwiseOR(more), masks)
+        return F.pmod(F.shiftright(own, 24), F.lit(n_words)).cast("int"), mask
+
+    blank = hashes.sparkSession.range(n_words).selectExpr("int(id) AS place", "0L AS word")
+    marks = blank.union(hashes.select(*place_and_mask(hashes[0])))
+    filled = marks.groupBy("place").agg(F.bit_or("word").alias("word"))
+    words = materialize(filled.selectExpr("sort_array(collect_list(struct(*))).word AS words"))
+    place, mask = place_and_mask(value)
+    return F.get(words.scalar(), place).bitwiseAND(mask) == mask
+
+
 def _fill(level: Level, keys: DataFrame) -> Level:
     numbered = keys.select("key", F.explode(level.hashes()).alias("number"))
     bits = numbered.select(level.bit(F.col("key"), F.col("number")).alias("bit"))

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.bloom import might_contain
 from meterflow.llm.columns import indexes, let, or_empty, shingles, text_hash
 from meterflow.operators.skew import fits_broadcast, lookup_join
 from meterflow.sinks.scratch import materialize
@@ -79,6 +80,9 @@ def find_leaks(
 
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", or_empty()).alias("row_hash"))
     signatures = _sign_blocks(texts, shingle_words, n_hashes)
+    if not fits_broadcast(index):
+        # The join will shuffle, so spare it the blocks' many values that no item has.
+        signatures = signatures.where(might_contain(index.select("minhash"), F.col("minhash")))
     hits = lookup_join(signatures, index.drop("n_hashes"), "inner", ["minhash"])
     counted = hits.distinct().groupBy("row_hash", "item_hash", "min_hits").count()
     # A document's candidates are at most the benchmark's items.
@@ -102,8 +106,8 @@ def find_leaks(
             "doc_id",
             "text_hash",
             "item_id",
-            F.size(wanted).alias("n_shingles"),
-            F.size(F.array_intersect("shingles", wanted)).alias("n_shared"),
+            F.size(wanted).cast("bigint").alias("n_shingles"),
+            F.size(F.array_intersect("shingles", wanted)).cast("bigint").alias("n_shared"),
         )
     )
     rated = measured.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
