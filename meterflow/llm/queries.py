@@ -7,6 +7,7 @@ The classifiers learn from part of the labels and mark the rest as held out, for
 from __future__ import annotations
 
 import os
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(docs, items).drop("text_hash")
 
 
+def _shingles_sql(table: str, key: str) -> str:
+    return rf"""(
+        SELECT DISTINCT {key}, unnest([array_to_string(words[i:i + 4], ' ')
+                                       FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM {table})
+        WHERE len(words) > 0)"""
+
+
+BENCHMARK_LEAKS_SQL = f"""
+    SELECT doc_id, item_id, n_shingles, count(*) AS n_shared, count(*) / n_shingles AS containment
+    FROM (SELECT *, count(*) OVER (PARTITION BY item_id) AS n_shingles
+          FROM {_shingles_sql("benchmark", "item_id")})
+    JOIN {_shingles_sql("documents", "doc_id")} USING (shingle)
+    GROUP BY doc_id, item_id, n_shingles HAVING containment >= 0.8"""
+
+
 def packed_tokens(
     spark: SparkSession,
     data_dir: str,
@@ -128,6 +145,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+URL_VERDICTS_SQL = f"""
+    SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(ruling, 'allow') AS verdict
+    FROM (SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+                 translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                           '{ascii_uppercase}', '{ascii_uppercase.lower()}') AS host
+          FROM pages)
+    LEFT JOIN (VALUES {", ".join(map(str, URL_RULES))}) rules(rule_host, rule_path, ruling)
+        ON suffix('.' || host, '.' || rule_host) AND prefix(path, rule_path)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier of a corpus, learned from the labels that are not held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))

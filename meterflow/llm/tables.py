@@ -13,5 +13,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    """The columns that ``SCHEMAS`` declares for a table. A missing one is an error."""
+    stored = spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    columns = map(str.split, SCHEMAS[name].split(","))
+    return stored.select(*(stored[column].cast(kind) for column, kind in columns))

@@ -7,6 +7,8 @@ those block. Pages are judged where they lie, so a host with most of them makes
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from meterflow.llm.columns import or_empty
 from meterflow.sinks.scratch import materialize
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def judge_urls(
@@ -57,7 +58,7 @@ def judge_urls(
 
 
 def _lower(host: Column) -> Column:
-    return F.translate(host, _UPPER, _UPPER.lower())
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def _keys(rules: DataFrame) -> Column:

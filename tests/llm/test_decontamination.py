@@ -6,7 +6,7 @@ import regex
 from meterflow.llm import decontamination, queries
 from meterflow.llm.decontamination import drop_leaks, find_leaks, tune
 from tests.builders import rows_of
-from tests.compare import physical_plan
+from tests.compare import assert_same_rows, physical_plan, run_sql
 from tests.llm.corpus import documents, in_order, odd_rows, prose, stored_rows, table
 
 ITEMS = "item_id bigint, text string"
@@ -86,4 +86,6 @@ def test_an_empty_table(spark, rows, items):
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     expected = by_brute_force(rows, stored_rows(sample_dir, "benchmark", "item_id", "text"))
-    assert expected and rows_of(queries.benchmark_leaks(spark, sample_dir)) == expected
+    leaks = queries.benchmark_leaks(spark, sample_dir)
+    assert expected and rows_of(leaks) == expected
+    assert_same_rows(leaks, run_sql(queries.BENCHMARK_LEAKS_SQL, sample_dir))

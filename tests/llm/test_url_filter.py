@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.llm import queries
-from meterflow.llm.bloom import build_cascade
+from meterflow.llm.bloom import build_cascade, might_contain
 from meterflow.llm.url_filter import judge_urls
 from meterflow.operators.skew import BROADCAST_SETTING
 from tests.builders import rows_of
-from tests.compare import physical_plan
+from tests.compare import assert_same_rows, physical_plan, run_sql
 from tests.llm.corpus import in_order, stored_rows, table
 
 PAGES, RULES = "page_id bigint, url string", "host string, path string, verdict string"
@@ -56,6 +56,13 @@ def test_a_cascade_beyond_the_broadcast_limit_is_refused(spark, configure):
         build_cascade(keys, keys)
 
 
+def test_a_single_filter_passes_all_its_hashes_and_few_others(spark):
+    hashes = spark.range(100_000).selectExpr("id < 5000 AS member", "xxhash64(id) AS hash")
+    passing = hashes.where(might_contain(hashes.where("member").select("hash"), F.col("hash")))
+    (_, n_others), (_, n_members) = rows_of(passing.groupBy("member").count())
+    assert n_members == 5000 and n_others < 950
+
+
 def test_odd_urls_are_judged_without_python_join_or_shuffle(spark):
     pages = [*enumerate(ODD_URLS), *[(None, "http://a.org/")] * 2]
     clashing = dict.fromkeys(("host", "path", "key", "rule", "verdict"), F.lit("x"))
@@ -87,4 +94,6 @@ def test_an_empty_table(spark, pages, rules):
 
 def test_the_sample_pages_match_brute_force(spark, sample_dir):
     expected = by_brute_force(stored_rows(sample_dir, "pages", "page_id", "url"), queries.URL_RULES)
-    assert rows_of(queries.url_verdicts(spark, sample_dir)) == expected
+    judged = queries.url_verdicts(spark, sample_dir)
+    assert rows_of(judged) == expected
+    assert_same_rows(judged, run_sql(queries.URL_VERDICTS_SQL, sample_dir))
