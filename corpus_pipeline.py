@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterflow import build_session
 from meterflow.llm import bpe, queries
+from meterflow.llm.columns import utf8
 from meterflow.llm.decontamination import drop_leaks, find_leaks
 from meterflow.llm.quality import keep_good
 from meterflow.llm.secret_scan import redact_secrets
@@ -47,9 +48,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into ``doc_id``, its byte-level BPE ``ids`` and ``n_tokens``."""
+    """Turn every row into byte-level BPE ``ids``, and tell whether they decode to its text."""
     vocabulary = bpe.load_vocabulary(queries.tokenizer_file(queries.BYTE_RANKS))
-    return bpe.encode_documents(docs, vocabulary)
+    encoded = docs.select("doc_id", "text", bpe.encode("text", vocabulary).alias("ids"))
+    ids = F.col("ids")
+    round_trip = (bpe.decode(ids, vocabulary) == utf8()).alias("round_trip")
+    return encoded.select("doc_id", ids, F.size(ids).cast("bigint").alias("n_tokens"), round_trip)
 
 
 STAGES = [
@@ -70,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     root = Folder(spark, out_dir or scratch_folder(spark))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not root.glob(name):
+        if not root.exists(name):
             draft = root.new_subfolder("draft-")
             stage(spark, docs, sf_dir).write.parquet(draft.path)
             draft.rename(name)
