@@ -42,7 +42,8 @@ def test_a_stopped_run_goes_on_and_every_decision_takes_effect(
     with pytest.raises(InterruptedError):
         corpus_pipeline.run(spark, sample_dir, tmp_path)
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in cleaning), last])
-    doc_ids, ids = zip(*rows_of(corpus_pipeline.run(spark, sample_dir, tmp_path), "doc_id", "ids"))
+    doc_ids, ids, _, round_trips = zip(*rows_of(corpus_pipeline.run(spark, sample_dir, tmp_path)))
+    assert all(round_trips)
 
     codec = bpe.Codec(bpe.load_vocabulary(queries.tokenizer_file(queries.BYTE_RANKS)))
     texts = [data.decode() for data in codec.decode(pa.array(ids)).to_pylist()]
