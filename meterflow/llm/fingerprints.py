@@ -8,7 +8,8 @@ at least one in every ``k - s``, so texts that share ``2k - s - 1`` bytes share
 
 from __future__ import annotations
 
-from functools import reduce
+import operator
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,78 +19,93 @@ from meterflow.llm.columns import indexes, let, utf8
 KMER_BYTES = 20
 INNER_BYTES = 5
 
-_LOW_BITS = 2**31 - 1
+_MAX_INT = 2**31 - 1
 
 
 def anchors(text: Column | str = "text", k: int = KMER_BYTES, s: int = INNER_BYTES) -> Column:
-    """The ``position`` and ``hash`` of each closed syncmer of a text, in order.
+    """A struct of the ascending ``positions`` of a text's closed syncmers, and their ``hashes``.
 
     Of equal least substrings the first counts. A text too short to have a syncmer, also a null or
     empty one, is its own single anchor.
     """
     if not 0 < s < k:
         raise ValueError("the inner substrings must be shorter than the k-mers")
-    reach = k - s
 
-    def of_bytes(data: Column) -> Column:
-        def hash_at(position: Column, size: int) -> Column:
-            return F.hash(F.substring(data, position + 1, F.lit(size)))
-
-        def anchor(position: Column, hashed: Column) -> Column:
-            return F.struct(position.alias("position"), hashed.alias("hash"))
+    def both(positions: Column, hashes: Column) -> Column:
+        return F.struct(positions.alias("positions"), hashes.alias("hashes"))
 
+    def of_bytes(data: Column) -> Column:
         def describe(starts: Column) -> Column:
-            found = F.transform(starts, lambda start: anchor(start, hash_at(start, k)))
-            whole = F.array(anchor(F.lit(0), F.hash(data)))
-            return F.when(F.size(starts) > 0, found).otherwise(whole)
+            hashes = F.transform(starts, lambda at: F.hash(F.substring(data, at + 1, F.lit(k))))
+            whole = both(F.array(F.lit(0)), F.array(F.hash(data)))
+            return F.when(F.size(starts) > 0, both(starts, hashes)).otherwise(whole)
 
-        inner = F.transform(indexes(F.length(data) - s + 1), lambda at: _pair(hash_at(at, s), at))
-        return let(let(inner, lambda keys: _syncmer_starts(keys, reach)), describe)
+        places = F.sequence(F.lit(1), F.greatest(F.length(data) - s + 1, F.lit(1)))
+        inner = F.transform(places, lambda at: F.hash(F.substring(data, at, F.lit(s))))
+        return let(let(inner, lambda keys: _syncmer_starts(keys, k - s)), describe)
 
     return let(utf8(text), of_bytes)
 
 
 def _syncmer_starts(keys: Column, reach: int) -> Column:
-    """Where the k-mers start whose first or last key is less than the other ``reach``."""
+    """Where the runs of ``reach + 1`` keys start that have their least first or last.
 
-    def least_towards(direction: int) -> Column:
-        def is_least(key: Column, at: Column) -> Column:
-            # Beyond the text a key is null. Nested this way, the first failure ends the test.
-            tests = [key < F.get(keys, at + direction * step) for step in range(reach, 0, -1)]
-            return reduce(lambda farther, nearer: nearer & farther, tests)
+    Such a key also beats the whole next, or previous, block of half a run. Of two neighbouring
+    blocks only one can hold any, and a single comparison rules out most of its keys.
+    """
+    size = (reach + 1) // 2
 
-        return F.filter(keys, is_least)
+    def least(first: Column, offsets: Iterable[int]) -> Column:
+        return F.least(*(F.get(keys, first + offset) for offset in offsets), *[F.lit(_MAX_INT)] * 2)
 
-    opening = F.transform(least_towards(1), lambda key: _low(key))
-    closing = F.transform(least_towards(-1), lambda key: _low(key) - reach)
-    return F.sort_array(F.concat(opening, closing))
+    def starts(first: Column, rival: Column, opens: bool) -> Column:
+        blocks = range(size), range(size, 2 * size)
+        (own, beaten), beats = (blocks, operator.le) if opens else (blocks[::-1], operator.lt)
+        found = []
+        for at in own:
+            run = range(at, at + reach + 1) if opens else range(at - reach, at + 1)
+            key, others = F.get(keys, first + at), sorted({*run} - {at, *beaten})
+            wins = beats(key, rival) & beats(key, least(first, others))
+            found.append(F.call_function("if", wins, first + run.start, F.lit(-1)))
+        return F.array(*found)
 
+    def from_lows(lows: Column) -> Column:
+        def of_two_blocks(first: Column, number: Column) -> Column:
+            low, next_low = lows[number], F.get(lows, number + 1)
+            opening = let(next_low, lambda rival: starts(first, rival, opens=True))
+            closing = let(low, lambda rival: starts(first, rival, opens=False))
+            return F.when(low <= next_low, opening).otherwise(closing)
 
-def as_text(own: Column) -> Column:
-    """Anchors as ``position:hash``, both hexadecimal, joined by blanks."""
+        return F.flatten(F.transform(firsts, of_two_blocks))
+
+    firsts = indexes(F.size(keys), size)
+    found = let(F.transform(firsts, lambda first: least(first, range(size))), from_lows)
+    last = F.size(keys) - 1 - reach
+    return F.sort_array(F.filter(F.array_remove(found, -1), lambda at: at.between(0, last)))
 
-    def spell(anchor: Column) -> Column:
-        unsigned = anchor["hash"].cast("bigint").bitwiseAND(2**32 - 1)
-        return F.concat_ws(":", F.hex(anchor["position"]), F.hex(unsigned))
 
-    return F.array_join(F.transform(own, spell), " ")
+def as_text(own: Column) -> Column:
+    """The positions of some anchors, a semicolon and their hashes, as numbers parted by blanks."""
+    lists = (own[name].cast("array<string>") for name in ("positions", "hashes"))
+    return F.concat_ws(";", *(F.array_join(numbers, " ") for numbers in lists))
 
 
 def likeness(own: Column, other: Column) -> Column:
     """The Jaccard similarity of two texts' anchors, wherever they stand: 1 for equal texts."""
-    both = F.size(F.array_intersect(own["hash"], other["hash"]))
-    return both / F.size(F.array_union(own["hash"], other["hash"]))
+    both = F.size(F.array_intersect(own["hashes"], other["hashes"]))
+    return both / F.size(F.array_union(own["hashes"], other["hashes"]))
 
 
 def shared_passages(own: Column, other: Column, k: int = KMER_BYTES) -> Column:
-    """Where two texts agree, from their anchors: ``start``, ``other_start`` and ``length`` in bytes.
+    """Where the anchors of two texts agree: ``start``, ``other_start`` and ``length`` in bytes.
 
     Anchors that occur once in each text are matched. Matches at the same shift whose k-mers touch
     form a passage. Two equal texts without a syncmer give one passage of length ``k``.
     """
 
     def tagged(side: Column, tag: int) -> Column:
-        return F.transform(side, lambda a: _pair(a["hash"], a["position"]).bitwiseOR(tag << 31))
+        hashes, positions = side["hashes"], side["positions"]
+        return F.zip_with(hashes, positions, lambda own, at: _pair(own, at).bitwiseOR(tag << 31))
 
     def matches(merged: Column) -> Column:
         def agree(at: Column, step: int) -> Column:
@@ -136,4 +152,4 @@ def _pair(high: Column, low: Column) -> Column:
 
 
 def _low(pair: Column) -> Column:
-    return pair.bitwiseAND(_LOW_BITS).cast("int")
+    return pair.bitwiseAND(_MAX_INT).cast("int")
