@@ -24,7 +24,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.batches import lengths_of, list_array, map_slices, offsets_of
+from meterflow.llm.batches import (
+    binary_array,
+    flat_bytes,
+    lengths_of,
+    list_array,
+    map_slices,
+    offsets_of,
+)
 from meterflow.llm.columns import or_empty, utf8
 
 # The pieces that the public byte-level vocabularies encode separately.
@@ -33,7 +40,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No piece reaches over the middle of this, whatever surrounds it.
 _FIRM_BOUNDARY = r"\S "
 
-_CACHED_PIECES = 2**18
+_SLICE_BYTES = 2**22
+_CACHED_PIECES = 400_000
 _CACHED_PAIRS = 2**17
 
 
@@ -139,8 +147,23 @@ class Codec:
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, given as UTF-8."""
-        pieces = [self._split(text.decode(errors="replace")) for text in texts.to_pylist()]
+        """The ids of each text, given as UTF-8.
+
+        A blank next to a visible character always starts a piece, whatever surrounds it. So texts
+        are cut there, and each distinct stretch is encoded once.
+        """
+        data, offsets = flat_bytes(texts), offsets_of(lengths_of(texts))
+        visible = np.pad((data > ord(" ")) & (data <= ord("~")), 1)
+        cuts = np.append((data == ord(" ")) & (visible[:-2] | visible[2:]), True)
+        cuts[offsets] = True
+        bounds = np.flatnonzero(cuts)
+        stretches = binary_array(data, bounds).dictionary_encode()
+        ids = self._encode_each(stretches.dictionary).take(stretches.indices)
+        return list_array(ids.flatten(), offsets_of(lengths_of(ids))[bounds.searchsorted(offsets)])
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        own_bytes = texts.to_numpy(zero_copy_only=False)
+        pieces = [tuple(self._split(data.decode(errors="replace"))) for data in own_bytes]
         if len(self._known) > _CACHED_PIECES:
             self._known.clear()
         # In sorted order, each piece reuses much of the table of the one before.
@@ -173,7 +196,7 @@ class Codec:
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a text, without special tokens. Null and empty texts have none."""
-    return map_slices(utf8(text), "array<int>", lambda: Codec(vocabulary).encode)
+    return map_slices(utf8(text), "array<int>", lambda: Codec(vocabulary).encode, _SLICE_BYTES)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
