@@ -84,5 +84,8 @@ def map_slices(
         for batch in batches:
             for rows in slices(lengths_of(batch), limit):
                 yield function(batch[rows])
+        # The worker may now sit idle beside busy ones.
+        del function
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(values)
