@@ -55,8 +55,12 @@ def _syncmer_starts(keys: Column, reach: int) -> Column:
     """
     size = (reach + 1) // 2
 
+    def key_at(first: Column, offset: int) -> Column:
+        return F.get(keys, first + offset if offset else first)
+
     def least(first: Column, offsets: Iterable[int]) -> Column:
-        return F.least(*(F.get(keys, first + offset) for offset in offsets), *[F.lit(_MAX_INT)] * 2)
+        chosen = [key_at(first, offset) for offset in offsets]
+        return F.least(*chosen, *[F.lit(_MAX_INT)] * (2 - len(chosen)))
 
     def starts(first: Column, rival: Column, opens: bool) -> Column:
         blocks = range(size), range(size, 2 * size)
@@ -64,19 +68,19 @@ def _syncmer_starts(keys: Column, reach: int) -> Column:
         found = []
         for at in own:
             run = range(at, at + reach + 1) if opens else range(at - reach, at + 1)
-            key, others = F.get(keys, first + at), sorted({*run} - {at, *beaten})
+            key, others = key_at(first, at), sorted({*run} - {at, *beaten})
             wins = beats(key, rival) & beats(key, least(first, others))
             found.append(F.call_function("if", wins, first + run.start, F.lit(-1)))
         return F.array(*found)
 
     def from_lows(lows: Column) -> Column:
-        def of_two_blocks(first: Column, number: Column) -> Column:
-            low, next_low = lows[number], F.get(lows, number + 1)
-            opening = let(next_low, lambda rival: starts(first, rival, opens=True))
-            closing = let(low, lambda rival: starts(first, rival, opens=False))
-            return F.when(low <= next_low, opening).otherwise(closing)
+        def of_two_blocks(first: Column, rival: Column) -> Column:
+            opens = F.get(lows, (first / size).cast("int") + 1) == rival
+            choices = (starts(first, rival, opens=choice) for choice in (True, False))
+            return F.call_function("if", opens, *choices)
 
-        return F.flatten(F.transform(firsts, of_two_blocks))
+        rivals = F.zip_with(lows, F.slice(lows, 2, F.size(lows)), lambda a, b: F.greatest(a, b))
+        return F.flatten(F.zip_with(firsts, rivals, of_two_blocks))
 
     firsts = indexes(F.size(keys), size)
     found = let(F.transform(firsts, lambda first: least(first, range(size))), from_lows)
@@ -99,27 +103,18 @@ def likeness(own: Column, other: Column) -> Column:
 def shared_passages(own: Column, other: Column, k: int = KMER_BYTES) -> Column:
     """Where the anchors of two texts agree: ``start``, ``other_start`` and ``length`` in bytes.
 
-    Anchors that occur once in each text are matched. Matches at the same shift whose k-mers touch
-    form a passage. Two equal texts without a syncmer give one passage of length ``k``.
+    Equal anchors are matched, a repeated one just once. Matches at the same shift whose k-mers
+    touch form a passage. Two equal texts without a syncmer give one passage of length ``k``.
     """
 
-    def tagged(side: Column, tag: int) -> Column:
-        hashes, positions = side["hashes"], side["positions"]
-        return F.zip_with(hashes, positions, lambda own, at: _pair(own, at).bitwiseOR(tag << 31))
-
     def matches(merged: Column) -> Column:
-        def agree(at: Column, step: int) -> Column:
-            neighbour = F.shiftright(F.get(merged, at + step), 32)
-            return F.shiftright(merged[at], 32).eqNullSafe(neighbour)
-
-        def is_match(at: Column) -> Column:
-            sides_differ = F.shiftright(merged[at].bitwiseXOR(merged[at + 1]), 31) == 1
-            return sides_differ & ~agree(at, -1) & ~agree(at, 2)
-
-        def by_shift(at: Column) -> Column:
-            return _pair(_low(merged[at + 1]) - _low(merged[at]), _low(merged[at]))
+        def by_shift(before: Column, after: Column) -> Column:
+            is_match = F.shiftright(before.bitwiseXOR(after), 31) == 1
+            shift = F.shiftleft(after - before - 2**31, 32)
+            return F.call_function("if", is_match, shift + _low(before), F.lit(-1))
 
-        return F.sort_array(F.transform(F.filter(indexes(F.size(merged) - 1), is_match), by_shift))
+        following = F.slice(merged, 2, F.size(merged))
+        return F.sort_array(F.array_remove(F.zip_with(merged, following, by_shift), -1))
 
     def passages(found: Column) -> Column:
         def edges(step: int) -> Column:
@@ -137,7 +132,9 @@ def shared_passages(own: Column, other: Column, k: int = KMER_BYTES) -> Column:
 
         return F.sort_array(F.zip_with(edges(-1), edges(1), passage))
 
-    return let(let(F.sort_array(F.concat(tagged(own, 0), tagged(other, 1))), matches), passages)
+    ours = F.zip_with(own["hashes"], own["positions"], _pair)
+    theirs = F.zip_with(other["hashes"], other["positions"], lambda h, at: _pair(h, at + 2**31))
+    return let(let(F.sort_array(F.concat(ours, theirs)), matches), passages)
 
 
 def fingerprint_documents(docs: DataFrame, k: int = KMER_BYTES, s: int = INNER_BYTES) -> DataFrame:
