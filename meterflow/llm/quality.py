@@ -9,13 +9,14 @@ by its vocabulary, its typography or its repetition, in any language.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from meterflow.llm.batches import flat_bytes, lengths_of, list_array, map_slices, offsets_of
+from meterflow.llm.batches import binary_array, flat_bytes, lengths_of, map_slices, offsets_of
 from meterflow.llm.columns import utf8
 from meterflow.llm.examples import labelled_examples
 
@@ -40,6 +41,9 @@ _N_TERMS = sum(_FAMILY_SIZES)
 
 _BLOCK_ROWS = 128
 _TIE = 1e-9
+_POWER_STEPS = 5
+# Keeps the axes determined where the examples span fewer dimensions.
+_RIDGE = 1e-3
 
 
 class QualityModel(NamedTuple):
@@ -54,7 +58,7 @@ class QualityModel(NamedTuple):
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """A unit vector for each text; zero for an empty one."""
-        return _unit(_weigh(count_terms(texts), self.rarity) @ self.axes)
+        return _unit(_weigh(term_strengths(texts), self.rarity) @ self.axes)
 
     def vote(self, vectors: np.ndarray) -> np.ndarray:
         """The mean label of each vector's nearest neighbours, weighted by a power of the cosine.
@@ -93,15 +97,21 @@ def fit_quality(
 
     That bound also bounds the model, which is broadcast: 5 MB with the defaults.
     """
-    terms = map_slices(utf8(), "array<float>", lambda: _term_lists)
+    terms = map_slices(utf8(), "binary", lambda: _packed_strengths, limit=2**17)
     examples = labelled_examples(docs, labels, "quality", max_examples)
-    table = examples.select("doc_id", "label", terms.alias("terms")).toArrow().sort_by("doc_id")
-    counts = table["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _N_TERMS)
-    rarity = (1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0)))).astype(np.float32)
-    weighted = _weigh(counts, rarity)
-    _, eigenvectors = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
-    axes = eigenvectors[:, -n_dimensions:].copy()
-    vectors = _unit(weighted @ axes)
+    table = examples.select("label", terms.alias("terms")).toArrow()
+    batches = table.to_batches(4 * _BLOCK_ROWS) or [pa.record_batch([[b""]], ["terms"])]
+    blocks = [flat_bytes(own["terms"]).view(np.float16).reshape(-1, _N_TERMS) for own in batches]
+    rarity = 1 + np.log((1 + len(table)) / (1 + sum((own > 0).sum(axis=0) for own in blocks)))
+
+    def weighted() -> Iterator[np.ndarray]:
+        return (_weigh(own, rarity) for own in blocks)
+
+    # Subspace iteration, which needs neither the whole matrix nor its square in memory.
+    axes = np.random.default_rng(0).normal(size=(_N_TERMS, n_dimensions))
+    for _ in range(_POWER_STEPS):
+        axes, _ = np.linalg.qr(_RIDGE * axes + sum(own.T @ (own @ axes) for own in weighted()))
+    vectors = np.vstack([_unit(own @ axes) for own in weighted()])
     return QualityModel(rarity, axes, vectors, table["label"].to_numpy(), n_neighbours, sharpness)
 
 
@@ -121,8 +131,8 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
     return docs.where(quality_score(docs.sparkSession, model) >= min_score)
 
 
-def count_terms(texts: pa.Array) -> np.ndarray:
-    """A row of term counts for each text."""
+def term_strengths(texts: pa.Array) -> np.ndarray:
+    """A row for each text, with the square root of the count of each term."""
     lengths = lengths_of(texts)
     # Two blanks after each text keep words and trigrams from reaching into the next.
     data = np.insert(flat_bytes(texts), np.repeat(offsets_of(lengths)[1:], 2), ord(" "))
@@ -144,7 +154,7 @@ def count_terms(texts: pa.Array) -> np.ndarray:
         np.bincount(rows * size + terms, minlength=len(texts) * size).reshape(-1, size)
         for (rows, terms), size in zip(families, _FAMILY_SIZES)
     ]
-    return np.hstack(counts).astype(np.float32)
+    return np.sqrt(np.hstack(counts)).astype(np.float16)
 
 
 def _hash_words(data: np.ndarray, in_word: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -164,12 +174,13 @@ def _recurrence(word: np.ndarray, row: np.ndarray) -> np.ndarray:
     return np.minimum(np.frexp(distance)[1], _N_DISTANCES - 1)
 
 
-def _term_lists(texts: pa.Array) -> pa.Array:
-    return list_array(count_terms(texts).ravel(), np.arange(len(texts) + 1) * _N_TERMS)
+def _packed_strengths(texts: pa.Array) -> pa.Array:
+    rows = term_strengths(texts)
+    return binary_array(rows.view(np.uint8).ravel(), np.arange(len(rows) + 1) * rows[0].nbytes)
 
 
-def _weigh(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    families = np.split(np.sqrt(counts) * rarity, np.cumsum(_FAMILY_SIZES)[:-1], axis=1)
+def _weigh(strengths: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    families = np.split(strengths * rarity, np.cumsum(_FAMILY_SIZES)[:-1], axis=1)
     return np.hstack([_unit(family) for family in families])
 
 
