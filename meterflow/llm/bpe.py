@@ -12,7 +12,7 @@ import base64
 import math
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -227,3 +227,21 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens`` of every row, without a shuffle."""
     encoded = docs.select("doc_id", encode("text", vocabulary).alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+
+
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_documents`` with ``round_trip``: whether the ids decode to the bytes of the text.
+
+    One Python worker does both, which takes less memory than ``encode`` and then ``decode``.
+    """
+
+    def both(codec: Codec, texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        fields = {"ids": ids, "round_trip": pc.equal(codec.decode(ids), texts)}
+        return pa.record_batch(fields).to_struct_array()
+
+    schema = "ids array<int>, round_trip boolean"
+    coded = map_slices(utf8(), schema, lambda: partial(both, Codec(vocabulary)), _SLICE_BYTES)
+    return docs.select("doc_id", coded.alias("coded")).selectExpr(
+        "doc_id", "coded.ids", "bigint(size(coded.ids)) AS n_tokens", "coded.round_trip"
+    )
