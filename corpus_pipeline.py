@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from meterflow import build_session
 from meterflow.llm import bpe, queries
-from meterflow.llm.columns import utf8
 from meterflow.llm.decontamination import drop_leaks, find_leaks
 from meterflow.llm.quality import keep_good
 from meterflow.llm.secret_scan import redact_secrets
@@ -50,10 +49,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row into byte-level BPE ``ids``, and tell whether they decode to its text."""
     vocabulary = bpe.load_vocabulary(queries.tokenizer_file(queries.BYTE_RANKS))
-    encoded = docs.select("doc_id", "text", bpe.encode("text", vocabulary).alias("ids"))
-    ids = F.col("ids")
-    round_trip = (bpe.decode(ids, vocabulary) == utf8()).alias("round_trip")
-    return encoded.select("doc_id", ids, F.size(ids).cast("bigint").alias("n_tokens"), round_trip)
+    return bpe.encode_and_verify(docs, vocabulary)
 
 
 STAGES = [
