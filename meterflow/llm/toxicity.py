@@ -78,7 +78,8 @@ def maximal_segments(gains: Iterable[tuple[int, float, float]]) -> list[Segment]
 class Lexicon(NamedTuple):
     """The terms that speak for toxicity. A word scores as its best term, or else ``-penalty``.
 
-    Words come in bursts, so one that recurs within ``burst`` words is no new evidence.
+    Every occurrence adds evidence, but words come in bursts: the ``n``-th of a burst scores an
+    ``n``-th as much. A burst ends ``burst`` words after its first occurrence.
     """
 
     terms: pa.Array
@@ -104,14 +105,16 @@ class Lexicon(NamedTuple):
         return np.append(self.log_odds, 0)[entry].reshape(len(forms), -1).max(axis=0)
 
     def _gains(self, hits: Iterable[tuple[int, int, float]]) -> Iterator[tuple[int, float, float]]:
-        last_seen: dict[int, int] = {}
+        bursts: dict[int, tuple[int, int]] = {}
         total, scanned = 0.0, 0
         for position, word, score in hits:
-            if position - last_seen.get(word, -math.inf) > self.burst:
-                before = total - self.penalty * (position - scanned)
-                total, scanned = before + score, position + 1
-                yield position, before, total
-            last_seen[word] = position
+            first, count = bursts.get(word, (position, 0))
+            if position - first > self.burst:
+                first, count = position, 0
+            bursts[word] = first, count + 1
+            before = total - self.penalty * (position - scanned)
+            total, scanned = before + score / (count + 1), position + 1
+            yield position, before, total
 
 
 class ExtremeValueLaw(NamedTuple):

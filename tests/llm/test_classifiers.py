@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 from meterflow.llm import queries
 from meterflow.llm.examples import labelled_examples
 from meterflow.llm.quality import fit_quality, keep_good, score_quality
-from meterflow.llm.toxicity import ExtremeValueLaw, fit_toxicity, maximal_segments, score_toxicity
+from meterflow.llm.toxicity import (
+    ExtremeValueLaw,
+    Lexicon,
+    fit_toxicity,
+    maximal_segments,
+    score_toxicity,
+)
 from tests.builders import rows_of
 from tests.llm.corpus import SYLLABLES, documents, in_order, odd_rows, prose, stored_rows, table
 
@@ -108,6 +114,21 @@ def test_each_toxic_passage_of_a_long_text_is_located(spark, toxicity_model):
     assert all(score < 0.1 and not passages for _, score, passages in clean)
 
 
+def test_every_repeat_of_an_insult_adds_evidence():
+    lexicon = Lexicon(pa.array(["grob"]), np.array([3.0]))
+    texts = pa.array([["grobka", "ka"] * count for count in range(1, 100)])
+    found = [segment for (segment,) in lexicon.segments(texts)]
+    assert [(own.start, own.end) for own in found] == [(0, end) for end in range(1, 198, 2)]
+    assert all(np.diff([own.score for own in found]) > 0)
+
+
+def test_a_long_text_that_repeats_one_insult_is_toxic(spark, toxicity_model):
+    text = " ".join(f"grobka {prose(700 + n, 7)}" for n in range(600))
+    ((_, score, passages),) = rows_of(score_toxicity(documents(spark, [(1, text)]), toxicity_model))
+    assert score > 0.9
+    assert [(p.start, p.end) for p in passages] == [(0, 599 * 8 + 1)]
+
+
 def test_odd_rows_are_not_toxic(spark, toxicity_model):
     found = rows_of(score_toxicity(documents(spark, odd_rows()), toxicity_model))
     assert [row[0] for row in found] == [row[0] for row in in_order(odd_rows())]
