@@ -103,38 +103,92 @@ def likeness(own: Column, other: Column) -> Column:
 def shared_passages(own: Column, other: Column, k: int = KMER_BYTES) -> Column:
     """Where the anchors of two texts agree: ``start``, ``other_start`` and ``length`` in bytes.
 
-    Equal anchors are matched, a repeated one just once. Matches at the same shift whose k-mers
-    touch form a passage. Two equal texts without a syncmer give one passage of length ``k``.
+    Every occurrence of an anchor matches every one in the other text, and matches at the same shift
+    whose k-mers touch form a passage. All passages are given, so a repeated line gives one for each
+    pair of its places. Two equal texts without a syncmer give one passage of length ``k``.
+
+    Only the first and last match of each passage are ever formed, so the work follows the number of
+    passages and not that of the matches.
     """
 
-    def matches(merged: Column) -> Column:
-        def by_shift(before: Column, after: Column) -> Column:
-            is_match = F.shiftright(before.bitwiseXOR(after), 31) == 1
-            shift = F.shiftleft(after - before - 2**31, 32)
-            return F.call_function("if", is_match, shift + _low(before), F.lit(-1))
+    def passage(first: Column, last: Column) -> Column:
+        return F.struct(
+            _low(first).alias("start"),
+            (_low(first) + _high(first)).cast("int").alias("other_start"),
+            (last - first + k).cast("int").alias("length"),
+        )
+
+    def of_anchors(both: Column) -> Column:
+        def of_groups(groups: Column) -> Column:
+            firsts, lasts = (_passage_ends(both, groups, step) for step in (-1, 1))
+            return F.sort_array(F.zip_with(firsts, lasts, passage))
+
+        return let(_shared_anchors(both), of_groups)
+
+    # The anchors of both texts in one list, parted by a null at the index ``border``.
+    lists = (
+        F.concat(own[name], F.array(F.lit(None)), other[name]).alias(name)
+        for name in ("positions", "hashes")
+    )
+    return let(F.struct(*lists, F.size(own["hashes"]).alias("border")), of_anchors)
+
+
+def _shared_anchors(both: Column) -> Column:
+    """For each hash that both texts have, the ascending indexes of all its occurrences."""
 
-        following = F.slice(merged, 2, F.size(merged))
-        return F.sort_array(F.array_remove(F.zip_with(merged, following, by_shift), -1))
+    def of_sorted(entries: Column) -> Column:
+        def groups(ties: Column) -> Column:
+            def edges(step: int) -> Column:
+                return F.filter(ties, lambda at, n: ~F.get(ties, n + step).eqNullSafe(at + step))
 
-    def passages(found: Column) -> Column:
-        def edges(step: int) -> Column:
-            def is_edge(match: Column, at: Column) -> Column:
-                return F.coalesce(F.abs(F.get(found, at + step) - match) > k, F.lit(True))
+            def group(first: Column, last: Column) -> Column:
+                return F.transform(F.slice(entries, first + 1, last - first + 2), _low)
 
-            return F.filter(found, is_edge)
+            return F.zip_with(edges(-1), edges(1), group)
 
-        def passage(first: Column, last: Column) -> Column:
-            return F.struct(
-                _low(first).alias("start"),
-                (_low(first) + F.shiftright(first, 32)).cast("int").alias("other_start"),
-                (last - first + k).cast("int").alias("length"),
-            )
+        def ties_with_next(at: Column) -> Column:
+            return _high(F.get(entries, at)) == _high(F.get(entries, at + 1))
 
-        return F.sort_array(F.zip_with(edges(-1), edges(1), passage))
+        return let(F.filter(indexes(F.size(entries)), ties_with_next), groups)
+
+    found = let(F.sort_array(F.transform(both["hashes"], _pair)), of_sorted)
+    return F.filter(found, lambda own: both["border"].between(own[0], F.element_at(own, -1)))
+
+
+def _passage_ends(both: Column, groups: Column, step: int) -> Column:
+    """Shift and position, sorted, of the matches that do not go on to the anchor ``step`` away.
+
+    A passage has the same anchors in both texts, so these are the matches whose two neighbours
+    differ in hash or distance. Occurrences with the same neighbour are handled together.
+    """
 
-    ours = F.zip_with(own["hashes"], own["positions"], _pair)
-    theirs = F.zip_with(other["hashes"], other["positions"], lambda h, at: _pair(h, at + 2**31))
-    return let(let(F.sort_array(F.concat(ours, theirs)), matches), passages)
+    def position(at: Column) -> Column:
+        return F.get(both["positions"], at)
+
+    def neighbour(at: Column) -> Column:
+        distance = F.abs(position(at + step) - position(at))
+        # The end of a text gets a value that nothing else has.
+        return F.coalesce(_pair(F.get(both["hashes"], at + step), distance), -1 - at)
+
+    def forks(group: Column) -> Column:
+        rest = F.slice(group, 2, F.size(group))
+        return F.exists(rest, lambda at: neighbour(at) != neighbour(group[0]))
+
+    def ends(group: Column) -> Column:
+        ours = F.filter(group, lambda at: at < both["border"])
+
+        def beside(key: Column) -> Column:
+            alike = F.transform(F.filter(ours, lambda at: neighbour(at) == key), position)
+            unlike = F.filter(group, lambda at: (at > both["border"]) & (neighbour(at) != key))
+
+            def matches(start: Column, theirs: Column) -> Column:
+                return F.transform(theirs, lambda at: _pair(position(at) - start, start))
+
+            return F.flatten(let(unlike, lambda own: F.transform(alike, lambda a: matches(a, own))))
+
+        return F.flatten(F.transform(F.array_distinct(F.transform(ours, neighbour)), beside))
+
+    return F.sort_array(F.flatten(F.transform(F.filter(groups, forks), ends)))
 
 
 def fingerprint_documents(docs: DataFrame, k: int = KMER_BYTES, s: int = INNER_BYTES) -> DataFrame:
@@ -148,5 +202,9 @@ def _pair(high: Column, low: Column) -> Column:
     return F.shiftleft(high.cast("bigint"), 32).bitwiseOR(low.cast("bigint"))
 
 
+def _high(pair: Column) -> Column:
+    return F.shiftright(pair, 32)
+
+
 def _low(pair: Column) -> Column:
     return pair.bitwiseAND(_MAX_INT).cast("int")

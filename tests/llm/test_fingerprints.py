@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import pairwise, product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,17 @@ def by_definition(text: str | None, k: int = KMER_BYTES, s: int = INNER_BYTES) -
     return found or [(0, murmur3(data))]
 
 
+def by_all_pairs(own: str | None, other: str | None) -> list[tuple]:
+    pairs = product(by_definition(own), by_definition(other))
+    runs: list[list[int]] = []
+    for shift, at in sorted((b - a, a) for (a, ours), (b, theirs) in pairs if ours == theirs):
+        if runs and runs[-1][0] == shift and at - runs[-1][2] <= KMER_BYTES:
+            runs[-1][2] = at
+        else:
+            runs.append([shift, at, at])
+    return sorted((first, first + shift, last - first + KMER_BYTES) for shift, first, last in runs)
+
+
 def compare(spark, own: str | None, other: str | None):
     pair = table(spark, "a string, b string", [(own, other)]).select(anchors("a"), anchors("b"))
     a, b = F.col("a"), F.col("b")
@@ -95,5 +107,25 @@ def test_moved_passages_are_located_in_both_texts(spark):
         assert length > len(whole) - 2 * REACH
 
 
+def test_equal_texts_with_repeated_lines_share_one_whole_passage(spark):
+    text = "".join(f"{prose(seed, 30)}\n{prose(99, 12)}\n" for seed in range(6))
+    (first, _), *_, (last, _) = by_definition(text)
+    longest = max(compare(spark, text, text)[1], key=lambda passage: passage.length)
+    assert longest == (first, first, last - first + KMER_BYTES)
+
+
+def test_passages_of_repetitive_texts_equal_those_from_all_pairs_of_anchors(spark):
+    # Made-up texts of a few recurring lines, and of runs that differ only in length.
+    random = Random(0)
+    lines = [*(prose(n, 2 + 3 * n) for n in range(4)), *("=" * n for n in (7, 9, 18, 19, 45))]
+    texts = ["\n".join(random.choices(lines, k=n)) for n in (1, 2, 5, 12, 25, 25, 40)]
+    texts += [None, "a", "a" * 90, "ab " * 40, texts[-1][:400] + texts[-2]]
+    rows = [(n, *pair) for n, pair in enumerate(product(texts, texts))]
+    pairs = table(spark, "n int, a string, b string", rows)
+    anchored = pairs.select("n", anchors("a").alias("a"), anchors("b").alias("b"))
+    found = anchored.select("n", shared_passages(F.col("a"), F.col("b")).alias("passages"))
+    assert rows_of(found) == [(n, by_all_pairs(own, other)) for n, own, other in rows]
+
+
 def test_an_empty_table(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
