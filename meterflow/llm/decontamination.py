@@ -6,6 +6,9 @@ signed in blocks of fixed size, and items are partitioned by size, as in LSH Ens
 2016). Within a partition, containment implies a least chance of each MinHash meeting a block's, and
 that fixes how many hash functions its items need and how many must hit. Every candidate is then
 verified on the shingles themselves.
+
+An item shorter than a shingle is a single shingle of its own length. It needs no MinHash, and is
+looked up among all runs of as many words in each document.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.bloom import might_contain
-from meterflow.llm.columns import indexes, let, or_empty, shingles, text_hash
+from meterflow.llm.columns import indexes, let, or_empty, shingles, text_hash, words
 from meterflow.operators.skew import fits_broadcast, lookup_join
 from meterflow.sinks.scratch import materialize
 
@@ -66,8 +69,8 @@ def find_leaks(
     them the document has (``n_shared``), and that share (``containment``). Case and punctuation are
     ignored. No false leak is reported, and a true one is missed at most at ``miss_rate``.
 
-    Texts without words match nothing, and an item shorter than a shingle only a document with just
-    its words. Null ids are reported as they are, and repeated rows once.
+    Texts without words match nothing, and an item shorter than a shingle every document that has
+    its words in a row. Null ids are reported as they are, and repeated rows once.
     """
     if not (0 < min_containment <= 1 and 0 < miss_rate < 1):
         raise ValueError("min_containment and miss_rate must lie between 0 and 1")
@@ -76,14 +79,17 @@ def find_leaks(
     )
     tunings = [tune(2**power, min_containment, miss_rate) for power in range(_N_PARTITIONS)]
     index = materialize(_sign_items(known, shingle_words, tunings))
-    n_hashes = index.agg(F.max("n_hashes")).first()[0] or 1
+    n_hashes, lengths = index.agg(F.max("n_hashes"), F.collect_set("length")).first()
+    short_lengths = sorted({*lengths} - {shingle_words})
 
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", or_empty()).alias("row_hash"))
-    signatures = _sign_blocks(texts, shingle_words, n_hashes)
+    signatures = _sign_blocks(texts, shingle_words, n_hashes or 1)
+    if short_lengths:
+        signatures = signatures.union(_sign_runs(texts, short_lengths))
     if not fits_broadcast(index):
         # The join will shuffle, so spare it the blocks' many values that no item has.
         signatures = signatures.where(might_contain(index.select("minhash"), F.col("minhash")))
-    hits = lookup_join(signatures, index.drop("n_hashes"), "inner", ["minhash"])
+    hits = lookup_join(signatures, index.drop("n_hashes", "length"), "inner", ["minhash"])
     counted = hits.distinct().groupBy("row_hash", "item_hash", "min_hits").count()
     # A document's candidates are at most the benchmark's items.
     candidates = materialize(
@@ -95,7 +101,7 @@ def find_leaks(
     suspects = lookup_join(texts, candidates, "inner", ["row_hash"]).select(
         "doc_id",
         text_hash().alias("text_hash"),
-        shingles("text", shingle_words).alias("shingles"),
+        _shingles_of([shingle_words, *short_lengths]).alias("shingles"),
         "item_hashes",
     )
     listed = F.explode(F.from_json("item_hashes", "array<bigint>"))
@@ -124,6 +130,10 @@ def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return docs.join(listed, same_id & same_text, "left_anti")
 
 
+def _shingles_of(lengths: list[int]) -> Column:
+    return F.concat(*(shingles("text", length) for length in lengths))
+
+
 def _seeds(n_hashes: Column) -> Column:
     return F.transform(indexes(n_hashes), lambda number: F.xxhash64(number))
 
@@ -133,15 +143,30 @@ def _rehash(shingle_hash: Column, seed: Column) -> Column:
 
 
 def _sign_items(items: DataFrame, shingle_words: int, tunings: list[Tuning]) -> DataFrame:
-    """A row for each MinHash of each item; partition ``p`` has from ``2**p`` shingles on."""
+    """A row for each MinHash of each item; partition ``p`` has from ``2**p`` shingles on.
+
+    ``length`` is the words in each of the item's shingles. An item shorter than a shingle has one
+    row, with the plain hash of its words.
+    """
     hashes = F.transform(shingles("item", shingle_words), lambda shingle: F.xxhash64(shingle))
-    hashed = items.select("item_hash", F.array_distinct(hashes).alias("hashes")).distinct()
+    length = F.least(F.size(words("item")), F.lit(shingle_words)).alias("length")
+    hashed = items.select("item_hash", length, F.array_distinct(hashes).alias("hashes")).distinct()
+    is_short = F.col("length") < shingle_words
     partition = F.length(F.bin(F.size("hashes"))) - 1
-    by_partition = zip(Tuning._fields, zip(*tunings))
-    settings = {name: F.lit(list(values))[partition] for name, values in by_partition}
+    settings = {
+        name: F.when(is_short, 1).otherwise(F.lit(list(values))[partition])
+        for name, values in zip(Tuning._fields, zip(*tunings))
+    }
     tuned = hashed.withColumns(settings).withColumn("seed", F.explode(_seeds(F.col("n_hashes"))))
     least = F.array_min(F.transform("hashes", lambda own: _rehash(own, F.col("seed"))))
-    return tuned.select("item_hash", *settings, least.alias("minhash")).dropna()
+    minhash = F.when(is_short, F.get("hashes", 0)).otherwise(least)
+    return tuned.select("item_hash", "length", *settings, minhash.alias("minhash")).dropna()
+
+
+def _sign_runs(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """A row for each distinct run of so many words in each text, hashed as a short item is."""
+    runs = texts.select("row_hash", F.explode(F.array_distinct(_shingles_of(lengths))).alias("run"))
+    return runs.select("row_hash", F.xxhash64("run").alias("minhash"))
 
 
 def _sign_blocks(texts: DataFrame, shingle_words: int, n_hashes: int) -> DataFrame:

@@ -57,19 +57,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(docs, items).drop("text_hash")
 
 
-def _shingles_sql(table: str, key: str) -> str:
+def _shingles_sql(table: str, key: str, lengths: str) -> str:
     return rf"""(
-        SELECT DISTINCT {key}, unnest([array_to_string(words[i:i + 4], ' ')
-                                       FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-        FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM {table})
+        SELECT DISTINCT {key}, unnest([array_to_string(words[i:i + n - 1], ' ')
+                                       FOR i IN range(1, len(words) - n + 2)]) AS shingle, n
+        FROM (SELECT *, unnest({lengths}) AS n
+              FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+                    FROM {table}))
         WHERE len(words) > 0)"""
 
 
 BENCHMARK_LEAKS_SQL = f"""
+    WITH wanted AS {_shingles_sql("benchmark", "item_id", "[least(len(words), 5)]")}
     SELECT doc_id, item_id, n_shingles, count(*) AS n_shared, count(*) / n_shingles AS containment
-    FROM (SELECT *, count(*) OVER (PARTITION BY item_id) AS n_shingles
-          FROM {_shingles_sql("benchmark", "item_id")})
-    JOIN {_shingles_sql("documents", "doc_id")} USING (shingle)
+    FROM (SELECT *, count(*) OVER (PARTITION BY item_id) AS n_shingles FROM wanted)
+    JOIN {_shingles_sql("documents", "doc_id", "(SELECT list(DISTINCT n) FROM wanted)")}
+        USING (shingle)
     GROUP BY doc_id, item_id, n_shingles HAVING containment >= 0.8"""
 
 

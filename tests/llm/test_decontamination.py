@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 import regex
 
@@ -13,15 +14,16 @@ ITEMS = "item_id bigint, text string"
 
 
 def by_brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
-    def shingles(text: str | None) -> set[tuple]:
+    def shingles(text: str | None, *lengths: int) -> set[tuple]:
         words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-        return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+        starts = {n: range(max(len(words) - n + 1, bool(words))) for n in lengths}
+        return {tuple(words[at : at + n]) for n in lengths for at in starts[n]}
 
-    wanted = [(item_id, own) for item_id, text in items if (own := shingles(text))]
+    wanted = [(item_id, own) for item_id, text in items if (own := shingles(text, 5))]
     return in_order(
         {
             (doc_id, item_id, len(own), len(own & held), len(own & held) / len(own))
-            for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in rows)
+            for doc_id, held in ((doc_id, shingles(text, 1, 2, 3, 4, 5)) for doc_id, text in rows)
             for item_id, own in wanted
             if len(own & held) / len(own) >= 0.8
         }
@@ -72,6 +74,22 @@ def test_a_benchmark_too_large_to_broadcast_and_an_item_in_most_documents(spark,
     assert rows_of(leaks.drop("text_hash")) == by_brute_force(rows, items)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_items_shorter_than_a_shingle_are_found_in_long_texts(spark, tmp_path, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("large_fleet")
+    items = list(enumerate(["Zebra", "red fox", "one, two, three", "a b c d", prose(1, 20), "?"]))
+    filler = prose(2, 200)
+    texts = [f"zebra {filler}", f"{filler} RED fox! {filler}", f"{filler} one two three", "a b c d"]
+    texts += [f"{filler} a b c d {prose(1, 20)}", f"zebras fox red one two {filler} a b c", None]
+    docs, benchmark = documents(spark, enumerate(texts)), table(spark, ITEMS, items)
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    pq.write_table(benchmark.toArrow(), tmp_path / "benchmark.parquet")
+    leaks = find_leaks(docs, benchmark).drop("text_hash")
+    assert rows_of(leaks, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3), (4, 4)]
+    assert_same_rows(leaks, run_sql(queries.BENCHMARK_LEAKS_SQL, str(tmp_path)))
+
+
 def test_smaller_items_get_more_hashes_and_larger_ones_need_more_hits():
     tunings = [tune(size, 0.8, 1e-6) for size in (1, 4, 16, 256)]
     assert [own.n_hashes for own in tunings] == [270, 75, 48, 48]
