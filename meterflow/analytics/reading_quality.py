@@ -17,8 +17,8 @@ from meterflow.operators import reshape
 from meterflow.operators.dimensions import distinct_meters
 from meterflow.operators.quantiles import rank_of
 from meterflow.operators.readings import MEASURE_SOURCES, filter_measures, measure_test
-from meterflow.operators.skew import lookup_join
 from meterflow.operators.slots import consecutive_runs, import_series, with_slot
+from meterflow.operators.volume import deal_out, maybe_among
 from meterflow.schedule import SLOTS_PER_DAY, SLOTS_PER_HOUR
 from meterflow.sinks.scratch import materialize
 
@@ -37,12 +37,9 @@ _CAUSES = {
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """The cells held with several values: the greatest, which the sync takes, and the latest."""
     cell = ["meter_id", "ts", "channel", "phase"]
-    keyed = readings.withColumn("ts", bucket_start("ts", 1)).withColumn("digest", F.xxhash64(*cell))
-    # Nearly all cells have one reading, and counting their digests rules those out at little cost.
-    # Two cells with the same digest merely pass this filter.
-    repeated = materialize(keyed.groupBy("digest").count().where("count > 1").select("digest"))
+    candidates = materialize(_maybe_repeated(readings.where("qty IS NOT NULL")))
     values = (
-        lookup_join(keyed.where("qty IS NOT NULL"), repeated, "left_semi", ["digest"])
+        deal_out(candidates.withColumn("ts", bucket_start("ts", 1)), *cell)
         .groupBy(*cell, "qty")
         .agg(F.count("*").alias("n_rows"), F.max("received_at").alias("received_at"))
     )
@@ -59,6 +56,19 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def _maybe_repeated(readings: DataFrame) -> DataFrame:
+    """Rule out most of the readings that are alone in their cell, which nearly all are.
+
+    A series is counted in blocks of 64 minutes, with a bit for each minute that has a reading. A
+    block has a repeat only if it has more readings than bits. Blocks that share a digest may pass.
+    """
+    numbered = readings.withColumn("minute", slot_number("ts", 1))
+    digest = F.xxhash64("meter_id", "channel", "phase", F.shiftright("minute", 6))
+    surplus = F.expr("count(*) - bit_count(bit_or(shiftleft(1L, int(minute & 63)))) AS surplus")
+    repeated = numbered.groupBy(digest.alias("digest")).agg(surplus).where("surplus > 0")
+    return maybe_among(numbered, digest, repeated).drop("minute")
+
+
 def hidden_readings(readings: DataFrame) -> DataFrame:
     """Per meter and channel, the cells that reach a wide row and why the others don't."""
     layout = reshape.INTERVAL
