@@ -27,6 +27,9 @@ from meterflow.operators.skew import lookup_join
 from meterflow.schemas import INTERVAL_KEY, TIME
 from meterflow.sinks.filesystem import Folder
 
+# Parquet gives each quantity 16 bytes and no dictionary, which the default codec packs poorly.
+CODEC = "zstd"
+
 
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]
@@ -209,7 +212,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = self._root.new_subfolder("write=w")
-        self._laid_out(rows).write.partitionBy(*self._split).parquet(folder.path)
+        self._laid_out(rows).write.partitionBy(*self._split).parquet(folder.path, compression=CODEC)
         if not (written := self._folders_of(folder.name)):
             folder.remove()
         return written
@@ -218,7 +221,7 @@ class Table:
         """Write in one pass the folders of the rows that are not ``known``, and those that are."""
         draft = self._root.new_subfolder("_draft-")
         laid_out = self._laid_out(rows, "known IS NOT NULL AS known")
-        laid_out.write.partitionBy("known", *self._split).parquet(draft.path)
+        laid_out.write.partitionBy("known", *self._split).parquet(draft.path, compression=CODEC)
         new, known = (draft.split_off(f"known={flag}", "write=w") for flag in ("false", "true"))
         draft.remove()
         return self._folders_of(new), self._folders_of(known)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.clock import wall_clock
 from meterflow.session import run_together
 from meterflow.sinks.filesystem import Folder, OwnFolder
+from meterflow.sinks.table import CODEC
 from meterflow.sources.files import FEEDS, TableFolder, with_null_phase
 from meterflow.streaming.job import StreamJob
 
@@ -47,7 +48,7 @@ class Inbox:
     def hold(self, feed: str, readings: DataFrame) -> OwnFolder:
         """Write a delivery under a name that streams ignore, until it is released."""
         delivery = Folder(self.spark, f"{self.path}/{feed}.parquet").new_subfolder("_")
-        readings.select(FEEDS[feed].names).write.parquet(delivery.path)
+        readings.select(FEEDS[feed].names).write.parquet(delivery.path, compression=CODEC)
         return delivery
 
     @staticmethod

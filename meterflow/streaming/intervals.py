@@ -167,7 +167,7 @@ class UpsertIntervals(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         touched = self.cells.merge(batch, reshape.merge_cells)
         wide = reshape.show_cells(self.cells.read(touched), reshape.INTERVAL)
-        self.intervals.replace(enrich_intervals(wide, self.codes), touched)
+        self.intervals.replace(self.intervals.by_hour(enrich_intervals(wide, self.codes)), touched)
 
     def result(self) -> DataFrame:
         return self.intervals.read()

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterflow.operators.skew import row_bytes
+from meterflow.operators.volume import maybe_among, task_count
 from meterflow.sinks.table import Table
 
 # How many appends may add files to a partition before those are merged.
@@ -44,6 +46,10 @@ class HourlyTable(Table):
 
     With more buckets a few late rows rewrite less; one for every 100,000 meters is about right.
     Their number cannot change once the table has rows.
+
+    A task writes a file for every hour that it has rows of. ``merge`` and ``unseen`` leave each
+    task a range of time that it can hold twice, to combine the rows and to sort them for writing.
+    Rows that are scattered over tasks should be written ``by_hour``.
     """
 
     def __init__(
@@ -60,6 +66,7 @@ class HourlyTable(Table):
             f"bucket_of_{n_buckets}": F.pmod(F.hash("meter_id"), n_buckets),
         }
         super().__init__(spark, path, schema, split)
+        self._order = time_column, "meter_id"
         if any(f"/bucket_of_{n_buckets}=" not in name for name in self._folders_at(self.version)):
             raise ValueError(f"{path} was made with another number of buckets")
 
@@ -69,24 +76,32 @@ class HourlyTable(Table):
         ``combine`` leaves one row for each key, whatever the order of its rows and their repeats.
         """
         touched = self.partitions_of(batch)
-        self.replace(combine(self.read(touched).select(batch.columns).union(batch)), touched)
+        stored = self.read(touched)
+        rows = stored.select(batch.columns).union(batch)
+        n_tasks = task_count(rows, row_bytes(batch) + row_bytes(stored))
+        self.replace(combine(rows.repartitionByRange(n_tasks, *self._order)), touched)
         return touched
 
     def unseen(self, batch: DataFrame, touched: set[str]) -> DataFrame:
         """The distinct readings of ``batch`` that its partitions lack; nulls equal each other.
 
-        Unlike an anti-join, one aggregate over both folds a flood of copies before the shuffle.
+        One shuffle both brings copies together and arranges the rows for writing. Most stored rows
+        stay out of it, since the batch has nothing for their meter in their hour.
         """
-        stored = self.read(touched).selectExpr(*batch.columns, "true AS seen")
-        rows = stored.unionByName(batch.withColumn("seen", F.lit(False)))
-        distinct = rows.groupBy(batch.columns).agg(F.expr("any(seen) AS seen"))
+        stored = self.read(touched).select(batch.columns)
+        digest = F.xxhash64("meter_id", *self._split.values())
+        near = maybe_among(stored, digest, batch.select(digest.alias("digest")))
+        rows = near.withColumn("seen", F.lit(True)).union(batch.withColumn("seen", F.lit(False)))
+        n_tasks = task_count(stored.union(batch), 2 * row_bytes(batch))
+        arranged = rows.repartitionByRange(n_tasks, *self._order)
+        distinct = arranged.groupBy(batch.columns).agg(F.expr("any(seen) AS seen"))
         return distinct.where("NOT seen").drop("seen")
 
+    def by_hour(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` so that each task holds few of the table's partitions."""
+        return rows.withColumns(self._split).hint("rebalance", *self._split).select(rows.columns)
+
     def land(self, rows: DataFrame) -> None:
         """Append ``rows``, and merge the files of partitions that many batches have added to."""
         self.append(rows)
         self.compact(MAX_FOLDERS)
-
-    def _laid_out(self, rows: DataFrame, *more: str) -> DataFrame:
-        # Otherwise every task would write a file of its own for every hour.
-        return super()._laid_out(rows, *more).hint("rebalance", *self._split)

@@ -98,7 +98,8 @@ class AreaVoltage(StreamJob):
         touched = self.voltages.partitions_of(batch)
         if not touched:
             return
-        self.voltages.land(readings_with_area(self.voltages.unseen(batch, touched), self.roster))
+        unseen = readings_with_area(self.voltages.unseen(batch, touched), self.roster)
+        self.voltages.land(self.voltages.by_hour(unseen))
 
         # Everything is computed anew, not added to, so that a repeated batch changes nothing.
         days = days_of(touched)

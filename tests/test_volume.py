@@ -85,3 +85,7 @@ def test_conflicts_take_one_shuffle_of_readings_however_many_repeat(plans_of, co
     configure(BROADCAST_SETTING, 200)
     plans = "".join(plans_of("conflicting_readings"))
     assert "SortMergeJoin" not in plans and len(shuffles(plans)) == 1
+
+
+def test_landing_shuffles_each_batch_once(plans_of):
+    assert max(len(shuffles(plan)) for plan in plans_of("stream_land_readings")) == 1
