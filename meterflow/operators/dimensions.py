@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow import schemas
-from meterflow.operators.skew import lookup_join
+from meterflow.operators.skew import broadcast_if_fits, lookup_join
 
 UNKNOWN = "unknown"
 
@@ -91,9 +91,11 @@ def meter_codes(meter_points: DataFrame, accounts: DataFrame, devices: DataFrame
 def enrich_intervals(wide: DataFrame, codes: DataFrame) -> DataFrame:
     """Complete wide rows with ``meter_codes``. An unknown meter keeps its rows, without codes.
 
-    A meter has at most one wide row a minute, so a plain join is balanced.
+    The wide rows stay where they are if the codes fit a broadcast. Otherwise a plain join is
+    balanced, since a meter has at most one wide row a minute.
     """
-    return wide.join(codes, "meter_id", "left").selectExpr(*schemas.INTERVALS.names)
+    joined = wide.join(broadcast_if_fits(codes), "meter_id", "left")
+    return joined.selectExpr(*schemas.INTERVALS.names)
 
 
 def missing_accounts(roster: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ Layout = Mapping[str, str | None]
 # Each measure's bit in the column `present`, which records the readings seen in a minute.
 BITS = {measure: 1 << position for position, measure in enumerate(MEASURE_SOURCES)}
 
+_CELL = [*schemas.INTERVAL_KEY, "bit", "qty"]
+
 
 def family(head: str, *dependents: str, parent: str | None = None) -> dict[str, str | None]:
     """The layout in which ``dependents`` need ``head``, which in turn needs ``parent``."""
@@ -64,14 +66,15 @@ def _by_minute(readings: DataFrame, layout: Layout) -> DataFrame:
     return filter_measures(readings, layout).withColumns(marks)
 
 
-def _gather(marked: DataFrame, layout: Layout) -> DataFrame:
+def fold_cells(marked: DataFrame, layout: Layout) -> DataFrame:
+    """Combine the rows of ``spread_cells`` that share a meter and minute. Repeats are harmless."""
     cells = [F.expr(f"max(qty) FILTER (WHERE bit = {BITS[name]}) AS {name}") for name in layout]
     return marked.groupBy(schemas.INTERVAL_KEY).agg(F.expr("bit_or(bit) AS present"), *cells)
 
 
 def gather_cells(readings: DataFrame, layout: Layout) -> DataFrame:
     """Per meter and minute, which measures are ``present`` and the greatest value of each."""
-    return _gather(_by_minute(readings, layout), layout)
+    return fold_cells(_by_minute(readings, layout), layout)
 
 
 def gather_pending_cells(readings: DataFrame, layout: Layout) -> DataFrame:
@@ -81,13 +84,19 @@ def gather_pending_cells(readings: DataFrame, layout: Layout) -> DataFrame:
     """
     marked = _by_minute(readings.withColumn("exact_ts", F.col("ts")), layout)
     dated = F.expr("if(exact_ts > ts, ts + INTERVAL 1 SECOND, ts)")
-    return _gather(marked.withColumn("ts", dated), layout)
+    return fold_cells(marked.withColumn("ts", dated), layout)
 
 
 def spread_cells(readings: DataFrame, layout: Layout) -> DataFrame:
-    """Each reading as a row of cells on its own, for a stream to merge into stored ones."""
-    cells = [f"if(bit = {BITS[measure]}, qty, NULL) AS {measure}" for measure in layout]
-    return _by_minute(readings, layout).selectExpr(*schemas.INTERVAL_KEY, "bit AS present", *cells)
+    """Each reading as a cell on its own: its meter, minute, measure's ``bit`` and ``qty``."""
+    return _by_minute(readings, layout).select(_CELL)
+
+
+def unfold_cells(cells: DataFrame, layout: Layout) -> DataFrame:
+    """The inverse of ``fold_cells``, for a stream to merge stored cells with new ones."""
+    pairs = ", ".join(f"{BITS[measure]}, {measure}" for measure in layout)
+    stacked = cells.selectExpr("*", f"stack({len(layout)}, {pairs}) AS (bit, qty)")
+    return stacked.where("(present & bit) != 0").select(_CELL)
 
 
 def merge_cells(cells: DataFrame) -> DataFrame:

@@ -37,6 +37,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return (size or 0) <= broadcast_bytes(lookup)
 
 
+def broadcast_if_fits(lookup: DataFrame) -> DataFrame:
+    """``lookup`` for a join that needs no salt, marked for broadcast if it is small enough."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, how: str, keys: Sequence[str] = ("meter_id",)
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from meterflow.jobs.sync import SyncRun, Target, run_sync, store_report
 from meterflow.operators import incremental, reshape
 from meterflow.operators.dimensions import enrich_intervals
 from meterflow.operators.readings import filter_measures
+from meterflow.operators.skew import fits_broadcast
 from meterflow.schedule import Schedule
 from meterflow.sinks.table import Table
 from meterflow.streaming.job import StreamJob
@@ -165,9 +167,17 @@ class UpsertIntervals(StreamJob):
         return reshape.spread_cells(readings, reshape.INTERVAL)
 
     def absorb(self, batch: DataFrame) -> None:
-        touched = self.cells.merge(batch, reshape.merge_cells)
+        touched = self.cells.merge(
+            batch,
+            partial(reshape.fold_cells, layout=reshape.INTERVAL),
+            partial(reshape.unfold_cells, layout=reshape.INTERVAL),
+        )
         wide = reshape.show_cells(self.cells.read(touched), reshape.INTERVAL)
-        self.intervals.replace(self.intervals.by_hour(enrich_intervals(wide, self.codes)), touched)
+        rows = enrich_intervals(wide, self.codes)
+        # The cells are read hour by hour, and only a join that shuffles them scatters the hours.
+        if not fits_broadcast(self.codes):
+            rows = self.intervals.by_hour(rows)
+        self.intervals.replace(rows, touched)
 
     def result(self) -> DataFrame:
         return self.intervals.read()

@@ -70,14 +70,20 @@ class HourlyTable(Table):
         if any(f"/bucket_of_{n_buckets}=" not in name for name in self._folders_at(self.version)):
             raise ValueError(f"{path} was made with another number of buckets")
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
+    def merge(
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        as_batch: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> set[str]:
         """Replace the partitions that ``batch`` touches, and return them.
 
         ``combine`` leaves one row for each key, whatever the order of its rows and their repeats.
+        ``as_batch`` gives stored rows the columns of a batch, if they lack them.
         """
         touched = self.partitions_of(batch)
         stored = self.read(touched)
-        rows = stored.select(batch.columns).union(batch)
+        rows = as_batch(stored).select(batch.columns).union(batch)
         n_tasks = task_count(rows, row_bytes(batch) + row_bytes(stored))
         self.replace(combine(rows.repartitionByRange(n_tasks, *self._order)), touched)
         return touched

@@ -89,3 +89,14 @@ def test_conflicts_take_one_shuffle_of_readings_however_many_repeat(plans_of, co
 
 def test_landing_shuffles_each_batch_once(plans_of):
     assert max(len(shuffles(plan)) for plan in plans_of("stream_land_readings")) == 1
+
+
+def test_an_upsert_shuffles_its_cells_once_and_its_wide_rows_never(plans_of):
+    plans = plans_of("stream_upsert_intervals")
+    assert max(len(shuffles(plan)) for plan in plans) == 1
+    assert "SortMergeJoin" not in "".join(plans)
+
+
+def test_an_upsert_also_takes_codes_that_are_too_many_to_broadcast(plans_of, configure):
+    configure(BROADCAST_SETTING, 200)
+    assert "REBALANCE" in "".join(plans_of("stream_upsert_intervals"))
