@@ -11,7 +11,7 @@ from meterflow import schemas
 from meterflow.analytics.reading_quality import STUCK_SLOTS, with_spikes
 from meterflow.functions import clock
 from meterflow.functions.quantities import narrow
-from meterflow.operators.slots import import_series, usable_readings, with_run, with_slot
+from meterflow.operators.slots import import_series_by_meter, usable_readings, with_run, with_slot
 from meterflow.schedule import SLOT_MINUTES, SLOTS_PER_DAY
 from meterflow.sinks.table import Table
 
@@ -40,7 +40,7 @@ def billing_days(readings: DataFrame, before: date) -> DataFrame:
     A value that is missing, negative, stuck or a spike has that ``fault``. It is ``estimated`` by
     the mean of the meter's sound values at that time of day, or stays ``open`` if there are none.
     """
-    series = with_run(with_spikes(import_series(readings)), ["meter_id", "kwh"])
+    series = with_run(with_spikes(import_series_by_meter(readings)), ["meter_id", "kwh"])
     run_length = F.count("*").over(Window.partitionBy("meter_id", "kwh", "run"))
     fault = (
         F.when(F.col("kwh") < 0, "negative")

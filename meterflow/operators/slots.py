@@ -3,7 +3,8 @@
 A *slot* is a time floored to the quarter hour, and a *slot value* is the greatest usable quantity
 that a meter has for a measure in a slot. Reducing readings to slot values is a partial aggregate,
 so even a flooding meter leaves each input task with at most 96 rows a day. Whatever is done per
-meter after that is bounded by the calendar, not by the size of the input.
+meter after that is bounded by the calendar, not by the size of the input. The same holds where
+readings are first dealt out by meter and slot, which spreads a flooding meter over all tasks.
 """
 
 from __future__ import annotations
@@ -16,8 +17,12 @@ from pyspark.sql import functions as F
 from meterflow.functions.clock import bucket_start, slot_number
 from meterflow.functions.quantities import is_usable
 from meterflow.operators.readings import filter_measures, measure_test, phases
+from meterflow.operators.volume import task_count
 from meterflow.schedule import SLOT_MINUTES
 
+# What a slot takes up in a task that sorts it for several windows in a row.
+_WINDOWED_SLOT_BYTES = 512
+
 
 def with_slot(readings: DataFrame) -> DataFrame:
     """Add each reading's ``slot``."""
@@ -29,21 +34,32 @@ def usable_readings(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     return filter_measures(readings, measures).where(is_usable("qty"))
 
 
-def slot_values(readings: DataFrame, measures: Sequence[str], exact: bool = True) -> DataFrame:
+def slot_values(
+    readings: DataFrame, measures: Sequence[str], exact: bool = True, n_tasks: int | None = None
+) -> DataFrame:
     """``meter_id``, ``slot`` and a column per measure, for the slots that have any of them.
 
     Unless they must be ``exact``, the values are the nearest doubles, which are cheaper to move.
+    With ``n_tasks``, the slots are formed in that many tasks, and input tasks hold none.
     """
     usable = with_slot(usable_readings(readings, measures))
     if not exact:
         usable = usable.withColumn("qty", F.col("qty").cast("double"))
+    if n_tasks:
+        usable = usable.repartition(n_tasks, "meter_id", "slot")
     greatest = [F.expr(f"max(qty) FILTER (WHERE {measure_test(m)}) AS {m}") for m in measures]
     return usable.groupBy("meter_id", "slot").agg(*greatest)
 
 
-def import_series(readings: DataFrame, exact: bool = True) -> DataFrame:
+def import_series(readings: DataFrame, exact: bool = True, n_tasks: int | None = None) -> DataFrame:
     """``meter_id``, ``slot`` and ``kwh``: the ``slot_values`` of imported energy."""
-    return slot_values(readings, ["kwh_imp"], exact).withColumnRenamed("kwh_imp", "kwh")
+    return slot_values(readings, ["kwh_imp"], exact, n_tasks).withColumnRenamed("kwh_imp", "kwh")
+
+
+def import_series_by_meter(readings: DataFrame) -> DataFrame:
+    """``import_series`` for windows over each meter, in more tasks the more readings there are."""
+    n_tasks = task_count(filter_measures(readings, ["kwh_imp"]), _WINDOWED_SLOT_BYTES)
+    return import_series(readings, n_tasks=n_tasks).repartition(n_tasks, "meter_id")
 
 
 def phase_series(readings: DataFrame, channels: Sequence[str]) -> DataFrame:

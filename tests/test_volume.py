@@ -21,6 +21,11 @@ def shuffles(plan: str) -> list[int]:
     return [int(n) for names, n in keys if re.search(r"\b(ts|slot|hour)#", names)]
 
 
+def tasks_by_meter(plans: list[str]) -> list[int]:
+    """The number of tasks after each shuffle by meter alone."""
+    return [int(n) for n in re.findall(r"hashpartitioning\(meter_id#\w+, (\d+)\)", "".join(plans))]
+
+
 @pytest.fixture(scope="module")
 def fleet_dir(tmp_path_factory) -> str:
     """Three hours of readings that arrive hour by hour, with a resend and a revision at the end."""
@@ -100,3 +105,7 @@ def test_an_upsert_shuffles_its_cells_once_and_its_wide_rows_never(plans_of):
 def test_an_upsert_also_takes_codes_that_are_too_many_to_broadcast(plans_of, configure):
     configure(BROADCAST_SETTING, 200)
     assert "REBALANCE" in "".join(plans_of("stream_upsert_intervals"))
+
+
+def test_billing_takes_as_many_tasks_as_its_slots_need(plans_of):
+    assert tasks_by_meter(plans_of("publish_billing_days")) == [22]
