@@ -19,6 +19,7 @@ from meterflow import schemas
 from meterflow.functions.clock import bucket_start
 from meterflow.functions.text import decimal_text
 from meterflow.operators.readings import MEASURE_SOURCES, filter_measures, measure_test, phases
+from meterflow.operators.volume import deal_out
 
 Layout = Mapping[str, str | None]
 
@@ -27,6 +28,9 @@ BITS = {measure: 1 << position for position, measure in enumerate(MEASURE_SOURCE
 
 _CELL = [*schemas.INTERVAL_KEY, "bit", "qty"]
 
+# A cell's share of the memory that its wide row takes in a task, if a row has just two or three.
+_CELL_BYTES = 160
+
 
 def family(head: str, *dependents: str, parent: str | None = None) -> dict[str, str | None]:
     """The layout in which ``dependents`` need ``head``, which in turn needs ``parent``."""
@@ -78,13 +82,15 @@ def gather_cells(readings: DataFrame, layout: Layout) -> DataFrame:
 
 
 def gather_pending_cells(readings: DataFrame, layout: Layout) -> DataFrame:
-    """``gather_cells`` for a cutoff that is still to come, which would take only a minute's start.
+    """Rows of cells for a cutoff that is still to come, which would take only a minute's start.
 
-    The readings after that instant form cells of their own, dated a second later.
+    The readings after that instant form cells of their own, dated a second later. Each reading
+    keeps a row of its own, so that only those that ``merge_cells`` is later given are shuffled.
     """
     marked = _by_minute(readings.withColumn("exact_ts", F.col("ts")), layout)
     dated = F.expr("if(exact_ts > ts, ts + INTERVAL 1 SECOND, ts)")
-    return fold_cells(marked.withColumn("ts", dated), layout)
+    cells = [f"if(bit = {BITS[measure]}, qty, NULL) AS {measure}" for measure in layout]
+    return marked.withColumn("ts", dated).selectExpr("meter_id", "ts", "bit AS present", *cells)
 
 
 def spread_cells(readings: DataFrame, layout: Layout) -> DataFrame:
@@ -99,12 +105,14 @@ def unfold_cells(cells: DataFrame, layout: Layout) -> DataFrame:
     return stacked.where("(present & bit) != 0").select(_CELL)
 
 
+def _fold_in_bulk(cells: DataFrame, layout: Layout) -> DataFrame:
+    return fold_cells(deal_out(cells, *schemas.INTERVAL_KEY, bytes_per_row=_CELL_BYTES), layout)
+
+
 def merge_cells(cells: DataFrame) -> DataFrame:
     """Combine the rows of cells that share a meter and minute. Merging one twice is harmless."""
-    return cells.groupBy(schemas.INTERVAL_KEY).agg(
-        F.expr("bit_or(present) AS present"),
-        *(F.expr(f"max({measure}) AS {measure}") for measure in cells.columns if measure in BITS),
-    )
+    layout = dict.fromkeys(measure for measure in cells.columns if measure in BITS)
+    return _fold_in_bulk(unfold_cells(cells, layout), layout)
 
 
 def show_cells(cells: DataFrame, layout: Layout) -> DataFrame:

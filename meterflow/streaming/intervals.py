@@ -18,7 +18,7 @@ from meterflow.jobs.sync import SyncRun, Target, run_sync, store_report
 from meterflow.operators import incremental, reshape
 from meterflow.operators.dimensions import enrich_intervals
 from meterflow.operators.readings import filter_measures
-from meterflow.operators.skew import fits_broadcast
+from meterflow.operators.skew import broadcast_if_fits, fits_broadcast
 from meterflow.schedule import Schedule
 from meterflow.sinks.table import Table
 from meterflow.streaming.job import StreamJob
@@ -47,7 +47,7 @@ def every_step(
 
 
 class PendingCells(ScanLog):
-    """The readings that may yet be loaded, folded into cells.
+    """The readings that may yet be loaded, as cells that are merged once a run needs them.
 
     ``live`` has those that no run has examined. Those that a run could not load, for want of a
     current or of enrolment, are ``parked``, and are read again only where the log says they matter.
@@ -76,7 +76,7 @@ class PendingCells(ScanLog):
 
     def sweep(self, run: SyncRun, checkpoints: DataFrame, schedule: Schedule) -> None:
         """Forget the cells behind their checkpoint, and park the others that a run has examined."""
-        latest = incremental.checkpoint_per_meter(checkpoints)
+        latest = broadcast_if_fits(incremental.checkpoint_per_meter(checkpoints))
         start = floor_minute(F.coalesce("last_ts", wall_clock(schedule.default_start)))
         is_spent = F.col("ts") < start + minutes(schedule.step_minutes)
 
@@ -88,7 +88,8 @@ class PendingCells(ScanLog):
             days = self.parked.partitions_of(recent.where(is_spent))
             self.parked.replace(with_checkpoint(self.parked.read(days)).where(~is_spent), days)
         live, examined = self.live.read(), F.col("ts") <= wall_clock(schedule.cutoff)
-        self.parked.append(with_checkpoint(live.where(examined)).where(~is_spent))
+        waiting = with_checkpoint(live.where(examined)).where(~is_spent)
+        self.parked.append(reshape.merge_cells(waiting))
         self.live.replace(live.where(~examined))
         self.parked.compact(MAX_FOLDERS)
 

@@ -109,3 +109,9 @@ def test_an_upsert_also_takes_codes_that_are_too_many_to_broadcast(plans_of, con
 
 def test_billing_takes_as_many_tasks_as_its_slots_need(plans_of):
     assert tasks_by_meter(plans_of("publish_billing_days")) == [22]
+
+
+def test_pending_cells_are_swept_without_a_shuffle_join(plans_of):
+    plans = plans_of("stream_roster_changes")
+    sweeps = [plan for plan in plans if "present#" in plan and "last_ts#" in plan]
+    assert sweeps and "SortMergeJoin" not in "".join(sweeps)
