@@ -16,7 +16,7 @@ from meterflow.operators.dimensions import distinct_meters, enrich_intervals, fl
 from meterflow.operators.incremental import checkpoint_per_meter
 from meterflow.operators.readings import filter_time_range
 from meterflow.operators.reshape import widen
-from meterflow.operators.skew import lookup_join
+from meterflow.operators.skew import fits_broadcast, lookup_join
 from meterflow.sinks.scratch import materialize
 from meterflow.sinks.table import Table
 from meterflow.sources.channels import Source
@@ -83,7 +83,12 @@ def repair_intervals(
     With ``since``, both sides are read from that minute on only, as suits a nightly repair.
     """
     recent = F.col("ts") >= floor_minute(wall_clock(since)) if since else F.lit(True)
-    wide = widen(source.readings.where(recent)).join(checkpoint_per_meter(checkpoints), "meter_id")
+    readings, latest = source.readings.where(recent), checkpoint_per_meter(checkpoints)
+    if fits_broadcast(latest):
+        latest = F.broadcast(latest)
+        # The seconds after a checkpoint still belong to its wide row.
+        readings = readings.join(latest, "meter_id").where("ts < last_ts + INTERVAL 1 MINUTE")
+    wide = widen(readings, bulk=True).join(latest, "meter_id")
     assembled = materialize(enrich_intervals(wide.where("ts <= last_ts"), source.codes))
     stored = target.read(target.partitions_of(assembled)).where(recent)
     repairs = materialize(find_repairs(assembled, stored))

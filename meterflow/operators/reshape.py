@@ -122,8 +122,14 @@ def show_cells(cells: DataFrame, layout: Layout) -> DataFrame:
     return cells.where(all_present(anchors)).selectExpr(*schemas.INTERVAL_KEY, *shown)
 
 
-def widen(readings: DataFrame, layout: Layout = INTERVAL) -> DataFrame:
-    """``meter_id``, ``ts`` cut to the minute, and the measures of ``layout``."""
+def widen(readings: DataFrame, layout: Layout = INTERVAL, *, bulk: bool = False) -> DataFrame:
+    """``meter_id``, ``ts`` cut to the minute, and the measures of ``layout``.
+
+    Set ``bulk`` for a whole history, whose wide rows would not fit the input tasks. The one
+    shuffle then carries single cells, to as many tasks as they need, and those fold them.
+    """
+    if bulk:
+        return show_cells(_fold_in_bulk(spread_cells(readings, layout), layout), layout)
     return show_cells(gather_cells(readings, layout), layout)
 
 

@@ -115,3 +115,8 @@ def test_pending_cells_are_swept_without_a_shuffle_join(plans_of):
     plans = plans_of("stream_roster_changes")
     sweeps = [plan for plan in plans if "present#" in plan and "last_ts#" in plan]
     assert sweeps and "SortMergeJoin" not in "".join(sweeps)
+
+
+def test_a_repair_assembles_its_rows_in_one_shuffle_of_bounded_tasks(plans_of):
+    (assembly,) = [plan for plan in plans_of("repair_intervals") if "present#" in plan]
+    assert "SortMergeJoin" not in assembly and shuffles(assembly) == [11]
