@@ -13,7 +13,8 @@ from meterflow.functions.clock import wall_clock
 from meterflow.functions.quantities import overflows
 from meterflow.operators.dimensions import flag_meters
 from meterflow.schedule import SLOT_MINUTES
-from meterflow.sinks.scratch import store
+from meterflow.sinks.filesystem import publishing
+from meterflow.sinks.table import CODEC
 
 # Angles and power factors carry a direction; no other channel can be below zero.
 SIGNED_CHANNELS = ("ang", "pf")
@@ -44,10 +45,17 @@ def assess_readings(readings: DataFrame, meter_points: DataFrame, clock: datetim
 def screen_readings(
     readings: DataFrame, meter_points: DataFrame, clock: datetime, path: str
 ) -> Screening:
-    """Write ``<path>/outcome=clean`` and ``<path>/outcome=quarantine`` in one pass."""
+    """Write ``<path>/outcome=clean`` and ``<path>/outcome=quarantine``, and publish both at once.
+
+    Each side takes a pass of its own, since one partitioned write would sort all the readings.
+    """
+    spark = readings.sparkSession
     assessed = assess_readings(readings, meter_points, clock)
-    outcome = F.expr("if(reason IS NULL, 'clean', 'quarantine')")
-    stored = store(assessed.withColumn("outcome", outcome), path, split_by=("outcome",))
+    sides = {"clean": "reason IS NULL", "quarantine": "reason IS NOT NULL"}
+    with publishing(spark, path) as draft:
+        for outcome, belongs in sides.items():
+            assessed.where(belongs).write.parquet(f"{draft}/outcome={outcome}", compression=CODEC)
+    stored = spark.read.schema(schemas.struct(assessed.schema, outcome=schemas.TEXT)).parquet(path)
     return Screening(
         clean=stored.where("outcome = 'clean'").drop("outcome", "reason"),
         quarantine=stored.where("outcome = 'quarantine'").drop("outcome"),

@@ -120,3 +120,7 @@ def test_pending_cells_are_swept_without_a_shuffle_join(plans_of):
 def test_a_repair_assembles_its_rows_in_one_shuffle_of_bounded_tasks(plans_of):
     (assembly,) = [plan for plan in plans_of("repair_intervals") if "present#" in plan]
     assert "SortMergeJoin" not in assembly and shuffles(assembly) == [11]
+
+
+def test_screening_sorts_no_readings(plans_of):
+    assert not re.search(r"\(\d+\) Sort\b", "".join(plans_of("validate_readings")))
