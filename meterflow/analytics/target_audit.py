@@ -9,6 +9,7 @@ from meterflow import schemas
 from meterflow.functions.clock import bucket_start, interval_day, is_month_end
 from meterflow.functions.quantities import is_usable
 from meterflow.operators.readings import filter_measures
+from meterflow.operators.volume import task_count
 
 _PERIOD_KEY = ["meter_id", "period_year", "period_month"]
 
@@ -58,10 +59,12 @@ def merge_energy_history(readings: DataFrame, stored: DataFrame) -> DataFrame:
     columns = ["meter_id", "ts", "channel", "qty"]
     source = filter_measures(readings, channels).selectExpr(*columns, "true AS read")
     target = stored.unpivot(schemas.INTERVAL_KEY, channels, "channel", "qty")
+    offered = source.union(target.selectExpr(*columns, "false"))
+    # Hardly any values share a group, so an aggregate before the shuffle would only fill memory.
     return (
-        source.union(target.selectExpr(*columns, "false"))
-        .where(is_usable("qty"))
+        offered.where(is_usable("qty"))
         .withColumn("ts", bucket_start("ts", 1))
+        .repartition(task_count(offered), *schemas.INTERVAL_KEY)
         .groupBy("meter_id", "ts", "channel")
         .agg(
             F.expr("nvl(max(if(read, qty, NULL)), max(if(read, NULL, qty))) AS qty"),

@@ -124,3 +124,7 @@ def test_a_repair_assembles_its_rows_in_one_shuffle_of_bounded_tasks(plans_of):
 
 def test_screening_sorts_no_readings(plans_of):
     assert not re.search(r"\(\d+\) Sort\b", "".join(plans_of("validate_readings")))
+
+
+def test_an_energy_history_takes_as_many_tasks_as_its_values_need(plans_of):
+    assert shuffles("".join(plans_of("merge_energy_history"))) == [9]
