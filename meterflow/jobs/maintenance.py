@@ -24,7 +24,7 @@ from meterflow.sources.channels import Source
 
 def assemble_intervals(source: Source) -> DataFrame:
     """The wide rows of everything the source holds, whatever the roster and checkpoints say."""
-    return enrich_intervals(widen(source.readings), source.codes)
+    return enrich_intervals(widen(source.readings, bulk=True), source.codes)
 
 
 def rebuild_target(source: Source, target: Table) -> DataFrame:

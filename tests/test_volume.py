@@ -128,3 +128,8 @@ def test_screening_sorts_no_readings(plans_of):
 
 def test_an_energy_history_takes_as_many_tasks_as_its_values_need(plans_of):
     assert shuffles("".join(plans_of("merge_energy_history"))) == [9]
+
+
+def test_a_rebuild_takes_one_shuffle_of_bounded_tasks(plans_of):
+    plans = "".join(plans_of("assemble_intervals"))
+    assert "SortMergeJoin" not in plans and shuffles(plans) == [24]
