@@ -95,7 +95,7 @@ ANGLE_WITH_REACTIVE_SQL = f"""
 def enrich_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show all 14 measures with each meter's plant number and account, without storing them."""
     tables = TableFolder(spark, data_dir)
-    return dimensions.enrich_intervals(reshape.widen(tables.readings), tables.codes)
+    return dimensions.enrich_intervals(reshape.widen(tables.readings, bulk=True), tables.codes)
 
 
 ENRICH_INTERVALS_SQL = f"SELECT * FROM {sql.wide_rows()}"

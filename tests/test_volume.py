@@ -133,3 +133,8 @@ def test_an_energy_history_takes_as_many_tasks_as_its_values_need(plans_of):
 def test_a_rebuild_takes_one_shuffle_of_bounded_tasks(plans_of):
     plans = "".join(plans_of("assemble_intervals"))
     assert "SortMergeJoin" not in plans and shuffles(plans) == [24]
+
+
+def test_enriching_a_history_takes_one_shuffle_of_bounded_tasks(plans_of):
+    (plan,) = plans_of("enrich_intervals")
+    assert "SortMergeJoin" not in plan and shuffles(plan) == [24]
