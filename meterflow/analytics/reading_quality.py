@@ -17,7 +17,7 @@ from meterflow.operators import reshape
 from meterflow.operators.dimensions import distinct_meters
 from meterflow.operators.quantiles import rank_of
 from meterflow.operators.readings import MEASURE_SOURCES, filter_measures, measure_test
-from meterflow.operators.slots import consecutive_runs, import_series, with_slot
+from meterflow.operators.slots import consecutive_runs, import_series_by_meter, with_slot
 from meterflow.operators.volume import deal_out, maybe_among
 from meterflow.schedule import SLOTS_PER_DAY, SLOTS_PER_HOUR
 from meterflow.sinks.scratch import materialize
@@ -169,7 +169,8 @@ def clock_offsets(readings: DataFrame) -> DataFrame:
 
 def stuck_meters(readings: DataFrame, min_slots: int = STUCK_SLOTS) -> DataFrame:
     """Runs of at least ``min_slots`` slots in which a meter repeats one non-zero energy."""
-    runs = consecutive_runs(import_series(readings).where("kwh != 0"), ["meter_id", "kwh"]).agg(
+    series = import_series_by_meter(readings).where("kwh != 0")
+    runs = consecutive_runs(series, ["meter_id", "kwh"]).agg(
         F.min("slot").alias("start_slot"),
         F.max("slot").alias("end_slot"),
         F.count("*").alias("n_slots"),
@@ -180,7 +181,7 @@ def stuck_meters(readings: DataFrame, min_slots: int = STUCK_SLOTS) -> DataFrame
 
 def consumption_spikes(readings: DataFrame) -> DataFrame:
     """The slots that ``with_spikes`` marks, with the typical energy around them."""
-    return with_spikes(import_series(readings)).where("is_spike").drop("is_spike")
+    return with_spikes(import_series_by_meter(readings)).where("is_spike").drop("is_spike")
 
 
 def with_spikes(series: DataFrame, factor: int = 5, min_neighbours: int = 4) -> DataFrame:

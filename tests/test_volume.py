@@ -138,3 +138,8 @@ def test_a_rebuild_takes_one_shuffle_of_bounded_tasks(plans_of):
 def test_enriching_a_history_takes_one_shuffle_of_bounded_tasks(plans_of):
     (plan,) = plans_of("enrich_intervals")
     assert "SortMergeJoin" not in plan and shuffles(plan) == [24]
+
+
+@pytest.mark.parametrize("name", ["stuck_meters", "consumption_spikes"])
+def test_windows_over_meters_take_as_many_tasks_as_their_slots_need(plans_of, name):
+    assert tasks_by_meter(plans_of(name)) == [22]
