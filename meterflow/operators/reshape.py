@@ -5,7 +5,8 @@ the same minute for this one to show. The measure without a parent is the anchor
 reading there is no row. A reading exists even when its quantity is null.
 
 That is what a tree of left joins would give, but it takes a single aggregate: each input task
-folds its readings into wide rows, and only those are shuffled.
+folds its readings into wide rows, and only those are shuffled. Where those would be too many for
+an input task to hold, single cells are shuffled instead and folded afterwards.
 """
 
 from __future__ import annotations

@@ -143,3 +143,8 @@ def test_enriching_a_history_takes_one_shuffle_of_bounded_tasks(plans_of):
 @pytest.mark.parametrize("name", ["stuck_meters", "consumption_spikes"])
 def test_windows_over_meters_take_as_many_tasks_as_their_slots_need(plans_of, name):
     assert tasks_by_meter(plans_of(name)) == [22]
+
+
+def test_a_streaming_sync_shuffles_only_the_cells_it_loads_or_parks(plans_of):
+    with_cells = "".join(plan for plan in plans_of("stream_intervals") if "present#" in plan)
+    assert "SortMergeJoin" not in with_cells and len(shuffles(with_cells)) == 2
