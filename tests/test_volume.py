@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import create_autospec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterflow.operators import volume
 from meterflow.operators.skew import BROADCAST_SETTING
@@ -122,8 +124,12 @@ def test_a_repair_assembles_its_rows_in_one_shuffle_of_bounded_tasks(plans_of):
     assert "SortMergeJoin" not in assembly and shuffles(assembly) == [11]
 
 
-def test_screening_sorts_no_readings(plans_of):
+def test_screening_sorts_no_readings(plans_of, monkeypatch):
+    # A partitioned write adds a sort that no plan of a DataFrame shows.
+    split = create_autospec(DataFrameWriter.partitionBy, side_effect=DataFrameWriter.partitionBy)
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", split)
     assert not re.search(r"\(\d+\) Sort\b", "".join(plans_of("validate_readings")))
+    split.assert_not_called()
 
 
 def test_an_energy_history_takes_as_many_tasks_as_its_values_need(plans_of):
